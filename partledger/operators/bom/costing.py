@@ -13,6 +13,7 @@ from partledger.operators.bom.explosion import explode
 from partledger.operators.bom.structure import holds_on_day
 from partledger.operators.groups import top_rows
 from partledger.operators.joins import join_summary
+from partledger.operators.reach import count_reached
 from partledger.scratch import materialize
 from partledger.vocabulary import UNAVAILABLE_STATUSES
 
@@ -150,12 +151,10 @@ def supplier_exposure(paths: DataFrame, supplies: DataFrame) -> DataFrame:
     supplied = supplies.select("component_material").distinct().withColumn("exposed", F.lit(True))
     costs = paths.groupBy("root_material", "component_material").agg(F.sum("extended_cost_usd").alias("cost"))
     costs = materialize(join_summary(costs, supplied, "component_material", "left"))
-    suppliers = (
-        costs.where("exposed")
-        .join(supplies, "component_material")
-        .groupBy("root_material")
-        .agg(F.count_distinct("supplier_id").alias("risky_suppliers"))
-    )
+    suppliers = count_reached(
+        costs.where("exposed").selectExpr("root_material AS source", "component_material AS via"),
+        supplies.selectExpr("component_material AS via", "supplier_id AS target"),
+    ).toDF("root_material", "risky_suppliers")
     totals = costs.groupBy("root_material").agg(
         F.count("exposed").alias("exposed_components"),
         total(F.when(F.col("exposed"), F.col("cost"))).alias("exposed_cost_usd"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partledger.defaults import MAX_DEPTH
-from partledger.operators.bom.structure import store_structure
+from partledger.operators.bom.structure import inner_edges, store_structure
 from partledger.operators.iteration import all_levels
 
 PATH_QUANTITY = "decimal(38,6)"
@@ -43,7 +43,7 @@ def explode(edges: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
 
     if max_depth == 1:
         return start(structure)
-    inner = structure.where("is_inner")
+    inner = inner_edges(structure)
     to_assemblies = all_levels(start(inner), lambda paths: extend(paths, inner), max_depth - 1)
     return start(structure).unionByName(extend(to_assemblies, structure))
 
@@ -54,7 +54,7 @@ def explode_indented(edges: DataFrame, roots: DataFrame) -> DataFrame:
     A path that returns to one of its own materials is marked ``is_cycle`` and ends there.
     """
     structure = store_structure(edges.where(F.col("component_material").isNotNull()))
-    inner = structure.where("is_inner")
+    inner = inner_edges(structure)
 
     def extend(stems: DataFrame, next_edges: DataFrame) -> DataFrame:
         return stems.join(next_edges, "parent_material").withColumns(
@@ -92,4 +92,5 @@ def explode_indented(edges: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _next_quantity() -> Column:
-    return F.round(F.col("path_qty") * F.zeroifnull("quantity"), 6).cast(PATH_QUANTITY)
+    """The quantity one edge further down, rounded to six decimals by its type."""
+    return (F.col("path_qty") * F.zeroifnull("quantity")).cast(PATH_QUANTITY)

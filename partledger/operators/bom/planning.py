@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from partledger.defaults import MAX_DEPTH
 from partledger.functions.numbers import AMOUNT, TOTAL, at_least_zero, parse_number, scale_quantity
-from partledger.operators.bom.structure import distinct_links, store_structure, usage
+from partledger.operators.bom.structure import distinct_links, inner_edges, store_structure, usage
 from partledger.operators.bom.topology import store_with_cycles_marked
 from partledger.operators.iteration import all_levels, until_settled
 from partledger.operators.joins import join_summary
@@ -80,7 +80,7 @@ def leaf_requirements(edges: DataFrame, roots: DataFrame) -> DataFrame:
     paths = F.sum(F.col("path_count") * F.col("item_count")).alias("path_count")
 
     def one_level_down(needs: DataFrame) -> DataFrame:
-        reached = join_summary(structure.where("is_inner"), needs, "parent_material")
+        reached = join_summary(inner_edges(structure), needs, "parent_material")
         return reached.groupBy("root_material", F.col("component_material").alias("parent_material")).agg(quantity, paths)
 
     one_unit = roots.selectExpr(
@@ -110,7 +110,7 @@ def pick_lists(edges: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     quantity = F.sum(F.col("pick_qty") * F.col("usage")).alias("pick_qty")
 
     def open_phantoms(opened: DataFrame) -> DataFrame:
-        reached = join_summary(structure.where(replaceable), opened, "parent_material")
+        reached = join_summary(inner_edges(structure).where("is_phantom"), opened, "parent_material")
         return reached.groupBy("product", F.col("component_material").alias("parent_material")).agg(quantity)
 
     products = structure.selectExpr("parent_material AS product", "parent_material", "1D AS pick_qty").distinct()
@@ -162,7 +162,7 @@ def net_requirements(edges: DataFrame, demand: DataFrame, stock: DataFrame) -> D
             .agg(F.sum("gross_qty").alias("gross_qty"), F.max("depth").alias("depth"))
         )
 
-    inner = structure.where("is_inner")
+    inner = inner_edges(structure)
     assemblies = until_settled(independent, lambda known: pass_down(known, inner), lambda steps: F.col("depth") == steps)
     return (
         pass_down(assemblies, structure)
@@ -201,7 +201,7 @@ def _fold_upwards(
             F.lit(0).alias("height"),
         )
     )
-    inner = structure.where("is_inner")
+    inner = inner_edges(structure)
 
     def one_level_up(ready: DataFrame) -> DataFrame:
         parts = ready.select(F.col("parent_material").alias("component_material"), "value", "height")

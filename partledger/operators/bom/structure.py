@@ -71,6 +71,15 @@ def store_structure(edges: DataFrame) -> DataFrame:
     return materialize(marked.fillna({"is_inner": False}))
 
 
+def inner_edges(structure: DataFrame) -> DataFrame:
+    """The stored edges that lead to an assembly.
+
+    Their ends are never null. Saying so here keeps Spark from adding that test to only some levels of a walk, which
+    would stop the levels from sharing their shuffles.
+    """
+    return structure.where("is_inner AND parent_material IS NOT NULL AND component_material IS NOT NULL")
+
+
 def as_graph(edges: DataFrame) -> DataFrame:
     """The edges in the form that the graph algorithms take."""
     return edges.select(F.col("parent_material").alias("src"), F.col("component_material").alias("dst"))

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partledger.operators import graph
-from partledger.operators.bom.structure import as_graph, distinct_links, store_structure
+from partledger.operators.bom.structure import as_graph, distinct_links, inner_edges, store_structure
 from partledger.operators.joins import join_summary
 from partledger.scratch import materialize
 
 
 def cycle_groups(edges: DataFrame) -> DataFrame:
     """The materials that contain themselves, grouped into sets whose members all contain each other."""
-    inner = as_graph(store_structure(distinct_links(edges)).where("is_inner"))
+    inner = as_graph(inner_edges(store_structure(distinct_links(edges))))
     self_listed = inner.where(F.col("src") == F.col("dst")).select(
         F.col("src").alias("node"), F.lit(True).alias("lists_itself")
     )
@@ -28,7 +28,7 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
 def store_with_cycles_marked(edges: DataFrame) -> DataFrame:
     """``store_structure``, with ``is_cyclic`` on the edges whose component is, or contains, their parent."""
     structure = store_structure(edges)
-    components = graph.strong_components(as_graph(structure.where("is_inner")))
+    components = graph.strong_components(as_graph(inner_edges(structure)))
     located = structure.join(components.toDF("parent_material", "parent_loop"), "parent_material", "left").join(
         components.toDF("component_material", "component_loop"), "component_material", "left"
     )
@@ -56,7 +56,7 @@ def where_used(edges: DataFrame, finished_goods: DataFrame) -> DataFrame:
     themselves = assemblies.selectExpr("parent_material AS src", "parent_material AS dst", "0 AS distance")
     finished = finished_goods.select(F.col("material_id").alias("src"), F.lit(True).alias("is_finished"))
     above_parents = (
-        graph.shortest_distances(as_graph(structure.where("is_inner")))
+        graph.shortest_distances(as_graph(inner_edges(structure)))
         .unionByName(themselves)
         .join(finished, "src", "left")
         .withColumnsRenamed({"src": "ancestor", "dst": "parent_material"})

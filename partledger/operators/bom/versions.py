@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from partledger.operators.bom.structure import edges_on_days, holds_on_day
 from partledger.operators.intervals import overlapping_pairs
+from partledger.operators.joins import join_as_of, join_summary
 
 
 def structure_changes(headers: DataFrame, items: DataFrame, old_day: date, new_day: date) -> DataFrame:
@@ -43,7 +44,19 @@ def validity_overlaps(headers: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def use_timeline(headers: DataFrame, items: DataFrame) -> DataFrame:
+def with_bom_use(events: DataFrame, moment: str, headers: DataFrame, items: DataFrame) -> DataFrame:
+    """Add the active BOMs and the distinct parents that use each event's ``material_id`` on the day of its ``moment``.
+
+    The new columns are ``affected_boms`` and ``affected_parents``. ``events`` is read several times.
+    """
+    concerned = events.select(F.col("material_id").alias("component_material")).distinct()
+    timeline = _use_timeline(headers, join_summary(items, concerned, "component_material", "left_semi"))
+    dated = events.withColumn("day", F.unix_date(F.to_date(moment)))
+    counted = join_as_of(dated, timeline, "material_id", "day").drop("day")
+    return counted.fillna(0, ["affected_boms", "affected_parents"])
+
+
+def _use_timeline(headers: DataFrame, items: DataFrame) -> DataFrame:
     """From each ``day`` (counted from 1970) on, the active BOMs and distinct parents that use a ``material_id``.
 
     Each BOM counts +1 on its first day and -1 after its last. Running sums over the days then answer any date, so

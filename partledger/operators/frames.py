@@ -22,3 +22,8 @@ def count_rows(**frames: DataFrame) -> DataFrame:
     """One row with each frame's number of rows, under its keyword."""
     counts = union_all(rows.agg(F.count("*").alias(name)) for name, rows in frames.items())
     return counts.agg(*[F.max(name).alias(name) for name in frames])
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the frame's session shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

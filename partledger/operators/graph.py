@@ -4,7 +4,7 @@ No step gathers a node's neighbours into one row or one window, so a node on a t
 The algorithms read their links many times; pass a stored frame.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from partledger.operators.frames import union_all
@@ -12,6 +12,7 @@ from partledger.operators.iteration import all_levels, until_settled
 from partledger.operators.joins import join_summary
 from partledger.scratch import materialize, materialize_counting
 
+RELATIVES = 16
 _TRIM_STEPS = 3
 
 
@@ -37,10 +38,10 @@ def shortest_distances(links: DataFrame) -> DataFrame:
 
 def longest_paths(links: DataFrame) -> DataFrame:
     """Per ``node`` of an acyclic graph, the links on the longest path into it (``depth``) and out of it (``height``)."""
-    arcs = _both_directions(links)
+    arcs = _both_directions(links).where("node IS NOT NULL AND neighbour IS NOT NULL AND forward IS NOT NULL")
 
     def one_further(ends: DataFrame) -> DataFrame:
-        reached = join_summary(arcs, ends, ["node", "forward"], "left_semi")
+        reached = join_summary(arcs, ends, ["node", "forward"])
         return reached.select(F.col("neighbour").alias("node"), "forward").distinct()
 
     ends = all_levels(arcs.select(F.col("neighbour").alias("node"), "forward").distinct(), one_further)
@@ -50,12 +51,13 @@ def longest_paths(links: DataFrame) -> DataFrame:
     )
 
 
-def strong_components(links: DataFrame) -> DataFrame:
+def strong_components(links: DataFrame, relatives: int = RELATIVES) -> DataFrame:
     """Label nodes so that two share a ``component`` exactly when each can reach the other.
 
     Every node on a cycle of two or more nodes is returned; other nodes may be left out. Each node learns the lowest
-    node that reaches it and the lowest that it reaches. Where the two are the same, that node names its component.
-    A link between nodes that learned different values is on no cycle, so the rest falls apart into smaller problems.
+    few nodes that reach it and that it reaches. All members of a component learn the same, and a node on both lists
+    belongs to it and names it. Where no node is on both, the lists still tell many nodes apart, and the links that
+    remain are a smaller problem. Space stays linear even if one component spans the graph.
     """
     found = [links.select(F.col("src").alias("node"), F.col("src").alias("component")).where(F.lit(False))]
     remaining = links.where(F.col("src") != F.col("dst")).select("src", "dst")
@@ -63,17 +65,23 @@ def strong_components(links: DataFrame) -> DataFrame:
         remaining, link_count = materialize_counting(_trim(remaining))
         if not link_count:
             return union_all(found)
-        colours = _lowest_relatives(remaining)
-        settled = F.col("above") == F.col("below")
-        found.append(colours.where(settled).select("node", F.col("above").alias("component")))
-        undecided = colours.where(~settled)
-        remaining, link_count = materialize_counting(
-            remaining.join(undecided.withColumnRenamed("node", "src"), "src")
-            .join(undecided.withColumnRenamed("node", "dst"), ["dst", "above", "below"])
-            .select("src", "dst")
+        above = F.collect_list(F.when(F.col("forward"), F.col("relative")))
+        below = F.collect_list(F.when(~F.col("forward"), F.col("relative")))
+        verdicts, undecided_count = materialize_counting(
+            _lowest_relatives(remaining, relatives)
+            .groupBy("node")
+            .agg(
+                F.array_min(F.array_intersect(above, below)).alias("component"),
+                F.array(F.sort_array(above), F.sort_array(below)).alias("lists"),
+            ),
+            F.isnull("component"),
         )
-        if not link_count:
+        found.append(verdicts.select("node", "component").dropna())
+        if not undecided_count:
             return union_all(found)
+        undecided = verdicts.where(F.isnull("component")).select("node", "lists")
+        alike = remaining.join(undecided.toDF("src", "lists"), "src").join(undecided.toDF("dst", "lists"), ["dst", "lists"])
+        remaining = materialize(alike.select("src", "dst"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -114,37 +122,37 @@ def _both_directions(links: DataFrame) -> DataFrame:
 
 def _trim(links: DataFrame) -> DataFrame:
     """Keep the links that have a few links before and after them, as every link on a cycle has."""
-    preceded = followed = links
-    for _ in range(_TRIM_STEPS):
-        preceded = join_summary(links, preceded.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
-        followed = join_summary(links, followed.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi")
-    return preceded.join(followed, ["src", "dst"], "left_semi")
+
+    def with_run_up(start: str, end: str) -> DataFrame:
+        nodes = links.select(F.col(end).alias(start)).distinct()
+        for _ in range(_TRIM_STEPS - 1):
+            nodes = join_summary(links, nodes, start).select(F.col(end).alias(start)).distinct()
+        return nodes
+
+    return join_summary(join_summary(links, with_run_up("src", "dst"), "src"), with_run_up("dst", "src"), "dst")
 
 
-def _lowest_relatives(links: DataFrame) -> DataFrame:
-    """Per ``node``, the lowest node that reaches it (``above``) and that it reaches (``below``), itself included.
+def _lowest_relatives(links: DataFrame, count: int) -> DataFrame:
+    """Per ``node``, as ``relative``, the lowest ``count`` nodes that reach it (``forward``) and that it reaches.
 
-    Nodes are ordered by a hash of their id, so that ids which rise along a chain do not settle one at a time.
+    A node counts as its own relative. It asks not only its neighbours but also the relatives it already knows, so the
+    distance covered about doubles with every step. Nodes are ordered by a hash, which spreads those along a chain.
     """
-    nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    # A link from each node to itself carries the node's own label into the next step.
-    arcs = _both_directions(links.unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))))
-    is_own = F.col("node") == F.col("neighbour")
+    lowest_first = Window.partitionBy("node", "forward").orderBy(F.xxhash64("relative"), "relative")
+    neighbours = _both_directions(links).toDF("relative", "node", "forward")
 
-    def spread(labels: DataFrame) -> DataFrame:
+    def ask_around(known: DataFrame) -> DataFrame:
+        known = known.select(*neighbours.columns)
+        asked = known.unionByName(neighbours).withColumnRenamed("relative", "via")
+        heard = asked.join(known.withColumnRenamed("node", "via"), ["via", "forward"]).drop("via")
         return (
-            join_summary(arcs, labels, ["node", "forward"])
-            .groupBy(F.col("neighbour").alias("node"), "forward")
-            .agg(F.min("label").alias("label"), F.min(F.when(is_own, F.col("label"))).alias("label_before"))
+            union_all([known.withColumn("is_new", F.lit(False)), heard.withColumn("is_new", F.lit(True))])
+            .groupBy(*neighbours.columns)
+            .agg(F.every("is_new").alias("is_new"))
+            .withColumn("place", F.row_number().over(lowest_first))
+            .where(F.col("place") <= count)
         )
 
-    own_labels = arcs.where(is_own).select(
-        "node", "forward", F.struct(F.xxhash64("node").alias("hash"), F.col("node").alias("id")).alias("label")
-    )
-    labels = until_settled(own_labels, spread, lambda _: F.col("label") != F.col("label_before"))
-    return materialize(
-        labels.groupBy("node").agg(
-            F.min(F.when(F.col("forward"), F.col("label.id"))).alias("above"),
-            F.min(F.when(~F.col("forward"), F.col("label.id"))).alias("below"),
-        )
-    )
+    first_neighbours = neighbours.groupBy("node", "forward").agg(F.min("relative").alias("neighbour"))
+    start = first_neighbours.withColumn("relative", F.explode(F.array("node", "neighbour")))
+    return until_settled(start, ask_around, lambda _: F.col("is_new"), steps_per_pass=1)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partledger.functions import ColumnOrName
+from partledger.operators.frames import shuffle_partitions
 from partledger.operators.joins import join_null_safe
 from partledger.scratch import materialize, materialize_counting
 
@@ -103,9 +104,9 @@ def _scan_window(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrN
 
 
 def _scan_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], scan: Scan) -> DataFrame:
-    block_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block_keys = [*keys, "_block"]
-    blocks = rows.repartitionByRange(block_count, *keys, *order).withColumn("_block", F.spark_partition_id())
+    blocks = rows.repartitionByRange(shuffle_partitions(rows), *keys, *order)
+    blocks = blocks.withColumn("_block", F.spark_partition_id())
     blocks = blocks.withColumn("_position", F.row_number().over(Window.partitionBy(*block_keys).orderBy(*order)))
     # Range boundaries differ from one evaluation to the next, so the blocks are stored before they are read twice.
     blocks = materialize(_scan_window(blocks, block_keys, order, scan))

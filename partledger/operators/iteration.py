@@ -36,6 +36,8 @@ def until_settled(
 
 def all_levels(first: DataFrame, step: Step, max_levels: int | None = None) -> DataFrame:
     """The rows of ``first``, ``step(first)`` and so on, with their ``level`` from 1, until a level is empty."""
+    if max_levels is not None and max_levels < 1:
+        raise ValueError(f"The number of levels must be at least 1, not {max_levels}.")
     passes = []
     frontier, depth = first, 0
     while True:

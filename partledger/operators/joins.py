@@ -19,9 +19,11 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: str | list[str], how
     """Join rows that may have a hot key to a summary that was grouped by that same key.
 
     Spark would run such a join in the stage that finishes the summary, and adaptive execution splits a skewed
-    partition only when both sides come straight from a shuffle. Rebalancing ends the summary's stage first.
+    partition only when both sides come straight from a shuffle. Passing the summary's keys through an expression
+    that changes nothing hides its partitioning, so it gets a shuffle of its own unless it is small enough to broadcast.
     """
-    return rows.join(summary.hint("rebalance"), keys, how)
+    keys = [keys] if isinstance(keys, str) else keys
+    return rows.join(summary.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
 def join_as_of(rows: DataFrame, timeline: DataFrame, key: str, day: str) -> DataFrame:

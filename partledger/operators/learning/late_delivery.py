@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from partledger.functions.numbers import parse_number
 from partledger.operators.joins import join_summary
 from partledger.operators.learning.logistic import fit_probability
-from partledger.scratch import materialize
+from partledger.scratch import materialize_measuring
 
 # The columns whose past late rates are features.
 _TRACK_RECORDS = ("supplier_id", "plant")
@@ -24,17 +24,21 @@ def predict_lateness(order_lines: DataFrame, suppliers: DataFrame, materials: Da
     The model sees only what a buyer knows when ordering: the supplier's and the plant's record, the supplier's risk,
     the season, and how tight the promise is against the material's lead time. ``was_late`` is the later outcome.
     """
-    lines = materialize(_describe(order_lines, suppliers, materials, cutoff))
-    examples, new_lines = lines.where(F.isnotnull("fold")), lines.where(F.isnull("fold"))
-    overall_rate = examples.agg((F.count_if("was_late") + 1) / (F.count("*") + 2)).first()[0]
+    is_example = F.isnotnull("fold")
+    lines, (overall_rate,) = materialize_measuring(
+        _describe(order_lines, suppliers, materials, cutoff),
+        (F.count_if(is_example & F.col("was_late")) + 1) / (F.count_if(is_example) + 2),
+    )
+    examples, new_lines = lines.where(is_example), lines.where(~is_example)
     records = {key: _late_counts(examples, key) for key in _TRACK_RECORDS}
 
     def with_records(rows: DataFrame) -> DataFrame:
         for key, counts in records.items():
-            rows = join_summary(rows, counts, key, "left").select(*rows.columns, _log_odds(overall_rate).alias(f"{key}_odds"))
+            odds = _log_odds(overall_rate).alias(f"{key}_odds")
+            rows = join_summary(rows, counts, key, "left").select(*rows.columns, odds)
         return rows
 
-    season = F.dayofyear("promised_delivery_date") * (2 * math.pi / 365)
+    season = F.month("promised_delivery_date") * (2 * math.pi / 12)
     features = [
         *[F.col(f"{key}_odds") for key in _TRACK_RECORDS],
         F.col("risk_category") == "HIGH",

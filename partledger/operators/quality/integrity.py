@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from partledger.functions.numbers import total
 from partledger.operators.frames import union_all
+from partledger.operators.joins import join_summary
 from partledger.operators.quality.rules import Tables
 
 
@@ -56,9 +57,12 @@ def repeated_keys(tables: Tables, keys: Mapping[str, Sequence[str]] = BUSINESS_K
     width = max(map(len, keys.values()))
 
     def repeats(table: str, key: Sequence[str]) -> DataFrame:
-        versions = tables[table].groupBy(*tables[table].columns).count()
-        counts = versions.groupBy(*key).agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
-        return counts.where("row_count > 1").select(
+        # Only the keys are counted at first; whole rows are compared for the few keys that repeat.
+        rows = tables[table].withColumn("_key", F.struct(*key))
+        repeated = rows.groupBy("_key").agg(F.count("*").alias("row_count")).where("row_count > 1")
+        versions = join_summary(rows, repeated, "_key").drop("_key").distinct()
+        counts = versions.groupBy(*key, "row_count").agg(F.count("*").alias("distinct_rows"))
+        return counts.select(
             F.lit(table).alias("table_name"),
             *[
                 (F.col(name) if name else F.lit(None)).cast("string").alias(f"key_{position}")

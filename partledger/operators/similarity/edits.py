@@ -9,39 +9,46 @@ is refined by the ways to delete up to two characters from the stretch it leaves
 """
 
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from partledger.operators.frames import shuffle_partitions
 from partledger.operators.joins import join_summary
-from partledger.scratch import materialize
+from partledger.scratch import materialize_counting
 
 MAX_EDITS = 2
 SEGMENTS = 5
 CROWDED = 100
 
 
+class _Alignment(NamedTuple):
+    """The two segments left out, how much the text grows, and how far the part between the two shifts."""
+
+    first: int
+    second: int
+    growth: int
+    shift: int
+
+
 def pairs_within_two_edits(texts: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """Pairs of rows with the same ``block`` whose ``text`` is at most two edits apart, counted in code points.
 
     ``texts`` has a unique ``id`` and is read several times. A pair appears once, as the structs ``a`` and ``b`` of
     the two rows with ``a.id`` < ``b.id``, and its ``distance``.
     """
-    signatures = _signatures(texts)
-    shared = (
-        signatures.groupBy("signature")
-        .agg(F.count("*").alias("sharers"), F.bool_or("as_shorter").alias("has_shorter"))
-        .where("sharers > 1 AND has_shorter")
-    )
-    refinements = F.when(F.col("sharers") > crowded, _deletion_hashes(F.col("left_out"))).otherwise(F.array(F.lit(0)))
-    refined = materialize(
-        join_summary(signatures, shared, "signature").select(
-            "id", "as_shorter", "signature", F.explode(refinements).alias("refinement")
-        )
-    )
+    # A text has dozens of signatures, so the texts are spread evenly before those are computed.
+    spread = texts.select("id", "block", "text").repartition(shuffle_partitions(texts), "id")
+    as_longer = _signatures(spread, _alignments())
+    as_shorter = _signatures(spread, [way for way in _alignments() if way.growth == way.shift == 0])
+    crowds, crowd_count = materialize_counting(as_shorter.groupBy("signature").count().where(F.col("count") > crowded))
+    if crowd_count:
+        as_longer, as_shorter = _refine(as_longer, crowds), _refine(as_shorter, crowds)
+
+    # Spark estimates both sides at the size of the texts; the hint keeps it from broadcasting one on that estimate.
     candidates = (
-        refined.where("as_shorter")
-        .join(refined.select(F.col("id").alias("other_id"), "signature", "refinement"), ["signature", "refinement"])
+        as_longer.join(as_shorter.select(F.col("id").alias("other_id"), "signature").hint("merge"), "signature")
         .where("id != other_id")
         .select(F.least("id", "other_id").alias("id_a"), F.greatest("id", "other_id").alias("id_b"))
         .distinct()
@@ -54,23 +61,19 @@ def pairs_within_two_edits(texts: DataFrame, crowded: int = CROWDED) -> DataFram
     )
 
 
-def _alignments() -> list[tuple[int, int, int, int]]:
-    """Each way for two edits to turn a text into one that is no shorter.
-
-    An alignment names the two segments left out, how much the text grows, and how far the part between them shifts.
-    """
+def _alignments() -> list[_Alignment]:
+    """Each way for two edits to turn a text into one that is no shorter."""
     alignments = []
     for first, second in combinations(range(SEGMENTS), 2):
         for growth in range(MAX_EDITS + 1):
             # Neighbouring segments have nothing between them; they also cover two edits in one segment.
             shifts = [0] if second == first + 1 else range(growth - 1, 2)
-            alignments += [(first, second, growth, shift) for shift in shifts]
+            alignments += [_Alignment(first, second, growth, shift) for shift in shifts]
     return alignments
 
 
-def _signatures(texts: DataFrame) -> DataFrame:
-    """One signature per text and alignment. ``as_shorter`` marks those of the text's own, unshifted segments."""
-    alignments = _alignments()
+def _signatures(texts: DataFrame, alignments: list[_Alignment]) -> DataFrame:
+    """Per text and alignment, the ``signature`` of the three segments kept and the text that is ``left_out``."""
     values = ", ".join(str(value) for alignment in alignments for value in alignment)
     aligned = texts.selectExpr("id", "block", "text", "length(text) AS size").selectExpr(
         "*", f"stack({len(alignments)}, {values}) AS (first, second, growth, shift)"
@@ -88,12 +91,18 @@ def _signatures(texts: DataFrame) -> DataFrame:
     kept = [between(F.lit(0), cuts[0]), between(cuts[1], cuts[2]), between(cuts[3], F.col("size"))]
     return aligned.where((shorter_size >= 0) & (cuts[0] <= cuts[1]) & (cuts[2] <= cuts[3])).select(
         "id",
-        ((growth == 0) & (shift == 0)).alias("as_shorter"),
         F.xxhash64("block", shorter_size, first, second, *kept).alias("signature"),
         F.concat(between(cuts[0], cuts[1]), between(cuts[2], cuts[3])).alias("left_out"),
     )
 
 
+def _refine(signatures: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Replace each crowded signature by one for every deletion variant of the text that it leaves out."""
+    variants = F.when(F.isnotnull("count"), _deletion_hashes(F.col("left_out")))
+    varied = signatures.join(crowds, "signature", "left").withColumn("variant", F.explode_outer(variants))
+    return varied.select("id", F.xxhash64("signature", "variant").alias("signature"))
+
+
 def _deletion_hashes(text: Column) -> Column:
     """The distinct hashes of the text with up to two characters deleted."""
 

@@ -48,7 +48,7 @@ def nightly_refresh(
         else:
             log.info("Running the %s job", name)
             run_log.begin(name)
-            run_log.finish(name, publish())
+            run_log.finish(name, publish().tables)
         if name == stop_after:
             break
     return union_all(run_log.published(name) for name in jobs)

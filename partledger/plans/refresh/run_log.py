@@ -1,5 +1,6 @@
 """The record of which jobs of a refresh have published."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -7,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partledger.operators.frames import union_all
-from partledger.plans.publishing import Publication
 from partledger.sources import filesystem
 from partledger.sources.readers import empty_table
 from partledger.sources.schemas import ddl
@@ -46,11 +46,11 @@ class RunLog:
         if filesystem.exists(self.spark, self._path(job)):
             write_json(empty_table(self.spark, _COLUMNS), self._path(job))
 
-    def finish(self, job: str, publication: Publication) -> None:
+    def finish(self, job: str, tables: Mapping[str, DataFrame]) -> None:
         """Record the job's tables with the number of rows that can be read back from each."""
         counts = union_all(
             rows.agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count"))
-            for name, rows in publication.tables.items()
+            for name, rows in tables.items()
         )
         record = counts.withColumns({"job": F.lit(job), "run": F.lit(self._run)})
         write_json(record.select(*_COLUMNS), self._path(job))

@@ -8,6 +8,7 @@ import tempfile
 import threading
 import uuid
 from functools import cache
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -43,12 +44,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measuring(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[Any]]:
+    """Materialize ``rows`` and return the values of the aggregates over them, computed in the same pass."""
+    observation = Observation()
+    names = [f"measure_{index}" for index in range(len(aggregates))]
+    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in zip(names, aggregates)]))
+    measured = observation.get
+    return stored, [measured[name] for name in names]
+
+
 def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """Materialize ``rows`` and, in the same pass, count those that meet ``condition`` (all by default)."""
-    observation = Observation()
-    matches = F.count_if(F.lit(True) if condition is None else condition)
-    stored = materialize(rows.observe(observation, matches.alias("matches")))
-    return stored, observation.get["matches"]
+    stored, (count,) = materialize_measuring(rows, F.count("*") if condition is None else F.count_if(condition))
+    return stored, count
 
 
 @cache

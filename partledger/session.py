@@ -12,6 +12,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and micro-batches run the same plans many times; keep their generated code compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, so wide projections run faster unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The jobs add no jars per session, and isolated class loaders make every executor compile that code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

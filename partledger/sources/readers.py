@@ -1,11 +1,13 @@
 """Read the source tables from header CSV or Parquet, in batch or as a stream."""
 
 from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partledger.functions.dates import parse_date
+from partledger.parallel import run_together
 from partledger.sources import filesystem
 from partledger.sources.schemas import TABLES, Columns, ddl
 
@@ -95,14 +97,16 @@ class Extracts(Mapping[str, DataFrame]):
 
     def require(self, tables: Iterable[str]) -> "Extracts":
         """Raise ``MissingInputError`` unless each table exists with all its declared columns."""
-        for table in tables:
-            path = self.locate(table)
-            found = read_raw_csv(self.spark, path) if path.endswith(".csv") else self.spark.read.parquet(path)
-            missing = sorted(set(TABLES[table]) - set(found.columns))
-            if missing:
-                raise MissingInputError(f"{path} lacks the columns {', '.join(missing)}")
+        run_together(self.spark, *[partial(self._check_columns, table) for table in tables])
         return self
 
+    def _check_columns(self, table: str) -> None:
+        path = self.locate(table)
+        found = read_raw_csv(self.spark, path) if path.endswith(".csv") else self.spark.read.parquet(path)
+        missing = sorted(set(TABLES[table]) - set(found.columns))
+        if missing:
+            raise MissingInputError(f"{path} lacks the columns {', '.join(missing)}")
+
     def _find(self, table: str) -> str | None:
         paths = (f"{self.folder}/{table}.{extension}" for extension in ("parquet", "csv"))
         return next((path for path in paths if filesystem.exists(self.spark, path)), None)

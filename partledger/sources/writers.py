@@ -5,17 +5,14 @@ from pyspark.sql import functions as F
 
 from partledger.sources.readers import CSV_DIALECT
 
-_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite ``path`` with header CSV and return a frame that reads it back.
 
     Outer spaces, quotes and line breaks in values survive; an empty string reads back as null.
     """
-    options = {**CSV_DIALECT, "timestampNTZFormat": _TIMESTAMP_FORMAT}
-    rows.write.options(**options).csv(path, mode="overwrite")
-    return rows.sparkSession.read.options(**options).csv(path, rows.schema, multiLine=True)
+    _with_plain_timestamps(rows).write.csv(path, mode="overwrite", **CSV_DIALECT)
+    return rows.sparkSession.read.csv(path, rows.schema, multiLine=True, **CSV_DIALECT)
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
@@ -26,9 +23,8 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
 
 def write_json(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite ``path`` with one JSON object per line and return a frame that reads it back."""
-    options = {"timestampNTZFormat": _TIMESTAMP_FORMAT}
-    rows.write.options(**options).json(path, mode="overwrite", ignoreNullFields=False)
-    return rows.sparkSession.read.options(**options).json(path, rows.schema)
+    _with_plain_timestamps(rows).write.json(path, mode="overwrite", ignoreNullFields=False)
+    return rows.sparkSession.read.json(path, rows.schema)
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
@@ -37,3 +33,8 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
     writer = rows.hint("rebalance", F.col(column)).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=column)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _with_plain_timestamps(rows: DataFrame) -> DataFrame:
+    """Timestamps as ``2024-12-31 00:00:00``, with a fraction of a second only where there is one."""
+    return rows.withColumns({name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"})

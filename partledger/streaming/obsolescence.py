@@ -1,10 +1,8 @@
 """Alerts on materials that turn obsolete, blocked or discontinued."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from partledger.operators.bom.versions import use_timeline
-from partledger.operators.joins import join_as_of
+from partledger.operators.bom.versions import with_bom_use
 from partledger.operators.materials.changes import is_delete
 from partledger.operators.materials.history import status_turns, with_earlier_changes
 from partledger.parallel import run_together
@@ -37,13 +35,15 @@ def stream_obsolescence_alerts(
     statuses = KeyedTable(spark, f"{job.folder}/statuses", _STATUS_COLUMNS, ["change_id"])
     alerts = KeyedTable(spark, f"{job.folder}/table", _ALERT_COLUMNS, ["change_id"])
     tables = Extracts(spark, data_dir)
-    bom_use = materialize(use_timeline(tables["bom_header"], tables["bom_item"]))
+    headers, items = tables["bom_header"], tables["bom_item"]
+
+    def judge(batch: DataFrame, earlier: DataFrame) -> None:
+        turns = materialize(status_turns(with_earlier_changes(batch, earlier).distinct()))
+        alerts.upsert(with_bom_use(turns, "changed_at", headers, items))
 
     def merge(batch: DataFrame, _: int) -> None:
-        turns = materialize(status_turns(with_earlier_changes(batch, statuses.read()).distinct()))
-        dated = turns.withColumn("day", F.unix_date(F.to_date("changed_at")))
-        judged = join_as_of(dated, bom_use, "material_id", "day").fillna(0, ["affected_boms", "affected_parents"])
-        run_together(spark, lambda: alerts.upsert(judged), lambda: statuses.upsert(batch.distinct()))
+        earlier = statuses.read()
+        run_together(spark, lambda: judge(batch, earlier), lambda: statuses.upsert(batch.distinct()))
 
     job.for_each_batch(job.source(data_dir, "material_change").where(~is_delete()).select(*_STATUS_COLUMNS), merge)
     return alerts.read().where("is_turn").drop("is_turn")
