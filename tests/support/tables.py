@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from partledger.sources.schemas import TABLES
+from partledger.sources.schemas import TABLES, ddl
 
 Row = Mapping[str, object]
 
@@ -37,7 +37,8 @@ def arrow_table(columns: Mapping[str, str], rows: Iterable[Row]) -> pa.Table:
 
 def frame(spark: SparkSession, columns: Mapping[str, str], rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame of tuples."""
-    return spark.createDataFrame(arrow_table(columns, (dict(zip(columns, row, strict=True)) for row in rows)))
+    table = arrow_table(columns, (dict(zip(columns, row, strict=True)) for row in rows))
+    return spark.createDataFrame(table, ddl(columns))
 
 
 def write_tables(folder: Path, **rows: Iterable[Row]) -> str:
