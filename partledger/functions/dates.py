@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from partledger.functions import ColumnOrName, as_column
 from partledger.vocabulary import AGING_BUCKETS, OLDEST_BUCKET
 
-_DAY_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DAY_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def parse_date(text: ColumnOrName) -> Column:
     """The day that the text names if it is exactly a real ``yyyy-MM-dd`` day, else null."""
     text = as_column(text)
-    return F.when(text.rlike(_DAY_PATTERN), text.try_cast("date"))
+    return F.when(text.rlike(rf"{_DAY_PATTERN}\z"), text.try_cast("date"))
+
+
+def parse_date_part(text: ColumnOrName) -> Column:
+    """Like ``parse_date``, but a time may follow the day, as it does in the exports of spreadsheets."""
+    text = as_column(text)
+    return F.when(text.rlike(rf"{_DAY_PATTERN}(?:\z|[ T])"), text.try_cast("date"))
 
 
 def local_timestamp(moment: datetime) -> Column:

@@ -12,6 +12,7 @@ from partledger.plans.curation import job as curation_job
 from partledger.plans.publishing import output_folder
 from partledger.plans.quality import job as quality_job
 from partledger.plans.refresh.run_log import RunLog
+from partledger.scratch import scratch_scope
 from partledger.sources.readers import Extracts
 from partledger.sources.schemas import ERP_EXTRACTS
 
@@ -48,7 +49,8 @@ def nightly_refresh(
         else:
             log.info("Running the %s job", name)
             run_log.begin(name)
-            run_log.finish(name, publish().tables)
+            with scratch_scope(spark):
+                run_log.finish(name, publish().tables)
         if name == stop_after:
             break
     return union_all(run_log.published(name) for name in jobs)

@@ -7,6 +7,9 @@ the loss of any executor, its lineage is cut, and the optimizer knows its real s
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from partledger.sources import filesystem
 
 _FOLDER_LOCK = threading.Lock()
+_SCOPE_FOLDER: ContextVar[str | None] = ContextVar("scratch_scope_folder", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -31,9 +35,23 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Return an unused path in shared storage. What is written there lasts until the application ends."""
+    """Return an unused path in shared storage. It lasts until the ``scratch_scope``, or else the application, ends."""
     with _FOLDER_LOCK:
-        return f"{_session_folder(spark)}/{label}-{uuid.uuid4().hex}"
+        return f"{_SCOPE_FOLDER.get() or _session_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made inside the block when it ends. Frames that read them must not outlive it.
+
+    Work that repeats, such as the batches of a stream, would otherwise fill the shared folder.
+    """
+    with filesystem.temporary_folder(spark, shared_root(spark)) as folder:
+        token = _SCOPE_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE_FOLDER.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -61,4 +79,4 @@ def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tu
 
 @cache
 def _session_folder(spark: SparkSession) -> str:
-    return filesystem.create_temporary_folder(spark, shared_root(spark), "partledger")
+    return filesystem.folder_until_exit(spark, shared_root(spark))

@@ -4,28 +4,44 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even when the next operator then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# Settings that Spark reads only when the session starts.
+STARTUP_SETTINGS = {
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Loops and micro-batches run the same plans many times; keep their generated code compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The JVM never compiles a longer method, so wide projections run faster unfused.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The jobs add no jars per session, and isolated class loaders make every executor compile that code again.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Settings that apply unless the cluster, the launcher or the caller has chosen otherwise.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split a hot join key even when the next operator then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, so wide projections run faster unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The streams never expire a key, so their state must be able to outgrow the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with ``SETTINGS`` and then ``settings`` applied; ``master`` defaults to the launcher's."""
-    builder = SparkSession.builder.appName("partledger").config(map={**SETTINGS, **(settings or {})})
+    """Return a session with the caller's ``settings`` on top of those above; ``master`` defaults to the launcher's."""
+    builder = SparkSession.builder.appName("partledger").config(map={**STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    return apply_defaults(builder.getOrCreate())
+
+
+def apply_defaults(spark: SparkSession) -> SparkSession:
+    """Give an existing session, such as a notebook's, the ``DEFAULT_SETTINGS`` that it has no value for."""
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -1,10 +1,15 @@
 """The few file system calls that the jobs need, made through Hadoop so that any cluster path works."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The write option that ``is_complete`` depends on; some clusters turn it off by default.
+SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
@@ -25,15 +30,31 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder under ``parent``. That folder alone is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    path = _unique_child(parent)
     system, location = _locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new, uniquely named folder under ``parent``. That folder alone is removed when the block ends."""
+    path = _unique_child(parent)
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
+def _unique_child(parent: str) -> str:
+    return f"{parent.rstrip('/')}/partledger-{uuid.uuid4().hex}"
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

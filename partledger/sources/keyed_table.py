@@ -75,7 +75,7 @@ class KeyedTable:
         names = self._folder_names()
         number = int(names[-1].partition("-")[0]) + 1 if names else 1
         numbered = rows.select(*self.columns, F.lit(number).cast("bigint").alias(_WRITE_NUMBER))
-        numbered.write.parquet(f"{self.path}/{number:010d}-{kind}")
+        numbered.write.options(**filesystem.SUCCESS_MARKER).parquet(f"{self.path}/{number:010d}-{kind}")
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(ddl({**self.columns, _WRITE_NUMBER: "bigint"})).parquet(*folders)

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partledger.functions.dates import parse_date
+from partledger.functions.dates import parse_date_part
 from partledger.parallel import run_together
 from partledger.sources import filesystem
 from partledger.sources.schemas import TABLES, Columns, ddl
@@ -33,17 +33,19 @@ def read_typed_csv(
 ) -> DataFrame:
     """Read header CSV into the declared ``columns``, matched by name; a cell that does not fit its type is null.
 
-    Without ``columns``, Spark infers the types in an extra pass over the files.
+    Structs and arrays are written as JSON. Without ``columns``, Spark infers the types in an extra pass.
     """
     if columns is None:
         return spark.read.csv(path, multiLine=multiline, enforceSchema=False, inferSchema=True, **CSV_DIALECT)
     text = read_raw_csv(spark, path, multiline=multiline)
+    _require_columns(text, columns, path)
     return text.select(*[_typed_cell(name, data_type).alias(name) for name, data_type in columns.items()])
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream ``TABLE.parquet``, a file or a folder that files keep arriving in, with its declared schema."""
-    Extracts(spark, folder).locate(table)
+    if not filesystem.exists(spark, f"{folder}/{table}.parquet"):
+        raise MissingInputError(f"{folder} has no {table}.parquet; streams do not read CSV")
     reader = spark.readStream.schema(ddl(TABLES[table]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -102,10 +104,9 @@ class Extracts(Mapping[str, DataFrame]):
 
     def _check_columns(self, table: str) -> None:
         path = self.locate(table)
-        found = read_raw_csv(self.spark, path) if path.endswith(".csv") else self.spark.read.parquet(path)
-        missing = sorted(set(TABLES[table]) - set(found.columns))
-        if missing:
-            raise MissingInputError(f"{path} lacks the columns {', '.join(missing)}")
+        # Parquet is opened with the declared schema, under which an absent column would just read as null.
+        found = self[table] if path.endswith(".csv") else self.spark.read.parquet(path)
+        _require_columns(found, TABLES[table], path)
 
     def _find(self, table: str) -> str | None:
         paths = (f"{self.folder}/{table}.{extension}" for extension in ("parquet", "csv"))
@@ -119,14 +120,21 @@ class Extracts(Mapping[str, DataFrame]):
         return self.spark.read.schema(ddl(columns)).parquet(path)
 
 
+def _require_columns(found: DataFrame, columns: Columns, path: str) -> None:
+    missing = sorted(set(columns) - set(found.columns))
+    if missing:
+        raise MissingInputError(f"{path} lacks the columns {', '.join(missing)}")
+
+
 def _typed_cell(name: str, data_type: str) -> Column:
     if data_type == "string":
         return F.col(name)
     text = F.trim(name)
     if data_type == "date":
-        # Spreadsheets append a time of day to dates.
-        return parse_date(F.substring_index(F.translate(text, "T", " "), " ", 1))
+        return parse_date_part(text)
+    if data_type.startswith(("struct", "array")):
+        return F.from_json(text, data_type)
     if data_type in ("int", "bigint"):
         # Whole numbers often come back from other tools as "12.0".
-        text = F.regexp_replace(text, r"\.0+\z", "")
+        return F.coalesce(text.try_cast(data_type), F.regexp_replace(text, r"\.0+\z", "").try_cast(data_type))
     return text.try_cast(data_type)

@@ -1,8 +1,9 @@
 """Sinks. Each replaces its output folder and writes the schema even when there are no rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from partledger.sources.filesystem import SUCCESS_MARKER
 from partledger.sources.readers import CSV_DIALECT
 
 
@@ -11,30 +12,34 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 
     Outer spaces, quotes and line breaks in values survive; an empty string reads back as null.
     """
-    _with_plain_timestamps(rows).write.csv(path, mode="overwrite", **CSV_DIALECT)
+    _overwriting(_with_plain_timestamps(rows)).csv(path, **CSV_DIALECT)
     return rows.sparkSession.read.csv(path, rows.schema, multiLine=True, **CSV_DIALECT)
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite ``path`` with Parquet and return a frame that reads it back."""
-    rows.write.parquet(path, mode="overwrite")
+    _overwriting(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_json(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite ``path`` with one JSON object per line and return a frame that reads it back."""
-    _with_plain_timestamps(rows).write.json(path, mode="overwrite", ignoreNullFields=False)
+    _overwriting(_with_plain_timestamps(rows)).json(path, ignoreNullFields=False)
     return rows.sparkSession.read.json(path, rows.schema)
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
     """Write Parquet divided by ``column``, replacing only the partitions in ``rows``, and return the whole table."""
     # Rebalancing gives each partition few, evenly sized files, however unequal the partitions are.
-    writer = rows.hint("rebalance", F.col(column)).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=column)
+    writer = _overwriting(rows.hint("rebalance", F.col(column))).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, partitionBy=column)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _overwriting(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.mode("overwrite").options(**SUCCESS_MARKER)
+
+
 def _with_plain_timestamps(rows: DataFrame) -> DataFrame:
     """Timestamps as ``2024-12-31 00:00:00``, with a fraction of a second only where there is one."""
     return rows.withColumns({name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"})

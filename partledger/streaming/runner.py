@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from partledger.plans.publishing import output_folder
+from partledger.scratch import scratch_scope
 from partledger.sources.keyed_table import KeyedTable
 from partledger.sources.readers import read_stream
 
@@ -52,7 +53,12 @@ class StreamJob:
 
     def for_each_batch(self, rows: DataFrame, merge: Callable[[DataFrame, int], None]) -> None:
         """Pass each batch and its id to ``merge``, which must tolerate seeing the last batch again after a stop."""
-        self._run(rows.writeStream.foreachBatch(merge))
+
+        def merge_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                merge(batch, batch_id)
+
+        self._run(rows.writeStream.foreachBatch(merge_and_tidy_up))
 
     def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self._pace.interval} if self._pace.interval else {"availableNow": True}

@@ -2,14 +2,16 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
 from partledger import scratch
 from partledger.parallel import run_together
+from partledger.session import apply_defaults
 from partledger.sources.keyed_table import KeyedTable
-from partledger.sources.readers import Extracts, MissingInputError, read_raw_csv, read_typed_csv
+from partledger.sources.readers import Extracts, MissingInputError, read_raw_csv, read_stream, read_typed_csv
 from partledger.sources.writers import replace_partitions, write_csv, write_json, write_parquet
 from tests.support.tables import frame, values
 
@@ -41,6 +43,21 @@ def test_csv_is_read_as_text_as_declared_or_as_inferred(spark, tmp_path):
     assert read_typed_csv(spark, str(path), multiline=False).dtypes == [("count", "int"), ("price", "double")]
 
 
+def test_csv_cells_may_hold_json_and_days_with_a_time(spark, tmp_path):
+    path = tmp_path / "extract.csv"
+    path.write_text('day,alternates\n2024-01-05T23:30:00,"[""A"",""B""]"\n2024-01-051,A;B\n')
+    typed = read_typed_csv(spark, str(path), {"day": "date", "alternates": "array<string>"})
+    assert values(typed) == [(None, None), ("2024-01-05", ["A", "B"])]
+
+
+def test_a_csv_table_that_lacks_columns_or_is_streamed_is_refused(spark, tmp_path):
+    (tmp_path / "bom_item.csv").write_text("bom_number,item_number\nB1,10\n")
+    with pytest.raises(MissingInputError, match="lacks the columns component_material"):
+        Extracts(spark, str(tmp_path))["bom_item"]
+    with pytest.raises(MissingInputError, match="streams do not read CSV"):
+        read_stream(spark, str(tmp_path), "bom_item")
+
+
 def test_missing_tables_and_columns_are_named(spark, given):
     folder = given()
     path = f"{folder}/bom_item.parquet"
@@ -94,6 +111,12 @@ class TestKeyedTable:
         table.upsert(rows(("b", 1, "second")))
         assert values(table.read(), "text") == [("first",), ("second",)]
 
+    def test_writes_count_on_a_cluster_that_turns_success_markers_off(self, spark, configure, output_dir, rows):
+        configure("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        table = KeyedTable(spark, output_dir, self.COLUMNS, ["key"])
+        table.upsert(rows(("a", 1, "first")))
+        assert values(table.read(), "text") == [("first",)]
+
 
 def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark):
     stored, count = scratch.materialize_counting(spark.range(10))
@@ -101,6 +124,25 @@ def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert all(scratch.shared_root(spark).removeprefix("file:") in name for name in stored.inputFiles())
 
 
+def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
+    earlier = scratch.materialize(spark.range(3))
+    with pytest.raises(ZeroDivisionError), scratch.scratch_scope(spark):
+        (inner,) = run_together(spark, lambda: scratch.materialize(spark.range(5)))
+        files = [Path(urlparse(name).path) for name in inner.inputFiles()]
+        assert files and all(file.exists() for file in files)
+        raise ZeroDivisionError
+    assert not any(file.exists() for file in files)
+    assert scratch.materialize(earlier).count() == 3
+
+
+def test_defaults_leave_chosen_settings_alone(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    apply_defaults(session)
+    assert session.conf.get("spark.sql.session.timeZone") == "Europe/Berlin"
+    assert session.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("RocksDBStateStoreProvider")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
