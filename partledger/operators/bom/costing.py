@@ -1,4 +1,4 @@
-"""Cost exploded BOMs and report on them: cost per product, and the reach of unavailable components."""
+"""Cost exploded BOMs and report on them: cost per product, over time, and by the suppliers it depends on."""
 
 from collections.abc import Collection, Sequence
 from datetime import date
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from partledger.defaults import MAX_DEPTH
 from partledger.functions.numbers import TOTAL, extended_cost, parse_number, total
-from partledger.functions.text import comma_list
 from partledger.operators.bom.explosion import explode
 from partledger.operators.bom.structure import holds_on_day
 from partledger.operators.groups import top_rows
@@ -17,40 +16,39 @@ from partledger.operators.reach import count_reached
 from partledger.scratch import materialize
 from partledger.vocabulary import UNAVAILABLE_STATUSES
 
+_COSTED_EDGE_COLUMNS = ("parent_material", "component_material", "quantity", "is_phantom", "day_bits")
 
-def costed_paths(edges: DataFrame, materials: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+
+def costed_paths(
+    edges: DataFrame, materials: DataFrame, max_depth: int = MAX_DEPTH, attributes: Sequence[str] = ()
+) -> DataFrame:
     """Explode the edges and cost each path at its component's standard cost (0 if unknown), rounded to cents.
 
-    Cost and status are looked up per edge, before the explosion multiplies the rows.
+    A path also gets its component's ``lifecycle_status`` and the master columns named in ``attributes``. All are
+    looked up per edge, before the explosion multiplies the rows, so the paths themselves are never shuffled for it.
     """
-    prices = materials.select(
+    components = materials.select(
         F.col("material_id").alias("component_material"),
-        "lifecycle_status",
         parse_number("standard_cost_usd").alias("unit_cost"),
+        "lifecycle_status",
+        *attributes,
     )
-    kept = ["parent_material", "component_material", "quantity", "is_phantom", "day_bits"]
-    priced = edges.select(*[name for name in kept if name in edges.columns]).join(prices, "component_material", "left")
-    paths = explode(priced, max_depth)
+    items = edges.select(*[name for name in _COSTED_EDGE_COLUMNS if name in edges.columns])
+    paths = explode(items.join(components, "component_material", "left"), max_depth)
     return paths.withColumn("extended_cost_usd", extended_cost("path_qty", F.zeroifnull("unit_cost")))
 
 
-def describe_paths(paths: DataFrame, materials: DataFrame) -> DataFrame:
+def costed_explosion(edges: DataFrame, materials: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """The costed paths as published, with the component's master data. Unknown components stay, with nulls."""
-    components = materials.select(
-        F.col("material_id").alias("component_material"),
-        F.col("description").alias("component_description"),
-        "material_type",
-        "uom",
-    )
-    return paths.join(components, "component_material", "left").select(
+    return costed_paths(edges, materials, max_depth, attributes=["description", "material_type", "uom"]).select(
         "root_material",
         "bom_level",
         "parent_material",
         "component_material",
-        "component_description",
+        F.col("description").alias("component_description"),
         "material_type",
         "lifecycle_status",
-        F.round("path_qty", 4).cast("decimal(38,4)").alias("extended_qty"),
+        F.col("path_qty").cast("decimal(38,4)").alias("extended_qty"),
         "uom",
         "extended_cost_usd",
         "is_phantom",
@@ -78,38 +76,6 @@ def costliest_products(rollup: DataFrame, count: int = 10) -> DataFrame:
     return top_rows(rollup.drop("phantom_components"), [F.desc("total_bom_cost_usd"), "root_material"], count)
 
 
-def affected_products(paths: DataFrame, statuses: Collection[str] = UNAVAILABLE_STATUSES) -> DataFrame:
-    """One row per component with one of the statuses and root that contains it."""
-    problems = paths.where(F.col("lifecycle_status").isin(*statuses))
-    return problems.select("component_material", "lifecycle_status", "root_material").distinct()
-
-
-def impact_counts(affected: DataFrame) -> DataFrame:
-    """Per component of ``affected_products``, the number of roots that contain it."""
-    return affected.groupBy("component_material", "lifecycle_status").agg(F.count("*").alias("affected_finished_goods"))
-
-
-def impact_lists(affected: DataFrame, materials: DataFrame) -> DataFrame:
-    """``impact_counts`` with the component's description and all its roots as one comma-separated value.
-
-    A list has to fit in a single cell. For a part that millions of products share, use ``affected_products``.
-    """
-    lists = affected.groupBy("component_material", "lifecycle_status").agg(
-        F.count("*").alias("affected_finished_goods"),
-        comma_list(F.collect_list("root_material")).alias("finished_goods_list"),
-    )
-    descriptions = materials.select(
-        F.col("material_id").alias("component_material"), F.col("description").alias("component_description")
-    )
-    return descriptions.join(lists, "component_material")
-
-
-def widest_impact(impact: DataFrame, count: int = 5) -> DataFrame:
-    """The components that affect the most roots; ties go to the smaller id."""
-    counts = impact.select("component_material", "lifecycle_status", "affected_finished_goods")
-    return top_rows(counts, [F.desc("affected_finished_goods"), "component_material"], count)
-
-
 def explosion_counts(paths: DataFrame, statuses: Collection[str] = UNAVAILABLE_STATUSES) -> DataFrame:
     """One row with the numbers of exploded rows, of roots and of components with one of the statuses."""
     problem = F.when(F.col("lifecycle_status").isin(*statuses), F.col("component_material"))
@@ -124,24 +90,29 @@ def explosion_counts(paths: DataFrame, statuses: Collection[str] = UNAVAILABLE_S
 def cost_by_day(dated_paths: DataFrame, days: Sequence[date]) -> DataFrame:
     """Each root's components and cost on each of the ascending days, and the change since the day before in the list.
 
-    ``dated_paths`` are the costed paths of ``edges_on_days``, so a path that holds on several days is built once.
+    ``dated_paths`` are the costed paths of ``edges_on_days``. A path that holds on several days is built and shuffled
+    once; the days become rows only when the roots are summed up.
     """
-    merged = dated_paths.groupBy("root_material", "component_material", "day_bits").agg(
-        F.sum("extended_cost_usd").alias("cost")
+    indexes = range(len(days))
+    components = dated_paths.groupBy("root_material", "component_material").agg(
+        F.array(*[F.sum(F.when(holds_on_day(index), F.col("extended_cost_usd"))) for index in indexes]).alias("costs")
     )
-    daily = (
-        merged.select("*", F.posexplode(F.lit(list(days))).alias("day_index", "as_of"))
-        .where(holds_on_day(F.col("day_index")))
-        .groupBy("root_material", "day_index", "as_of")
-        .agg(F.count_distinct("component_material").alias("total_components"), total("cost").alias("cost"))
+    costs = [F.col("costs")[index] for index in indexes]
+    roots = components.groupBy("root_material").agg(
+        F.array(*[F.count(F.when(F.isnotnull("component_material"), cost)) for cost in costs]).alias("counts"),
+        F.array(*[F.sum(cost) for cost in costs]).alias("totals"),
     )
-    day_before = Window.partitionBy("root_material").orderBy("day_index").rangeBetween(-1, -1)
-    return daily.select(
-        "as_of",
-        "root_material",
-        "total_components",
-        F.col("cost").alias("total_bom_cost_usd"),
-        (F.col("cost") - F.max("cost").over(day_before)).cast(TOTAL).alias("cost_change"),
+    day = F.col("day_index")
+    return (
+        roots.select("*", F.posexplode(F.lit(list(days))).alias("day_index", "as_of"))
+        .select(
+            "as_of",
+            "root_material",
+            F.get("counts", day).alias("total_components"),
+            F.get("totals", day).alias("total_bom_cost_usd"),
+            (F.get("totals", day) - F.get("totals", day - 1)).cast(TOTAL).alias("cost_change"),
+        )
+        .where(F.isnotnull("total_bom_cost_usd"))
     )
 
 

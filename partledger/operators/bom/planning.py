@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from partledger.defaults import MAX_DEPTH
 from partledger.functions.numbers import AMOUNT, TOTAL, at_least_zero, parse_number, scale_quantity
 from partledger.operators.bom.structure import distinct_links, inner_edges, store_structure, usage
-from partledger.operators.bom.topology import store_with_cycles_marked
+from partledger.operators.bom.topology import mark_cycles, store_acyclic
 from partledger.operators.iteration import all_levels, until_settled
 from partledger.operators.joins import join_summary
 from partledger.scratch import materialize
@@ -74,8 +74,7 @@ def cumulative_lead_times(edges: DataFrame, materials: DataFrame) -> DataFrame:
 
 def leaf_requirements(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """What one unit of each root (``material_id``) needs of every lowest-level material, cyclic edges set aside."""
-    acyclic = store_with_cycles_marked(_merged_usages(edges)).where(~F.col("is_cyclic"))
-    structure = store_structure(acyclic.drop("is_inner", "is_cyclic"))
+    structure = store_acyclic(mark_cycles(store_structure(_merged_usages(edges))))
     quantity = F.sum(F.col("total_qty") * F.col("usage")).alias("total_qty")
     paths = F.sum(F.col("path_count") * F.col("item_count")).alias("path_count")
 
@@ -140,7 +139,7 @@ def net_requirements(edges: DataFrame, demand: DataFrame, stock: DataFrame) -> D
     stocked = join_summary(
         counted, stock.withColumnRenamed("material_id", "component_material"), "component_material", "left"
     )
-    structure = store_with_cycles_marked(stocked).where(~F.col("is_cyclic"))
+    structure = materialize(mark_cycles(store_structure(stocked)).where(~F.col("is_cyclic")))
     independent = materialize(
         demand.join(stock, "material_id", "left").select(
             "material_id", "available_qty", F.col("gross_qty").cast(_REQUIREMENT), F.lit(0).alias("depth")

@@ -72,12 +72,17 @@ def store_structure(edges: DataFrame) -> DataFrame:
 
 
 def inner_edges(structure: DataFrame) -> DataFrame:
-    """The stored edges that lead to an assembly.
+    """The stored edges that lead to an assembly."""
+    return with_known_ends(structure.where("is_inner"))
 
-    Their ends are never null. Saying so here keeps Spark from adding that test to only some levels of a walk, which
-    would stop the levels from sharing their shuffles.
+
+def with_known_ends(edges: DataFrame) -> DataFrame:
+    """The edges whose ends are not null.
+
+    Stating that once for a walk keeps Spark from adding the test to only some of its levels, which would stop the
+    levels from sharing their shuffles.
     """
-    return structure.where("is_inner AND parent_material IS NOT NULL AND component_material IS NOT NULL")
+    return edges.where("parent_material IS NOT NULL AND component_material IS NOT NULL")
 
 
 def as_graph(edges: DataFrame) -> DataFrame:

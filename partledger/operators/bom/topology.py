@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from partledger.operators import graph
 from partledger.operators.bom.structure import as_graph, distinct_links, inner_edges, store_structure
 from partledger.operators.joins import join_summary
-from partledger.scratch import materialize
 
 
 def cycle_groups(edges: DataFrame) -> DataFrame:
@@ -25,27 +24,39 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
     )
 
 
-def store_with_cycles_marked(edges: DataFrame) -> DataFrame:
-    """``store_structure``, with ``is_cyclic`` on the edges whose component is, or contains, their parent."""
-    structure = store_structure(edges)
+def mark_cycles(structure: DataFrame) -> DataFrame:
+    """Add ``is_cyclic`` to a stored structure: whether an edge's component is, or contains, its parent."""
     components = graph.strong_components(as_graph(inner_edges(structure)))
     located = structure.join(components.toDF("parent_material", "parent_loop"), "parent_material", "left").join(
         components.toDF("component_material", "component_loop"), "component_material", "left"
     )
     is_cyclic = F.coalesce("parent_loop", "parent_material") == F.coalesce("component_loop", "component_material")
-    return materialize(located.select(*structure.columns, is_cyclic.alias("is_cyclic")))
+    return located.select(*structure.columns, is_cyclic.alias("is_cyclic"))
+
+
+def store_acyclic(marked: DataFrame) -> DataFrame:
+    """Store the edges that ``mark_cycles`` found not to be cyclic. A parent that has no others is no assembly there."""
+    return store_structure(marked.where(~F.col("is_cyclic")).drop("is_inner", "is_cyclic"))
 
 
 def low_level_codes(edges: DataFrame) -> DataFrame:
-    """Each material's deepest level in any product and its height above bought parts, cyclic edges set aside."""
-    structure = store_with_cycles_marked(distinct_links(edges))
-    levels = graph.longest_paths(as_graph(structure.where(~F.col("is_cyclic"))))
-    looped = structure.where("is_cyclic").select(F.col("parent_material").alias("node"), "is_cyclic").distinct()
-    return levels.join(looped, "node", "full").select(
-        F.col("node").alias("material_id"),
-        F.zeroifnull("depth").alias("low_level_code"),
-        F.zeroifnull("height").alias("height"),
-        F.col("is_cyclic").isNotNull().alias("on_cycle"),
+    """Each material's deepest level in any product and its height above bought parts, cyclic edges set aside.
+
+    Only assemblies are walked. Each link then tells its component how deep, and its parent how high, it is at least.
+    """
+    links = mark_cycles(store_structure(distinct_links(edges)))
+    walked = graph.longest_paths(as_graph(inner_edges(store_acyclic(links))))
+    ends = join_summary(links, walked.withColumnRenamed("node", "parent_material"), "parent_material", "left").select(
+        "is_cyclic",
+        F.zeroifnull("depth").alias("parent_depth"),
+        (F.zeroifnull("height") + 1).alias("parent_height"),
+        F.posexplode(F.array("parent_material", "component_material")).alias("steps_down", "material_id"),
+    )
+    is_parent, counts = F.col("steps_down") == 0, ~F.col("is_cyclic")
+    depth = F.when(counts, F.col("parent_depth") + F.col("steps_down")).otherwise(0)
+    height = F.when(counts & is_parent, F.col("parent_height")).otherwise(0)
+    return ends.groupBy("material_id").agg(
+        F.max(depth).alias("low_level_code"), F.max(height).alias("height"), F.bool_or("is_cyclic").alias("on_cycle")
     )
 
 

@@ -60,28 +60,14 @@ def strong_components(links: DataFrame, relatives: int = RELATIVES) -> DataFrame
     remain are a smaller problem. Space stays linear even if one component spans the graph.
     """
     found = [links.select(F.col("src").alias("node"), F.col("src").alias("component")).where(F.lit(False))]
-    remaining = links.where(F.col("src") != F.col("dst")).select("src", "dst")
-    while True:
-        remaining, link_count = materialize_counting(_trim(remaining))
-        if not link_count:
-            return union_all(found)
-        above = F.collect_list(F.when(F.col("forward"), F.col("relative")))
-        below = F.collect_list(F.when(~F.col("forward"), F.col("relative")))
-        verdicts, undecided_count = materialize_counting(
-            _lowest_relatives(remaining, relatives)
-            .groupBy("node")
-            .agg(
-                F.array_min(F.array_intersect(above, below)).alias("component"),
-                F.array(F.sort_array(above), F.sort_array(below)).alias("lists"),
-            ),
-            F.isnull("component"),
-        )
+    remaining, link_count = materialize_counting(_trim(links.where(F.col("src") != F.col("dst")).select("src", "dst")))
+    while link_count:
+        verdicts = materialize(_compare_lists(_lowest_relatives(remaining, relatives)))
         found.append(verdicts.select("node", "component").dropna())
-        if not undecided_count:
-            return union_all(found)
-        undecided = verdicts.where(F.isnull("component")).select("node", "lists")
-        alike = remaining.join(undecided.toDF("src", "lists"), "src").join(undecided.toDF("dst", "lists"), ["dst", "lists"])
-        remaining = materialize(alike.select("src", "dst"))
+        remaining, link_count = materialize_counting(_undecided_links(remaining, verdicts))
+        if link_count:
+            remaining, link_count = materialize_counting(_trim(remaining))
+    return union_all(found)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -156,3 +142,20 @@ def _lowest_relatives(links: DataFrame, count: int) -> DataFrame:
     first_neighbours = neighbours.groupBy("node", "forward").agg(F.min("relative").alias("neighbour"))
     start = first_neighbours.withColumn("relative", F.explode(F.array("node", "neighbour")))
     return until_settled(start, ask_around, lambda _: F.col("is_new"), steps_per_pass=1)
+
+
+def _compare_lists(relatives: DataFrame) -> DataFrame:
+    """Per ``node``, both ``lists`` of ``_lowest_relatives`` and, as ``component``, the smallest node on both."""
+    above = F.collect_list(F.when(F.col("forward"), F.col("relative")))
+    below = F.collect_list(F.when(~F.col("forward"), F.col("relative")))
+    return relatives.groupBy("node").agg(
+        F.array_min(F.array_intersect(above, below)).alias("component"),
+        F.array(F.sort_array(above), F.sort_array(below)).alias("lists"),
+    )
+
+
+def _undecided_links(links: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The links between nodes that have no component yet and that their lists do not tell apart."""
+    undecided = verdicts.where(F.isnull("component")).select("node", "lists")
+    alike = links.join(undecided.toDF("src", "lists"), "src").join(undecided.toDF("dst", "lists"), ["dst", "lists"])
+    return alike.select("src", "dst")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partledger.functions import ColumnOrName
+from partledger.functions.text import comma_list
 from partledger.operators.frames import shuffle_partitions
 from partledger.operators.joins import join_null_safe
 from partledger.scratch import materialize, materialize_counting
@@ -27,6 +28,23 @@ def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> Data
     return rows.orderBy(*order).limit(count).select(position.alias("position"), "*")
 
 
+def sorted_lists(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group, the ``count`` of its non-null values and their ``list``, sorted and joined by commas.
+
+    Range partitioning cuts a large group into consecutive pieces, which are sorted and joined in parallel. The last
+    step meets only the finished pieces: at most one per partition, and no more text than it has to return.
+    """
+    pieces = (
+        rows.repartitionByRange(*keys, value)
+        .withColumn("_block", F.spark_partition_id())
+        .groupBy(*keys, "_block")
+        .agg(F.count(value).alias("count"), comma_list(F.collect_list(value)).alias("text"))
+        .where("count > 0")
+    )
+    texts = F.sort_array(F.collect_list(F.struct("_block", "text")))["text"]
+    return pieces.groupBy(*keys).agg(F.sum("count").alias("count"), F.array_join(texts, ",").alias("list"))
+
+
 @dataclass(frozen=True)
 class Scan:
     """Columns to compute along a group's rows, as mappings from the new column's name to its input.

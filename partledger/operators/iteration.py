@@ -38,19 +38,16 @@ def all_levels(first: DataFrame, step: Step, max_levels: int | None = None) -> D
     """The rows of ``first``, ``step(first)`` and so on, with their ``level`` from 1, until a level is empty."""
     if max_levels is not None and max_levels < 1:
         raise ValueError(f"The number of levels must be at least 1, not {max_levels}.")
-    passes = []
-    frontier, depth = first, 0
-    while True:
-        levels = []
-        for _ in range(STEPS_PER_PASS):
-            frontier = step(frontier) if depth else first
-            depth += 1
-            levels.append(frontier.withColumn("level", F.lit(depth)))
-            if depth == max_levels:
-                return union_all(passes + levels)
-        deepest = F.col("level") == depth
-        stored, open_rows = materialize_counting(union_all(levels), deepest)
-        passes.append(stored)
-        if not open_rows:
-            return union_all(passes)
-        frontier = stored.where(deepest).drop("level")
+    frontier, depth = first, 1
+    stored, pending = [], [first.withColumn("level", F.lit(1))]
+    while depth != max_levels:
+        if len(pending) > STEPS_PER_PASS:
+            deepest = F.col("level") == depth
+            levels, open_rows = materialize_counting(union_all(pending), deepest)
+            stored, pending = [*stored, levels], []
+            if not open_rows:
+                break
+            frontier = levels.where(deepest).drop("level")
+        frontier, depth = step(frontier), depth + 1
+        pending.append(frontier.withColumn("level", F.lit(depth)))
+    return union_all(stored + pending)

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from partledger.operators.frames import union_all
+from partledger.operators.frames import shuffle_partitions, union_all
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,6 +26,25 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: str | list[str], how
     return rows.join(summary.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def join_salted(left: DataFrame, right: DataFrame, key: str, salts: DataFrame) -> DataFrame:
+    """An inner join that deals the left rows of each ``key`` in ``salts`` over ``salt_count`` tasks.
+
+    Adaptive execution judges skew by the size of a join's input. This is for keys with many rows on both sides,
+    whose input is small and whose output is not.
+    """
+    partitions = shuffle_partitions(left)
+    salt_count = F.least(F.coalesce("salt_count", F.lit(1)), F.lit(partitions))
+
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(salts, key, "left").select(*rows.columns, salt.alias("_salt"))
+
+    dealt = with_salt(left, F.pmod(F.xxhash64(*left.columns), salt_count))
+    copied = with_salt(right, F.explode(F.sequence(F.lit(0).cast("bigint"), salt_count - 1)))
+    # A stated number of partitions is never coalesced, and the hint keeps the dealt side from being broadcast.
+    spread = dealt.repartition(partitions, key, "_salt").hint("merge")
+    return spread.join(copied, [key, "_salt"]).drop("_salt")
+
+
 def join_as_of(rows: DataFrame, timeline: DataFrame, key: str, day: str) -> DataFrame:
     """Add to each row the values that its key had on its day; they are null before the key's first entry.
 

@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partledger.functions.numbers import parse_number
-from partledger.operators.joins import join_summary
 from partledger.operators.learning.logistic import fit_probability
-from partledger.scratch import materialize_measuring
+from partledger.scratch import materialize, materialize_measuring
 
 # The columns whose past late rates are features.
 _TRACK_RECORDS = ("supplier_id", "plant")
+_COUNTS = ("lines", "late", "fold_lines", "fold_late")
 _FOLDS = 5
 _PRIOR_LINES = 10.0
 _RUSH_SHARE = 0.7
@@ -26,16 +26,19 @@ def predict_lateness(order_lines: DataFrame, suppliers: DataFrame, materials: Da
     """
     is_example = F.isnotnull("fold")
     lines, (overall_rate,) = materialize_measuring(
-        _describe(order_lines, suppliers, materials, cutoff),
+        _describe(order_lines, materials, cutoff),
         (F.count_if(is_example & F.col("was_late")) + 1) / (F.count_if(is_example) + 2),
     )
     examples, new_lines = lines.where(is_example), lines.where(~is_example)
-    records = {key: _late_counts(examples, key) for key in _TRACK_RECORDS}
+    risks = suppliers.select("supplier_id", "risk_category")
+    records = {
+        "supplier_id": materialize(_late_counts(examples, "supplier_id").join(risks, "supplier_id", "full")),
+        "plant": materialize(_late_counts(examples, "plant")),
+    }
 
     def with_records(rows: DataFrame) -> DataFrame:
         for key, counts in records.items():
-            odds = _log_odds(overall_rate).alias(f"{key}_odds")
-            rows = join_summary(rows, counts, key, "left").select(*rows.columns, odds)
+            rows = rows.join(counts, key, "left").withColumn(f"{key}_odds", _log_odds(overall_rate)).drop(*_COUNTS)
         return rows
 
     season = F.month("promised_delivery_date") * (2 * math.pi / 12)
@@ -53,14 +56,13 @@ def predict_lateness(order_lines: DataFrame, suppliers: DataFrame, materials: Da
     )
 
 
-def _describe(order_lines: DataFrame, suppliers: DataFrame, materials: DataFrame, cutoff: date) -> DataFrame:
+def _describe(order_lines: DataFrame, materials: DataFrame, cutoff: date) -> DataFrame:
     """The lines to score, and the examples, which alone have a ``fold``. An order's lines share a fold."""
     is_new = F.col("po_date") >= cutoff
     is_example = ~is_new & (F.col("actual_delivery_date") < cutoff)
     planned = materials.select("material_id", parse_number("lead_time_days").cast("double").alias("planned_days"))
     return (
         order_lines.where(F.isnotnull("promised_delivery_date") & (is_new | is_example))
-        .join(suppliers.select("supplier_id", "risk_category"), "supplier_id", "left")
         .join(planned, "material_id", "left")
         .select(
             "po_number",

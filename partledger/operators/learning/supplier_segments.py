@@ -15,21 +15,21 @@ FEATURES = ("log_lines", "on_time_share", "undelivered_share")
 _STARTS = 3
 
 
-def segment_suppliers(order_lines: DataFrame, suppliers: DataFrame, segments: int = 4) -> DataFrame:
+def segment_suppliers(headers: DataFrame, lines: DataFrame, suppliers: DataFrame, segments: int = 4) -> DataFrame:
     """Give each known supplier with enough deliveries its ``FEATURES`` and a ``segment``, counted from 0.
 
     K-means runs on the standardized features from a few seeded starts, and the tightest result is kept.
     """
-    lines, delivered = F.col("total_po_lines"), F.col("total_po_lines") - F.col("not_delivered")
+    ordered, delivered = F.col("total_po_lines"), F.col("total_po_lines") - F.col("not_delivered")
     profiles, count = materialize_counting(
-        delivery_counts(order_lines, "supplier_id")
+        delivery_counts(headers, lines, "supplier_id")
         .where(delivered >= MIN_LINES)
         .join(suppliers, "supplier_id", "left_semi")
         .select(
             "supplier_id",
-            F.log(lines).alias("log_lines"),
+            F.log(ordered).alias("log_lines"),
             (F.col("on_time_lines") / delivered).alias("on_time_share"),
-            (F.col("not_delivered") / lines).alias("undelivered_share"),
+            (F.col("not_delivered") / ordered).alias("undelivered_share"),
         )
     )
     if not count:

@@ -5,46 +5,57 @@ from pyspark.sql import functions as F
 
 from partledger.operators.frames import union_all
 from partledger.operators.groups import top_rows
-from partledger.operators.joins import join_summary
-from partledger.scratch import materialize_counting
+from partledger.operators.joins import join_salted, join_summary
+from partledger.scratch import materialize, materialize_counting
 
-HUB_PAIRS = 1_000_000
+BUSY_PAIRS = 250_000
 _MAX_HUBS = 12
 
 
-def count_reached(first_hop: DataFrame, second_hop: DataFrame, hub_pairs: int = HUB_PAIRS) -> DataFrame:
+def count_reached(first_hop: DataFrame, second_hop: DataFrame, busy_pairs: int = BUSY_PAIRS) -> DataFrame:
     """Per ``source``, the exact number of distinct targets ``reached`` through any ``via``.
 
     ``first_hop`` has distinct rows of ``source`` and ``via``, ``second_hop`` of ``via`` and ``target``. Both are read
     several times.
 
-    A screw that is in every product and comes from every supplier would pair all products with all suppliers. The
-    values of ``via`` with the most pairs, if over ``hub_pairs``, are therefore treated as hubs: sources and targets
-    are grouped by the set of hubs they touch, and groups are matched in place of their members. The other values are
-    joined as usual, and add only the targets that no hub has reached.
+    A screw that is in every product and comes from every supplier would pair all products with all suppliers. A
+    ``via`` with more than ``busy_pairs`` pairs therefore gets special treatment. The busiest are hubs: sources and
+    targets are grouped by the set of hubs they touch, and groups are matched in place of their members. The others
+    are salted, and add only the targets that no hub has reached.
     """
-    fan_in = first_hop.groupBy("via").agg(F.count("*").alias("sources"))
-    fan_out = second_hop.groupBy("via").agg(F.count("*").alias("targets"))
-    pair_counts = fan_in.join(fan_out, "via").selectExpr("via", "double(sources) * targets AS pairs")
-    busiest = top_rows(pair_counts.where(F.col("pairs") > hub_pairs), [F.desc("pairs"), "via"], _MAX_HUBS)
-    hubs, hub_count = materialize_counting(busiest.selectExpr("via", "shiftleft(1, position - 1) AS bit"))
-
-    pairs = first_hop.join(second_hop.join(hubs, "via", "left_anti"), "via").select("source", "target").distinct()
-    if not hub_count:
-        return pairs.groupBy("source").agg(F.count("*").alias("reached"))
+    busy, busy_count = materialize_counting(_pair_counts(first_hop, second_hop).where(F.col("pairs") > busy_pairs))
+    if not busy_count:
+        return first_hop.join(second_hop, "via").groupBy("source").agg(F.count_distinct("target").alias("reached"))
 
+    busiest = top_rows(busy, [F.desc("pairs"), "via"], _MAX_HUBS)
+    hubs = materialize(busiest.selectExpr("via", "shiftleft(1, position - 1) AS bit"))
     sources = first_hop.join(hubs, "via").groupBy("source").agg(F.bit_or("bit").alias("source_hubs"))
     targets = second_hop.join(hubs, "via").groupBy("target").agg(F.bit_or("bit").alias("target_hubs"))
-    beside_hubs = (
-        join_summary(join_summary(pairs, sources, "source", "left"), targets, "target", "left")
-        .where("zeroifnull(source_hubs & target_hubs) = 0")
-        .select("source", F.lit(1).alias("reached"))
-    )
     # There is one count per set of hubs, so at most 2 ** _MAX_HUBS rows.
     through_hubs = sources.join(F.broadcast(_reached_by_hub_set(sources, targets)), "source_hubs")
+
+    salts = busy.select("via", F.ceil(F.col("pairs") / max(busy_pairs, 1)).alias("salt_count"))
+    pairs = join_salted(
+        join_summary(first_hop.join(hubs, "via", "left_anti"), sources, "source", "left"),
+        join_summary(second_hop.join(hubs, "via", "left_anti"), targets, "target", "left"),
+        "via",
+        salts,
+    )
+    beside_hubs = (
+        pairs.where("zeroifnull(source_hubs & target_hubs) = 0")
+        .groupBy("source")
+        .agg(F.count_distinct("target").alias("reached"))
+    )
     return union_all([beside_hubs, through_hubs]).groupBy("source").agg(F.sum("reached").alias("reached"))
 
 
+def _pair_counts(first_hop: DataFrame, second_hop: DataFrame) -> DataFrame:
+    """Per ``via``, the ``pairs`` of a source and a target that it connects."""
+    fan_in = first_hop.groupBy("via").agg(F.count("*").alias("sources"))
+    fan_out = second_hop.groupBy("via").agg(F.count("*").alias("targets"))
+    return fan_in.join(fan_out, "via").selectExpr("via", "double(sources) * targets AS pairs")
+
+
 def _reached_by_hub_set(sources: DataFrame, targets: DataFrame) -> DataFrame:
     """Per set of ``source_hubs``, the targets that touch one of them. Two sets meet only at their lowest common hub."""
 

@@ -18,14 +18,13 @@ def is_on_time() -> Column:
     return F.col("actual_delivery_date") <= F.col("promised_delivery_date")
 
 
-def delivery_counts(order_lines: DataFrame, *by: str | Column) -> DataFrame:
-    """Lines, on-time lines and undelivered lines per group, with ``otd_pct`` over the delivered ones."""
-    counts = order_lines.groupBy(*by).agg(
-        F.count("*").alias("total_po_lines"),
-        F.count_if(is_on_time()).alias("on_time_lines"),
-        F.count_if(F.isnull("actual_delivery_date")).alias("not_delivered"),
-    )
-    return with_otd(counts)
+def delivery_counts(headers: DataFrame, lines: DataFrame, *by: str) -> DataFrame:
+    """The ``DELIVERY_COUNTS`` of the orders that are not cancelled, per group of header columns.
+
+    Lines are counted per order before they meet their header, so one row per order is shuffled however long it is.
+    """
+    orders = placed_lines(headers, lines.groupBy("po_number").agg(*_count_lines()))
+    return orders.groupBy(*by).agg(*[F.sum(name).alias(name) for name in DELIVERY_COUNTS])
 
 
 def with_otd(counts: DataFrame) -> DataFrame:
@@ -33,14 +32,14 @@ def with_otd(counts: DataFrame) -> DataFrame:
     return counts.withColumn("otd_pct", percent("on_time_lines", F.col("total_po_lines") - F.col("not_delivered")))
 
 
-def supplier_otd(order_lines: DataFrame, suppliers: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def supplier_otd(headers: DataFrame, lines: DataFrame, suppliers: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """The delivery record of each known supplier with at least ``min_lines`` lines.
 
     ``otd_pct`` leaves undelivered lines out; ``otd_pct_all_lines`` counts them as late.
     """
-    counts = delivery_counts(order_lines, "supplier_id").where(F.col("total_po_lines") >= min_lines)
+    counts = delivery_counts(headers, lines, "supplier_id").where(F.col("total_po_lines") >= min_lines)
     named = suppliers.select("supplier_id", "supplier_name", "risk_category").join(counts, "supplier_id")
-    return named.withColumn("otd_pct_all_lines", percent("on_time_lines", "total_po_lines"))
+    return with_otd(named).withColumn("otd_pct_all_lines", percent("on_time_lines", "total_po_lines"))
 
 
 def rank_worst_first(otd: DataFrame, measure: str = "otd_pct") -> DataFrame:
@@ -65,7 +64,8 @@ def worst_suppliers(otd: DataFrame, count: int = 10, measure: str = "otd_pct") -
 def monthly_trend(order_lines: DataFrame, rolling_months: int = 3) -> DataFrame:
     """Each supplier's OTD by promised month, beside its previous month with deliveries and a rolling period."""
     delivered = order_lines.dropna(subset=["supplier_id", "promised_delivery_date", "actual_delivery_date"])
-    monthly = delivery_counts(delivered, "supplier_id", F.trunc("promised_delivery_date", "month").alias("month"))
+    month = F.trunc("promised_delivery_date", "month").alias("month")
+    monthly = with_otd(delivered.groupBy("supplier_id", month).agg(*_count_lines()))
     months = Window.partitionBy("supplier_id").orderBy(F.year("month") * 12 + F.month("month"))
     recent = months.rangeBetween(1 - rolling_months, 0)
     return monthly.select(
@@ -84,16 +84,11 @@ def firm_performance(headers: DataFrame, lines: DataFrame, golden_ids: DataFrame
 
     Lines are reduced to orders and orders to suppliers before each join, so no hot order or supplier is shuffled.
     """
-    orders = lines.groupBy("po_number").agg(
-        F.count("*").alias("lines"),
-        F.sum(line_value()).alias("spend"),
-        F.count_if(is_on_time()).alias("on_time"),
-        F.count("actual_delivery_date").alias("delivered"),
-    )
+    orders = lines.groupBy("po_number").agg(*_count_lines(), F.sum(line_value()).alias("spend"))
     records = (
         placed_lines(headers, orders)
         .groupBy("supplier_id")
-        .agg(F.count("*").alias("orders"), *[F.sum(name).alias(name) for name in orders.columns[1:]])
+        .agg(F.count("*").alias("orders"), *[F.sum(name).alias(name) for name in (*DELIVERY_COUNTS, "spend")])
     )
     return (
         golden_ids.join(records, "supplier_id", "left")
@@ -101,22 +96,32 @@ def firm_performance(headers: DataFrame, lines: DataFrame, golden_ids: DataFrame
         .agg(
             F.count("*").alias("record_count"),
             total("orders", "bigint").alias("order_count"),
-            total("lines", "bigint").alias("line_count"),
+            total("total_po_lines", "bigint").alias("line_count"),
             total("spend").alias("spend_usd"),
-            percent(F.sum("on_time"), F.sum("delivered")).alias("otd_pct"),
+            percent(F.sum("on_time_lines"), F.sum("total_po_lines") - F.sum("not_delivered")).alias("otd_pct"),
         )
     )
 
 
-def delay_quantiles(order_lines: DataFrame, suppliers: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def delay_quantiles(headers: DataFrame, lines: DataFrame, suppliers: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """The median and tail of delays in days per plant and supplier risk, within ``1 / accuracy`` in rank."""
+    rated_headers = headers.join(suppliers.select("supplier_id", "risk_category"), "supplier_id")
     return (
-        order_lines.withColumn("delay", F.datediff("actual_delivery_date", "promised_delivery_date"))
+        placed_lines(rated_headers, lines)
+        .withColumn("delay", F.datediff("actual_delivery_date", "promised_delivery_date"))
         .where(F.isnotnull("delay"))
-        .join(suppliers.select("supplier_id", "risk_category"), "supplier_id")
         .groupBy("plant", "risk_category")
         .agg(F.count("*").alias("deliveries"), F.percentile_approx("delay", [0.5, 0.9, 0.99], accuracy).alias("days"))
         .selectExpr(
             "plant", "risk_category", "deliveries", "days[0] AS p50_days", "days[1] AS p90_days", "days[2] AS p99_days"
         )
     )
+
+
+def _count_lines() -> list[Column]:
+    """Aggregates: the ``DELIVERY_COUNTS`` of a group of lines."""
+    return [
+        F.count("*").alias("total_po_lines"),
+        F.count_if(is_on_time()).alias("on_time_lines"),
+        F.count_if(F.isnull("actual_delivery_date")).alias("not_delivered"),
+    ]

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from partledger.defaults import AS_OF, MAX_DEPTH, QUARTER_ENDS
-from partledger.operators.bom import costing, planning
+from partledger.operators.bom import costing, impact, planning
 from partledger.operators.bom.structure import edges_on_days
 from partledger.operators.suppliers.sourcing import risky_supplies
 from partledger.plans import inputs
@@ -29,7 +29,8 @@ def bom_affected_products(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, max_depth: int = MAX_DEPTH
 ) -> DataFrame:
     """Pair each obsolete, blocked or discontinued component with every product that contains it, one row each."""
-    return costing.affected_products(inputs.costed_paths(Extracts(spark, data_dir), as_of, max_depth))
+    tables = Extracts(spark, data_dir)
+    return impact.affected_products(inputs.current_edges(tables, as_of), tables["material_master"], max_depth)
 
 
 def bom_obsolete_impact(
@@ -37,7 +38,7 @@ def bom_obsolete_impact(
 ) -> DataFrame:
     """Count and list the products that each obsolete, blocked or discontinued component would stop."""
     affected = bom_affected_products(spark, data_dir, as_of=as_of, max_depth=max_depth)
-    return costing.impact_lists(affected, Extracts(spark, data_dir)["material_master"])
+    return impact.with_description(impact.impact_lists(affected), Extracts(spark, data_dir)["material_master"])
 
 
 def bom_top_impact_components(
@@ -45,7 +46,7 @@ def bom_top_impact_components(
 ) -> DataFrame:
     """List the obsolete, blocked or discontinued components that affect the most products."""
     affected = bom_affected_products(spark, data_dir, as_of=as_of, max_depth=max_depth)
-    return costing.widest_impact(costing.impact_counts(affected), count)
+    return impact.widest_impact(impact.impact_counts(affected), count)
 
 
 def bom_explosion_counts(

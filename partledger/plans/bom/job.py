@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partledger.defaults import AS_OF, MAX_DEPTH
-from partledger.operators.bom import costing
+from partledger.operators.bom import costing, impact
+from partledger.operators.frames import count_rows
 from partledger.parallel import run_together
 from partledger.plans import inputs, layout
 from partledger.plans.publishing import Publication, output_folder, report_writers
@@ -31,29 +32,35 @@ def bom_costing_job(
 
 
 def publish(tables: Extracts, output_dir: str, as_of: date, max_depth: int = MAX_DEPTH) -> Publication:
-    """Write the ordered explosion and its five reports. The explosion is computed once for all of them."""
-    spark, materials = tables.spark, tables["material_master"]
-    explosion = materialize(costing.describe_paths(inputs.costed_paths(tables, as_of, max_depth), materials))
-
-    def write_explosion() -> DataFrame:
-        ordered = explosion.orderBy("root_material", "bom_level", "parent_material", "component_material")
-        return write_csv(ordered, f"{output_dir}/{layout.BOM_EXPLOSION}")
-
-    def write_reports() -> None:
-        rollup, impact = run_together(
-            spark,
-            lambda: materialize(costing.cost_rollup(explosion)),
-            lambda: materialize(costing.impact_lists(costing.affected_products(explosion), materials)),
-        )
-        writers = report_writers(
-            output_dir,
-            bom_cost_rollup=rollup.orderBy(F.desc("total_bom_cost_usd"), "root_material"),
-            bom_top_cost_products=costing.costliest_products(rollup),
-            bom_obsolete_impact=impact.orderBy(F.desc("affected_finished_goods"), "component_material"),
-            bom_top_impact_components=costing.widest_impact(impact),
-            bom_explosion_counts=costing.explosion_counts(explosion),
-        )
-        run_together(spark, *writers)
-
-    published, _ = run_together(spark, write_explosion, write_reports)
+    """Write the ordered explosion and its reports. The explosion is computed once for all of them."""
+    materials = tables["material_master"]
+    explosion = materialize(costing.costed_explosion(inputs.current_edges(tables, as_of), materials, max_depth))
+    ordered = explosion.orderBy("root_material", "bom_level", "parent_material", "component_material")
+    published, _ = run_together(
+        tables.spark,
+        lambda: write_csv(ordered, f"{output_dir}/{layout.BOM_EXPLOSION}"),
+        lambda: _publish_reports(explosion, materials, output_dir),
+    )
     return Publication(explosion, {"bom_explosion": published})
+
+
+def _publish_reports(explosion: DataFrame, materials: DataFrame, output_dir: str) -> None:
+    """Affected products are published as rows, because the list of a common part would outgrow any cell."""
+    spark = explosion.sparkSession
+    rollup, affected = run_together(
+        spark,
+        lambda: materialize(costing.cost_rollup(explosion)),
+        lambda: materialize(impact.affected_in_explosion(explosion)),
+    )
+    problems = impact.impact_counts(affected)
+    widest_first = [F.desc("affected_finished_goods"), "component_material"]
+    writers = report_writers(
+        output_dir,
+        bom_cost_rollup=rollup.orderBy(F.desc("total_bom_cost_usd"), "root_material"),
+        bom_top_cost_products=costing.costliest_products(rollup),
+        bom_problem_components=impact.with_description(problems, materials).orderBy(*widest_first),
+        bom_affected_products=affected,
+        bom_top_impact_components=impact.widest_impact(problems),
+        bom_explosion_counts=count_rows(exploded_rows=explosion, root_count=rollup, problem_components=problems),
+    )
+    run_together(spark, *writers)

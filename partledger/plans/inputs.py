@@ -26,14 +26,19 @@ def costed_paths(tables: Extracts, as_of: date, max_depth: int) -> DataFrame:
     return costing.costed_paths(current_edges(tables, as_of), tables["material_master"], max_depth)
 
 
+def orders(tables: Extracts) -> tuple[DataFrame, DataFrame]:
+    """The order headers and the order lines, for operators that reduce one of them before joining the two."""
+    return tables["purchase_order_header"], tables["purchase_order_line"]
+
+
 def placed_lines(tables: Extracts) -> DataFrame:
     """The lines of orders that are not cancelled, with their header."""
-    return purchasing.placed_lines(tables["purchase_order_header"], tables["purchase_order_line"])
+    return purchasing.placed_lines(*orders(tables))
 
 
 def open_lines(tables: Extracts) -> DataFrame:
     """The lines of open orders that still await goods, with their header."""
-    return purchasing.open_lines(tables["purchase_order_header"], tables["purchase_order_line"])
+    return purchasing.open_lines(*orders(tables))
 
 
 def scored_materials(tables: Extracts) -> DataFrame:

@@ -56,7 +56,7 @@ def predict_idle_stock(spark: SparkSession, data_dir: str, *, snapshot_date: dat
 def segment_suppliers(spark: SparkSession, data_dir: str, *, segments: int = 4) -> DataFrame:
     """Cluster suppliers by order volume, punctuality and share of undelivered lines."""
     tables = Extracts(spark, data_dir)
-    return supplier_segments.segment_suppliers(inputs.placed_lines(tables), tables["supplier_master"], segments)
+    return supplier_segments.segment_suppliers(*inputs.orders(tables), tables["supplier_master"], segments)
 
 
 def learn_supplier_matching(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -34,13 +34,13 @@ def golden_supplier_performance(spark: SparkSession, data_dir: str) -> DataFrame
     """Show each firm's orders, spend and punctuality over all its duplicate supplier records."""
     tables = Extracts(spark, data_dir)
     golden_ids = duplicates.golden_ids(duplicates.with_match_key(tables["supplier_master"]))
-    return delivery.firm_performance(tables["purchase_order_header"], tables["purchase_order_line"], golden_ids)
+    return delivery.firm_performance(*inputs.orders(tables), golden_ids)
 
 
 def approx_delivery_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the tail of delivery delays per plant and supplier risk category."""
     tables = Extracts(spark, data_dir)
-    return delivery.delay_quantiles(inputs.placed_lines(tables), tables["supplier_master"])
+    return delivery.delay_quantiles(*inputs.orders(tables), tables["supplier_master"])
 
 
 def lead_time_accuracy(spark: SparkSession, data_dir: str, *, min_deliveries: int = 3) -> DataFrame:
@@ -52,4 +52,4 @@ def lead_time_accuracy(spark: SparkSession, data_dir: str, *, min_deliveries: in
 
 
 def _supplier_otd(tables: Extracts, min_lines: int) -> DataFrame:
-    return delivery.supplier_otd(inputs.placed_lines(tables), tables["supplier_master"], min_lines)
+    return delivery.supplier_otd(*inputs.orders(tables), tables["supplier_master"], min_lines)

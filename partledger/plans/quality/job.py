@@ -36,7 +36,7 @@ def publish(tables: Extracts, output_dir: str, as_of: date, rules: Sequence[Rule
     """Write the exception table, the counts per rule, the scorecard and the supplier delivery reports."""
     spark = tables.spark
     found = find_violations(tables, rules, as_of)
-    otd = delivery.supplier_otd(inputs.placed_lines(tables), tables["supplier_master"])
+    otd = delivery.supplier_otd(*inputs.orders(tables), tables["supplier_master"])
     violations, ranking = run_together(spark, lambda: materialize(found), lambda: delivery.rank_worst_first(otd))
 
     counts = scorecards.rule_counts(violations, rules)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partledger.operators.joins import join_null_safe
-from partledger.operators.purchasing import assemble_orders, placed_lines
+from partledger.operators.purchasing import assemble_orders
 from partledger.operators.suppliers.delivery import DELIVERY_COUNTS, delivery_counts, with_otd
 from partledger.operators.suppliers.duplicates import duplicate_groups, with_match_key
 from partledger.sources.keyed_table import KeyedTable
@@ -47,7 +47,7 @@ def stream_supplier_otd(
     headers, suppliers = tables["purchase_order_header"], tables["supplier_master"]
 
     def add(lines: DataFrame, batch_id: int) -> None:
-        counts = delivery_counts(placed_lines(headers, lines), *_DELIVERY_KEY).join(suppliers, "supplier_id", "left_semi")
+        counts = delivery_counts(headers, lines, *_DELIVERY_KEY).join(suppliers, "supplier_id", "left_semi")
         stored = deliveries.read().select(*_DELIVERY_KEY, F.struct("*").alias("stored"))
         deliveries.upsert(
             join_null_safe(counts, stored, _DELIVERY_KEY, "left")

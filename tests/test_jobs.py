@@ -36,7 +36,8 @@ PUBLISHED_CSV = {
     layout.AGING_MART: inventory_sql.AGING_MART,
     "reports/bom_cost_rollup": bom_sql.COST_ROLLUP,
     "reports/bom_top_cost_products": bom_sql.TOP_COST_PRODUCTS,
-    "reports/bom_obsolete_impact": bom_sql.OBSOLETE_IMPACT,
+    "reports/bom_problem_components": f"SELECT * EXCLUDE (finished_goods_list) FROM ({bom_sql.OBSOLETE_IMPACT})",
+    "reports/bom_affected_products": bom_sql.AFFECTED_PRODUCTS,
     "reports/bom_top_impact_components": bom_sql.TOP_IMPACT_COMPONENTS,
     "reports/bom_explosion_counts": bom_sql.EXPLOSION_COUNTS,
     "reports/dq_rule_counts": quality_sql.RULE_COUNTS,

@@ -7,9 +7,16 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from partledger.operators.groups import MAX_GROUP_ROWS_SETTING, OrderedGroups, Scan, first_per_group, scan_all
+from partledger.operators.groups import (
+    MAX_GROUP_ROWS_SETTING,
+    OrderedGroups,
+    Scan,
+    first_per_group,
+    scan_all,
+    sorted_lists,
+)
 from partledger.operators.intervals import overlapping_pairs
-from partledger.operators.joins import join_as_of, join_summary
+from partledger.operators.joins import join_as_of, join_salted, join_summary
 from partledger.operators.reach import count_reached
 from tests.support.comparison import assert_same_rows
 from tests.support.plans import physical_plan
@@ -67,6 +74,23 @@ def test_adaptive_execution_splits_a_hot_key_joined_to_its_summary(spark, config
     assert "skew=true" in physical_plan(joined)
 
 
+def test_a_salted_key_is_joined_in_several_tasks_and_loses_no_pair(spark):
+    left = spark.range(60).selectExpr("if(id < 50, 0, id) AS key", "id AS a")
+    right = spark.range(70).selectExpr("if(id < 40, 0, id) AS key", "id AS b")
+    joined = join_salted(left, right, "key", spark.sql("SELECT 0L AS key, 1000 AS salt_count"))
+    rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:3] for row in rows], left.join(right, "key").collect())
+    assert len({row.task for row in rows if row.key == 0}) > 2
+
+
+def test_lists_built_in_pieces_are_whole_and_in_order(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    names = [f"P{number}" for number in random.Random(0).sample(range(900), 900)]
+    rows = [*[("hot", name) for name in names], *[("hot", None)] * 300, (None, "b"), (None, ""), (None, "Ä")]
+    lists = sorted_lists(frame(spark, {"key": "string", "name": "string"}, rows), ["key"], "name")
+    assert values(lists) == [(None, 3, ",b,Ä"), ("hot", 900, ",".join(sorted(names)))]
+
+
 def test_as_of_join_takes_the_entry_in_force(spark):
     timeline = frame(spark, {"key": "string", "day": "int", "state": "string"}, [("a", 2, "x"), ("a", 4, None)])
     asked = [("a", 1), ("a", 2), ("a", 3), ("a", 3), ("a", 4), ("a", None), ("b", 3)]
@@ -91,8 +115,8 @@ def test_overlapping_ranges_match_brute_force(spark, configure):
     assert_same_rows(overlapping_pairs(table, ["key"], "name", "first", "last").collect(), expected)
 
 
-@pytest.mark.parametrize("hub_pairs", [0, 100, 10**6])
-def test_two_hop_counts_do_not_depend_on_the_hubs(spark, hub_pairs):
+@pytest.mark.parametrize("busy_pairs", [0, 100, 10**6])
+def test_two_hop_counts_do_not_depend_on_the_hubs(spark, busy_pairs):
     draw = random.Random(0)
     vias = [*[0] * 30, *[1] * 15, *range(2, 40)]
     first = {(draw.randrange(60), draw.choice(vias)) for _ in range(150)}
@@ -100,4 +124,4 @@ def test_two_hop_counts_do_not_depend_on_the_hubs(spark, hub_pairs):
     pairs = {(source, target) for source, via in first for other, target in second if via == other}
     expected = [(source, sum(pair[0] == source for pair in pairs)) for source in {pair[0] for pair in pairs}]
     hops = frame(spark, {"source": "int", "via": "int"}, first), frame(spark, {"via": "int", "target": "int"}, second)
-    assert_same_rows(count_reached(*hops, hub_pairs).collect(), expected)
+    assert_same_rows(count_reached(*hops, busy_pairs).collect(), expected)
