@@ -28,7 +28,7 @@ def local_timestamp(moment: datetime) -> Column:
     return F.lit(moment.replace(tzinfo=None).isoformat(" ")).cast("timestamp_ntz")
 
 
-def valid_on(day: date) -> Column:
+def valid_on(day: date | Column) -> Column:
     """True if the row's ``valid_from`` to ``valid_to``, both inclusive, covers the day; null if a date is missing."""
     return F.lit(day).between(F.col("valid_from"), F.col("valid_to"))
 

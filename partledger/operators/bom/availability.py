@@ -1,4 +1,4 @@
-"""What the plants can build from the stock they have."""
+"""What the plants can build from the stock they have and the materials they have set up."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,3 +27,25 @@ def buildable_batches(edges: DataFrame, inventory: DataFrame) -> DataFrame:
         F.min_by("material_id", F.struct("times", "material_id")).alias("limiting_component"),
         F.count_if(F.col("times") == 0).alias("short_components"),
     )
+
+
+def plant_gaps(edges: DataFrame, plant_views: DataFrame) -> DataFrame:
+    """The components that a plant's BOMs name although that plant has not set them up, or has blocked them.
+
+    One row per plant and component, with the kind of ``gap``, the number of BOMs concerned and the first of them.
+    """
+    position = ["plant", "component_material"]
+    uses = (
+        edges.dropna(subset=position)
+        .groupBy(*position)
+        .agg(F.count_distinct("bom_number").alias("current_boms"), F.min("bom_number").alias("first_bom"))
+    )
+    set_up = plant_views.groupBy("plant", F.col("material_id").alias("component_material")).agg(
+        F.bool_or(F.col("plant_status").eqNullSafe("BLOCKED")).alias("is_blocked")
+    )
+    gap = F.when(F.isnull("is_blocked"), "NOT_SET_UP").when(F.col("is_blocked"), "BLOCKED")
+    return (
+        uses.join(set_up, position, "left")
+        .where(gap.isNotNull())
+        .select(*position, gap.alias("gap"), "current_boms", "first_bom")
+    )

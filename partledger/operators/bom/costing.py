@@ -76,6 +76,24 @@ def costliest_products(rollup: DataFrame, count: int = 10) -> DataFrame:
     return top_rows(rollup.drop("phantom_components"), [F.desc("total_bom_cost_usd"), "root_material"], count)
 
 
+def cost_drivers(paths: DataFrame, count: int = 5) -> DataFrame:
+    """Each root's costliest components, summed over all their paths, with their share of its ``cost_rollup`` total.
+
+    Only components with a positive cost are listed; ties go to the smaller id.
+    """
+    costs = paths.groupBy("root_material", "component_material").agg(total("extended_cost_usd").alias("cost_usd"))
+    totals = costs.groupBy("root_material").agg(F.sum("cost_usd").cast("double").alias("root_cost"))
+    costliest_first = Window.partitionBy("root_material").orderBy(F.desc("cost_usd"), "component_material")
+    share = F.when(F.col("root_cost") > 0, F.col("cost_usd") / F.col("root_cost"))
+    return (
+        costs.where("cost_usd > 0")
+        .withColumn("position", F.row_number().over(costliest_first))
+        .where(F.col("position") <= count)
+        .join(totals, "root_material")
+        .select("root_material", "position", "component_material", "cost_usd", share.alias("cost_share"))
+    )
+
+
 def explosion_counts(paths: DataFrame, statuses: Collection[str] = UNAVAILABLE_STATUSES) -> DataFrame:
     """One row with the numbers of exploded rows, of roots and of components with one of the statuses."""
     problem = F.when(F.col("lifecycle_status").isin(*statuses), F.col("component_material"))

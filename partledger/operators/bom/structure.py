@@ -24,6 +24,13 @@ def current_edges(headers: DataFrame, items: DataFrame, as_of: date) -> DataFram
     return items.join(current_headers(headers, as_of).select("bom_number", "parent_material", "plant"), "bom_number")
 
 
+def unexpired_edges(headers: DataFrame, items: DataFrame, as_of: date) -> DataFrame:
+    """The edges that are current on ``as_of`` or will be on a later day."""
+    first_day_left = F.greatest("valid_from", F.lit(as_of))
+    unexpired = headers.where((F.col("bom_status") == "ACTIVE") & valid_on(first_day_left))
+    return items.join(unexpired.select("bom_number", "parent_material", "plant"), "bom_number")
+
+
 def edges_on_days(headers: DataFrame, items: DataFrame, days: Sequence[date]) -> DataFrame:
     """The edges that are current on any of the days, each once. Bit i of ``day_bits`` says whether it is on day i."""
     if not 0 < len(days) <= MAX_DAYS:

@@ -1,4 +1,4 @@
-"""How BOMs change over time: differences between two days, overlapping versions, and use of a part by day."""
+"""How BOMs change over time: differences between two days, overlaps and gaps, and use of a part by day."""
 
 from datetime import date
 
@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partledger.operators.bom.structure import edges_on_days, holds_on_day
-from partledger.operators.intervals import overlapping_pairs
+from partledger.operators.intervals import overlapping_pairs, uncovered_spans
 from partledger.operators.joins import join_as_of, join_summary
 
+# Headers that agree in these columns are versions of one BOM.
+_VERSION_KEY = ("parent_material", "plant", "bom_usage")
+
 
 def structure_changes(headers: DataFrame, items: DataFrame, old_day: date, new_day: date) -> DataFrame:
     """The direct components that were added to a parent, removed from it or changed in quantity between two days."""
@@ -29,21 +32,27 @@ def structure_changes(headers: DataFrame, items: DataFrame, old_day: date, new_d
 
 def validity_overlaps(headers: DataFrame, as_of: date) -> DataFrame:
     """Pairs of active versions of one parent, plant and usage that share a day, on which parts would count twice."""
-    pairs = overlapping_pairs(
-        _active_periods(headers), ["parent_material", "plant", "bom_usage"], "bom_number", "valid_from", "valid_to"
-    )
+    pairs = overlapping_pairs(_active_periods(headers), _VERSION_KEY, "bom_number", "valid_from", "valid_to")
     return pairs.select(
         F.col("id_a").alias("bom_a"),
         F.col("id_b").alias("bom_b"),
-        "parent_material",
-        "plant",
-        "bom_usage",
+        *_VERSION_KEY,
         "overlap_from",
         "overlap_to",
         F.lit(as_of).between(F.col("overlap_from"), F.col("overlap_to")).alias("is_current"),
     )
 
 
+def validity_gaps(headers: DataFrame, as_of: date) -> DataFrame:
+    """The periods between active versions of one parent, plant and usage in which none of them is valid."""
+    return uncovered_spans(_active_periods(headers), _VERSION_KEY, "valid_from", "valid_to").withColumns(
+        {
+            "gap_days": F.datediff("gap_to", "gap_from") + 1,
+            "is_current": F.lit(as_of).between(F.col("gap_from"), F.col("gap_to")),
+        }
+    )
+
+
 def with_bom_use(events: DataFrame, moment: str, headers: DataFrame, items: DataFrame) -> DataFrame:
     """Add the active BOMs and the distinct parents that use each event's ``material_id`` on the day of its ``moment``.
 

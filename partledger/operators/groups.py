@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from partledger.functions import ColumnOrName
 from partledger.functions.text import comma_list
 from partledger.operators.frames import shuffle_partitions
-from partledger.operators.joins import join_null_safe
+from partledger.operators.joins import join_null_safe, join_summary
 from partledger.scratch import materialize, materialize_counting
 
 MAX_GROUP_ROWS_SETTING = "spark.partledger.maxGroupRows"
@@ -102,6 +102,20 @@ def scan_all(rows: DataFrame, order: Sequence[ColumnOrName], scan: Scan) -> Data
     return _scan_blocks(rows.withColumns(scan.inputs), [], order, scan).drop(*scan.inputs)
 
 
+def lower_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Per non-null ``key``, the ``count`` of its non-null values and the exact ``median``; of two, the lower.
+
+    Spark's own exact median gathers all distinct values of a group in one task.
+    """
+    histogram = materialize(rows.dropna(subset=[key, value]).groupBy(key, value).agg(F.count("*").alias("copies")))
+    counted = OrderedGroups.measure(histogram, [key], [value]).scan(histogram, Scan(totals={"so_far": F.col("copies")}))
+    return (
+        join_summary(counted, histogram.groupBy(key).agg(F.sum("copies").alias("count")), key)
+        .where("2 * (so_far - copies) < count AND count <= 2 * so_far")
+        .select(key, "count", F.col(value).alias("median"))
+    )
+
+
 def _input(name: str) -> str:
     return f"_input_{name}"
 

@@ -1,8 +1,8 @@
-"""Find overlapping date ranges without comparing all ranges of a group with each other."""
+"""Find overlaps and gaps between date ranges without comparing all ranges of a group with each other."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from partledger.operators.groups import OrderedGroups, Scan
@@ -51,3 +51,17 @@ def overlapping_pairs(ranges: DataFrame, keys: Sequence[str], id_column: str, st
             F.least("end", "later.end").alias("overlap_to"),
         )
     )
+
+
+def uncovered_spans(ranges: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """The runs of days, ``gap_from`` to ``gap_to``, between a group's closed ranges that none of them covers.
+
+    Ranges that start on the same day are merged first, so a group's window is bounded by the calendar.
+    """
+    longest = ranges.groupBy(*keys, start).agg(F.max(end).alias(end))
+    earlier = Window.partitionBy(*keys).orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        longest.withColumn("covered_to", F.max(end).over(earlier))
+        .where(F.datediff(start, "covered_to") > 1)
+        .select(*keys, F.date_add("covered_to", 1).alias("gap_from"), F.date_sub(start, 1).alias("gap_to"))
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partledger.functions.dates import aging_bucket, days_since
-from partledger.functions.numbers import TOTAL, parse_number, total
+from partledger.functions.numbers import TOTAL, at_least_zero, parse_number, total
 from partledger.operators.frames import literal_rows, union_all
 from partledger.operators.groups import Scan, scan_all
 from partledger.operators.materials.lifecycle import is_active
@@ -161,6 +161,32 @@ def abc_classes(inventory: DataFrame, a_share: Decimal = Decimal("0.80"), b_shar
     )
 
 
+def xyz_classes(
+    order_lines: DataFrame, as_of: date, months: int = 12, x_variation: float = 0.5, y_variation: float = 1.0
+) -> DataFrame:
+    """Class the materials ordered in the last ``months`` calendar months by how evenly they were ordered.
+
+    ``variation`` is the standard deviation of the monthly quantities over their mean, to four decimals. Months
+    without orders count as 0. The class is X up to ``x_variation``, Y up to ``y_variation`` and Z beyond.
+    """
+    first_day = F.add_months(F.lit(as_of.replace(day=1)), 1 - months)
+    monthly = (
+        order_lines.where(F.col("po_date").between(first_day, as_of))
+        .where("material_id IS NOT NULL AND quantity_ordered > 0")
+        .groupBy("material_id", F.trunc("po_date", "month"))
+        .agg(F.sum("quantity_ordered").alias("quantity"))
+    )
+    relative_variance = months * F.sum(F.pow("quantity", 2)) / F.pow(F.sum("quantity"), 2) - 1
+    materials = monthly.groupBy("material_id").agg(
+        F.count("*").alias("months_ordered"),
+        F.sum("quantity").alias("ordered_qty"),
+        F.round(F.sqrt(at_least_zero(relative_variance)), 4).alias("variation"),
+    )
+    variation = F.col("variation")
+    xyz_class = F.when(variation <= x_variation, "X").when(variation <= y_variation, "Y").otherwise("Z")
+    return materials.withColumn("xyz_class", xyz_class)
+
+
 def reorder_shortages(materials: DataFrame, inventory: DataFrame, open_lines: DataFrame) -> DataFrame:
     """The active materials whose stock and open orders are below the reorder point, with a proposal in whole lots."""
     planned = materials.where(is_active()).select(

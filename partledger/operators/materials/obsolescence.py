@@ -1,10 +1,13 @@
-"""What still depends on obsolete, blocked and discontinued materials, and what could replace them."""
+"""The end of a material's life: what still depends on it, what could replace it, and whether anything uses it."""
+
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partledger.functions.numbers import TOTAL, total
 from partledger.operators.bom.structure import current_bom_counts
+from partledger.operators.frames import union_all
 from partledger.operators.inventory import stock_by_material
 from partledger.operators.joins import join_summary
 from partledger.operators.materials.engineering import latest_designs
@@ -57,3 +60,26 @@ def best_alternates(materials: DataFrame, edges: DataFrame, designs: DataFrame,
     )
     chosen = unavailable_components(materials, edges).join(best, "material_id", "left")
     return chosen.fillna({"usable_alternates": 0}).withColumnRenamed("material_id", "component_material")
+
+
+def unused_materials(
+    materials: DataFrame, edges: DataFrame, order_lines: DataFrame, inventory: DataFrame, as_of: date, idle_days: int
+) -> DataFrame:
+    """The materials older than ``idle_days`` that nothing has needed in that time.
+
+    A material is needed if it is at either end of an edge, on a recent or still open order, in stock, or has moved.
+    """
+    since = as_of - timedelta(idle_days)
+    held_or_moved = (F.col("qty_on_hand") != 0) | (F.col("last_movement_date") >= since)
+    needed = union_all(
+        [
+            edges.select(F.explode(F.array("parent_material", "component_material")).alias("material_id")),
+            order_lines.where((F.col("po_date") >= since) | (F.col("status") == "OPEN")).select("material_id"),
+            inventory.where(held_or_moved).select("material_id"),
+        ]
+    )
+    return (
+        materials.where(F.isnull("created_date") | (F.col("created_date") < since))
+        .join(needed.distinct(), "material_id", "left_anti")
+        .select("material_id", "material_type", "lifecycle_status", "mrp_controller", "created_date")
+    )

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from partledger.functions.dates import days_since
 from partledger.functions.numbers import AMOUNT, TOTAL, parse_number, total
 from partledger.functions.sketches import distinct_sketch
+from partledger.operators.groups import lower_medians
+from partledger.operators.joins import join_summary
 
 
 def placed_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -65,6 +67,30 @@ def price_variance(order_lines: DataFrame, materials: DataFrame) -> DataFrame:
     )
 
 
+def price_outliers(order_lines: DataFrame, factor: int = 10, min_lines: int = 5) -> DataFrame:
+    """The lines priced at least ``factor`` times above or below the median of a material with ``min_lines`` lines.
+
+    Unlike a mean or the standard cost, the median is right even when some prices are mistyped or the master is stale.
+    ``excess_usd`` is what the line costs more than it would at the median.
+    """
+    lines = priced_lines(order_lines)
+    medians = lower_medians(lines, "material_id", "unit_price_usd").where(F.col("count") >= min_lines)
+    price, median = F.col("unit_price_usd"), F.col("median")
+    return (
+        join_summary(lines, medians, "material_id")
+        .where((price >= median * factor) | (price * factor <= median))
+        .select(
+            "po_number",
+            "line_number",
+            "material_id",
+            "supplier_id",
+            "unit_price_usd",
+            median.alias("median_price"),
+            ((price - median) * F.col("quantity_ordered")).cast(TOTAL).alias("excess_usd"),
+        )
+    )
+
+
 def lead_time_accuracy(
     order_lines: DataFrame, materials: DataFrame, plant_views: DataFrame, min_deliveries: int = 3
 ) -> DataFrame:

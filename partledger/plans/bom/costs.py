@@ -25,6 +25,13 @@ def bom_top_cost_products(
     return costing.costliest_products(bom_cost_rollup(spark, data_dir, as_of=as_of, max_depth=max_depth), count)
 
 
+def bom_cost_drivers(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, max_depth: int = MAX_DEPTH, count: int = 5
+) -> DataFrame:
+    """Name the components that make up most of each product's cost, which is where cost reduction should start."""
+    return costing.cost_drivers(inputs.costed_paths(Extracts(spark, data_dir), as_of, max_depth), count)
+
+
 def bom_affected_products(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, max_depth: int = MAX_DEPTH
 ) -> DataFrame:

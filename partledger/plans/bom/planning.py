@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from partledger.defaults import AS_OF, MAX_DEPTH
 from partledger.functions.dates import valid_on
 from partledger.operators.bom import planning
-from partledger.operators.bom.availability import buildable_batches
+from partledger.operators.bom.availability import buildable_batches, plant_gaps
+from partledger.operators.bom.structure import unexpired_edges
 from partledger.operators.inventory import stock_by_material
 from partledger.operators.materials import obsolescence
 from partledger.operators.materials.lifecycle import finished_goods
@@ -49,6 +50,12 @@ def bom_buildable_quantity(spark: SparkSession, data_dir: str, *, as_of: date =
     return buildable_batches(inputs.current_edges(tables, as_of), tables["inventory_balance"])
 
 
+def bom_plant_gaps(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Find components that a plant's current BOMs need but that it cannot plan: not set up there, or blocked."""
+    tables = Extracts(spark, data_dir)
+    return plant_gaps(inputs.current_edges(tables, as_of), tables["plant_material_view"])
+
+
 def obsolete_material_exposure(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Total the stock, open orders and BOMs that still depend on each obsolete, blocked or discontinued material."""
     tables = Extracts(spark, data_dir)
@@ -65,3 +72,12 @@ def obsolete_component_alternates(spark: SparkSession, data_dir: str, *, as_of:
     return obsolescence.best_alternates(
         tables["material_master"], edges, tables["plm_design"], tables["inventory_balance"]
     )
+
+
+def unused_materials(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, idle_days: int = 365) -> DataFrame:
+    """List materials without stock, recent orders or a current or future BOM, to archive instead of cleansing."""
+    tables = Extracts(spark, data_dir)
+    edges = unexpired_edges(tables["bom_header"], tables["bom_item"], as_of)
+    return obsolescence.unused_materials(
+        tables["material_master"], edges, inputs.placed_lines(tables), tables["inventory_balance"], as_of, idle_days
+    )

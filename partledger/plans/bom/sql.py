@@ -87,6 +87,13 @@ SELECT (row_number() OVER (ORDER BY total_bom_cost_usd DESC, root_material))::IN
        * EXCLUDE (phantom_components)
 FROM ({COST_ROLLUP}) ORDER BY 1 LIMIT 10"""
 
+COST_DRIVERS = f"""{_costed()},
+parts AS (SELECT root_material, component_material, {total("cost")} AS cost_usd FROM costed GROUP BY ALL)
+SELECT root_material, (row_number() OVER (product ORDER BY cost_usd DESC, component_material))::INT AS position,
+       component_material, cost_usd,
+       if(sum(cost_usd) OVER product > 0, cost_usd::DOUBLE / (sum(cost_usd) OVER product)::DOUBLE, NULL) AS cost_share
+FROM parts WINDOW product AS (PARTITION BY root_material) QUALIFY position <= 5 AND cost_usd > 0"""
+
 AFFECTED_PRODUCTS = f"""{_costed()}
 SELECT DISTINCT component_material, lifecycle_status, root_material FROM costed WHERE lifecycle_status IN {UNAVAILABLE}"""
 
@@ -284,6 +291,16 @@ SELECT bom_number, parent_material, plant, min(times)::BIGINT AS batches,
        count(*) FILTER (stock < need) AS short_components
 FROM covered GROUP BY ALL"""
 
+PLANT_GAPS = f"""
+WITH set_up AS (
+    SELECT material_id AS component_material, plant, count(*) FILTER (plant_status = 'BLOCKED') AS blocks
+    FROM plant_material_view GROUP BY ALL
+)
+SELECT plant, component_material, if(blocks IS NULL, 'NOT_SET_UP', 'BLOCKED') AS gap,
+       count(DISTINCT bom_number) AS current_boms, min(bom_number) AS first_bom
+FROM {CURRENT_EDGES} LEFT JOIN set_up USING (component_material, plant)
+WHERE plant IS NOT NULL AND component_material IS NOT NULL AND blocks IS DISTINCT FROM 0 GROUP BY ALL"""
+
 STRUCTURE_CHANGES = f"""
 WITH structures AS (
     SELECT on_day, parent_material, component_material, {total("quantity", "DECIMAL(38,3)")} AS qty
@@ -307,6 +324,16 @@ FROM versions a JOIN versions b ON a.parent_material = b.parent_material AND a.b
  AND a.plant IS NOT DISTINCT FROM b.plant AND a.bom_usage IS NOT DISTINCT FROM b.bom_usage
  AND a.valid_from <= b.valid_to AND b.valid_from <= a.valid_to"""
 
+VALIDITY_GAPS = f"""
+SELECT parent_material, plant, bom_usage, covered_to + 1 AS gap_from, valid_from - 1 AS gap_to,
+       (gap_to - gap_from + 1)::INT AS gap_days, {AS_OF} BETWEEN gap_from AND gap_to AS is_current
+FROM (
+    SELECT *, max(valid_to) OVER (
+        PARTITION BY parent_material, plant, bom_usage ORDER BY valid_from, bom_number
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered_to
+    FROM bom_header WHERE bom_status = 'ACTIVE' AND valid_from <= valid_to)
+WHERE valid_from - covered_to > 1"""
+
 SIMILAR_BOMS = f"""
 WITH {_LINKS}, sized AS (SELECT *, count(*) OVER (PARTITION BY parent_material) AS parts FROM links)
 SELECT a.parent_material AS parent_a, b.parent_material AS parent_b, count(*) AS shared_components,
@@ -339,3 +366,16 @@ SELECT material_id AS component_material, boms AS current_boms, count(alternate)
        first(alternate ORDER BY stock DESC, alternate) AS best_alternate, max(stock) AS alternate_stock
 FROM material_master JOIN {_BOM_COUNTS} USING (material_id) LEFT JOIN usable ON article = material_id
 WHERE lifecycle_status IN {UNAVAILABLE} GROUP BY ALL"""
+
+UNUSED_MATERIALS = f"""
+WITH unexpired AS (
+    FROM bom_header h JOIN bom_item USING (bom_number)
+    WHERE bom_status = 'ACTIVE' AND h.valid_from <= h.valid_to AND {AS_OF} <= h.valid_to
+)
+SELECT material_id, material_type, lifecycle_status, mrp_controller, created_date
+FROM material_master
+ANTI JOIN unexpired made ON made.parent_material = material_id
+ANTI JOIN unexpired used ON used.component_material = material_id
+ANTI JOIN (FROM {PLACED_LINES} WHERE {AS_OF} - po_date <= 365 OR status = 'OPEN') USING (material_id)
+ANTI JOIN (FROM inventory_balance WHERE qty_on_hand != 0 OR {AS_OF} - last_movement_date <= 365) USING (material_id)
+WHERE ({AS_OF} - created_date <= 365) IS NOT TRUE"""

@@ -67,6 +67,11 @@ def bom_validity_overlaps(spark: SparkSession, data_dir: str, *, as_of: date = A
     return versions.validity_overlaps(Extracts(spark, data_dir)["bom_header"], as_of)
 
 
+def bom_validity_gaps(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Find periods between the versions of a BOM in which none is valid, so that an explosion drops its parts."""
+    return versions.validity_gaps(Extracts(spark, data_dir)["bom_header"], as_of)
+
+
 def similar_boms(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, threshold: float = 0.7) -> DataFrame:
     """Find all pairs of products with nearly the same direct components, as candidates for merging variants."""
     links = distinct_links(inputs.current_edges(Extracts(spark, data_dir), as_of))

@@ -62,6 +62,11 @@ def inventory_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.abc_classes(Extracts(spark, data_dir)["inventory_balance"])
 
 
+def inventory_xyz_classes(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, months: int = 12) -> DataFrame:
+    """Class materials X, Y or Z by how steadily they are ordered; a fixed reorder point suits only steady ones."""
+    return inventory.xyz_classes(inputs.placed_lines(Extracts(spark, data_dir)), as_of, months)
+
+
 def reorder_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the active materials below their reorder point, with an order proposal in whole lots."""
     tables = Extracts(spark, data_dir)

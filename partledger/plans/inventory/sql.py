@@ -1,6 +1,16 @@
 """The inventory reports in DuckDB SQL, for the tests to compare with."""
 
-from partledger.plans.sql import AS_OF, COMPLETENESS, OPEN_LINES, STOCK_BY_MATERIAL, TYPE_LABEL, bucket, number, total
+from partledger.plans.sql import (
+    AS_OF,
+    COMPLETENESS,
+    OPEN_LINES,
+    PLACED_LINES,
+    STOCK_BY_MATERIAL,
+    TYPE_LABEL,
+    bucket,
+    number,
+    total,
+)
 
 _IDLE = f"({AS_OF} - last_movement_date)"
 _SNAPSHOTS = "(FROM inventory_history UNION ALL FROM inventory_balance)"
@@ -64,6 +74,17 @@ SELECT material_id, worth AS stock_value, row_number() OVER ranked AS value_rank
 FROM {STOCK_BY_MATERIAL} WHERE material_id IS NOT NULL AND worth > 0
 WINDOW ranked AS (ORDER BY worth DESC, material_id)"""
 
+XYZ_CLASSES = f"""
+WITH monthly AS (
+    SELECT material_id, number, sum(if(month(po_date) = number, quantity_ordered, 0)) AS quantity
+    FROM (SELECT *, unnest(range(1, 13)) AS number FROM {PLACED_LINES})
+    WHERE year(po_date) = 2024 AND quantity_ordered > 0 AND material_id IS NOT NULL GROUP BY ALL
+)
+SELECT material_id, count(*) FILTER (quantity > 0) AS months_ordered, sum(quantity)::BIGINT AS ordered_qty,
+       round(stddev_pop(quantity) / avg(quantity), 4) AS variation,
+       CASE WHEN variation <= 0.5 THEN 'X' WHEN variation <= 1 THEN 'Y' ELSE 'Z' END AS xyz_class
+FROM monthly GROUP BY 1"""
+
 REORDER_SHORTAGES = f"""
 WITH supply AS (
     SELECT material_id, {number("reorder_point")} AS reorder_point, coalesce(available, 0) AS available_qty,

@@ -21,6 +21,11 @@ def purchase_price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchasing.price_variance(inputs.placed_lines(tables), tables["material_master"])
 
 
+def purchase_price_outliers(spark: SparkSession, data_dir: str, *, factor: int = 10, min_lines: int = 5) -> DataFrame:
+    """Find order lines whose price is far from the material's usual one, as after a slipped decimal point."""
+    return purchasing.price_outliers(inputs.placed_lines(Extracts(spark, data_dir)), factor, min_lines)
+
+
 def overdue_order_backlog(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Show the open and the overdue commitments of each supplier and plant."""
     return purchasing.order_backlog(inputs.open_lines(Extracts(spark, data_dir)), as_of)

@@ -62,6 +62,17 @@ FROM (
     FROM {PLACED_LINES} JOIN material_master USING (material_id)
     WHERE po_date IS NOT NULL AND quantity_ordered > 0 AND unit_price_usd > 0 GROUP BY ALL)"""
 
+PRICE_OUTLIERS = f"""
+WITH priced AS (FROM {PLACED_LINES} WHERE quantity_ordered > 0 AND unit_price_usd > 0),
+usual AS (
+    SELECT material_id, list_sort(list(unit_price_usd))[(count(*) + 1) // 2] AS median_price
+    FROM priced GROUP BY 1 HAVING count(*) >= 5
+)
+SELECT po_number, line_number, material_id, supplier_id, unit_price_usd, median_price,
+       (unit_price_usd::DECIMAL(38,2) - median_price) * quantity_ordered AS excess_usd
+FROM priced JOIN usual USING (material_id)
+WHERE greatest(unit_price_usd, median_price) >= 10 * least(unit_price_usd, median_price)"""
+
 ORDER_BACKLOG = f"""
 SELECT supplier_id, plant, count(*) AS open_lines, {total("worth")} AS open_value,
        count(*) FILTER (late > 0) AS overdue_lines, {total("if(late > 0, worth, 0)")} AS overdue_value,

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from partledger.defaults import AS_OF
 from partledger.operators.inventory import stock_by_material
-from partledger.operators.quality import integrity, profiling, scorecards
+from partledger.operators.quality import integrity, profiling, scorecards, trend
+from partledger.operators.quality.purchasing_rules import PURCHASING_RULES
 from partledger.operators.quality.rules import Rule, exception_table, find_violations
-from partledger.operators.quality.standard_rules import STANDARD_RULES, standard_rules
+from partledger.operators.quality.standard_rules import MATERIAL_ROW_RULES, STANDARD_RULES, standard_rules
 from partledger.plans.quality.steward_rules import STEWARD_RULES
 from partledger.sources.readers import Extracts
 from partledger.sources.schemas import ERP_EXTRACTS
@@ -52,6 +53,11 @@ def dq_inventory_rules(spark: SparkSession, data_dir: str, *, as_of: date = AS_O
     return dq_exceptions(spark, data_dir, as_of=as_of, rules=standard_rules("INV-001", "INV-002"))
 
 
+def dq_purchasing_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag order lines that await an unavailable material, or whose quantity, price or dates cannot be right."""
+    return dq_exceptions(spark, data_dir, rules=PURCHASING_RULES)
+
+
 def dq_user_sql_rules(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, rules: Sequence[Rule] = STEWARD_RULES
 ) -> DataFrame:
@@ -90,6 +96,11 @@ def dq_steward_worklist(spark: SparkSession, data_dir: str, *, as_of: date = AS_
     return scorecards.steward_worklist(violations, tables["material_master"], stock, count)
 
 
+def dq_violation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the material violations opened and resolved each month, to see whether cleansing keeps up."""
+    return trend.violation_trend(Extracts(spark, data_dir)["material_change"], MATERIAL_ROW_RULES)
+
+
 def dq_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the null and dangling values of every foreign key between the ERP extracts."""
     return integrity.orphan_counts(Extracts(spark, data_dir))

@@ -1,6 +1,16 @@
 """The quality reports in DuckDB SQL, for the tests to compare with."""
 
-from partledger.plans.sql import AS_OF, STOCK_BY_MATERIAL, UNAVAILABLE, UNITS, blank, number, total
+from partledger.plans.sql import (
+    AS_OF,
+    OPEN_LINES,
+    PLACED_LINES,
+    STOCK_BY_MATERIAL,
+    UNAVAILABLE,
+    UNITS,
+    blank,
+    number,
+    total,
+)
 
 # Each standard rule's id, severity, domain, name in exceptions and business impact.
 RULES = """(FROM (VALUES
@@ -98,6 +108,43 @@ SELECT 'USR-002', 'Open order with inactive supplier', 'HIGH', 'Supplier', suppl
 FROM purchase_order_header
 WHERE status = 'OPEN' AND supplier_id IN (SELECT supplier_id FROM supplier_master WHERE coalesce(active, '') != 'Y')"""
 
+PURCHASING_EXCEPTIONS = f"""
+SELECT 'PUR-001' AS rule_id, 'Open order for unavailable material' AS rule_name, 'CRITICAL' AS severity,
+       'Purchasing' AS domain, po_number::VARCHAR AS entity_id,
+       concat('Line: ', line_number, ', Material: ', material_id, ', Status: ', lifecycle_status) AS detail,
+       'Goods will arrive that cannot be used.' AS business_impact
+FROM {OPEN_LINES} JOIN material_master USING (material_id) WHERE open_qty > 0 AND lifecycle_status IN {UNAVAILABLE}
+UNION ALL
+SELECT 'PUR-002', 'Order line without positive quantity and price', 'HIGH', 'Purchasing', po_number::VARCHAR,
+       concat('Line: ', line_number, ', Qty: ', quantity_ordered, ', Price: ', unit_price_usd),
+       'Spend and commitments are understated.'
+FROM {PLACED_LINES} WHERE (quantity_ordered > 0 AND unit_price_usd > 0) IS NOT TRUE
+UNION ALL
+SELECT 'PUR-003', 'Delivery dated before its order', 'MEDIUM', 'Purchasing', po_number::VARCHAR,
+       concat('Line: ', line_number, ', Ordered: ', po_date, ', Delivered: ', actual_delivery_date),
+       'The supplier looks more punctual than it is.'
+FROM {PLACED_LINES} WHERE actual_delivery_date < po_date
+UNION ALL
+SELECT 'PUR-004', 'Order line without promised date', 'MEDIUM', 'Purchasing', po_number::VARCHAR,
+       concat('Line: ', line_number), 'The line is never chased and counts against the supplier.'
+FROM {PLACED_LINES} WHERE promised_delivery_date IS NULL"""
+
+VIOLATION_TREND = f"""
+WITH month_ends AS (
+    SELECT *, date_trunc('month', changed_at)::DATE AS month FROM material_change
+    QUALIFY row_number() OVER (PARTITION BY material_id, month ORDER BY changed_at DESC, change_id DESC) = 1
+), periods AS (
+    SELECT *, lead(month) OVER (PARTITION BY material_id ORDER BY month) AS next_month FROM month_ends
+), steps AS (
+    SELECT material_id, rule_id, unnest([month, next_month]) AS month, unnest([1, -1]) AS step
+    FROM {material_row_findings("periods")} WHERE change_type != 'D'
+), movements AS (
+    SELECT month, rule_id, count(*) FILTER (net > 0) AS opened, count(*) FILTER (net < 0) AS resolved
+    FROM (SELECT material_id, rule_id, month, sum(step) AS net FROM steps GROUP BY ALL)
+    WHERE net != 0 AND month IS NOT NULL GROUP BY ALL
+)
+SELECT *, (sum(opened - resolved) OVER (PARTITION BY rule_id ORDER BY month))::BIGINT AS still_open FROM movements"""
+
 RULE_COUNTS = f"""{_VIOLATIONS}
 SELECT rule_id,
        CASE rule_id WHEN 'SUP-003' THEN 'Single-source supplier with high risk category'

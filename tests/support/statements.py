@@ -22,6 +22,7 @@ STATEMENTS = {
     "extract_type_inference": ingestion_sql.INFERRED_TYPES,
     "bom_cost_rollup": bom_sql.COST_ROLLUP,
     "bom_top_cost_products": bom_sql.TOP_COST_PRODUCTS,
+    "bom_cost_drivers": bom_sql.COST_DRIVERS,
     "bom_affected_products": bom_sql.AFFECTED_PRODUCTS,
     "bom_obsolete_impact": bom_sql.OBSOLETE_IMPACT,
     "bom_top_impact_components": bom_sql.TOP_IMPACT_COMPONENTS,
@@ -36,14 +37,17 @@ STATEMENTS = {
     "bom_low_level_codes": bom_sql.LOW_LEVEL_CODES,
     "bom_structure_changes": bom_sql.STRUCTURE_CHANGES,
     "bom_validity_overlaps": bom_sql.VALIDITY_OVERLAPS,
+    "bom_validity_gaps": bom_sql.VALIDITY_GAPS,
     "similar_boms": bom_sql.SIMILAR_BOMS,
     "bom_cumulative_lead_time": bom_sql.CUMULATIVE_LEAD_TIME,
     "bom_leaf_requirements": bom_sql.LEAF_REQUIREMENTS,
     "bom_phantom_pick_lists": bom_sql.PHANTOM_PICK_LISTS,
     "bom_net_requirements": bom_sql.NET_REQUIREMENTS,
     "bom_buildable_quantity": bom_sql.BUILDABLE_QUANTITY,
+    "bom_plant_gaps": bom_sql.PLANT_GAPS,
     "obsolete_material_exposure": bom_sql.OBSOLETE_EXPOSURE,
     "obsolete_component_alternates": bom_sql.OBSOLETE_ALTERNATES,
+    "unused_materials": bom_sql.UNUSED_MATERIALS,
     "dq_exceptions": quality_sql.EXCEPTIONS,
     "dq_material_basic_rules": quality_sql.MATERIAL_BASIC_EXCEPTIONS,
     "dq_material_planning_rules": quality_sql.MATERIAL_PLANNING_EXCEPTIONS,
@@ -51,11 +55,13 @@ STATEMENTS = {
     "dq_bom_rules": quality_sql.BOM_EXCEPTIONS,
     "dq_supplier_rules": quality_sql.SUPPLIER_EXCEPTIONS,
     "dq_inventory_rules": quality_sql.INVENTORY_EXCEPTIONS,
+    "dq_purchasing_rules": quality_sql.PURCHASING_EXCEPTIONS,
     "dq_user_sql_rules": quality_sql.STEWARD_EXCEPTIONS,
     "dq_rule_counts": quality_sql.RULE_COUNTS,
     "dq_scorecard_by_domain": quality_sql.DOMAIN_SCORECARD,
     "dq_scorecard_by_plant": quality_sql.PLANT_SCORECARD,
     "dq_steward_worklist": quality_sql.STEWARD_WORKLIST,
+    "dq_violation_trend": quality_sql.VIOLATION_TREND,
     "dq_referential_integrity": quality_sql.REFERENTIAL_INTEGRITY,
     "dq_repeated_keys": quality_sql.REPEATED_KEYS,
     "dq_stock_reconciliation": quality_sql.STOCK_RECONCILIATION,
@@ -77,6 +83,7 @@ STATEMENTS = {
     "golden_supplier_performance": purchasing_sql.GOLDEN_SUPPLIER_PERFORMANCE,
     "lead_time_accuracy": purchasing_sql.LEAD_TIME_ACCURACY,
     "purchase_price_variance": purchasing_sql.PRICE_VARIANCE,
+    "purchase_price_outliers": purchasing_sql.PRICE_OUTLIERS,
     "overdue_order_backlog": purchasing_sql.ORDER_BACKLOG,
     "material_sourcing_concentration": purchasing_sql.SOURCING_CONCENTRATION,
     "inventory_aging_mart": inventory_sql.AGING_MART,
@@ -85,6 +92,7 @@ STATEMENTS = {
     "aging_mart_backfill": inventory_sql.AGING_TREND,
     "inventory_bucket_migration": inventory_sql.BUCKET_MIGRATION,
     "inventory_abc_classes": inventory_sql.ABC_CLASSES,
+    "inventory_xyz_classes": inventory_sql.XYZ_CLASSES,
     "reorder_shortages": inventory_sql.REORDER_SHORTAGES,
     "material_master_upsert": changes_sql.UPSERTED_MATERIALS,
     "material_history_scd2": changes_sql.MATERIAL_HISTORY,

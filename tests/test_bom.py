@@ -32,6 +32,18 @@ def test_sub_assemblies_are_affected_products_too(spark, diamond):
     assert values(costs.bom_obsolete_impact(spark, diamond)) == [("D", None, "OBSOLETE", 3, "A,B,C")]
 
 
+def test_impact_reaches_up_to_the_depth_limit_without_listing_paths(spark, given):
+    layers = [[f"L{depth}-{place}" for place in range(30)] for depth in range(8)] + [["D"]]
+    edges = [(parent, part, 1) for upper, lower in pairwise(layers) for parent in upper for part in lower]
+    tables = given(**boms(*edges), material_master=DIAMOND_MATERIALS)
+    assert values(costs.bom_top_impact_components(spark, tables, max_depth=7)) == [(1, "D", "OBSOLETE", 7 * 30)]
+
+
+def test_cost_drivers_add_up_the_paths_of_a_component(spark, diamond):
+    drivers = costs.bom_cost_drivers(spark, diamond, count=2).where("root_material = 'A'")
+    assert values(drivers) == [("A", 1, "C", "60.00", 60 / 103), ("A", 2, "D", "23.00", 23 / 103)]
+
+
 def test_bottom_up_cost_counts_bought_parts_only(spark, diamond):
     assert values(costs.bom_bottom_up_cost(spark, diamond))[0] == ("A", 23.0, "30.00", False)
 
@@ -83,6 +95,40 @@ def test_header_validity_includes_both_ends_and_item_dates_are_ignored(spark, gi
     assert values(paths, "bom_number") == [("ENDS",), ("STARTS",)]
 
 
+def test_only_days_that_no_version_covers_are_a_gap(spark, given):
+    periods = [
+        ("LONG", "2020-01-01", "2023-12-31"),
+        ("INSIDE", "2020-06-01", "2020-06-30"),
+        ("NEXT", "2024-01-01", "2024-12-30"),
+        ("REVERSED", "2024-12-31", "2024-01-01"),
+        ("LATE", "2025-01-02", "9999-12-31"),
+    ]
+    headers = records("bom_number valid_from valid_to", *periods, parent_material="A", bom_status="ACTIVE")
+    gaps = structure.bom_validity_gaps(spark, given(bom_header=headers))
+    assert values(gaps) == [("A", None, None, "2024-12-31", "2025-01-01", 2, True)]
+
+
+def test_a_component_must_be_set_up_and_unblocked_in_the_plant_of_its_bom(spark, given):
+    tables = boms(("A", "B", 1), ("A", "C", 1), ("A", "D", 1), ("A", "D", 2))
+    tables["bom_header"][0]["plant"] = "P1"
+    views = [("B", "P1", None), ("C", "P1", "ACTIVE"), ("C", "P1", "BLOCKED"), ("D", "P2", "ACTIVE")]
+    tables["plant_material_view"] = records("material_id plant plant_status", *views)
+    gaps = planning.bom_plant_gaps(spark, given(**tables))
+    assert values(gaps) == [("P1", "C", "BLOCKED", 1, "BOM-A"), ("P1", "D", "NOT_SET_UP", 1, "BOM-A")]
+
+
+def test_a_material_is_unused_only_if_nothing_needs_it(spark, given):
+    old = [(name, "2020-01-01") for name in ("PARENT", "PART", "ORDERED", "STOCKED", "LAPSED", "EMPTIED")]
+    tables = given(
+        **boms(("PARENT", "PART", 1)),
+        material_master=records("material_id created_date", *old, ("NEW", "2024-06-01")),
+        purchase_order_header=records("po_number po_date", (1, "2024-01-01"), (2, "2023-12-31")),
+        purchase_order_line=records("po_number material_id", (1, "ORDERED"), (2, "LAPSED"), line_number=1),
+        inventory_balance=records("material_id qty_on_hand", ("STOCKED", 1), ("EMPTIED", 0)),
+    )
+    assert values(planning.unused_materials(spark, tables), "material_id") == [("EMPTIED",), ("LAPSED",)]
+
+
 def test_flattening_does_not_list_a_billion_paths(spark, given):
     layers = [["A"], *[[f"L{depth}-{place}" for place in range(10)] for depth in range(9)], ["D"]]
     edges = [(parent, component, 1) for upper, lower in pairwise(layers) for parent in upper for component in lower]

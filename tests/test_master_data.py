@@ -4,7 +4,7 @@ from partledger.operators.groups import MAX_GROUP_ROWS_SETTING
 from partledger.operators.suppliers.delivery import rank_worst_first
 from partledger.plans.curation import stages
 from partledger.plans.inventory import reports as inventory
-from partledger.plans.purchasing import delivery
+from partledger.plans.purchasing import delivery, spend
 from partledger.plans.suppliers import records as suppliers
 from partledger.plans.suppliers.sql import DUPLICATE_CANDIDATES
 from tests.support.comparison import assert_matches_statement
@@ -82,6 +82,26 @@ def test_abc_class_follows_the_share_before_a_material(spark, given):
     assert classes == [("A", 0.8, "A"), ("B", 0.9, "B"), ("C", 0.95, "B"), ("D", 1.0, "C")]
 
 
+def test_xyz_class_counts_months_without_orders_as_zero(spark, given):
+    months = {"STEADY": range(1, 13), "HALF": range(1, 7), "ONCE": [12]}
+    orders = [(month, f"2024-{month:02d}-01") for month in range(1, 13)] + [(0, "2023-12-31")]
+    lines = [(month, material) for material, ordered_in in months.items() for month in (0, *ordered_in)]
+    tables = given(
+        purchase_order_header=records("po_number po_date", *orders),
+        purchase_order_line=records("po_number material_id", *lines, line_number=1, quantity_ordered=7),
+    )
+    classes = values(inventory.inventory_xyz_classes(spark, tables))
+    assert classes == [("HALF", 6, 42, 1.0, "Y"), ("ONCE", 1, 7, 3.3166, "Z"), ("STEADY", 12, 84, 0.0, "X")]
+
+
+def test_prices_are_judged_against_the_median_of_a_material_with_enough_lines(spark, given):
+    prices = [("A", price) for price in ("0.20", "0.21", "2", "2", "3", "19.99", "20", "200")] + [("B", 1), ("B", 99)]
+    lines = records("material_id unit_price_usd", *prices, po_number=1, line_number=1, quantity_ordered=10)
+    tables = given(purchase_order_header=[{"po_number": 1}], purchase_order_line=lines)
+    outliers = values(spend.purchase_price_outliers(spark, tables), "unit_price_usd", "median_price", "excess_usd")
+    assert outliers == [("0.20", "2.00", "-18.00"), ("20.00", "2.00", "180.00"), ("200.00", "2.00", "1980.00")]
+
+
 def test_order_proposals_are_whole_lots(spark, given):
     rows = [("A", "4"), ("B", "5"), ("C", "0"), ("D", "box")]
     tables = given(material_master=records("material_id lot_size", *rows, reorder_point="10", lifecycle_status="ACTIVE"))

@@ -40,6 +40,46 @@ def test_dormant_stock_must_exceed_both_limits(spark, given):
     assert values(found, "detail") == [("Plant: , Value: $11369774.0, Last movement: 2023-12-31",)]
 
 
+def test_each_purchasing_rule_flags_its_own_fault_on_placed_orders(spark, given):
+    sound = {"po_number": 1, "quantity_ordered": 5, "unit_price_usd": 1, "promised_delivery_date": "2024-02-01"}
+    faults = [
+        {"material_id": "OLD", "quantity_received": 4},
+        {"unit_price_usd": None},
+        {"actual_delivery_date": "2024-01-09"},
+        {"promised_delivery_date": None},
+        {"material_id": "OLD", "quantity_received": 5, "actual_delivery_date": "2024-01-10"},
+        {"po_number": 2, "quantity_ordered": 0},
+    ]
+    tables = given(
+        material_master=[{"material_id": "OLD", "lifecycle_status": "OBSOLETE"}],
+        purchase_order_header=records("po_number status", (1, "OPEN"), (2, "CANCELLED"), po_date="2024-01-10"),
+        purchase_order_line=[sound | fault | {"line_number": number} for number, fault in enumerate(faults, 1)],
+    )
+    assert values(reports.dq_purchasing_rules(spark, tables), "rule_id", "detail") == [
+        ("PUR-001", "Line: 1, Material: OLD, Status: OBSOLETE"),
+        ("PUR-002", "Line: 2, Qty: 5, Price: "),
+        ("PUR-003", "Line: 3, Ordered: 2024-01-10, Delivered: 2024-01-09"),
+        ("PUR-004", "Line: 4"),
+    ]
+
+
+def test_the_trend_judges_materials_at_month_ends(spark, given):
+    changes = [
+        (1, "U", "A", "2024-01-05", "bad"),
+        (2, "U", "A", "2024-01-31", "EA"),
+        (3, "I", "B", "2024-01-09", "bad"),
+        (4, "U", "B", "2024-02-09", "worse"),
+        (5, "U", "A", "2024-03-01", "bad"),
+        (6, "D", "B", "2024-04-30", None),
+    ]
+    feed = records("change_id change_type material_id changed_at uom", *changes, *changes, description="bolt")
+    assert values(reports.dq_violation_trend(spark, given(material_change=feed))) == [
+        ("2024-01-01", "MAT-002", 1, 0, 1),
+        ("2024-03-01", "MAT-002", 1, 0, 2),
+        ("2024-04-01", "MAT-002", 0, 1, 1),
+    ]
+
+
 def test_rules_on_one_subject_share_a_scan_and_need_no_shuffle(spark, sample_dir):
     plan = physical_plan(reports.dq_exceptions(spark, sample_dir, rules=standard_rules.MATERIAL_ROW_RULES))
     assert plan.count("FileScan") == 1 and "Exchange" not in plan

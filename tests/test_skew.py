@@ -3,6 +3,7 @@
 import random
 from datetime import date, timedelta
 from itertools import combinations
+from statistics import median_low
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from partledger.operators.groups import (
     OrderedGroups,
     Scan,
     first_per_group,
+    lower_medians,
     scan_all,
     sorted_lists,
 )
@@ -58,6 +60,14 @@ def test_scan_over_all_rows(spark, scan):
     assert_same_rows(scan_all(table, ["place"], scan).collect(), list(scanned_by_hand(rows)))
 
 
+def test_medians_are_exact_when_a_group_is_split(spark, configure):
+    configure(MAX_GROUP_ROWS_SETTING, 20)
+    groups = {"hot": random.Random(0).choices(range(200), k=500), "even": [4, 1, 9, 9], "single": [7]}
+    rows = [(key, value) for key, group in groups.items() for value in (None, *group)] + [(None, 1)]
+    medians = lower_medians(frame(spark, {"key": "string", "value": "int"}, rows), "key", "value")
+    assert values(medians) == sorted((key, len(group), median_low(group)) for key, group in groups.items())
+
+
 def test_first_per_group_is_limited_before_the_shuffle(spark):
     first = first_per_group(spark.range(100).withColumn("key", F.col("id") > 0), ["key"], ["id"])
     assert "Partial" in physical_plan(first).split("Exchange")[-1]
