@@ -36,7 +36,7 @@ def rolled_costs(edges: DataFrame, materials: DataFrame) -> DataFrame:
         combine=F.sum,
     )
     return rolled.join(costs, "material_id", "left").select(
-        "material_id", F.col("value").alias("rolled_cost"), "stated_cost", F.col("value").isNull().alias("reaches_cycle")
+        "material_id", F.col("value").alias("rolled_cost"), "stated_cost", F.isnull("value").alias("reaches_cycle")
     )
 
 
@@ -80,7 +80,8 @@ def leaf_requirements(edges: DataFrame, roots: DataFrame) -> DataFrame:
 
     def one_level_down(needs: DataFrame) -> DataFrame:
         reached = join_summary(inner_edges(structure), needs, "parent_material")
-        return reached.groupBy("root_material", F.col("component_material").alias("parent_material")).agg(quantity, paths)
+        next_parent = F.col("component_material").alias("parent_material")
+        return reached.groupBy("root_material", next_parent).agg(quantity, paths)
 
     one_unit = roots.selectExpr(
         "material_id AS root_material", "material_id AS parent_material", "1D AS total_qty", "1L AS path_count"
@@ -162,7 +163,9 @@ def net_requirements(edges: DataFrame, demand: DataFrame, stock: DataFrame) -> D
         )
 
     inner = inner_edges(structure)
-    assemblies = until_settled(independent, lambda known: pass_down(known, inner), lambda steps: F.col("depth") == steps)
+    assemblies = until_settled(
+        independent, step=lambda known: pass_down(known, inner), unsettled=lambda steps: F.col("depth") == steps
+    )
     return (
         pass_down(assemblies, structure)
         .where("gross_qty > 0")
@@ -221,6 +224,7 @@ def _fold_upwards(
             .where("waiting_for = 0")
         )
 
-    ready = until_settled(from_bought_parts.where("waiting_for = 0"), one_level_up, lambda steps: F.col("height") == steps)
+    lowest = from_bought_parts.where("waiting_for = 0")
+    ready = until_settled(lowest, step=one_level_up, unsettled=lambda steps: F.col("height") == steps)
     assemblies = from_bought_parts.select("parent_material").join(ready, "parent_material", "left")
     return assemblies.select(F.col("parent_material").alias("material_id"), "value")

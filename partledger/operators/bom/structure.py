@@ -14,9 +14,14 @@ from partledger.scratch import materialize
 MAX_DAYS = 63
 
 
+def active_headers(headers: DataFrame) -> DataFrame:
+    """The headers that are active and valid on at least one day."""
+    return headers.where((F.col("bom_status") == "ACTIVE") & (F.col("valid_from") <= F.col("valid_to")))
+
+
 def current_headers(headers: DataFrame, as_of: date) -> DataFrame:
     """The headers that are active and valid on ``as_of``."""
-    return headers.where((F.col("bom_status") == "ACTIVE") & valid_on(as_of))
+    return active_headers(headers).where(valid_on(as_of))
 
 
 def current_edges(headers: DataFrame, items: DataFrame, as_of: date) -> DataFrame:
@@ -26,8 +31,7 @@ def current_edges(headers: DataFrame, items: DataFrame, as_of: date) -> DataFram
 
 def unexpired_edges(headers: DataFrame, items: DataFrame, as_of: date) -> DataFrame:
     """The edges that are current on ``as_of`` or will be on a later day."""
-    first_day_left = F.greatest("valid_from", F.lit(as_of))
-    unexpired = headers.where((F.col("bom_status") == "ACTIVE") & valid_on(first_day_left))
+    unexpired = active_headers(headers).where(F.col("valid_to") >= as_of)
     return items.join(unexpired.select("bom_number", "parent_material", "plant"), "bom_number")
 
 
@@ -36,7 +40,7 @@ def edges_on_days(headers: DataFrame, items: DataFrame, days: Sequence[date]) ->
     if not 0 < len(days) <= MAX_DAYS:
         raise ValueError(f"Give between 1 and {MAX_DAYS} days, not {len(days)}.")
     bits = sum(F.when(valid_on(day), 1 << index).otherwise(0).cast("bigint") for index, day in enumerate(days))
-    dated = headers.where(F.col("bom_status") == "ACTIVE").select("bom_number", "parent_material", bits.alias("day_bits"))
+    dated = active_headers(headers).select("bom_number", "parent_material", bits.alias("day_bits"))
     return items.join(dated.where(F.col("day_bits") != 0), "bom_number")
 
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from partledger.operators.bom.structure import edges_on_days, holds_on_day
+from partledger.operators.bom.structure import active_headers, edges_on_days, holds_on_day
 from partledger.operators.intervals import overlapping_pairs, uncovered_spans
 from partledger.operators.joins import join_as_of, join_summary
 
@@ -32,7 +32,7 @@ def structure_changes(headers: DataFrame, items: DataFrame, old_day: date, new_d
 
 def validity_overlaps(headers: DataFrame, as_of: date) -> DataFrame:
     """Pairs of active versions of one parent, plant and usage that share a day, on which parts would count twice."""
-    pairs = overlapping_pairs(_active_periods(headers), _VERSION_KEY, "bom_number", "valid_from", "valid_to")
+    pairs = overlapping_pairs(active_headers(headers), _VERSION_KEY, "bom_number", "valid_from", "valid_to")
     return pairs.select(
         F.col("id_a").alias("bom_a"),
         F.col("id_b").alias("bom_b"),
@@ -45,7 +45,7 @@ def validity_overlaps(headers: DataFrame, as_of: date) -> DataFrame:
 
 def validity_gaps(headers: DataFrame, as_of: date) -> DataFrame:
     """The periods between active versions of one parent, plant and usage in which none of them is valid."""
-    return uncovered_spans(_active_periods(headers), _VERSION_KEY, "valid_from", "valid_to").withColumns(
+    return uncovered_spans(active_headers(headers), _VERSION_KEY, "valid_from", "valid_to").withColumns(
         {
             "gap_days": F.datediff("gap_to", "gap_from") + 1,
             "is_current": F.lit(as_of).between(F.col("gap_from"), F.col("gap_to")),
@@ -74,7 +74,7 @@ def _use_timeline(headers: DataFrame, items: DataFrame) -> DataFrame:
     uses = (
         items.select("bom_number", F.col("component_material").alias("material_id"))
         .distinct()
-        .join(_active_periods(headers), "bom_number")
+        .join(active_headers(headers), "bom_number")
         .selectExpr(
             "material_id",
             "parent_material",
@@ -89,7 +89,3 @@ def _use_timeline(headers: DataFrame, items: DataFrame) -> DataFrame:
         F.sum(F.sum("boms")).over(so_far).alias("affected_boms"),
         F.sum(F.sum("parents")).over(so_far).alias("affected_parents"),
     )
-
-
-def _active_periods(headers: DataFrame) -> DataFrame:
-    return headers.where((F.col("bom_status") == "ACTIVE") & (F.col("valid_from") <= F.col("valid_to")))

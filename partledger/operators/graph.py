@@ -37,7 +37,7 @@ def shortest_distances(links: DataFrame) -> DataFrame:
 
 
 def longest_paths(links: DataFrame) -> DataFrame:
-    """Per ``node`` of an acyclic graph, the links on the longest path into it (``depth``) and out of it (``height``)."""
+    """Per ``node`` of an acyclic graph, the length of the longest path to it (``depth``) and from it (``height``)."""
     arcs = _both_directions(links).where("node IS NOT NULL AND neighbour IS NOT NULL AND forward IS NOT NULL")
 
     def one_further(ends: DataFrame) -> DataFrame:

@@ -38,7 +38,9 @@ def overlapping_pairs(ranges: DataFrame, keys: Sequence[str], id_column: str, st
         "*", f"explode(sequence((number + 1) div {_RANGES_PER_PAGE}, last_partner div {_RANGES_PER_PAGE})) AS page"
     )
     later = numbered.select(
-        *keys, F.expr(f"number div {_RANGES_PER_PAGE}").alias("page"), F.struct("id", "start", "end", "number").alias("later")
+        *keys,
+        F.expr(f"number div {_RANGES_PER_PAGE}").alias("page"),
+        F.struct("id", "start", "end", "number").alias("later"),
     )
     return (
         join_null_safe(earlier, later, [*keys, "page"])

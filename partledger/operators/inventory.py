@@ -95,13 +95,11 @@ def bucket_migration(snapshots: DataFrame) -> DataFrame:
     held = materialize(positions(snapshots))
     bucket = aging_bucket(days_since("last_movement_date", F.col("snapshot_date")))
     # A position ends the step that leads to its snapshot and starts the one that leaves it.
+    both_steps = F.expr("stack(2, date_before, snapshot_date, false, snapshot_date, date_after, true)")
     step_ends = (
         held.withColumn("bucket", bucket)
         .join(_periods(held), "snapshot_date")
-        .selectExpr(
-            "*",
-            "stack(2, date_before, snapshot_date, false, snapshot_date, date_after, true) AS (from_date, to_date, starts)",
-        )
+        .select("*", both_steps.alias("from_date", "to_date", "starts"))
         .dropna(subset=["from_date", "to_date"])
     )
     starts = F.col("starts")
@@ -136,13 +134,19 @@ def risk_subtotals(mart: DataFrame) -> DataFrame:
     return (
         union_all([details, neutral])
         .cube("plant", "mat_type_label")
-        .agg(grain.alias("grain"), F.sum("stock_rows").alias("row_count"), *[total(name).alias(name) for name in values])
+        .agg(
+            grain.alias("grain"),
+            F.sum("stock_rows").alias("row_count"),
+            *[total(name).alias(name) for name in values],
+        )
         .where("row_count > 0 OR grain = 'TOTAL'")
         .select("grain", "plant", "mat_type_label", F.col("row_count").alias("stock_rows"), *values)
     )
 
 
-def abc_classes(inventory: DataFrame, a_share: Decimal = Decimal("0.80"), b_share: Decimal = Decimal("0.95")) -> DataFrame:
+def abc_classes(
+    inventory: DataFrame, a_share: Decimal = Decimal("0.80"), b_share: Decimal = Decimal("0.95")
+) -> DataFrame:
     """Rank materials by stock value and class them by the share of the total that lies before them."""
     values = materialize(stock_by_material(inventory).select("material_id", "stock_value").where("stock_value > 0"))
     ranked = scan_all(

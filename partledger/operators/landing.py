@@ -97,7 +97,9 @@ def load_audit(lines: DataFrame, schemas: Mapping[str, Columns]) -> DataFrame:
         return F.sum(F.when(condition, F.col("lines")).otherwise(0))
 
     fits = F.col("width").eqNullSafe(F.array_size("names"))
-    expected = F.coalesce(*[F.when(F.col("source_table") == table, F.lit(list(columns))) for table, columns in schemas.items()])
+    expected = F.coalesce(
+        *[F.when(F.col("source_table") == table, F.lit(list(columns))) for table, columns in schemas.items()]
+    )
     return (
         shapes.join(headers, FILE_KEY, "left")
         .withColumn("names", F.coalesce("names", F.array()))

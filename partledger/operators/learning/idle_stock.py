@@ -45,7 +45,7 @@ def predict_idleness(history: DataFrame, materials: DataFrame, snapshot_date: da
 
 
 def with_outcome(predictions: DataFrame, later_stock: DataFrame, snapshot_date: date) -> DataFrame:
-    """Add ``stayed_idle``: whether ``later_stock`` shows no movement after the snapshot; null if it shows none at all."""
+    """Add ``stayed_idle``: whether ``later_stock`` last moved by the snapshot; null if it has no movement date."""
     outcomes = later_stock.groupBy("material_id", "plant").agg(
         (F.max("last_movement_date") <= snapshot_date).alias("stayed_idle")
     )

@@ -17,13 +17,16 @@ _MAX_STEPS = 200
 _TOLERANCE = 1e-6
 
 
-def match_probabilities(counts: Mapping[Pattern, float], first_guess: Callable[[Pattern], bool]) -> dict[Pattern, float]:
+def match_probabilities(
+    counts: Mapping[Pattern, float], first_guess: Callable[[Pattern], bool]
+) -> dict[Pattern, float]:
     """The probability that a pair with each pattern is a match, starting from the patterns ``first_guess`` accepts."""
     belief = {pattern: float(first_guess(pattern)) for pattern in counts}
     for _ in range(_MAX_STEPS):
         as_match = _expected_counts({pattern: counts[pattern] * belief[pattern] for pattern in counts})
         as_other = _expected_counts({pattern: counts[pattern] * (1 - belief[pattern]) for pattern in counts})
-        before, belief = belief, {pattern: as_match[pattern] / (as_match[pattern] + as_other[pattern]) for pattern in counts}
+        before = belief
+        belief = {pattern: as_match[pattern] / (as_match[pattern] + as_other[pattern]) for pattern in counts}
         if all(abs(belief[pattern] - before[pattern]) < _TOLERANCE for pattern in counts):
             break
     return belief

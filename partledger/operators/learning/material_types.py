@@ -45,7 +45,8 @@ def suggest_types(materials: DataFrame, trained_before: date) -> DataFrame:
     )
     words = described.where(~F.col("is_example")).select("material_id", "actual_type", F.explode("words").alias("word"))
     scores = F.array(*[F.zeroifnull(F.sum(code)) + math.log(prior) for code, prior in zip(types, priors)])
-    scored = join_summary(words, evidence, "word", "left").groupBy("material_id", "actual_type").agg(scores.alias("scores"))
+    weighed_words = join_summary(words, evidence, "word", "left")
+    scored = weighed_words.groupBy("material_id", "actual_type").agg(scores.alias("scores"))
     best = F.array_max("scores")
     return scored.select(
         "material_id",

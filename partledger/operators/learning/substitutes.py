@@ -42,7 +42,8 @@ def suggest_substitutes(materials: DataFrame, edges: DataFrame, designs: DataFra
         .withColumn("score", score)
         .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= count)
-        .selectExpr("material_id AS component_material", "position", "alternate_id AS substitute_material", "score", *FEATURES)
+        .withColumnsRenamed({"material_id": "component_material", "alternate_id": "substitute_material"})
+        .select("component_material", "position", "substitute_material", "score", *FEATURES)
     )
 
 
@@ -97,7 +98,8 @@ def _random_alternates(approved: DataFrame, profiles: DataFrame) -> DataFrame:
     """For each approved pair, the same material with an arbitrary active one: the next in a hashed order."""
     draws = approved.select("material_id", F.xxhash64("material_id", "alternate_id").alias("lot"))
     offers = profiles.where("can_substitute").selectExpr("material_id AS offer", "xxhash64(material_id) AS lot")
-    drawn = scan_all(union_all([draws, offers]), ["lot", "offer", "material_id"], Scan(following={"alternate_id": F.col("offer")}))
+    next_offer = Scan(following={"alternate_id": F.col("offer")})
+    drawn = scan_all(union_all([draws, offers]), ["lot", "offer", "material_id"], next_offer)
     return drawn.where("material_id != alternate_id").select("material_id", "alternate_id")
 
 

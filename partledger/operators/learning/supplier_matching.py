@@ -41,8 +41,9 @@ def score_pairs(suppliers: DataFrame, match_from: float = 0.95, review_from: flo
     learned = match_probabilities(counts, lambda pattern: _agreeing_identifiers(pattern) == 2)
     by_pattern = [F.when(F.array(*AGREEMENTS) == F.lit(list(pattern)), value) for pattern, value in learned.items()]
     probability = F.col("match_probability")
-    decision = F.when(probability >= match_from, "MATCH").when(probability >= review_from, "REVIEW").otherwise("DISTINCT")
-    return compared.withColumn("match_probability", F.coalesce(*by_pattern, F.lit(0.0))).withColumn("decision", decision)
+    decision = F.when(probability >= match_from, "MATCH").when(probability >= review_from, "REVIEW")
+    scored = compared.withColumn("match_probability", F.coalesce(*by_pattern, F.lit(0.0)))
+    return scored.withColumn("decision", decision.otherwise("DISTINCT"))
 
 
 def _comparable_records(suppliers: DataFrame) -> DataFrame:
@@ -75,7 +76,8 @@ def _random_pairs(records: DataFrame, record_count: int) -> DataFrame:
 
 
 def _ordered_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.where("id != other_id").selectExpr("least(id, other_id) AS sup_id_a", "greatest(id, other_id) AS sup_id_b")
+    different = pairs.where("id != other_id")
+    return different.selectExpr("least(id, other_id) AS sup_id_a", "greatest(id, other_id) AS sup_id_b")
 
 
 def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:

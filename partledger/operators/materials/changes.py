@@ -43,7 +43,8 @@ def snapshot_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The materials that were inserted, deleted, or updated in a tracked field between two snapshots of the master."""
 
     def tracked(snapshot: DataFrame, side: str) -> DataFrame:
-        return conform_materials(snapshot).select(F.col("mat_id").alias("material_id"), F.struct(*TRACKED_FIELDS).alias(side))
+        fields = F.struct(*TRACKED_FIELDS).alias(side)
+        return conform_materials(snapshot).select(F.col("mat_id").alias("material_id"), fields)
 
     kind = F.when(F.isnull("old"), "INSERTED").when(F.isnull("new"), "DELETED").otherwise("UPDATED")
     differing = [F.when(~F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")), name) for name in TRACKED_FIELDS]

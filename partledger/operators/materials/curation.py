@@ -26,7 +26,10 @@ def with_completeness(materials: DataFrame) -> DataFrame:
 
 
 def plant_summary(plant_views: DataFrame) -> DataFrame:
-    """Per material, the plants that have set it up and whether any has blocked it."""
+    """Per material, the plants that have set it up and whether any has blocked it.
+
+    Repeats are dropped before the shuffle, so a material's set never holds more than the company's plants.
+    """
     return plant_views.groupBy(F.col("material_id").alias("mat_id")).agg(
         F.size(F.collect_set("plant")).cast("bigint").alias("plant_count"),
         comma_list(F.collect_set("plant")).alias("plants"),
@@ -51,7 +54,9 @@ def stock_summary(inventory: DataFrame) -> DataFrame:
 def with_plant_coverage(materials: DataFrame, plant_views: DataFrame) -> DataFrame:
     """Add ``plant_summary`` and ``has_plant_view``. Without plants the count is 0 and the other two are null."""
     covered = materials.join(plant_summary(plant_views), "mat_id", "left")
-    return covered.withColumns({"plant_count": F.zeroifnull("plant_count"), "has_plant_view": F.isnotnull("plant_count")})
+    return covered.withColumns(
+        {"plant_count": F.zeroifnull("plant_count"), "has_plant_view": F.isnotnull("plant_count")}
+    )
 
 
 def curate_materials(materials: DataFrame, plant_views: DataFrame, inventory: DataFrame) -> DataFrame:

@@ -14,7 +14,9 @@ from partledger.operators.materials.engineering import latest_designs
 from partledger.operators.materials.lifecycle import is_active, is_unavailable
 
 
-def remaining_exposure(materials: DataFrame, inventory: DataFrame, open_lines: DataFrame, edges: DataFrame) -> DataFrame:
+def remaining_exposure(
+    materials: DataFrame, inventory: DataFrame, open_lines: DataFrame, edges: DataFrame
+) -> DataFrame:
     """Per unavailable material: its stock, open orders and BOMs. Stock that no BOM uses is a write-off candidate."""
     on_order = open_lines.groupBy("material_id").agg(total("open_value").alias("open_order_value"))
     return (

@@ -130,10 +130,11 @@ def most_ordered_materials(order_lines: DataFrame, min_share: float = 0.01) -> D
     """
     error = min_share / 10
     reported, tracked = math.ceil(1 / (min_share - 2 * error)), math.ceil(4 / error)
+    most_frequent = F.expr(f"approx_top_k(material_id, {reported}, {tracked})")
     return (
         order_lines.dropna(subset=["plant", "material_id"])
         .groupBy("plant")
-        .agg(F.count("*").alias("plant_lines"), F.expr(f"approx_top_k(material_id, {reported}, {tracked})").alias("top"))
+        .agg(F.count("*").alias("plant_lines"), most_frequent.alias("top"))
         .select("plant", F.inline("top").alias("material_id", "approx_lines"), "plant_lines")
         .where(F.col("approx_lines") >= F.col("plant_lines") * (min_share - error))
     )

@@ -52,7 +52,9 @@ def _is_text(field: StructField) -> bool:
 def _per_column(tables: Tables, measures: Callable[[StructField], list[Column]]) -> DataFrame:
     def measure(name: str, rows: DataFrame) -> DataFrame:
         row_count = F.count("*").alias("row_count")
-        columns = [F.struct(F.lit(field.name).alias("column_name"), row_count, *measures(field)) for field in rows.schema]
+        columns = [
+            F.struct(F.lit(field.name).alias("column_name"), row_count, *measures(field)) for field in rows.schema
+        ]
         return rows.agg(F.array(*columns).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns"))
 
     return union_all(measure(name, rows) for name, rows in tables.items())

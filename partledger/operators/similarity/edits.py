@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partledger.operators.frames import shuffle_partitions
-from partledger.operators.joins import join_summary
 from partledger.scratch import materialize_counting
 
 MAX_EDITS = 2
@@ -111,8 +110,9 @@ def _deletion_hashes(text: Column) -> Column:
 
     # A position past the end deletes nothing.
     past_end = F.length(text) + 1
-    variants = F.transform(
-        F.sequence(F.lit(1), past_end),
-        lambda one: F.transform(F.sequence(one, past_end), lambda other: F.xxhash64(without(without(text, one), other))),
-    )
-    return F.array_distinct(F.flatten(variants))
+
+    def with_second_deletion(first: Column) -> Column:
+        shortened = without(text, first)
+        return F.transform(F.sequence(first, past_end), lambda second: F.xxhash64(without(shortened, second)))
+
+    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), past_end), with_second_deletion)))

@@ -59,21 +59,9 @@ def _rarest_first(members: DataFrame) -> DataFrame:
 
 def _candidates(tokens: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of sets that share a signature early enough to still reach the threshold."""
-    size, position = F.col("size"), F.col("position")
-    # ``best_overlap`` is what a set can share with a partner if the signature holds their first common tokens.
-    singles = tokens.where(size > SMALL_SET).select(
-        "id", "size", F.xxhash64("token").alias("signature"), (size - position + 1).alias("best_overlap")
-    )
-    early = tokens.where(_reaches(F.lit(SMALL_SET), size, threshold) & _reaches(size - position + 2, size, threshold))
-    doubles = (
-        early.groupBy("id", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "token")))["token"].alias("tokens"))
-        .select("id", "size", "tokens", F.posexplode("tokens").alias("before", "second"))
-        .select("id", "size", "before", "second", F.explode(F.slice("tokens", 1, F.col("before"))).alias("first"))
-        .select("id", "size", F.xxhash64("first", "second").alias("signature"), (size - F.col("before") + 1).alias("best_overlap"))
-    )
-    signatures = singles.unionByName(doubles).where(_reaches(F.col("best_overlap"), size, threshold))
-    smaller = signatures.where(_reaches(F.col("best_overlap"), 2 * size - F.col("best_overlap"), threshold))
+    size, best_overlap = F.col("size"), F.col("best_overlap")
+    signatures = _signatures(tokens, threshold).where(_reaches(best_overlap, size, threshold))
+    smaller = signatures.where(_reaches(best_overlap, 2 * size - best_overlap, threshold))
     overlap = F.least("best_a", "best_b")
     return (
         smaller.toDF("id_a", "size_a", "signature", "best_a")
@@ -85,6 +73,28 @@ def _candidates(tokens: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _signatures(tokens: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set's signatures: single tokens if it is large, and pairs of early tokens if a partner may be small.
+
+    ``best_overlap`` is what the set can share with a partner if the signature holds their first common tokens.
+    """
+    size, position = F.col("size"), F.col("position")
+    singles = tokens.where(size > SMALL_SET).selectExpr(
+        "id", "size", "xxhash64(token) AS signature", "size - position + 1 AS best_overlap"
+    )
+    # Such a set has fewer than twice SMALL_SET tokens, which bounds the list.
+    may_match_a_small_set = _reaches(F.lit(SMALL_SET), size, threshold)
+    doubles = (
+        tokens.where(may_match_a_small_set & _reaches(size - position + 2, size, threshold))
+        .groupBy("id", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "token")))["token"].alias("tokens"))
+        .selectExpr("id", "size", "tokens", "posexplode(tokens) AS (before, second)")
+        .selectExpr("id", "size", "before", "second", "explode(slice(tokens, 1, before)) AS first")
+        .selectExpr("id", "size", "xxhash64(first, second) AS signature", "size - before + 1 AS best_overlap")
+    )
+    return singles.unionByName(doubles)
+
+
 def _verify(candidates: DataFrame, tokens: DataFrame, threshold: Fraction) -> DataFrame:
     union_size = F.col("both_sizes") - F.col("shared")
     return (
@@ -116,7 +126,7 @@ def _expand_copies(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         .repartition("id_b", "tile")
         .join(right, ["id_b", "tile"])
         .where("id_a != id_b OR left < right")
-        .select(F.least("left", "right").alias("id_a"), F.greatest("left", "right").alias("id_b"), "shared", "similarity")
+        .selectExpr("least(left, right) AS id_a", "greatest(left, right) AS id_b", "shared", "similarity")
     )
 
 

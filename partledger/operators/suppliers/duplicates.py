@@ -95,9 +95,10 @@ def merge_groups(suppliers: DataFrame) -> DataFrame:
             F.bool_or(parse_flag("active")).alias("any_active"),
         )
     )
-    inherited = [F.when(F.col(f"{field}.donor.id") != F.col("golden.donor.id"), 1).otherwise(0) for field in INHERITED_FIELDS]
+    golden_id = F.col("golden.donor.id")
+    inherited = [F.when(F.col(f"{field}.donor.id") != golden_id, 1).otherwise(0) for field in INHERITED_FIELDS]
     return groups.select(
-        F.col("golden.donor.id").alias("sup_id"),
+        golden_id.alias("sup_id"),
         F.col("golden.value").alias("sup_name"),
         "record_count",
         *[F.col(f"{field}.value").alias(field) for field in INHERITED_FIELDS],

@@ -13,7 +13,9 @@ from partledger.plans import inputs
 from partledger.sources.readers import Extracts
 
 
-def bom_cost_rollup(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, max_depth: int = MAX_DEPTH) -> DataFrame:
+def bom_cost_rollup(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, max_depth: int = MAX_DEPTH
+) -> DataFrame:
     """Total each product's material cost and count its obsolete, blocked and phantom lines."""
     return costing.cost_rollup(inputs.costed_paths(Extracts(spark, data_dir), as_of, max_depth))
 

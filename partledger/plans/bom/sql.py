@@ -95,7 +95,8 @@ SELECT root_material, (row_number() OVER (product ORDER BY cost_usd DESC, compon
 FROM parts WINDOW product AS (PARTITION BY root_material) QUALIFY position <= 5 AND cost_usd > 0"""
 
 AFFECTED_PRODUCTS = f"""{_costed()}
-SELECT DISTINCT component_material, lifecycle_status, root_material FROM costed WHERE lifecycle_status IN {UNAVAILABLE}"""
+SELECT DISTINCT component_material, lifecycle_status, root_material
+FROM costed WHERE lifecycle_status IN {UNAVAILABLE}"""
 
 OBSOLETE_IMPACT = f"""
 SELECT component_material, description AS component_description, a.lifecycle_status,
@@ -120,7 +121,8 @@ quarters AS (
 )
 SELECT q.*, q.total_bom_cost_usd - earlier.total_bom_cost_usd AS cost_change
 FROM quarters q
-LEFT JOIN quarters earlier ON earlier.root_material = q.root_material AND quarter(earlier.as_of) + 1 = quarter(q.as_of)"""
+LEFT JOIN quarters earlier
+  ON earlier.root_material = q.root_material AND quarter(earlier.as_of) + 1 = quarter(q.as_of)"""
 
 RISKY_SUPPLIER_EXPOSURE = f"""{_costed()},
 supplies AS (
@@ -193,7 +195,8 @@ WITH RECURSIVE {_PRODUCTION}, {_closure("counted")},
 assemblies AS (SELECT DISTINCT parent_material AS material_id FROM counted),
 costs AS (SELECT material_id, {number("standard_cost_usd")} AS stated_cost FROM material_master),
 paths AS (
-    SELECT material_id AS root, material_id AS part, 1::DOUBLE AS units FROM assemblies ANTI JOIN looped USING (material_id)
+    SELECT material_id AS root, material_id AS part, 1::DOUBLE AS units
+    FROM assemblies ANTI JOIN looped USING (material_id)
     UNION ALL
     SELECT root, component_material, units * per_unit FROM paths JOIN counted ON parent_material = part
 ), rolled AS (
@@ -228,7 +231,8 @@ WITH RECURSIVE {_PRODUCTION}, {_closure("counted")},
 paths AS (
     SELECT material_id AS root_material, material_id AS part, 1::DOUBLE AS units, 0 AS steps FROM {_FINISHED}
     UNION ALL
-    SELECT root_material, component_material, units * per_unit, steps + 1 FROM paths JOIN acyclic ON parent_material = part
+    SELECT root_material, component_material, units * per_unit, steps + 1
+    FROM paths JOIN acyclic ON parent_material = part
 )
 SELECT root_material, part AS leaf_material, sum(units) AS total_qty, count(*) AS path_count, max(steps) AS max_level
 FROM paths WHERE steps > 0 AND part NOT IN (SELECT parent_material FROM acyclic) GROUP BY ALL"""
@@ -268,7 +272,8 @@ demand AS (
            sum(if(code > turn, gross,
                   (2 * greatest(gross - stock, 0) * (quantity * 1000)::HUGEINT + (base * 1000)::HUGEINT)
                       // (base * 2000)::HUGEINT))
-    FROM pending JOIN nodes USING (material_id) LEFT JOIN acyclic ON parent_material = if(code = turn, material_id, NULL)
+    FROM pending JOIN nodes USING (material_id)
+    LEFT JOIN acyclic ON parent_material = if(code = turn, material_id, NULL)
     WHERE code > turn OR component_material IS NOT NULL GROUP BY 1, 2
 )
 SELECT material_id, (gross::DECIMAL(34,0) * 0.001)::DECIMAL(38,3) AS gross_qty,
@@ -355,7 +360,8 @@ WHERE lifecycle_status IN {UNAVAILABLE}"""
 OBSOLETE_ALTERNATES = f"""
 WITH designs AS (
     SELECT upper(trim(article_no, ' ')) AS article, alternates FROM plm_design
-    QUALIFY row_number() OVER (PARTITION BY article ORDER BY revision DESC NULLS LAST, modified_at DESC, record_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY article ORDER BY revision DESC NULLS LAST, modified_at DESC, record_id DESC) = 1
 ), usable AS (
     SELECT DISTINCT article, material_id AS alternate, coalesce(available, 0) AS stock
     FROM (SELECT article, unnest(alternates) AS material_id FROM designs)

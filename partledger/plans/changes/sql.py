@@ -36,7 +36,8 @@ WITH effective AS (
 ), boundaries AS (
     FROM effective WINDOW in_order AS (PARTITION BY material_id ORDER BY changed_at)
     QUALIFY change_type = 'D' OR lag(change_type, 1, 'D') OVER in_order = 'D'
-         OR description IS DISTINCT FROM lag(description) OVER in_order OR status IS DISTINCT FROM lag(status) OVER in_order
+         OR description IS DISTINCT FROM lag(description) OVER in_order
+         OR status IS DISTINCT FROM lag(status) OVER in_order
          OR uom IS DISTINCT FROM lag(uom) OVER in_order OR std_cost IS DISTINCT FROM lag(std_cost) OVER in_order
 )
 SELECT material_id, (count(*) FILTER (change_type != 'D') OVER in_order)::INT AS version_no, description, status, uom,

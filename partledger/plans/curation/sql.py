@@ -25,7 +25,8 @@ _STANDARDIZED = f"""
     {number("safety_stock")} AS safety_stock, {number("reorder_point")} AS reorder_point,
     {number("standard_cost_usd")} AS std_cost, procurement_type AS proc_type, mrp_controller AS planner,
     coalesce(hazmat_flag = 'Y', false) AS is_hazmat, country_of_origin AS origin_country,
-    coalesce(batch_tracking = 'X', false) AS batch_flag, created_date, last_changed_date, {TYPE_LABEL} AS mat_type_label,
+    coalesce(batch_tracking = 'X', false) AS batch_flag, created_date, last_changed_date,
+    {TYPE_LABEL} AS mat_type_label,
     CASE procurement_type WHEN 'E' THEN 'External' WHEN 'F' THEN 'In-House' WHEN 'X' THEN 'Both' ELSE 'Unknown' END
         AS proc_type_label,
     coalesce(uom IN {UNITS}, false) AS uom_is_valid, 'ERP_MAIN' AS src_system, {RUN_TS} AS load_ts,
@@ -67,9 +68,12 @@ FROM {keyed_suppliers()}"""
 
 COMPLETENESS_BY_PLANNER = f"""
 SELECT if({visible("mrp_controller")}, mrp_controller, NULL) AS planner, material_type, count(*) AS materials,
-       avg({POPULATED_FIELDS}) * 100 / 6 AS completeness_pct, count(*) FILTER ({POPULATED_FIELDS} <= 4) AS below_threshold,
-       count(*) FILTER (NOT {visible("description")}) AS no_description, count(*) FILTER (NOT {visible("uom")}) AS no_uom,
-       count(*) - count({number("lead_time_days")}) AS no_lead_time, count(*) - count({number("lot_size")}) AS no_lot_size,
+       avg({POPULATED_FIELDS}) * 100 / 6 AS completeness_pct,
+       count(*) FILTER ({POPULATED_FIELDS} <= 4) AS below_threshold,
+       count(*) FILTER (NOT {visible("description")}) AS no_description,
+       count(*) FILTER (NOT {visible("uom")}) AS no_uom,
+       count(*) - count({number("lead_time_days")}) AS no_lead_time,
+       count(*) - count({number("lot_size")}) AS no_lot_size,
        count(*) - count({number("standard_cost_usd")}) AS no_cost
 FROM material_master WHERE lifecycle_status = 'ACTIVE' GROUP BY 1, 2"""
 
@@ -80,18 +84,23 @@ WITH plm AS (
                          WHEN 'Retired' THEN 'OBSOLETE' WHEN 'Withdrawn' THEN 'DISCONTINUED' END AS status,
            spec.hazardous, revision
     FROM plm_design WHERE mat_id != ''
-    QUALIFY row_number() OVER (PARTITION BY mat_id ORDER BY revision DESC NULLS LAST, modified_at DESC, record_id DESC) = 1
-), erp AS (SELECT material_id AS mat_id, description, uom, lifecycle_status AS status, hazmat_flag FROM material_master)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY mat_id ORDER BY revision DESC NULLS LAST, modified_at DESC, record_id DESC) = 1
+), erp AS (
+    SELECT material_id AS mat_id, description, uom, lifecycle_status AS status, hazmat_flag FROM material_master
+)"""
 
 _SHARED_FIELDS = ("description", "uom", "status")
 
 _FILLED_FROM_PLM = ", ".join(
-    f"CASE WHEN NOT {blank(f'erp.{name}')} THEN erp.{name} WHEN NOT {blank(f'plm.{name}')} THEN plm.{name} END AS {name}"
+    f"CASE WHEN NOT {blank(f'erp.{name}')} THEN erp.{name} "
+    f"WHEN NOT {blank(f'plm.{name}')} THEN plm.{name} END AS {name}"
     for name in _SHARED_FIELDS
 )
 
 CONFORMED_MATERIALS = f"""{_BOTH_SYSTEMS}
-SELECT mat_id, {_FILLED_FROM_PLM}, (hazmat_flag = 'Y') IS TRUE OR hazardous IS TRUE AS is_hazmat, revision AS plm_revision,
+SELECT mat_id, {_FILLED_FROM_PLM}, (hazmat_flag = 'Y') IS TRUE OR hazardous IS TRUE AS is_hazmat,
+       revision AS plm_revision,
        CASE WHEN plm.mat_id IS NULL THEN 'ERP_MAIN' WHEN erp.mat_id IS NULL THEN 'PLM' ELSE 'BOTH' END AS src_system
 FROM erp FULL JOIN plm USING (mat_id)"""
 

@@ -22,7 +22,9 @@ def ingest_supplier_extracts(spark: SparkSession, data_dir: str, output_dir: str
     output_dir = output_folder(spark, output_dir)
     columns = {**_LINE_COLUMNS, **dict.fromkeys(SUPPLIER_MASTER, "string")}
     suppliers = KeyedTable(spark, f"{output_dir}/{LANDED_SUPPLIERS}", columns, landing.LINE_KEY)
-    LandingZone(spark, output_dir, "supplier_master").load(Extracts(spark, data_dir)["landing_line"], suppliers.insert_new)
+    LandingZone(spark, output_dir, "supplier_master").load(
+        Extracts(spark, data_dir)["landing_line"], accept=suppliers.insert_new
+    )
     return suppliers.read()
 
 

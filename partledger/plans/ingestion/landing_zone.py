@@ -50,7 +50,8 @@ class LandingZone:
         headerless = self._quarantine.read().where(F.col("reason") == landing.HEADER_MISSING).drop("reason")
         released = join_summary(headerless, new_headers, FILE_KEY, "left_semi")
         headers = self._headers.read().unionByName(new_headers).distinct()
-        parsed = landing.parse_lines(landing.data_lines(lines.unionByName(released)), headers, TABLES[self.source_table])
+        data = landing.data_lines(lines.unionByName(released))
+        parsed = landing.parse_lines(data, headers, TABLES[self.source_table])
 
         judged, _ = run_together(
             self.spark, lambda: materialize(refine(parsed)), lambda: self._headers.upsert(new_headers)

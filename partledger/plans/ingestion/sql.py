@@ -20,7 +20,8 @@ WITH lines AS (
 
 def _cells(table: str, columns: dict[str, str]) -> str:
     picked = ", ".join(f"nullif(fields[list_position(names, '{name}')], '') AS {name}" for name in columns)
-    return f"({_LINES} SELECT landed_at, file_name, line_no, {picked} FROM headed WHERE accepted AND source_table = '{table}')"
+    return f"""({_LINES}
+    SELECT landed_at, file_name, line_no, {picked} FROM headed WHERE accepted AND source_table = '{table}')"""
 
 
 _TYPED = {

@@ -70,7 +70,8 @@ def inventory_xyz_classes(spark: SparkSession, data_dir: str, *, as_of: date = A
 def reorder_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the active materials below their reorder point, with an order proposal in whole lots."""
     tables = Extracts(spark, data_dir)
-    return inventory.reorder_shortages(tables["material_master"], tables["inventory_balance"], inputs.open_lines(tables))
+    materials, stock = tables["material_master"], tables["inventory_balance"]
+    return inventory.reorder_shortages(materials, stock, inputs.open_lines(tables))
 
 
 def _aging_mart(tables: Extracts, as_of: date) -> DataFrame:

@@ -18,7 +18,8 @@ _SNAPSHOTS = "(FROM inventory_history UNION ALL FROM inventory_balance)"
 AGING_MART = f"""
 SELECT stock.* REPLACE (coalesce(qty_on_hand, 0) AS qty_on_hand, coalesce(total_value_usd, 0) AS total_value_usd),
        {_IDLE}::INT AS days_since_movement, {bucket(_IDLE)} AS aging_bucket, material.*,
-       ({_IDLE} > 365) IS TRUE AS excess_risk_flag, ({_IDLE} > 180 AND total_value_usd > 5000) IS TRUE AS high_value_no_move
+       ({_IDLE} > 365) IS TRUE AS excess_risk_flag,
+       ({_IDLE} > 180 AND total_value_usd > 5000) IS TRUE AS high_value_no_move
 FROM inventory_balance stock
 LEFT JOIN (
     SELECT material_id AS mat_id, description, lifecycle_status AS status, {TYPE_LABEL} AS mat_type_label,
@@ -37,7 +38,8 @@ SELECT CASE WHEN plant IS NULL THEN if(mat_type_label IS NULL, 'TOTAL', 'TYPE')
        {total("if(idle > 365, worth, 0)")} AS excess_value,
        {total("if(idle > 180 AND worth > 5000, worth, 0)")} AS high_value_idle_value
 FROM (
-    SELECT coalesce(plant, 'Unknown') AS plant, {TYPE_LABEL} AS mat_type_label, total_value_usd AS worth, {_IDLE} AS idle
+    SELECT coalesce(plant, 'Unknown') AS plant, {TYPE_LABEL} AS mat_type_label, total_value_usd AS worth,
+           {_IDLE} AS idle
     FROM inventory_balance LEFT JOIN material_master USING (material_id))
 GROUP BY CUBE (plant, mat_type_label)"""
 
@@ -49,7 +51,8 @@ WITH summary AS (
 ), numbered AS (SELECT *, dense_rank() OVER (ORDER BY snapshot_date) AS turn FROM summary)
 SELECT a.* EXCLUDE (turn), if(a.turn > 1, a.total_value - coalesce(b.total_value, 0), NULL) AS value_change
 FROM numbered a
-LEFT JOIN numbered b ON b.turn + 1 = a.turn AND b.plant IS NOT DISTINCT FROM a.plant AND b.aging_bucket = a.aging_bucket"""
+LEFT JOIN numbered b
+  ON b.turn + 1 = a.turn AND b.plant IS NOT DISTINCT FROM a.plant AND b.aging_bucket = a.aging_bucket"""
 
 BUCKET_MIGRATION = f"""
 WITH held AS (
@@ -96,7 +99,8 @@ WITH supply AS (
 )
 SELECT material_id, reorder_point, available_qty, on_order_qty,
        (reorder_point - available_qty - on_order_qty)::DECIMAL(38,2) AS shortage_qty,
-       if(lot_cents > 0, (((shortage_qty * 100)::HUGEINT + lot_cents - 1) // lot_cents * lot_cents)::DECIMAL(34,0) * 0.01,
+       if(lot_cents > 0,
+          (((shortage_qty * 100)::HUGEINT + lot_cents - 1) // lot_cents * lot_cents)::DECIMAL(34,0) * 0.01,
           shortage_qty)::DECIMAL(38,2) AS proposed_qty,
        lead_time_days
 FROM supply WHERE reorder_point > 0 AND shortage_qty > 0"""

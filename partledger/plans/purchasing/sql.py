@@ -44,7 +44,9 @@ SELECT golden_sup_id, count(DISTINCT supplier_id) AS record_count, count(DISTINC
 FROM {keyed_suppliers()} LEFT JOIN {PLACED_LINES} USING (supplier_id) GROUP BY 1"""
 
 LEAD_TIME_ACCURACY = f"""
-WITH plans AS (SELECT material_id, plant, max(plant_specific_lead_time) AS local_days FROM plant_material_view GROUP BY ALL)
+WITH plans AS (
+    SELECT material_id, plant, max(plant_specific_lead_time) AS local_days FROM plant_material_view GROUP BY ALL
+)
 SELECT material_id, plant, count(*) AS deliveries, median(taken)::DOUBLE AS median_days, planned_days,
        if(planned_days IS NULL, NULL, count(*) FILTER (taken > planned_days)) AS over_plan_lines
 FROM (

@@ -173,7 +173,8 @@ scored AS (
     WHERE domain != 'Supplier' GROUP BY ALL
 )
 SELECT planner, (row_number() OVER worst_first)::INT AS position, * EXCLUDE (planner) FROM scored
-WINDOW worst_first AS (PARTITION BY planner ORDER BY critical DESC, high DESC, medium DESC, stock_value DESC, material_id)
+WINDOW worst_first AS (
+    PARTITION BY planner ORDER BY critical DESC, high DESC, medium DESC, stock_value DESC, material_id)
 QUALIFY row_number() OVER worst_first <= 20"""
 
 REFERENTIAL_INTEGRITY = "\nUNION ALL".join(
@@ -209,7 +210,8 @@ FROM {table} whole GROUP BY 2, 3, 4 HAVING count(*) > 1"""
 
 STOCK_RECONCILIATION = f"""
 SELECT plant, count(*) AS stock_rows, count(*) - count(qty_gap + value_gap) AS unchecked_rows,
-       count(*) FILTER (abs(qty_gap) > 0.01) AS qty_mismatches, count(*) FILTER (abs(value_gap) > 0.01) AS value_mismatches,
+       count(*) FILTER (abs(qty_gap) > 0.01) AS qty_mismatches,
+       count(*) FILTER (abs(value_gap) > 0.01) AS value_mismatches,
        {total("if(abs(value_gap) > 0.01, abs(value_gap), 0)")} AS misstated_value
 FROM (
     SELECT plant, qty_on_hand - (qty_available + qty_blocked + qty_qc_hold) AS qty_gap,

@@ -16,12 +16,14 @@ _WORD = r"\pL\pM\p{Nd}\p{Pc}"
 def number(text: str, data_type: str = "DECIMAL(13,2)") -> str:
     """The value of number text, or null."""
     trimmed = f"trim({text}, ' ')"
-    return rf"(CASE WHEN regexp_full_match({trimmed}, '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST({trimmed} AS {data_type}) END)"
+    is_numeric = rf"regexp_full_match({trimmed}, '[+-]?[0-9]+(\.[0-9]+)?')"
+    return f"(CASE WHEN {is_numeric} THEN TRY_CAST({trimmed} AS {data_type}) END)"
 
 
 def day(text: str) -> str:
     """The day that the text names exactly, or null."""
-    return rf"(CASE WHEN regexp_full_match({text}, '\d\d\d\d-\d\d-\d\d') AND {text} >= '0001' THEN TRY_CAST({text} AS DATE) END)"
+    is_day = rf"regexp_full_match({text}, '\d\d\d\d-\d\d-\d\d') AND {text} >= '0001'"
+    return f"(CASE WHEN {is_day} THEN TRY_CAST({text} AS DATE) END)"
 
 
 def blank(text: str) -> str:

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 Columns = Mapping[str, str]
 
-# The five number columns stay text: the ERP lets users type anything into them, and quality rules quote what they typed.
+# The five number columns stay text: users can type anything into them, and quality rules quote what they typed.
 MATERIAL_MASTER = {
     "material_id": "string",
     "material_type": "string",

@@ -19,7 +19,8 @@ MATERIAL_CURRENT_STATE = f"""
 SELECT material_id AS mat_id, change_id, changed_at, description, uom, lifecycle_status AS status,
        {number("standard_cost_usd")} AS std_cost, coalesce(uom IN {UNITS}, false) AS uom_is_valid
 FROM material_change
-QUALIFY row_number() OVER (PARTITION BY material_id ORDER BY changed_at DESC, change_id DESC) = 1 AND change_type != 'D'"""
+QUALIFY row_number() OVER (PARTITION BY material_id ORDER BY changed_at DESC, change_id DESC) = 1
+    AND change_type != 'D'"""
 
 MATERIAL_RULE_ALERTS = f"""
 SELECT DISTINCT change_id, rule_id, severity, material_id, changed_at
@@ -64,7 +65,8 @@ FROM {PLACED_LINES} SEMI JOIN supplier_master USING (supplier_id) GROUP BY 1, 2"
 
 CURRENT_STOCK_POSITIONS = f"""
 SELECT material_id, plant, storage_location, snapshot_date, coalesce(qty_on_hand, 0) AS qty_on_hand,
-       coalesce(total_value_usd, 0) AS total_value_usd, (snapshot_date - last_movement_date)::INT AS days_since_movement,
+       coalesce(total_value_usd, 0) AS total_value_usd,
+       (snapshot_date - last_movement_date)::INT AS days_since_movement,
        {bucket("snapshot_date - last_movement_date")} AS aging_bucket
 FROM {LANDED_STOCK} WHERE material_id IS NOT NULL AND plant IS NOT NULL AND snapshot_date IS NOT NULL
 QUALIFY row_number() OVER (

@@ -27,6 +27,7 @@ AMOUNTS = [None, "0", "-4.50", "0.50", "1", "3", "12.25", "100", "99999999999.99
 VALUES = [None, "0", "-20", "5000", "5000.01", "10000", "10000.50", "11369773.98", "3", "36.75"]
 IDLE_DAYS = [-1, 0, 30, 31, 90, 91, 180, 181, 365, 366, 900]
 OLD_DAYS = [None, "2019-05-05", "2019-05-05", "2021-12-31", "2022-01-01", "2024-02-29"]
+ORDER_DAYS = [None, "2024-01-31", "2024-03-31", "2024-04-01", "2024-06-30", "2024-07-01", "2024-12-31", "2025-01-02"]
 MOMENTS = ["2024-03-30 23:59:59", "2024-03-31 00:00:00", "2024-03-31 02:30:00", "2024-06-30 12:00:00"]
 MOMENTS += ["2024-12-31 23:59:59.999999", "2025-01-01 00:00:00", "2025-01-02 00:00:00", "2025-03-31 08:00:00"]
 
@@ -58,7 +59,7 @@ def awkward_tables(seed: int) -> dict[str, list[Row]]:
     """The rows of every source table."""
     draw = _Draw(seed)
     any_material = [*MATERIALS, None, "GHOST", ""]
-    order_days = [None, "2024-01-31", "2024-03-31", "2024-04-01", "2024-06-30", "2024-07-01", "2024-12-31", "2025-01-02"]
+    snapshots = [date(2023, 12, 31), date(2024, 6, 30), date(2024, 9, 30)]
     return {
         "material_master": [draw.row(MATERIAL_VALUES, material_id=name) for name in MATERIALS],
         "supplier_master": [draw.row(SUPPLIER_VALUES, supplier_id=name) for name in SUPPLIERS],
@@ -74,7 +75,7 @@ def awkward_tables(seed: int) -> dict[str, list[Row]]:
             draw.row(
                 {
                     "supplier_id": [*SUPPLIERS[:14], None, "GHOST"],
-                    "po_date": order_days,
+                    "po_date": ORDER_DAYS,
                     "plant": [None, *PLANTS[:3]],
                     "status": [None, "OPEN", "OPEN", "CLOSED", "CANCELLED", "cancelled"],
                 },
@@ -90,13 +91,11 @@ def awkward_tables(seed: int) -> dict[str, list[Row]]:
             quantity_ordered=[None, -2, 0, 1, 5, 5, 2_147_483_647],
             quantity_received=[None, -1, 0, 5],
             unit_price_usd=AMOUNTS,
-            promised_delivery_date=order_days,
-            actual_delivery_date=order_days,
+            promised_delivery_date=ORDER_DAYS,
+            actual_delivery_date=ORDER_DAYS,
         ),
         "inventory_balance": _stock(draw, date(2024, 12, 31), any_material),
-        "inventory_history": [
-            row for day in (date(2023, 12, 31), date(2024, 6, 30), date(2024, 9, 30)) for row in _stock(draw, day, any_material)
-        ],
+        "inventory_history": [row for day in snapshots for row in _stock(draw, day, any_material)],
         "material_change": _changes(draw),
         "plm_design": _designs(draw),
         "landing_line": _landed_files(draw),
@@ -159,7 +158,11 @@ def _stock(draw: _Draw, snapshot: date, materials: Sequence) -> list[Row]:
 
 def _changes(draw: _Draw) -> list[Row]:
     envelope = {"material_id": [*MATERIALS[::3], "NEW"], "changed_at": MOMENTS, "extracted_at": MOMENTS}
-    few_states = {"description": [None, ""], "uom": ["EA", "EA", None], "standard_cost_usd": ["1", "1.00", "1.001", "x"]}
+    few_states = {
+        "description": [None, ""],
+        "uom": ["EA", "EA", None],
+        "standard_cost_usd": ["1", "1.00", "1.001", "x"],
+    }
     changes = []
     for number in range(160):
         kind = draw.choice(["I", "U", "U", "U", "D", "d"])
@@ -182,28 +185,45 @@ def _designs(draw: _Draw) -> list[Row]:
 
 
 def _landed_files(draw: _Draw) -> list[Row]:
-    days = [None, "2025-01-31", "2025-01-31", "2025-02-28", " 2024-02-29 ", "2025-02-30", "2025-1-5", "0000-01-01"]
-    stock_cells = {name: days if kind == "date" else NUMBERS for name, kind in INVENTORY_BALANCE.items()}
-    stock_cells |= {"material_id": [None, *MATERIALS[:4]], "plant": [None, *PLANTS[:3]], "storage_location": [None, " "]}
-    supplier_cells = dict.fromkeys(SUPPLIER_MASTER, ["7", '1,"2"', None]) | SUPPLIER_VALUES
-    supplier_cells |= {"supplier_id": [None, "N1", "N2", "N3", *SUPPLIERS[:20]], "created_date": days}
-    other_cells = {"whole": ["1", " -2 ", None], "part": ["1", "2.5"], "day": days[:5], "nothing": [None, " "]}
-    sources = {"supplier_master": supplier_cells, "inventory_balance": stock_cells, "other": other_cells}
-
-    def csv(fields: Sequence[str | None]) -> str:
-        texts = [field or "" for field in fields]
-        return ",".join('"' + text.replace('"', '""') + '"' if set(text) & set(',"') or draw.random() < 0.1 else text for text in texts)
-
     rows = []
-    for table, cells in sources.items():
+    for table, cells in _cells_by_source().items():
         for number in range(9):
-            names = draw.sample(list(cells), len(cells) - number % 2) + draw.choices([*cells, "extra", ""], k=number % 3)
-            lines = [csv([draw.choice(cells.get(name, ["x"])) for name in names]) for _ in range(draw.choice([0, 15, 15, 15]))]
-            lines = [draw.choice([*[line] * 14, None, "", " ", f"{line},", f'"{line}', f'x"{line}', f'""x{line}']) for line in lines]
-            header = {0: None, 1: f'"{csv(names)}'}.get(number, csv(names))
-            numbered = list(enumerate([header, *lines], 1))[number == 2 :]
+            file = {"file_name": f"{table}_{number}.csv", "source_table": table}
             rows += [
-                draw.row({"landed_at": MOMENTS[-3:]}, file_name=f"{table}_{number}.csv", line_no=line_no, source_table=table, line_text=text)
-                for line_no, text in numbered
+                draw.row({"landed_at": MOMENTS[-3:]}, **file, line_no=line_no, line_text=text)
+                for line_no, text in _numbered_lines(draw, cells, number)
             ]
     return draw.with_repeats(rows)
+
+
+def _cells_by_source() -> dict[str, dict[str, list]]:
+    days = [None, "2025-01-31", "2025-01-31", "2025-02-28", " 2024-02-29 ", "2025-02-30", "2025-1-5", "0000-01-01"]
+    stock = {name: days if kind == "date" else NUMBERS for name, kind in INVENTORY_BALANCE.items()}
+    stock |= {"material_id": [None, *MATERIALS[:4]], "plant": [None, *PLANTS[:3]], "storage_location": [None, " "]}
+    suppliers = dict.fromkeys(SUPPLIER_MASTER, ["7", '1,"2"', None]) | SUPPLIER_VALUES
+    suppliers |= {"supplier_id": [None, "N1", "N2", "N3", *SUPPLIERS[:20]], "created_date": days}
+    other = {"whole": ["1", " -2 ", None], "part": ["1", "2.5"], "day": days[:5], "nothing": [None, " "]}
+    return {"supplier_master": suppliers, "inventory_balance": stock, "other": other}
+
+
+def _numbered_lines(draw: _Draw, cells: Mapping[str, list], number: int) -> list[tuple[int, str | None]]:
+    """The lines of one file. File 0 has a null header, file 1 a malformed one and file 2 none."""
+    names = draw.sample(list(cells), len(cells) - number % 2) + draw.choices([*cells, "extra", ""], k=number % 3)
+    line_count = draw.choice([0, 15, 15, 15])
+    lines = [_csv_line(draw, [draw.choice(cells.get(name, ["x"])) for name in names]) for _ in range(line_count)]
+    lines = [_perhaps_corrupted(draw, line) for line in lines]
+    header = {0: None, 1: f'"{_csv_line(draw, names)}'}.get(number, _csv_line(draw, names))
+    numbered = list(enumerate([header, *lines], 1))
+    return numbered[1:] if number == 2 else numbered
+
+
+def _csv_line(draw: _Draw, fields: Sequence[str | None]) -> str:
+    def cell(text: str) -> str:
+        is_quoted = "," in text or '"' in text or draw.random() < 0.1
+        return '"' + text.replace('"', '""') + '"' if is_quoted else text
+
+    return ",".join(cell(field or "") for field in fields)
+
+
+def _perhaps_corrupted(draw: _Draw, line: str) -> str | None:
+    return draw.choice([*[line] * 14, None, "", " ", f"{line},", f'"{line}', f'x"{line}', f'""x{line}'])

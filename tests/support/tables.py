@@ -30,7 +30,8 @@ def arrow_table(columns: Mapping[str, str], rows: Iterable[Row]) -> pa.Table:
     rows = list(rows)
     assert all(set(row) <= set(columns) for row in rows), "a row names an unknown column"
     arrays = {
-        name: pa.array([_value(row.get(name), kind) for row in rows], _arrow_type(kind)) for name, kind in columns.items()
+        name: pa.array([_value(row.get(name), kind) for row in rows], _arrow_type(kind))
+        for name, kind in columns.items()
     }
     return pa.table(arrays)
 

@@ -65,7 +65,8 @@ def test_stock_of_a_shared_part_is_used_once(spark, diamond):
 def test_explosion_stops_at_the_depth_limit_or_the_last_level(spark, given, max_depth, levels):
     tables = given(**boms(*[(parent, component, 2) for parent, component in pairwise("ABCDEFGH")]))
     paths = structure.bom_exploded_paths(spark, tables, max_depth=max_depth).where("root_material = 'A'")
-    assert values(paths, "bom_level", "extended_qty") == [(level, f"{2**level}.000000") for level in range(1, levels + 1)]
+    doubling = [(level, f"{2**level}.000000") for level in range(1, levels + 1)]
+    assert values(paths, "bom_level", "extended_qty") == doubling
 
 
 def test_a_cycle_repeats_to_the_limit_or_is_marked(spark, given):

@@ -27,7 +27,8 @@ def test_help_lists_every_plan():
 
 def test_options_reach_the_plan_and_the_result_is_saved(spark, given, output_dir):
     tables = given(**boms(("A", "B", 1), ("B", "C", 1)))
-    main(["bom_cost_rollup", tables, "--as-of", "2021-01-01", "--max-depth", "1", "--save", output_dir, "--format", "csv"])
+    options = ["--as-of", "2021-01-01", "--max-depth", "1", "--save", output_dir, "--format", "csv"]
+    main(["bom_cost_rollup", tables, *options])
     assert values(read_raw_csv(spark, output_dir), "root_material", "max_depth") == [("A", "1"), ("B", "1")]
 
 

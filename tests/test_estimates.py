@@ -44,7 +44,8 @@ def test_sourcing_breadth(spark, data_dir):
         SELECT plant, month, count(*), count(DISTINCT material_id), count(DISTINCT supplier_id)
         FROM (SELECT *, date_trunc('month', po_date)::DATE AS month FROM {PLACED_LINES})
         WHERE plant IS NOT NULL AND month IS NOT NULL GROUP BY ROLLUP (plant, month) HAVING count(*) > 0"""
-    exact, breadth = by_key(query(data_dir, statement)), by_key(spend.approx_sourcing_breadth(spark, data_dir).collect())
+    exact = by_key(query(data_dir, statement))
+    breadth = by_key(spend.approx_sourcing_breadth(spark, data_dir).collect())
     assert breadth.keys() == exact.keys()
     assert all(breadth[key][0] == exact[key][0] and all(map(is_close, breadth[key], exact[key])) for key in exact)
 

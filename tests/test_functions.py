@@ -56,7 +56,8 @@ def test_percent_rounds_exact_halves_up(evaluate):
 
 
 def test_extended_cost_is_rounded_only_once(evaluate):
-    inputs = [("0.499999", "0.01"), ("1.005", "1"), ("-1.005", "1"), ("48.294", "2402.50"), ("9" * 20 + ".000001", "7.77")]
+    inputs = [("0.499999", "0.01"), ("1.005", "1"), ("-1.005", "1"), ("48.294", "2402.50")]
+    inputs.append(("9" * 20 + ".000001", "7.77"))
     results = evaluate(extended_cost, inputs, "decimal(38,6)", "decimal(13,2)")
     assert results == {(quantity, cost): rounded(Fraction(quantity) * Fraction(cost), 2) for quantity, cost in inputs}
 

@@ -80,4 +80,5 @@ def test_strong_components_when_one_pass_cannot_decide_all(stored):
 def test_connected_components_follow_long_chains(stored):
     links = random_links(80, 50) + chain("c", 70)
     groups = mutual_groups(links + [(dst, src) for src, dst in links])
-    assert values(graph.connected_components(stored(links))) == sorted((n, min(group)) for group in groups for n in group)
+    expected = sorted((node, min(group)) for group in groups for node in group)
+    assert values(graph.connected_components(stored(links))) == expected

@@ -14,8 +14,9 @@ from tests.support.tables import records, values
 
 def test_completeness_counts_invalid_units_and_zeros_as_filled(spark, given):
     rows = [("A", "bolt", "0"), ("B", "\t", "0"), ("C", None, "TBD")]
-    filled = {"uom": "EA", "mrp_controller": "K1", "lot_size": "1", "standard_cost_usd": "0", "lifecycle_status": "ACTIVE"}
-    tables = given(material_master=records("material_id description lead_time_days", *rows, **filled))
+    filled = {"uom": "EA", "mrp_controller": "K1", "lot_size": "1", "standard_cost_usd": "0"}
+    materials = records("material_id description lead_time_days", *rows, **filled, lifecycle_status="ACTIVE")
+    tables = given(material_master=materials)
     curated = stages.curated_materials(spark, tables)
     assert values(curated, "mat_id", "completeness_score") == [("A", 100.0), ("B", 83.3), ("C", 66.7)]
     assert values(stages.curation_exceptions(spark, tables), "entity_id", "detail") == [
@@ -41,7 +42,8 @@ def test_duplicates_share_name_and_country_and_null_names_match_nothing(spark, g
 
 def test_duplicates_are_ranked_the_same_when_their_groups_are_split(spark, awkward_dir, configure):
     configure(MAX_GROUP_ROWS_SETTING, 1)
-    assert_matches_statement(suppliers.supplier_duplicate_candidates(spark, awkward_dir), awkward_dir, DUPLICATE_CANDIDATES)
+    candidates = suppliers.supplier_duplicate_candidates(spark, awkward_dir)
+    assert_matches_statement(candidates, awkward_dir, DUPLICATE_CANDIDATES)
 
 
 def test_firms_are_chained_through_names_and_tax_ids(spark, given):
@@ -104,7 +106,8 @@ def test_prices_are_judged_against_the_median_of_a_material_with_enough_lines(sp
 
 def test_order_proposals_are_whole_lots(spark, given):
     rows = [("A", "4"), ("B", "5"), ("C", "0"), ("D", "box")]
-    tables = given(material_master=records("material_id lot_size", *rows, reorder_point="10", lifecycle_status="ACTIVE"))
+    materials = records("material_id lot_size", *rows, reorder_point="10", lifecycle_status="ACTIVE")
+    tables = given(material_master=materials)
     proposals = values(inventory.reorder_shortages(spark, tables), "material_id", "proposed_qty")
     assert proposals == [("A", "12.00"), ("B", "10.00"), ("C", "10.00"), ("D", "10.00")]
 

@@ -104,7 +104,12 @@ def test_matching_finds_planted_duplicates_and_distrusts_placeholder_names(spark
 def test_substitutes_recover_alternates_that_were_held_out(spark, given):
     draw, families, held_out = random.Random(0), range(60), range(40, 60)
     materials = [
-        (f"{prefix}{family}", status, f"{draw.choice(['steel', 'brass'])} kind{family} size{family}", str(draw.randrange(1, 99)))
+        (
+            f"{prefix}{family}",
+            status,
+            f"{draw.choice(['steel', 'brass'])} kind{family} size{family}",
+            str(draw.randrange(1, 99)),
+        )
         for family in families
         for prefix, status in (("OLD", "OBSOLETE"), ("NEW", "ACTIVE"))
     ]

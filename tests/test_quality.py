@@ -30,7 +30,11 @@ def test_every_standard_rule_fires_on_the_awkward_tables(spark, awkward_dir):
 def test_units_must_match_exactly(spark, given):
     materials = records("material_id uom", ("1", "EA"), ("2", "ea"), ("3", "INVALID"), ("4", None), description="x")
     found = reports.dq_material_basic_rules(spark, given(material_master=materials))
-    assert values(found, "entity_id", "detail") == [("2", "UOM value: ea"), ("3", "UOM value: INVALID"), ("4", "UOM value: ")]
+    assert values(found, "entity_id", "detail") == [
+        ("2", "UOM value: ea"),
+        ("3", "UOM value: INVALID"),
+        ("4", "UOM value: "),
+    ]
 
 
 def test_dormant_stock_must_exceed_both_limits(spark, given):

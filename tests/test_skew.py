@@ -41,7 +41,8 @@ def scan(spark):
 
 def sparse_rows(keys):
     draw = random.Random(0)
-    return [(draw.choice(keys), place, place if draw.random() < 0.03 else None) for place in draw.sample(range(400), 400)]
+    places = draw.sample(range(400), 400)
+    return [(draw.choice(keys), place, place if draw.random() < 0.03 else None) for place in places]
 
 
 @pytest.mark.parametrize("max_group_rows", [1, 50, 1000])
