@@ -28,13 +28,10 @@ def costed_paths(
     looked up per edge, before the explosion multiplies the rows, so the paths themselves are never shuffled for it.
     """
     components = materials.select(
-        F.col("material_id").alias("component_material"),
-        parse_number("standard_cost_usd").alias("unit_cost"),
-        "lifecycle_status",
-        *attributes,
+        "material_id", parse_number("standard_cost_usd").alias("unit_cost"), "lifecycle_status", *attributes
     )
     items = edges.select(*[name for name in _COSTED_EDGE_COLUMNS if name in edges.columns])
-    paths = explode(items.join(components, "component_material", "left"), max_depth)
+    paths = explode(items, max_depth, components)
     return paths.withColumn("extended_cost_usd", extended_cost("path_qty", F.zeroifnull("unit_cost")))
 
 

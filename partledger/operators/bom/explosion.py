@@ -10,17 +10,18 @@ from partledger.operators.iteration import all_levels
 PATH_QUANTITY = "decimal(38,6)"
 
 
-def explode(edges: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+def explode(edges: DataFrame, max_depth: int = MAX_DEPTH, components: DataFrame | None = None) -> DataFrame:
     """Every path of up to ``max_depth`` edges from every parent. Cycles repeat until that depth.
 
-    A row has ``root_material``, ``bom_level``, ``path_qty`` and all columns of its last edge. If the edges have
-    ``day_bits``, a path keeps the days on which all its edges hold and is left out if there are none.
+    A row has ``root_material``, ``bom_level``, ``path_qty``, all columns of its last edge, and those that
+    ``components`` has for the ``material_id`` it ends in. If the edges have ``day_bits``, a path keeps the days on
+    which all its edges hold and is left out if there are none.
     """
     if max_depth < 1:
         raise ValueError(f"max_depth must be at least 1, not {max_depth}.")
-    structure = store_structure(edges)
+    structure = store_structure(edges, components)
     dated = "day_bits" in edges.columns
-    columns = ["root_material", "bom_level", "path_qty", *edges.columns]
+    columns = ["root_material", "bom_level", "path_qty", *structure.drop("is_inner").columns]
 
     def start(first_edges: DataFrame) -> DataFrame:
         quantity = F.zeroifnull("quantity").cast(PATH_QUANTITY)

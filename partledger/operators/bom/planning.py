@@ -27,11 +27,9 @@ def rolled_costs(edges: DataFrame, materials: DataFrame) -> DataFrame:
     An assembly on or above a cycle has no such cost and is marked ``reaches_cycle``.
     """
     costs = materials.select("material_id", parse_number("standard_cost_usd").alias("stated_cost"))
-    structure = store_structure(_merged_usages(edges))
-    priced = structure.join(costs, F.col("component_material") == F.col("material_id"), "left")
     rolled = _fold_upwards(
-        structure,
-        bought=priced.withColumn("value", F.zeroifnull("stated_cost").cast("double")),
+        store_structure(_merged_usages(edges), costs),
+        bought_value=F.zeroifnull("stated_cost").cast("double"),
         contribution=F.col("usage") * F.col("value"),
         combine=F.sum,
     )
@@ -45,16 +43,14 @@ def cumulative_lead_times(edges: DataFrame, materials: DataFrame) -> DataFrame:
 
     Both are null for an assembly on or above a cycle.
     """
-    days = materials.select("material_id", parse_number("lead_time_days").alias("days"))
-    structure = materialize(
-        store_structure(distinct_links(edges))
-        .join(days.toDF("parent_material", "own_days"), "parent_material", "left")
-        .join(days.toDF("component_material", "component_days"), "component_material", "left")
-        .withColumns({name: at_least_zero(name).cast(AMOUNT) for name in ("own_days", "component_days")})
+    days = materials.select("material_id", parse_number("lead_time_days").alias("component_days"))
+    links = distinct_links(edges).join(days.toDF("parent_material", "own_days"), "parent_material", "left")
+    structure = store_structure(links, days).withColumns(
+        {name: at_least_zero(name).cast(AMOUNT) for name in ("own_days", "component_days")}
     )
     cumulative = _fold_upwards(
         structure,
-        bought=structure.withColumn("value", F.col("component_days")),
+        bought_value=F.col("component_days"),
         contribution=(F.col("own_days") + F.col("value")).cast(TOTAL),
         combine=F.max,
     )
@@ -137,10 +133,7 @@ def net_requirements(edges: DataFrame, demand: DataFrame, stock: DataFrame) -> D
     """
     counted = edges.where(F.col("quantity") > 0)
     counted = counted.select("parent_material", "component_material", "quantity", "base_quantity")
-    stocked = join_summary(
-        counted, stock.withColumnRenamed("material_id", "component_material"), "component_material", "left"
-    )
-    structure = materialize(mark_cycles(store_structure(stocked)).where(~F.col("is_cyclic")))
+    structure = materialize(mark_cycles(store_structure(counted, stock)).where(~F.col("is_cyclic")))
     independent = materialize(
         demand.join(stock, "material_id", "left").select(
             "material_id", "available_qty", F.col("gross_qty").cast(_REQUIREMENT), F.lit(0).alias("depth")
@@ -188,16 +181,18 @@ def _merged_usages(edges: DataFrame) -> DataFrame:
 
 
 def _fold_upwards(
-    structure: DataFrame, bought: DataFrame, contribution: Column, combine: Callable[[Column], Column]
+    structure: DataFrame, bought_value: Column, contribution: Column, combine: Callable[[Column], Column]
 ) -> DataFrame:
     """Give each assembly (``material_id``) the ``value`` that combines the contributions of all its edges.
 
-    ``contribution`` is computed from an edge's columns and its component's ``value``. ``bought`` is the structure
-    with that value for components that are no assemblies. An assembly gets its value once it waits for no
-    sub-assembly, which never happens on or above a cycle: there the value is null.
+    ``contribution`` is computed from an edge's columns and its component's ``value``, which is ``bought_value`` for
+    a component that is no assembly. An assembly gets its value once it waits for no sub-assembly, which never happens
+    on or above a cycle: there the value is null.
     """
     from_bought_parts = materialize(
-        bought.groupBy("parent_material").agg(
+        structure.withColumn("value", bought_value)
+        .groupBy("parent_material")
+        .agg(
             combine(F.when(~F.col("is_inner"), contribution)).alias("value"),
             F.count_if("is_inner").alias("waiting_for"),
             F.lit(0).alias("height"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from partledger.functions.dates import valid_on
 from partledger.operators.groups import first_per_group
-from partledger.operators.joins import join_summary
+from partledger.operators.joins import hide_partitioning, join_summary
 from partledger.scratch import materialize
 
 MAX_DAYS = 63
@@ -26,7 +26,9 @@ def current_headers(headers: DataFrame, as_of: date) -> DataFrame:
 
 def current_edges(headers: DataFrame, items: DataFrame, as_of: date) -> DataFrame:
     """Every item of a current header, with the header's parent and plant. Alternative BOMs of a parent all count."""
-    return items.join(current_headers(headers, as_of).select("bom_number", "parent_material", "plant"), "bom_number")
+    edges = items.join(current_headers(headers, as_of).select("bom_number", "parent_material", "plant"), "bom_number")
+    # Reports that go on to count per BOM must not keep a huge one from being split.
+    return hide_partitioning(edges, ["bom_number"])
 
 
 def unexpired_edges(headers: DataFrame, items: DataFrame, as_of: date) -> DataFrame:
@@ -71,15 +73,20 @@ def distinct_links(edges: DataFrame) -> DataFrame:
     return edges.select("parent_material", "component_material").dropna().distinct()
 
 
-def store_structure(edges: DataFrame) -> DataFrame:
+def store_structure(edges: DataFrame, components: DataFrame | None = None) -> DataFrame:
     """Store the edges for a walk, marking as ``is_inner`` those whose component is an assembly itself.
 
     Most edges end in a bought part, and the hottest components are among those. Walks therefore repeat their joins
     over the inner edges only and meet the others once, at the end.
+
+    ``components`` has further columns to look up, in one row per ``material_id``. They are added by the same join, so
+    the edges of a hot component are shuffled once and can be split.
     """
-    assemblies = edges.select(F.col("parent_material").alias("component_material")).distinct()
-    marked = join_summary(edges, assemblies.withColumn("is_inner", F.lit(True)), "component_material", "left")
-    return materialize(marked.fillna({"is_inner": False}))
+    lookup = edges.select(F.col("parent_material").alias("material_id")).distinct().withColumn("is_inner", F.lit(True))
+    if components is not None:
+        lookup = lookup.join(components, "material_id", "full")
+    lookup = lookup.withColumnRenamed("material_id", "component_material")
+    return materialize(join_summary(edges, lookup, "component_material", "left").fillna({"is_inner": False}))
 
 
 def inner_edges(structure: DataFrame) -> DataFrame:

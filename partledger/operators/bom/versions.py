@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from partledger.operators.bom.structure import active_headers, edges_on_days, holds_on_day
 from partledger.operators.intervals import overlapping_pairs, uncovered_spans
-from partledger.operators.joins import join_as_of, join_summary
+from partledger.operators.joins import hide_partitioning, join_as_of, join_summary
 
 # Headers that agree in these columns are versions of one BOM.
 _VERSION_KEY = ("parent_material", "plant", "bom_usage")
@@ -59,7 +59,8 @@ def with_bom_use(events: DataFrame, moment: str, headers: DataFrame, items: Data
     The new columns are ``affected_boms`` and ``affected_parents``. ``events`` is read several times.
     """
     concerned = events.select(F.col("material_id").alias("component_material")).distinct()
-    timeline = _use_timeline(headers, join_summary(items, concerned, "component_material", "left_semi"))
+    their_items = join_summary(items, concerned, "component_material", "left_semi")
+    timeline = _use_timeline(headers, hide_partitioning(their_items, ["component_material"]))
     dated = events.withColumn("day", F.unix_date(F.to_date(moment)))
     counted = join_as_of(dated, timeline, "material_id", "day").drop("day")
     return counted.fillna(0, ["affected_boms", "affected_parents"])

@@ -16,14 +16,22 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
-    """Join rows that may have a hot key to a summary that was grouped by that same key.
+    """Join rows that may have a hot key to a summary that was grouped by that same key, so that the key can be split.
 
-    Spark would run such a join in the stage that finishes the summary, and adaptive execution splits a skewed
-    partition only when both sides come straight from a shuffle. Passing the summary's keys through an expression
-    that changes nothing hides its partitioning, so it gets a shuffle of its own unless it is small enough to broadcast.
+    The summary gets a shuffle of its own unless it is small enough for Spark to broadcast.
     """
     keys = [keys] if isinstance(keys, str) else keys
-    return rows.join(summary.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+    return rows.join(hide_partitioning(summary, keys), keys, how)
+
+
+def hide_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, which Spark no longer knows to be partitioned by ``keys``.
+
+    Spark runs consecutive steps on one key in one stage, and adaptive execution then leaves a hot key whole, because
+    splitting it would cost a shuffle. Passing the keys through an expression that changes nothing keeps the steps
+    apart. Unlike ``repartition``, it costs nothing where the join turns out to be a broadcast.
+    """
+    return rows.withColumns({key: F.greatest(key, key) for key in keys})
 
 
 def join_salted(left: DataFrame, right: DataFrame, key: str, salts: DataFrame) -> DataFrame:

@@ -68,7 +68,6 @@ def _describe(order_lines: DataFrame, materials: DataFrame, cutoff: date) -> Dat
             "po_number",
             "line_number",
             *_TRACK_RECORDS,
-            "risk_category",
             "promised_delivery_date",
             (F.datediff("promised_delivery_date", "po_date") < F.col("planned_days") * _RUSH_SHARE).alias("is_rush"),
             (F.col("actual_delivery_date") > F.col("promised_delivery_date")).alias("was_late"),

@@ -40,19 +40,20 @@ def unavailable_components(materials: DataFrame, edges: DataFrame) -> DataFrame:
 
 def approved_alternates(materials: DataFrame, designs: DataFrame) -> DataFrame:
     """Distinct pairs of ``material_id`` and an active ``alternate_id`` that its latest design approves."""
-    listed = latest_designs(designs).select(
-        F.col("mat_id").alias("material_id"), F.explode(F.array_distinct("alternates")).alias("alternate_id")
-    )
     active = materials.where(is_active()).select(F.col("material_id").alias("alternate_id"))
-    return listed.join(active, "alternate_id", "left_semi")
+    return _listed_alternates(designs).join(active, "alternate_id", "left_semi")
 
 
 def best_alternates(materials: DataFrame, edges: DataFrame, designs: DataFrame, inventory: DataFrame) -> DataFrame:
     """For each unavailable component, the approved active alternate with the most stock; ties go to the smaller id."""
-    stock = stock_by_material(inventory).select(F.col("material_id").alias("alternate_id"), "available_qty")
+    usable = (
+        materials.where(is_active())
+        .join(stock_by_material(inventory), "material_id", "left")
+        .select(F.col("material_id").alias("alternate_id"), "available_qty")
+    )
     available = F.zeroifnull("available_qty").cast(TOTAL)
     best = (
-        join_summary(approved_alternates(materials, designs), stock, "alternate_id", "left")
+        join_summary(_listed_alternates(designs), usable, "alternate_id")
         .groupBy("material_id")
         .agg(
             F.count("*").alias("usable_alternates"),
@@ -85,3 +86,9 @@ def unused_materials(
         .join(needed.distinct(), "material_id", "left_anti")
         .select("material_id", "material_type", "lifecycle_status", "mrp_controller", "created_date")
     )
+
+
+def _listed_alternates(designs: DataFrame) -> DataFrame:
+    return latest_designs(designs).select(
+        F.col("mat_id").alias("material_id"), F.explode(F.array_distinct("alternates")).alias("alternate_id")
+    )

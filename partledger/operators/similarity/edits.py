@@ -61,12 +61,15 @@ def pairs_within_two_edits(texts: DataFrame, crowded: int = CROWDED) -> DataFram
 
 
 def _alignments() -> list[_Alignment]:
-    """Each way for two edits to turn a text into one that is no shorter."""
+    """Each way for two edits to turn a text into one that is no shorter.
+
+    A deletion followed by an insertion is left out: seen from the other text it is an insertion and a deletion.
+    """
     alignments = []
     for first, second in combinations(range(SEGMENTS), 2):
         for growth in range(MAX_EDITS + 1):
             # Neighbouring segments have nothing between them; they also cover two edits in one segment.
-            shifts = [0] if second == first + 1 else range(growth - 1, 2)
+            shifts = [0] if second == first + 1 else range(max(growth - 1, 0), 2)
             alignments += [_Alignment(first, second, growth, shift) for shift in shifts]
     return alignments
 

@@ -40,7 +40,7 @@ def stream_material_rule_alerts(
     job = StreamJob(spark, "material_rule_alerts", output_dir, pace)
     violations = check_rows(job.source(data_dir, "material_change").where(~is_delete()), MATERIAL_ROW_RULES)
     alerts = violations.select("change_id", "rule_id", "severity", "material_id", "changed_at")
-    return job.append(alerts.dropDuplicates(["change_id", "rule_id"]))
+    return job.append(_drop_repeats(alerts, ["change_id", "rule_id"]))
 
 
 def stream_daily_change_audit(
@@ -67,7 +67,7 @@ def stream_daily_change_audit(
             "is_late",
             "stack(2, change_id, NULL, NULL, material_id) AS (change_mark, material_mark)",
         )
-        .dropDuplicates(["change_date", "change_mark", "material_mark"])
+        .transform(_drop_repeats, ["change_date", "change_mark", "material_mark"])
     )
     is_change = F.isnotnull("change_mark")
     kinds = {"inserts": "I", "updates": "U", "deletes": "D"}
@@ -78,3 +78,13 @@ def stream_daily_change_audit(
         F.count_if(is_change & F.col("is_late")).alias("late_changes"),
     )
     return job.maintain(daily, ["change_date"])
+
+
+def _drop_repeats(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """The first row of each key.
+
+    A stream's ``dropDuplicates`` does nothing before its shuffle, so all rows of a hot key would meet in one task.
+    Dropping them per input partition first leaves the second step one row per key and partition.
+    """
+    salted = stream.withColumn("_salt", F.spark_partition_id()).dropDuplicates([*keys, "_salt"])
+    return salted.drop("_salt").dropDuplicates(keys)

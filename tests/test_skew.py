@@ -8,6 +8,8 @@ from statistics import median_low
 import pytest
 from pyspark.sql import functions as F
 
+from partledger.defaults import AS_OF
+from partledger.operators.bom.structure import current_bom_counts, current_edges
 from partledger.operators.groups import (
     MAX_GROUP_ROWS_SETTING,
     OrderedGroups,
@@ -75,10 +77,31 @@ def test_first_per_group_is_limited_before_the_shuffle(spark):
     assert values(first) == [(0, False), (1, True)]
 
 
-def test_adaptive_execution_splits_a_hot_key_joined_to_its_summary(spark, configure):
+@pytest.fixture
+def nothing_is_small(configure):
+    """Make Spark treat a few rows as it would a cluster's, with its own default of not forcing a split."""
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_hot_bom_is_split_although_boms_are_counted_next(spark):
+    headers = spark.range(2000).selectExpr(
+        "id AS bom_number", "id AS parent_material", "1 AS plant", "'ACTIVE' AS bom_status"
+    )
+    headers = headers.withColumns({"valid_from": F.lit(AS_OF), "valid_to": F.lit(AS_OF)})
+    items = spark.range(20_000, numPartitions=8).selectExpr(
+        "if(id % 20 = 0, id div 10, 0) AS bom_number", "md5(string(id)) AS component_material"
+    )
+    counts = current_bom_counts(current_edges(headers, items, AS_OF))
+    assert len(counts.collect()) == 20_000
+    assert "skew=true" in physical_plan(counts)
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_adaptive_execution_splits_a_hot_key_joined_to_its_summary(spark):
     rows = spark.range(20_000, numPartitions=8).selectExpr("if(id % 10 = 0, id, 0) AS key", "id")
     joined = join_summary(rows, rows.groupBy("key").count(), "key")
     assert len(joined.collect()) == 20_000
