@@ -25,12 +25,22 @@ def score_pairs(suppliers: DataFrame, match_from: float = 0.95, review_from: flo
     """Plausible pairs of records with their ``AGREEMENTS``, ``match_probability`` and ``decision``.
 
     Each record is compared with the oldest record of its name and of its tax id, and each name with every name
-    within two edits. The decision is ``MATCH``, ``REVIEW`` or ``DISTINCT``, by the two thresholds.
+    within two edits. The decision is ``MATCH``, ``REVIEW`` or ``DISTINCT``, by the two thresholds. Records with
+    different tax ids may be separate legal entities, so they never match without a review.
     """
     records, record_count = materialize_counting(_comparable_records(suppliers))
     compared = materialize(_compare(_candidates(records), records))
-    counts = _pattern_counts(compared)
+    learned = _learn_probabilities(compared, records, record_count)
+    by_pattern = [F.when(F.array(*AGREEMENTS) == F.lit(list(pattern)), value) for pattern, value in learned.items()]
+    probability, taxes_differ = F.col("match_probability"), F.col("tax_agreement").eqNullSafe("DIFFERENT")
+    decision = F.when((probability >= match_from) & ~taxes_differ, "MATCH").when(probability >= review_from, "REVIEW")
+    scored = compared.withColumn("match_probability", F.coalesce(*by_pattern, F.lit(0.0)))
+    return scored.withColumn("decision", decision.otherwise("DISTINCT"))
+
 
+def _learn_probabilities(compared: DataFrame, records: DataFrame, record_count: int) -> dict[Pattern, float]:
+    """The match probability of each pattern of agreements."""
+    counts = _pattern_counts(compared)
     # The model also needs the pairs that were not compared. Random pairs stand in for them, weighted up.
     unrelated = _pattern_counts(_compare(_random_pairs(records, record_count), records))
     unrelated = {pattern: count for pattern, count in unrelated.items() if not _agreeing_identifiers(pattern)}
@@ -39,22 +49,23 @@ def score_pairs(suppliers: DataFrame, match_from: float = 0.95, review_from: flo
         counts[pattern] = counts.get(pattern, 0) + not_compared * count / sum(unrelated.values())
 
     learned = match_probabilities(counts, lambda pattern: _agreeing_identifiers(pattern) == 2)
-    by_pattern = [F.when(F.array(*AGREEMENTS) == F.lit(list(pattern)), value) for pattern, value in learned.items()]
-    probability = F.col("match_probability")
-    decision = F.when(probability >= match_from, "MATCH").when(probability >= review_from, "REVIEW")
-    scored = compared.withColumn("match_probability", F.coalesce(*by_pattern, F.lit(0.0)))
-    return scored.withColumn("decision", decision.otherwise("DISTINCT"))
+    # Namesakes are more common than near namesakes, but a mistyped name must not count for more than an equal one.
+    return {
+        (name, *rest): min(value, learned.get(("SAME", *rest), 1.0)) if name == "TYPO" else value
+        for (name, *rest), value in learned.items()
+    }
 
 
 def _comparable_records(suppliers: DataFrame) -> DataFrame:
     """The cleaned fields, and for name and tax id how many records share it and which of them is the oldest."""
-    records = cleaned = suppliers.select(
+    cleaned = suppliers.select(
         F.col("supplier_id").alias("id"),
         "created_date",
         blank_to_null(normalize_name("supplier_name")).alias("name"),
         tax_key("tax_id").alias("tax"),
         F.upper(F.trim(blank_to_null("country"))).alias("country"),
     )
+    records = cleaned = materialize(cleaned)
     for key in ("name", "tax"):
         groups = cleaned.groupBy(key).agg(F.count("*").alias(f"{key}_records"), oldest_id("id").alias(f"{key}_oldest"))
         records = join_summary(records, groups, key, "left")

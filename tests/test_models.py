@@ -101,6 +101,14 @@ def test_matching_finds_planted_duplicates_and_distrusts_placeholder_names(spark
     assert {row[:1] for row in unsure} <= set(queue) and not {row[:1] for row in one_time} & set(queue)
 
 
+def test_matching_never_prefers_a_typo_or_merges_different_tax_ids(spark, large_dir):
+    scored = learning.learn_supplier_matching(spark, large_dir)
+    conflicting = scored.where("tax_agreement = 'DIFFERENT' AND country_agreement = 'SAME'")
+    assert set(values(conflicting, "decision")) == {("REVIEW",)}
+    probabilities = dict(values(conflicting, "name_agreement", "match_probability"))
+    assert probabilities["TYPO"] <= probabilities["SAME"]
+
+
 def test_substitutes_recover_alternates_that_were_held_out(spark, given):
     draw, families, held_out = random.Random(0), range(60), range(40, 60)
     materials = [
