@@ -9,21 +9,33 @@ from pyspark.sql.types import NumericType, StringType, StructField
 from partledger.functions.numbers import total
 from partledger.functions.sketches import distinct_sketch
 from partledger.functions.text import blank_to_null
-from partledger.operators.frames import union_all
+from partledger.operators.frames import literal_rows, union_all
 from partledger.operators.quality.rules import Tables
 
+# The sketches of a table's input splits are merged in this many parts first; a large table has a million splits.
+_MERGE_PARTS = 1000
+
 
 def column_profile(tables: Tables) -> DataFrame:
     """Per column, the exact number of null or blank values and an estimate of the distinct other values."""
 
     def measures(field: StructField) -> list[Column]:
         value = blank_to_null(field.name) if _is_text(field) else F.col(field.name)
-        return [
-            F.count_if(value.isNull()).alias("missing_count"),
-            F.hll_sketch_estimate(distinct_sketch(value)).alias("approx_distinct"),
-        ]
-
-    return _per_column(tables, measures)
+        return [F.count_if(value.isNull()).alias("missing_count"), distinct_sketch(value).alias("sketch")]
+
+    key = ["table_name", "column_name"]
+    profile = (
+        _per_column(tables, measures, F.spark_partition_id() % _MERGE_PARTS)
+        .groupBy(*key)
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("missing_count").alias("missing_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+        )
+    )
+    # An empty table has no parts, but its columns are listed all the same. The profile has one row per column.
+    names = [{"table_name": table, "column_name": name} for table, rows in tables.items() for name in rows.columns]
+    return literal_rows(profile.sparkSession, names).join(F.broadcast(profile), key, "left").fillna(0)
 
 
 def control_totals(tables: Tables, identifiers: Collection[str] = ("po_number",)) -> DataFrame:
@@ -49,12 +61,15 @@ def _is_text(field: StructField) -> bool:
     return isinstance(field.dataType, StringType)
 
 
-def _per_column(tables: Tables, measures: Callable[[StructField], list[Column]]) -> DataFrame:
+def _per_column(tables: Tables, measures: Callable[[StructField], list[Column]], *within: Column) -> DataFrame:
+    """One row per table, column and group of ``within``, with its ``row_count`` and the column's measures."""
+
     def measure(name: str, rows: DataFrame) -> DataFrame:
         row_count = F.count("*").alias("row_count")
         columns = [
             F.struct(F.lit(field.name).alias("column_name"), row_count, *measures(field)) for field in rows.schema
         ]
-        return rows.agg(F.array(*columns).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns"))
+        measured = rows.groupBy(*within).agg(F.array(*columns).alias("columns"))
+        return measured.select(F.lit(name).alias("table_name"), F.inline("columns"))
 
     return union_all(measure(name, rows) for name, rows in tables.items())

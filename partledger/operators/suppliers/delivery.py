@@ -103,7 +103,7 @@ def firm_performance(headers: DataFrame, lines: DataFrame, golden_ids: DataFrame
     )
 
 
-def delay_quantiles(headers: DataFrame, lines: DataFrame, suppliers: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def delay_quantiles(headers: DataFrame, lines: DataFrame, suppliers: DataFrame, accuracy: int = 1000) -> DataFrame:
     """The median and tail of delays in days per plant and supplier risk, within ``1 / accuracy`` in rank."""
     rated_headers = headers.join(suppliers.select("supplier_id", "risk_category"), "supplier_id")
     return (

@@ -41,7 +41,8 @@ def aging_mart_backfill(spark: SparkSession, data_dir: str, output_dir: str | No
     history, current = tables["inventory_history"], tables["inventory_balance"]
     store_aged_snapshots(history, output_dir)
     # A date is always replaced whole, so rows that the history already has for the current date go in again.
-    same_date = history.join(F.broadcast(current.select("snapshot_date").distinct()), "snapshot_date", "left_semi")
+    first_day, last_day = current.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
+    same_date = history.where(F.col("snapshot_date").between(first_day, last_day))
     return inventory.aging_trend(store_aged_snapshots(current.unionByName(same_date), output_dir))
 
 

@@ -29,10 +29,11 @@ def write_json(rows: DataFrame, path: str) -> DataFrame:
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
-    """Write Parquet divided by ``column``, replacing only the partitions in ``rows``, and return the whole table."""
-    # Rebalancing gives each partition few, evenly sized files, however unequal the partitions are.
-    writer = _overwriting(rows.hint("rebalance", F.col(column))).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, partitionBy=column)
+    """Write Parquet divided by ``column``, replacing only the partitions in ``rows``, and return the whole table.
+
+    Nothing is shuffled: each task writes one file for every value of ``column`` that it sees.
+    """
+    _overwriting(rows).option("partitionOverwriteMode", "dynamic").parquet(path, partitionBy=column)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -14,6 +14,7 @@ from partledger.plans.changes.suppliers import SupplierMaster
 from partledger.plans.curation.stages import UNIDENTIFIED_DESIGNS, conform_erp_and_plm
 from partledger.plans.ingestion.landed_files import ingest_supplier_extracts
 from partledger.plans.ingestion.landing_zone import LandingZone
+from partledger.plans.inventory.reports import aging_mart_backfill
 from partledger.sources.keyed_table import KeyedTable
 from partledger.sources.readers import Extracts
 from partledger.sources.schemas import MATERIAL_MASTER
@@ -113,6 +114,17 @@ def test_the_register_follows_a_violation_through_its_life(spark, output_dir):
     assert after_run(5, "z") == ("OPEN", "UOM value: z", 1, 5, None)
 
 
+def test_a_backfill_keeps_history_rows_of_the_current_date_and_can_be_repeated(spark, given, output_dir):
+    columns = "snapshot_date total_value_usd"
+    tables = given(
+        inventory_history=records(columns, ("2024-09-30", 1), ("2024-12-31", 20), material_id="A"),
+        inventory_balance=records(columns, ("2024-12-31", 300), material_id="A"),
+    )
+    for _ in range(2):
+        trend = values(aging_mart_backfill(spark, tables, output_dir), "record_count", "total_value", "value_change")
+        assert trend == [(1, "1.00", None), (2, "320.00", "319.00")]
+
+
 def test_designs_without_an_id_are_quarantined(spark, given, output_dir):
     designs = records("record_id article_no", (1, " a1 "), (2, " "), (3, None), modified_at="2024-01-01 00:00:00")
     conformed = conform_erp_and_plm(spark, given(plm_design=designs), output_dir)
