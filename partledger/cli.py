@@ -8,7 +8,7 @@ from datetime import date, datetime
 from typing import Any
 
 from partledger.catalog import PLANS, Plan
-from partledger.operators.quality.rules import Rule
+from partledger.operators.quality.rules import InvalidRuleError, Rule
 from partledger.plans.quality.steward_rules import load_rules
 from partledger.session import build_session
 from partledger.sources.readers import MissingInputError
@@ -56,8 +56,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     keywords = {parameter.name: _value(options, parameter) for parameter in _parameters(plan)}
     try:
         result = plan(build_session(), options.data_dir, **keywords)
-    except MissingInputError as error:
+    except (MissingInputError, InvalidRuleError) as error:
         parser.exit(1, f"partledger: {error}\n")
+    except KeyboardInterrupt:
+        parser.exit(130, "partledger: stopped; run the same command again to go on\n")
     if options.save:
         _WRITERS[options.format](result, options.save)
     else:

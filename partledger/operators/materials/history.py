@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partledger.functions.numbers import AMOUNT, TOTAL
+from partledger.operators.frames import union_all
 from partledger.operators.groups import OrderedGroups, Scan, first_per_group
 from partledger.operators.joins import join_as_of, join_summary
 from partledger.operators.materials.changes import CHANGE_ORDER, is_delete
@@ -48,12 +49,23 @@ def version_timeline(tracked: DataFrame) -> DataFrame:
     ends_version = F.when(opens | F.col("is_delete"), F.col("changed_at"))
     numbered = materials.scan(compared, Scan(totals={"versions": opens.cast("int")}, following={"ends": ends_version}))
     return numbered.select(
-        *TRACKED_CHANGE_COLUMNS,
+        *tracked.columns,
         F.when(opens, F.col("versions")).cast("int").alias("version_no"),
         F.when(opens, F.col("ends")).alias("valid_to"),
     )
 
 
+def timeline_updates(batch: DataFrame, timeline: DataFrame) -> DataFrame:
+    """The rows that a batch of ``tracked_changes`` adds to a stored ``version_timeline`` or alters in it.
+
+    Rows that come out as they are stored are left out, so a busy material's history is not written again each time.
+    """
+    version = F.struct("version_no", "valid_to")
+    earlier = _of_same_materials(timeline, batch).select(*batch.columns, version.alias("stored_version"))
+    rebuilt = version_timeline(union_all([earlier, batch]))
+    return rebuilt.where(~version.eqNullSafe(F.col("stored_version"))).drop("stored_version")
+
+
 def versions(timeline: DataFrame) -> DataFrame:
     """The type 2 history in a ``version_timeline``: one row per version, valid up to but excluding ``valid_to``."""
     return timeline.where(F.isnotnull("version_no")).select(
@@ -69,21 +81,17 @@ def versions(timeline: DataFrame) -> DataFrame:
     )
 
 
-def with_earlier_changes(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The batch together with the stored changes of the materials that it touches."""
-    touched = batch.select("material_id").distinct()
-    return join_summary(stored.select(*batch.columns), touched, "material_id", "left_semi").unionByName(batch)
+def status_turns(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The changes to a problem status that are in the batch, or that directly follow a late change in it.
 
-
-def status_turns(changes: DataFrame) -> DataFrame:
-    """Each change to a problem status with its ``previous_status``; ``is_turn`` if that was no problem status.
-
-    ``changes`` must hold each change once and no deletes.
+    Each has its ``previous_status``, and ``is_turn`` if that was no problem status. Neither input may hold deletes;
+    repeated changes count once.
     """
-    materials = OrderedGroups.measure(changes, ["material_id"], CHANGE_ORDER)
-    # The struct keeps a null status from being skipped as "no value".
-    compared = materials.scan(changes, Scan(previous={"before": F.struct("lifecycle_status")}))
-    return compared.where(is_unavailable()).select(
+    both = union_all([_of_same_materials(earlier, batch), batch.withColumn("is_new", F.lit(True))])
+    changes = both.groupBy(*batch.columns).agg(F.bool_or("is_new").alias("is_new"))
+    materials = OrderedGroups.measure(both, ["material_id"], CHANGE_ORDER)
+    compared = materials.scan(changes, Scan(previous={"before": F.struct("lifecycle_status", "is_new")}))
+    return compared.where(is_unavailable() & (F.col("is_new") | F.col("before.is_new"))).select(
         "change_id",
         "material_id",
         "changed_at",
@@ -116,3 +124,7 @@ def orders_while_unavailable(order_lines: DataFrame, changes: DataFrame) -> Data
         .where(F.isnotnull("status_at_order"))
         .select(*line_columns, "status_at_order", "change_id", "line_value")
     )
+
+
+def _of_same_materials(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    return join_summary(stored, batch.select("material_id").distinct(), "material_id", "left_semi")

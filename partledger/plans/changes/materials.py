@@ -41,7 +41,7 @@ class MaterialMaster:
 
 
 class MaterialHistory:
-    """The stored type 2 history. A batch rebuilds the versions of just the materials it touches, in a single write."""
+    """The stored type 2 history. A batch renumbers just the materials it touches and writes just what differs."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         path = f"{output_dir}/master/material_history"
@@ -49,8 +49,7 @@ class MaterialHistory:
 
     def merge(self, batch: DataFrame) -> None:
         """Add a batch of changes, closing, splitting and renumbering stored versions as needed."""
-        affected = history.with_earlier_changes(history.tracked_changes(batch), self._table.read())
-        self._table.upsert(history.version_timeline(affected))
+        self._table.upsert(history.timeline_updates(history.tracked_changes(batch), self._table.read()))
 
     def read(self) -> DataFrame:
         """One row per version."""

@@ -61,11 +61,13 @@ class SupplierMaster:
             .when(F.col("origin").isin("KEPT", "UPDATED"), "UPDATED")
             .otherwise("INSERTED")
         )
-        self._links.upsert(golden_ids(self._affected_records(landed)).withColumn("origin", origin))
+        # Most members of a large group keep their golden record and need not be written again.
+        relinked = golden_ids(self._affected_records(landed)).where("touched OR NOT golden_sup_id <=> former_golden")
+        self._links.upsert(relinked.withColumn("origin", origin))
 
     def _affected_records(self, landed: DataFrame) -> DataFrame:
         """The landed records and all records of the groups that they left or joined."""
-        links = self._links.read().select("supplier_id", "origin", F.col("dedup_key").alias("former_key"))
+        links = self._links.read().withColumnsRenamed({"dedup_key": "former_key", "golden_sup_id": "former_golden"})
         touched = landed.select("supplier_id").distinct().withColumn("touched", F.lit(True))
         records = self.records.read().select("supplier_id", "created_date", "dedup_key", "landed_at")
         records = records.join(links, "supplier_id", "left").join(touched, "supplier_id", "left")

@@ -41,7 +41,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Give an existing session, such as a notebook's, the ``DEFAULT_SETTINGS`` that it has no value for."""
-    for name, value in DEFAULT_SETTINGS.items():
+    defaults = dict(DEFAULT_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # A stream keeps one state store per shuffle partition, and Spark's 200 are far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

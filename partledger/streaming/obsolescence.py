@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from partledger.operators.bom.versions import with_bom_use
 from partledger.operators.materials.changes import is_delete
-from partledger.operators.materials.history import status_turns, with_earlier_changes
+from partledger.operators.materials.history import status_turns
 from partledger.parallel import run_together
 from partledger.scratch import materialize
 from partledger.sources.keyed_table import KeyedTable
@@ -29,7 +29,7 @@ def stream_obsolescence_alerts(
     """Alert when a material turns unavailable, with the number of BOMs and parents that use it on that day.
 
     A late change can add an alert or withdraw one. All statuses seen are therefore kept in a table, not in a state
-    row that would grow with a busy material, and each batch judges the materials that it touches again.
+    row that would grow with a busy material, and a change is judged again when another slips in before it.
     """
     job = StreamJob(spark, "obsolescence_alerts", output_dir, pace)
     statuses = KeyedTable(spark, f"{job.folder}/statuses", _STATUS_COLUMNS, ["change_id"])
@@ -38,7 +38,7 @@ def stream_obsolescence_alerts(
     headers, items = tables["bom_header"], tables["bom_item"]
 
     def judge(batch: DataFrame, earlier: DataFrame) -> None:
-        turns = materialize(status_turns(with_earlier_changes(batch, earlier).distinct()))
+        turns = materialize(status_turns(batch, earlier))
         alerts.upsert(with_bom_use(turns, "changed_at", headers, items))
 
     def merge(batch: DataFrame, _: int) -> None:

@@ -1,5 +1,6 @@
 """What all streaming jobs share: their folder, source, checkpoint and pace."""
 
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -64,6 +65,9 @@ class StreamJob:
         trigger = {"processingTime": self._pace.interval} if self._pace.interval else {"availableNow": True}
         query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
         try:
+            # Waiting in Python lets an interrupt end an endless stream cleanly.
+            while self._pace.interval and query.isActive:
+                time.sleep(1)
             query.awaitTermination()
         finally:
             query.stop()

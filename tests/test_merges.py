@@ -1,11 +1,13 @@
 """Incremental jobs end in the same tables whatever the batches, their order, and the stops between them."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from partledger.operators.groups import MAX_GROUP_ROWS_SETTING
+from partledger.operators.materials.history import status_turns
 from partledger.plans.changes import sql
 from partledger.plans.changes.batches import arrival_batches
 from partledger.plans.changes.materials import MaterialHistory, MaterialMaster
@@ -27,6 +29,17 @@ def supplier_file(name, *lines, first_line=1):
     return records("line_no line_text", *enumerate(lines, first_line), **landed)
 
 
+def last_write(spark, table):
+    """The rows that the latest write added to a keyed table."""
+    return spark.read.parquet(str(max(Path(table).iterdir())))
+
+
+def status_feed(*statuses):
+    """Updates of one material on consecutive days; a change's id is its day of the month."""
+    rows = [(day, f"2024-01-{day:02d}", status) for day, status in enumerate(statuses, 1)]
+    return records("change_id changed_at lifecycle_status", *rows, material_id="A", change_type="U")
+
+
 def test_batches_hold_every_row_once(spark, awkward_dir):
     changes = Extracts(spark, awkward_dir)["material_change"]
     batches = [batch.collect() for batch in arrival_batches(changes, "extracted_at", 3)]
@@ -54,6 +67,33 @@ def test_late_changes_split_stored_versions_like_a_full_rebuild(spark, awkward_d
     assert_matches_statement(history.read(), awkward_dir, sql.MATERIAL_HISTORY)
 
 
+def test_a_new_change_writes_only_itself_and_the_version_it_closes(spark, given, output_dir):
+    changes = Extracts(spark, given(material_change=status_feed(*["ACTIVE", "BLOCKED"] * 10)))["material_change"]
+    history = MaterialHistory(spark, output_dir)
+    history.merge(changes.where("change_id < 20"))
+    history.merge(changes.where("change_id = 20"))
+    written = last_write(spark, f"{output_dir}/master/material_history")
+    assert values(written, "version_no", "valid_to") == [(19, "2024-01-20 00:00:00"), (20, None)]
+
+
+def test_a_late_change_reopens_only_the_verdict_on_its_successor(spark, given):
+    feed = status_feed("BLOCKED", "BLOCKED", "ACTIVE", "OBSOLETE", "OBSOLETE")
+    changes = Extracts(spark, given(material_change=feed))["material_change"]
+    turns = status_turns(changes.where("change_id = 3"), earlier=changes.where("change_id != 3"))
+    assert values(turns, "change_id", "previous_status", "is_turn") == [(4, "ACTIVE", True)]
+
+
+def test_joining_a_large_supplier_group_writes_one_link(spark, given, output_dir):
+    vendors = [{"supplier_id": f"S{number:02d}", "supplier_name": "One-Time Vendor"} for number in range(50)]
+    lines = supplier_file("a.csv", "supplier_id,supplier_name", "S99,one-time vendor")
+    tables = Extracts(spark, given(supplier_master=vendors, landing_line=lines))
+    master = SupplierMaster(spark, output_dir)
+    master.initialize(tables["supplier_master"])
+    master.merge(tables["landing_line"])
+    written = last_write(spark, f"{output_dir}/master/supplier_golden_ids")
+    assert values(written, "supplier_id", "golden_sup_id") == [("S99", "S00")]
+
+
 def test_a_renamed_golden_record_hands_over_its_group_even_after_a_stop(spark, given, output_dir, monkeypatch):
     # The firms are made up.
     suppliers = records("supplier_id supplier_name", ("S1", "Acme"), ("S2", "ACME"), ("S3", "acme"), ("S4", "Borg"))

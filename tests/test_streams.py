@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from partledger.catalog import AREAS
+from partledger.scratch import shared_root
 from partledger.sources.schemas import TABLES
 from partledger.streaming.runner import Pace
 from tests.support.comparison import assert_matches_statement
@@ -56,3 +57,10 @@ def test_stream_resumes_without_losing_or_doubling_rows(spark, configure, awkwar
     for table in STREAMED_TABLES[name]:
         deliver(awkward_dir, data_dir, table, PARTS - 1)
     assert_matches_statement(stream(spark, str(data_dir), output_dir), awkward_dir, STATEMENTS[name])
+
+
+def test_batches_leave_no_intermediate_tables_behind(spark, awkward_dir, output_dir):
+    scratch = Path(shared_root(spark).removeprefix("file:"))
+    before = set(scratch.glob("*/step-*"))
+    assert not AREAS["Streams"]["stream_stock_extract_aging"](spark, awkward_dir, output_dir).isEmpty()
+    assert set(scratch.glob("*/step-*")) == before
