@@ -15,10 +15,11 @@ from tests.support.tables import write_tables
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "6g",
-    # Thousands of tiny queries run faster with the throughput collector and without a record of their plans.
+    # Thousands of tiny queries run faster with the throughput collector, small pages and no record of their plans.
     "spark.driver.extraJavaOptions": (
         "-XX:+UseParallelGC -Xmn1g -XX:MetaspaceSize=512m -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
     ),
+    "spark.buffer.pageSize": "2m",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "20",
 }
