@@ -58,14 +58,16 @@ def _learn_probabilities(compared: DataFrame, records: DataFrame, record_count:
 
 def _comparable_records(suppliers: DataFrame) -> DataFrame:
     """The cleaned fields, and for name and tax id how many records share it and which of them is the oldest."""
-    cleaned = suppliers.select(
-        F.col("supplier_id").alias("id"),
-        "created_date",
-        blank_to_null(normalize_name("supplier_name")).alias("name"),
-        tax_key("tax_id").alias("tax"),
-        F.upper(F.trim(blank_to_null("country"))).alias("country"),
+    cleaned = materialize(
+        suppliers.select(
+            F.col("supplier_id").alias("id"),
+            "created_date",
+            blank_to_null(normalize_name("supplier_name")).alias("name"),
+            tax_key("tax_id").alias("tax"),
+            F.upper(F.trim(blank_to_null("country"))).alias("country"),
+        )
     )
-    records = cleaned = materialize(cleaned)
+    records = cleaned
     for key in ("name", "tax"):
         groups = cleaned.groupBy(key).agg(F.count("*").alias(f"{key}_records"), oldest_id("id").alias(f"{key}_oldest"))
         records = join_summary(records, groups, key, "left")

@@ -37,7 +37,8 @@ def shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """Return an unused path in shared storage. It lasts until the ``scratch_scope``, or else the application, ends."""
     with _FOLDER_LOCK:
-        return f"{_SCOPE_FOLDER.get() or _session_folder(spark)}/{label}-{uuid.uuid4().hex}"
+        parent = _SCOPE_FOLDER.get() or _session_folder(spark, shared_root(spark))
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -78,5 +79,5 @@ def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tu
 
 
 @cache
-def _session_folder(spark: SparkSession) -> str:
-    return filesystem.folder_until_exit(spark, shared_root(spark))
+def _session_folder(spark: SparkSession, root: str) -> str:
+    return filesystem.folder_until_exit(spark, root)

@@ -124,6 +124,17 @@ def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert all(scratch.shared_root(spark).removeprefix("file:") in name for name in stored.inputFiles())
 
 
+def test_the_checkpoint_setting_is_read_for_every_table(spark, configure, tmp_path):
+    configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    try:
+        for folder in (tmp_path / "first", tmp_path / "second"):
+            spark.conf.set("spark.checkpoint.dir", str(folder))
+            scratch.materialize(spark.range(1))
+            assert list(folder.rglob("*.parquet"))
+    finally:
+        spark.conf.unset("spark.checkpoint.dir")
+
+
 def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
     earlier = scratch.materialize(spark.range(3))
     with pytest.raises(ZeroDivisionError), scratch.scratch_scope(spark):
