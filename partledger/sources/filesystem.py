@@ -30,6 +30,16 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file. It is an error if the path exists."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def folder_until_exit(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder under ``parent``. That folder alone is removed when the application ends."""
     path = _unique_child(parent)
