@@ -1,10 +1,47 @@
 """Each operator applied to its whole table in a folder, with long outputs reduced to counts and digests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partledger.llm import near_duplicates, packing, quality, repeated_passages, tokens
-from partledger.llm.tables import default_tokenizer_file, is_held_out, read_spread, training_labels
+from partledger.llm import chat, decontamination, likelihood, near_duplicates, packing, quality, search, tokens
+from partledger.llm.pages.extraction import extract_main_text, fit_labeller
+from partledger.llm.pii.patterns import BASE_KINDS
+from partledger.llm.pii.redaction import find_personal_data
+from partledger.llm.repeated_passages import remove_repeated_passages
+from partledger.llm.tables import default_tokenizer_file, is_held_out, read_spread, read_table, training_labels
+
+QUERY_STRIDE = 100
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the spans of personal data in each document, and count and digest those that the strict patterns find."""
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    found = find_personal_data(read_spread(spark, data_dir, "documents"))
+    return found.withColumn("base", F.filter("spans", lambda span: span.is_base)).select(
+        "doc_id",
+        *map(count_of, BASE_KINDS),
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract each web page's article, without menus, adverts, comments and the like."""
+    labeller = fit_labeller(read_table(spark, data_dir, "pages"))
+    extracted = extract_main_text(read_spread(spark, data_dir, "pages"), labeller)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell of each document whether it holds a passage of a benchmark item, and of which."""
+    docs, benchmark = read_spread(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return decontamination.flag_contamination(docs, benchmark)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,19 +58,35 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str, query_stride: int = QUERY_STRIDE) -> DataFrame:
+    """Find the ten highest inner products, among all vectors, of each vector whose id is divisible by the stride."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return search.top_matches(search.build_index(vectors), vectors.where(F.col("vec_id") % query_stride == 0))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Place the tokens of all documents in as few training sequences as possible, with a checksum per piece."""
     pieces = tokens.token_pieces(read_spread(spark, data_dir, "documents"), tokenizer_file or default_tokenizer_file())
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.pack_pieces(tokens.with_checksums(pieces))
+
+
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format one training example for each reply of the assistant, with all earlier turns as its context."""
+    return chat.reply_examples(read_table(spark, data_dir, "conversations"))
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per document, the bytes that repeat an earlier passage of the corpus, and digest those that stay."""
-    cleaned = repeated_passages.remove_repeated_passages(read_spread(spark, data_dir, "documents"))
-    return cleaned.select(
+    return remove_repeated_passages(read_spread(spark, data_dir, "documents")).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a masked language model on all documents, and score how well it predicts each of them."""
+    docs = read_spread(spark, data_dir, "documents")
+    return likelihood.score_likelihood(docs, likelihood.fit_language_model(docs))

@@ -7,6 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -38,6 +39,11 @@ def token_pieces(
     return map_slices(texts, "text", cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Replace ``ids`` by ``ids_crc32``, for a packing plan that is a small fraction of the corpus's size."""
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 class TextEncoder(dict[str, bytes]):
     """A tokenizer that remembers the ids of the words it has seen, where that cannot change the result."""
 
