@@ -11,7 +11,7 @@ from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -20,7 +20,6 @@ from partledger.llm.arrays import from_lists, owners_of
 from partledger.llm.documents import document_key, unused_name
 from partledger.llm.tasks import Columns, map_partitions, store, text_function
 from partledger.operators.graph import connected_components
-from partledger.operators.groups import first_per_group
 from partledger.operators.joins import join_summary
 
 SHINGLE_WORDS = 3
@@ -60,10 +59,11 @@ def drop_near_duplicates(
     It is the row with the smallest id; rows without an id come last. Of a repeated row, one copy stays.
     """
     _, groups = _grouped_fingerprints(docs, shingle_words, max_distance, tile_side)
-    key = unused_name(docs, "document")
+    key, copy = unused_name(docs, "document"), unused_name(docs, "copy")
     keepers = groups.where(F.col("first_document") == F.col("keeper")).select(F.col("keeper").alias(key))
     kept = docs.withColumn(key, document_key()).join(keepers, key, "left_semi")
-    return first_per_group(kept, [key], ["doc_id"]).drop(key)
+    numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy("doc_id")))
+    return numbered.where(F.col(copy) == 1).drop(key, copy)
 
 
 def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:

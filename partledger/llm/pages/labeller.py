@@ -91,7 +91,12 @@ class Reading:
             admit, keep, emit, proposal = _quarters(gates)
             state_error = state_errors[:, reading] + output_errors[_DIRECTIONS, blocks]
             cell_error = cell_errors[:, reading] + state_error * emit * (1 - squashed**2)
-            by_gate = [cell_error * (2 * proposal - 1), cell_error * old_cell, state_error * squashed, cell_error * admit]
+            by_gate = [
+                cell_error * (2 * proposal - 1),
+                cell_error * old_cell,
+                state_error * squashed,
+                cell_error * 2 * admit,
+            ]
             drive_errors[_DIRECTIONS, blocks] = drive_error = np.concatenate(by_gate, axis=2) * gates * (1 - gates)
             slopes.from_state += old_state.mT @ drive_error
             state_errors[:, reading], cell_errors[:, reading] = drive_error @ parts.from_state.mT, cell_error * keep
