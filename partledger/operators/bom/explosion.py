@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partledger.defaults import MAX_DEPTH
-from partledger.operators.bom.structure import inner_edges, store_structure
+from partledger.operators.bom.structure import inner_edges, step_down, store_sliced_structure, walk_starts
 from partledger.operators.iteration import all_levels
 
 PATH_QUANTITY = "decimal(38,6)"
@@ -19,15 +19,17 @@ def explode(edges: DataFrame, max_depth: int = MAX_DEPTH, components: DataFrame
     """
     if max_depth < 1:
         raise ValueError(f"max_depth must be at least 1, not {max_depth}.")
-    structure = store_structure(edges, components)
+    structure = store_sliced_structure(edges, components)
     dated = "day_bits" in edges.columns
-    columns = ["root_material", "bom_level", "path_qty", *structure.drop("is_inner").columns]
+    path_columns = ["root_material", "bom_level", "path_qty"]
+    columns = [*path_columns, *structure.drop("is_inner", "slice", "slices").columns]
+    stem_columns = [*path_columns, "component_material", "slices", *(["day_bits"] if dated else [])]
 
     def start(first_edges: DataFrame) -> DataFrame:
         quantity = F.zeroifnull("quantity").cast(PATH_QUANTITY)
         return first_edges.withColumns(
             {"root_material": F.col("parent_material"), "bom_level": F.lit(1), "path_qty": quantity}
-        ).select(*columns)
+        )
 
     def extend(paths: DataFrame, next_edges: DataFrame) -> DataFrame:
         ends = paths.select(
@@ -35,18 +37,20 @@ def explode(edges: DataFrame, max_depth: int = MAX_DEPTH, components: DataFrame
             (F.col("bom_level") + 1).alias("bom_level"),
             "path_qty",
             F.col("component_material").alias("parent_material"),
+            "slices",
             *([F.col("day_bits").alias("path_days")] if dated else []),
         )
-        longer = ends.join(next_edges, "parent_material").withColumn("path_qty", _next_quantity())
+        longer = step_down(ends, next_edges).withColumn("path_qty", _next_quantity())
         if dated:
             longer = longer.withColumn("day_bits", F.expr("day_bits & path_days")).where("day_bits != 0")
-        return longer.select(*columns)
+        return longer
 
     if max_depth == 1:
-        return start(structure)
+        return start(structure).select(*columns)
     inner = inner_edges(structure)
-    to_assemblies = all_levels(start(inner), lambda paths: extend(paths, inner), max_depth - 1)
-    return start(structure).unionByName(extend(to_assemblies, structure))
+    first_stems = start(inner).select(*stem_columns)
+    stems = all_levels(first_stems, lambda paths: extend(paths, inner).select(*stem_columns), max_depth - 1)
+    return start(structure).select(*columns).unionByName(extend(stems, structure).select(*columns))
 
 
 def explode_indented(edges: DataFrame, roots: DataFrame) -> DataFrame:
@@ -54,11 +58,11 @@ def explode_indented(edges: DataFrame, roots: DataFrame) -> DataFrame:
 
     A path that returns to one of its own materials is marked ``is_cycle`` and ends there.
     """
-    structure = store_structure(edges.where(F.col("component_material").isNotNull()))
+    structure = store_sliced_structure(edges.where(F.col("component_material").isNotNull()))
     inner = inner_edges(structure)
 
     def extend(stems: DataFrame, next_edges: DataFrame) -> DataFrame:
-        return stems.join(next_edges, "parent_material").withColumns(
+        return step_down(stems, next_edges).withColumns(
             {
                 "is_cycle": F.array_contains("materials", F.col("component_material")),
                 "materials": F.array_append("materials", F.col("component_material")),
@@ -68,12 +72,10 @@ def explode_indented(edges: DataFrame, roots: DataFrame) -> DataFrame:
 
     def next_stems(stems: DataFrame) -> DataFrame:
         longer = extend(stems, inner).where(~F.col("is_cycle"))
-        return longer.select("materials", "path_qty", F.col("component_material").alias("parent_material"))
+        return longer.select("materials", "path_qty", "slices", F.col("component_material").alias("parent_material"))
 
-    first_stems = roots.select(
-        F.array("material_id").alias("materials"),
-        F.lit(1).cast(PATH_QUANTITY).alias("path_qty"),
-        F.col("material_id").alias("parent_material"),
+    first_stems = walk_starts(structure, roots).withColumns(
+        {"materials": F.array("parent_material"), "path_qty": F.lit(1).cast(PATH_QUANTITY)}
     )
     return extend(all_levels(first_stems, next_stems), structure).select(
         F.col("materials")[0].alias("root_material"),

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partledger.defaults import MAX_DEPTH
-from partledger.operators.bom.structure import distinct_links, with_known_ends
+from partledger.operators.bom.structure import distinct_links
 from partledger.operators.groups import sorted_lists, top_rows
 from partledger.operators.iteration import all_levels
+from partledger.operators.joins import follow_links, slice_links
 from partledger.scratch import materialize
 from partledger.vocabulary import UNAVAILABLE_STATUSES
 
@@ -23,17 +24,17 @@ def affected_products(
     The walk goes up from those components and merges at every level, so sound parts are never exploded and the work
     follows the size of the answer, not the number of paths.
     """
-    links = with_known_ends(materialize(distinct_links(edges)))
+    upwards = distinct_links(edges).toDF("root_material", "material_id")
+    links = materialize(slice_links(upwards, "material_id", "root_material"))
     problems = materials.where(F.col("lifecycle_status").isin(*statuses))
-    parents = links.toDF("next_root", "root_material")
+    columns = [*_COMPONENT, "root_material", "slices"]
 
     def one_level_up(found: DataFrame) -> DataFrame:
-        higher = found.join(parents, "root_material")
-        return higher.select(*_COMPONENT, F.col("next_root").alias("root_material")).distinct()
+        higher = follow_links(found.withColumnRenamed("root_material", "material_id"), links, "material_id")
+        return higher.select(*columns).distinct()
 
-    direct = links.join(problems, F.col("component_material") == F.col("material_id"))
-    first_level = direct.select(*_COMPONENT, F.col("parent_material").alias("root_material"))
-    return all_levels(first_level, one_level_up, max_depth).drop("level").distinct()
+    direct = links.join(problems, "material_id").withColumnRenamed("material_id", "component_material")
+    return all_levels(direct.select(*columns), one_level_up, max_depth).drop("level", "slices").distinct()
 
 
 def affected_in_explosion(paths: DataFrame, statuses: Collection[str] = UNAVAILABLE_STATUSES) -> DataFrame:

@@ -11,8 +11,16 @@ from pyspark.sql import functions as F
 
 from partledger.defaults import MAX_DEPTH
 from partledger.functions.numbers import AMOUNT, TOTAL, at_least_zero, parse_number, scale_quantity
-from partledger.operators.bom.structure import distinct_links, inner_edges, store_structure, usage
-from partledger.operators.bom.topology import mark_cycles, store_acyclic
+from partledger.operators.bom.structure import (
+    distinct_links,
+    inner_edges,
+    step_down,
+    store_sliced_structure,
+    store_structure,
+    usage,
+    walk_starts,
+)
+from partledger.operators.bom.topology import acyclic_edges, mark_cycles
 from partledger.operators.iteration import all_levels, until_settled
 from partledger.operators.joins import join_summary
 from partledger.scratch import materialize
@@ -70,21 +78,20 @@ def cumulative_lead_times(edges: DataFrame, materials: DataFrame) -> DataFrame:
 
 def leaf_requirements(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """What one unit of each root (``material_id``) needs of every lowest-level material, cyclic edges set aside."""
-    structure = store_acyclic(mark_cycles(store_structure(_merged_usages(edges))))
+    structure = store_sliced_structure(acyclic_edges(mark_cycles(store_structure(_merged_usages(edges)))))
     quantity = F.sum(F.col("total_qty") * F.col("usage")).alias("total_qty")
     paths = F.sum(F.col("path_count") * F.col("item_count")).alias("path_count")
 
     def one_level_down(needs: DataFrame) -> DataFrame:
-        reached = join_summary(inner_edges(structure), needs, "parent_material")
+        reached = step_down(needs, inner_edges(structure))
         next_parent = F.col("component_material").alias("parent_material")
-        return reached.groupBy("root_material", next_parent).agg(quantity, paths)
+        return reached.groupBy("root_material", next_parent, "slices").agg(quantity, paths)
 
-    one_unit = roots.selectExpr(
-        "material_id AS root_material", "material_id AS parent_material", "1D AS total_qty", "1L AS path_count"
+    one_unit = walk_starts(structure, roots).selectExpr(
+        "*", "parent_material AS root_material", "1D AS total_qty", "1L AS path_count"
     )
     return (
-        all_levels(one_unit, one_level_down)
-        .join(structure.where(~F.col("is_inner")), "parent_material")
+        step_down(all_levels(one_unit, one_level_down), structure.where(~F.col("is_inner")))
         .groupBy("root_material", F.col("component_material").alias("leaf_material"))
         .agg(quantity, paths, F.max("level").alias("max_level"))
     )
@@ -101,18 +108,17 @@ def pick_lists(edges: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
         F.col("is_phantom").eqNullSafe("Y").alias("is_phantom"),
         (usage() * (1 + F.zeroifnull("scrap_factor")).cast("double")).alias("usage"),
     )
-    structure = store_structure(counted)
+    structure = store_sliced_structure(counted)
     replaceable = F.col("is_phantom") & F.col("is_inner")
     quantity = F.sum(F.col("pick_qty") * F.col("usage")).alias("pick_qty")
 
     def open_phantoms(opened: DataFrame) -> DataFrame:
-        reached = join_summary(inner_edges(structure).where("is_phantom"), opened, "parent_material")
-        return reached.groupBy("product", F.col("component_material").alias("parent_material")).agg(quantity)
+        reached = step_down(opened, inner_edges(structure).where("is_phantom"))
+        return reached.groupBy("product", F.col("component_material").alias("parent_material"), "slices").agg(quantity)
 
-    products = structure.selectExpr("parent_material AS product", "parent_material", "1D AS pick_qty").distinct()
+    products = walk_starts(structure).selectExpr("*", "parent_material AS product", "1D AS pick_qty")
     return (
-        all_levels(products, open_phantoms, max_depth)
-        .join(structure, "parent_material")
+        step_down(all_levels(products, open_phantoms, max_depth), structure)
         .where(~replaceable | (F.col("level") == max_depth))
         .groupBy(F.col("product").alias("parent_material"), "component_material")
         .agg(quantity, (F.max("level") > 1).alias("via_phantom"))

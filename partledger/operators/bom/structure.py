@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from partledger.functions.dates import valid_on
 from partledger.operators.groups import first_per_group
-from partledger.operators.joins import hide_partitioning, join_summary
+from partledger.operators.joins import follow_links, hide_partitioning, join_summary, slice_links
 from partledger.scratch import materialize
 
 MAX_DAYS = 63
@@ -89,6 +89,24 @@ def store_structure(edges: DataFrame, components: DataFrame | None = None) -> Da
     return materialize(join_summary(edges, lookup, "component_material", "left").fillna({"is_inner": False}))
 
 
+def store_sliced_structure(edges: DataFrame, components: DataFrame | None = None) -> DataFrame:
+    """``store_structure`` for walks with ``step_down``, in which many paths may enter one large sub-assembly."""
+    at_end = None if components is None else components.withColumnRenamed("material_id", "component_material")
+    sliced = slice_links(edges, "parent_material", "component_material", at_end)
+    return materialize(sliced.withColumn("is_inner", F.isnotnull("slices")))
+
+
+def walk_starts(structure: DataFrame, roots: DataFrame | None = None) -> DataFrame:
+    """The parents of a sliced structure as paths without an edge yet: all, or the ``roots`` (``material_id``)."""
+    starts = structure.groupBy("parent_material").agg((F.max("slice") + 1).alias("slices"))
+    return starts if roots is None else starts.join(roots, F.col("parent_material") == F.col("material_id"), "semi")
+
+
+def step_down(paths: DataFrame, structure: DataFrame) -> DataFrame:
+    """Join paths that have reached a ``parent_material`` with so many ``slices`` to its edges."""
+    return follow_links(paths, structure, "parent_material")
+
+
 def inner_edges(structure: DataFrame) -> DataFrame:
     """The stored edges that lead to an assembly."""
     return with_known_ends(structure.where("is_inner"))

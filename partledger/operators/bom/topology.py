@@ -4,8 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partledger.operators import graph
-from partledger.operators.bom.structure import as_graph, distinct_links, inner_edges, store_structure
+from partledger.operators.bom.structure import (
+    as_graph,
+    distinct_links,
+    inner_edges,
+    step_down,
+    store_sliced_structure,
+    store_structure,
+    walk_starts,
+)
+from partledger.operators.iteration import all_levels
 from partledger.operators.joins import join_summary
+from partledger.parallel import run_together
+from partledger.scratch import materialize
 
 
 def cycle_groups(edges: DataFrame) -> DataFrame:
@@ -26,17 +37,13 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
 
 def mark_cycles(structure: DataFrame) -> DataFrame:
     """Add ``is_cyclic`` to a stored structure: whether an edge's component is, or contains, its parent."""
-    components = graph.strong_components(as_graph(inner_edges(structure)))
-    located = structure.join(components.toDF("parent_material", "parent_loop"), "parent_material", "left").join(
-        components.toDF("component_material", "component_loop"), "component_material", "left"
-    )
-    is_cyclic = F.coalesce("parent_loop", "parent_material") == F.coalesce("component_loop", "component_material")
-    return located.select(*structure.columns, is_cyclic.alias("is_cyclic"))
+    is_cyclic = F.col("parent_group") == F.col("component_group")
+    return _with_groups(structure).select(*structure.columns, is_cyclic.alias("is_cyclic"))
 
 
-def store_acyclic(marked: DataFrame) -> DataFrame:
-    """Store the edges that ``mark_cycles`` found not to be cyclic. A parent that has no others is no assembly there."""
-    return store_structure(marked.where(~F.col("is_cyclic")).drop("is_inner", "is_cyclic"))
+def acyclic_edges(marked: DataFrame) -> DataFrame:
+    """The edges that ``mark_cycles`` found not to be cyclic. A parent that has no others is no assembly among them."""
+    return marked.where(~F.col("is_cyclic")).drop("is_inner", "is_cyclic")
 
 
 def low_level_codes(edges: DataFrame) -> DataFrame:
@@ -45,7 +52,7 @@ def low_level_codes(edges: DataFrame) -> DataFrame:
     Only assemblies are walked. Each link then tells its component how deep, and its parent how high, it is at least.
     """
     links = mark_cycles(store_structure(distinct_links(edges)))
-    walked = graph.longest_paths(as_graph(inner_edges(store_acyclic(links))))
+    walked = graph.longest_paths(as_graph(inner_edges(store_structure(acyclic_edges(links)))))
     ends = join_summary(links, walked.withColumnRenamed("node", "parent_material"), "parent_material", "left").select(
         "is_cyclic",
         F.zeroifnull("depth").alias("parent_depth"),
@@ -63,25 +70,75 @@ def low_level_codes(edges: DataFrame) -> DataFrame:
 def where_used(edges: DataFrame, finished_goods: DataFrame) -> DataFrame:
     """Per component, the other materials that contain it, and the ``finished_goods`` (``material_id``) among them."""
     structure = store_structure(distinct_links(edges))
-    assemblies = structure.select("parent_material").distinct()
-    themselves = assemblies.selectExpr("parent_material AS src", "parent_material AS dst", "0 AS distance")
-    finished = finished_goods.select(F.col("material_id").alias("src"), F.lit(True).alias("is_finished"))
-    above_parents = (
-        graph.shortest_distances(as_graph(inner_edges(structure)))
-        .unionByName(themselves)
-        .join(finished, "src", "left")
-        .withColumnsRenamed({"src": "ancestor", "dst": "parent_material"})
+    finished = finished_goods.select(F.col("material_id").alias("parent_material"))
+    counts, nearest = run_together(
+        edges.sparkSession,
+        lambda: _ancestor_counts(structure, finished),
+        lambda: _nearest_finished_levels(structure, finished),
+    )
+    direct = structure.groupBy("component_material").agg(
+        F.count_if(F.col("parent_material") != F.col("component_material")).alias("direct_parents")
+    )
+    return direct.join(counts, "component_material").join(nearest, "component_material", "left")
+
+
+def _with_groups(structure: DataFrame) -> DataFrame:
+    """Add ``parent_group`` and ``component_group``: one id for all members of a cycle, and else the material's own."""
+    components = graph.strong_components(as_graph(inner_edges(structure)))
+    for material, group in (("parent_material", "parent_group"), ("component_material", "component_group")):
+        located = structure.join(components.toDF(material, group), material, "left")
+        structure = located.withColumn(group, F.coalesce(group, material))
+    return structure
+
+
+def _ancestor_counts(structure: DataFrame, finished: DataFrame) -> DataFrame:
+    """Per component, its ancestors (``assemblies``) and the ``finished_goods`` among them.
+
+    The members of a cycle have the same ancestors, so each cycle is walked as one group that counts for all of them.
+    """
+    links = materialize(_with_groups(structure))
+    flags = finished.withColumn("is_finished", F.lit(1))
+    sizes = (
+        links.select("parent_material", "parent_group")
+        .distinct()
+        .join(flags, "parent_material", "left")
+        .groupBy(F.col("parent_group").alias("ancestor"))
+        .agg(F.count("*").alias("members"), F.count("is_finished").alias("finished_members"))
     )
-    ancestors = (
-        structure.join(above_parents, "parent_material")
-        .groupBy("component_material", "ancestor", "is_finished")
-        .agg((F.min("distance") + 1).alias("distance"))
+    between_groups = links.where("parent_group != component_group").select("parent_group", "component_group")
+    groups = store_sliced_structure(between_groups.distinct().toDF("parent_material", "component_material"))
+
+    def one_level_down(reached: DataFrame) -> DataFrame:
+        lower = step_down(reached, inner_edges(groups))
+        return lower.select(*sizes.columns, "slices", F.col("component_material").alias("parent_material")).distinct()
+
+    starts = walk_starts(groups).join(sizes, F.col("parent_material") == F.col("ancestor"))
+    above = step_down(all_levels(starts, one_level_down), groups).select("component_material", *sizes.columns)
+    totals = (
+        above.unionByName(sizes.withColumn("component_material", F.col("ancestor")))
+        .distinct()
+        .groupBy(F.col("component_material").alias("component_group"))
+        .agg(F.sum("members").alias("members"), F.sum("finished_members").alias("finished_members"))
     )
-    other = F.col("ancestor") != F.col("component_material")
-    other_finished = other & F.col("is_finished")
-    return ancestors.groupBy("component_material").agg(
-        F.count_if(other & (F.col("distance") == 1)).alias("direct_parents"),
-        F.count_if(other).alias("assemblies"),
-        F.count_if(other_finished).alias("finished_goods"),
-        F.min(F.when(other_finished, F.col("distance"))).alias("nearest_finished_level"),
+    components = links.select("component_material", "component_group", "is_inner").distinct()
+    # An assembly has been counted among the members of its own group.
+    return (
+        join_summary(components, totals, "component_group")
+        .join(flags.withColumnRenamed("parent_material", "component_material"), "component_material", "left")
+        .selectExpr(
+            "component_material",
+            "members - int(is_inner) AS assemblies",
+            "finished_members - int(is_inner) * zeroifnull(is_finished) AS finished_goods",
+        )
+    )
+
+
+def _nearest_finished_levels(structure: DataFrame, finished: DataFrame) -> DataFrame:
+    """Each assembly learns its two nearest finished goods, because on a cycle one may be the component itself."""
+    nearest = graph.nearest_sources(as_graph(inner_edges(structure)), finished.toDF("source"), count=2)
+    return (
+        structure.join(nearest, F.col("parent_material") == F.col("node"))
+        .where("source != component_material")
+        .groupBy("component_material")
+        .agg((F.min("distance") + 1).alias("nearest_finished_level"))
     )

@@ -10,30 +10,33 @@ from pyspark.sql import functions as F
 from partledger.operators.frames import union_all
 from partledger.operators.iteration import all_levels, until_settled
 from partledger.operators.joins import join_summary
-from partledger.scratch import materialize, materialize_counting
+from partledger.scratch import LoopPasses, materialize, materialize_counting
 
 RELATIVES = 16
 _TRIM_STEPS = 3
 
 
-def shortest_distances(links: DataFrame) -> DataFrame:
-    """Every ``src`` and other node ``dst`` that it reaches, with the fewest links as ``distance``.
+def nearest_sources(links: DataFrame, sources: DataFrame, count: int) -> DataFrame:
+    """Per ``node``, the ``count`` values of ``source`` that reach it over the fewest links, with that ``distance``.
 
-    Each step joins the longest paths found so far to all known paths, which doubles the distance covered.
+    A source reaches itself at distance 0, and ties go to the smaller id. All sources are walked from at once, so the
+    state has at most ``count`` rows per node.
     """
+    start = sources.selectExpr("source AS node", "source", "0 AS distance")
+    nearest_first = Window.partitionBy("node").orderBy("distance", "source")
 
-    def double(paths: DataFrame, reach: int) -> DataFrame:
-        longest = paths.where(F.col("distance") == reach).select("src", F.col("dst").alias("via"))
-        onward = paths.select(F.col("src").alias("via"), "dst", (F.col("distance") + reach).alias("distance"))
-        longer = longest.join(onward, "via").where(F.col("src") != F.col("dst")).drop("via")
-        return paths.unionByName(longer).groupBy("src", "dst").agg(F.min("distance").alias("distance"))
+    def one_further(known: DataFrame) -> DataFrame:
+        reached = join_summary(links, known.withColumnRenamed("node", "src"), "src")
+        return (
+            start.unionByName(reached.selectExpr("dst AS node", "source", "distance + 1 AS distance"))
+            .groupBy("node", "source")
+            .agg(F.min("distance").alias("distance"))
+            .withColumn("place", F.row_number().over(nearest_first))
+            .where(F.col("place") <= count)
+            .drop("place")
+        )
 
-    paths = links.where(F.col("src") != F.col("dst")).select("src", "dst", F.lit(1).alias("distance"))
-    reach, open_paths = 1, True
-    while open_paths:
-        paths, open_paths = materialize_counting(double(paths, reach), F.col("distance") == 2 * reach)
-        reach *= 2
-    return paths
+    return until_settled(start, one_further, lambda steps: F.col("distance") == steps)
 
 
 def longest_paths(links: DataFrame) -> DataFrame:
@@ -76,7 +79,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     This is the alternating large-star and small-star algorithm of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014). It never adds links, and a chain of n nodes needs about log n passes.
     """
-    links = materialize(
+    link_passes, node_passes = LoopPasses(), LoopPasses()
+    links, _ = link_passes.store(
         links.where(F.col("src") != F.col("dst"))
         .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
         .distinct()
@@ -87,11 +91,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.least(F.min("neighbour"), F.col("node")).alias("component"), F.count("*").alias("degree")
         )
         # In a finished component only the smallest node has more than one link.
-        nodes, unfinished = materialize_counting(nodes, (F.col("component") < F.col("node")) & (F.col("degree") > 1))
+        nodes, unfinished = node_passes.store(nodes, (F.col("component") < F.col("node")) & (F.col("degree") > 1))
         if not unfinished:
             return nodes.select("node", "component")
         large_star = links.join(nodes, F.col("dst") == F.col("node")).select("src", F.col("component").alias("dst"))
-        links = materialize(_small_star(large_star.distinct()))
+        links, _ = link_passes.store(_small_star(large_star.distinct()))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Loops over frames that run until the data says stop.
 
-Several steps are chained into one plan and the result is then stored in shared storage. That keeps plans short, lets
-the steps of a pass share one shuffle of the edges, and limits what a lost executor costs to the current pass.
+Each pass is stored in shared storage. That keeps plans short, computes nothing twice, and limits what a lost executor
+costs to the current pass.
 """
 
 from collections.abc import Callable
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partledger.operators.frames import union_all
-from partledger.scratch import materialize_counting
+from partledger.scratch import LoopPasses, materialize_counting
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -22,14 +22,15 @@ def until_settled(
 ) -> DataFrame:
     """Apply ``step`` until no row meets ``unsettled(steps taken so far)``.
 
-    A step must leave a settled state unchanged. One that reads its input more than once needs ``steps_per_pass=1``.
+    A step must leave a settled state unchanged. The steps of a pass share one shuffle of the edges, but one that reads
+    its input more than once needs ``steps_per_pass=1``.
     """
-    steps = 0
+    passes, steps = LoopPasses(), 0
     while True:
         for _ in range(steps_per_pass):
             state = step(state)
         steps += steps_per_pass
-        state, open_rows = materialize_counting(state, unsettled(steps))
+        state, open_rows = passes.store(state, unsettled(steps))
         if not open_rows:
             return state
 
@@ -38,16 +39,10 @@ def all_levels(first: DataFrame, step: Step, max_levels: int | None = None) -> D
     """The rows of ``first``, ``step(first)`` and so on, with their ``level`` from 1, until a level is empty."""
     if max_levels is not None and max_levels < 1:
         raise ValueError(f"The number of levels must be at least 1, not {max_levels}.")
-    frontier, depth = first, 1
-    stored, pending = [], [first.withColumn("level", F.lit(1))]
-    while depth != max_levels:
-        if len(pending) > STEPS_PER_PASS:
-            deepest = F.col("level") == depth
-            levels, open_rows = materialize_counting(union_all(pending), deepest)
-            stored, pending = [*stored, levels], []
-            if not open_rows:
-                break
-            frontier = levels.where(deepest).drop("level")
-        frontier, depth = step(frontier), depth + 1
-        pending.append(frontier.withColumn("level", F.lit(depth)))
-    return union_all(stored + pending)
+    levels = [first]
+    while len(levels) != max_levels:
+        levels[-1], row_count = materialize_counting(levels[-1])
+        if not row_count:
+            break
+        levels.append(step(levels[-1]))
+    return union_all(rows.withColumn("level", F.lit(number)) for number, rows in enumerate(levels, 1))

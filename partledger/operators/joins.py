@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partledger.operators.frames import shuffle_partitions, union_all
+from partledger.scratch import materialize_counting
+
+SLICE_LINKS = 32
+BUSY_PAIRS = 250_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -53,6 +57,45 @@ def join_salted(left: DataFrame, right: DataFrame, key: str, salts: DataFrame) -
     return spread.join(copied, [key, "_salt"]).drop("_salt")
 
 
+def busy_keys(left: DataFrame, right: DataFrame, key: str, busy_pairs: int = BUSY_PAIRS) -> tuple[DataFrame, int]:
+    """Store and count the keys that join into over ``busy_pairs`` ``pairs``, with a ``salt_count`` for each."""
+    sizes = [rows.groupBy(key).count().toDF(key, name) for rows, name in ((left, "left_rows"), (right, "right_rows"))]
+    pairs = sizes[0].join(sizes[1], key).selectExpr(key, "double(left_rows) * right_rows AS pairs")
+    busy = pairs.where(F.col("pairs") > busy_pairs)
+    return materialize_counting(busy.withColumn("salt_count", F.ceil(F.col("pairs") / max(busy_pairs, 1))))
+
+
+def join_many_to_many(left: DataFrame, right: DataFrame, key: str, busy_pairs: int = BUSY_PAIRS) -> DataFrame:
+    """An inner join that first measures its keys and then salts the busy ones. Both sides are read twice."""
+    salts, busy_count = busy_keys(left, right, key, busy_pairs)
+    return join_salted(left, right, key, salts) if busy_count else left.join(right, key)
+
+
+def slice_links(links: DataFrame, start: str, end: str, at_end: DataFrame | None = None) -> DataFrame:
+    """Prepare links for a walk from ``start`` to ``end`` with ``follow_links``. Store the result before using it.
+
+    The links that leave a node are dealt into slices of about ``SLICE_LINKS``. Each link gets its own ``slice``, and
+    the number of ``slices`` that leave its end, which is null if none do. ``at_end`` has further columns to look up,
+    in one row per ``end``.
+    """
+    counts = links.groupBy(start).agg(F.ceil(F.count("*") / SLICE_LINKS).cast("int").alias("slices"))
+    own_slice = F.pmod(F.hash(F.monotonically_increasing_id()), "slices")
+    dealt = join_summary(links, counts, start).withColumn("slice", own_slice).drop("slices")
+    ends = counts.withColumnRenamed(start, end)
+    return join_summary(dealt, ends if at_end is None else ends.join(at_end, end, "full"), end, "left")
+
+
+def follow_links(paths: DataFrame, links: DataFrame, start: str) -> DataFrame:
+    """Join paths, which know the ``slices`` of the ``start`` they have reached, to all links that leave it.
+
+    Many paths into a node with many links would give one task a small input and a huge output, which Spark does not
+    see as skew. Here a path meets each slice under a key of its own, so no task puts out much more than
+    ``SLICE_LINKS`` times its input, and sizing and splitting tasks by their input works again.
+    """
+    copies = paths.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    return copies.drop("slices").join(links, [start, "slice"])
+
+
 def join_as_of(rows: DataFrame, timeline: DataFrame, key: str, day: str) -> DataFrame:
     """Add to each row the values that its key had on its day; they are null before the key's first entry.
 

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from partledger.operators.frames import union_all
 from partledger.operators.groups import top_rows
-from partledger.operators.joins import join_salted, join_summary
-from partledger.scratch import materialize, materialize_counting
+from partledger.operators.joins import BUSY_PAIRS, busy_keys, join_salted, join_summary
+from partledger.scratch import materialize
 
-BUSY_PAIRS = 250_000
 _MAX_HUBS = 12
 
 
@@ -23,7 +22,7 @@ def count_reached(first_hop: DataFrame, second_hop: DataFrame, busy_pairs: int =
     targets are grouped by the set of hubs they touch, and groups are matched in place of their members. The others
     are salted, and add only the targets that no hub has reached.
     """
-    busy, busy_count = materialize_counting(_pair_counts(first_hop, second_hop).where(F.col("pairs") > busy_pairs))
+    busy, busy_count = busy_keys(first_hop, second_hop, "via", busy_pairs)
     if not busy_count:
         return first_hop.join(second_hop, "via").groupBy("source").agg(F.count_distinct("target").alias("reached"))
 
@@ -34,12 +33,11 @@ def count_reached(first_hop: DataFrame, second_hop: DataFrame, busy_pairs: int =
     # There is one count per set of hubs, so at most 2 ** _MAX_HUBS rows.
     through_hubs = sources.join(F.broadcast(_reached_by_hub_set(sources, targets)), "source_hubs")
 
-    salts = busy.select("via", F.ceil(F.col("pairs") / max(busy_pairs, 1)).alias("salt_count"))
     pairs = join_salted(
         join_summary(first_hop.join(hubs, "via", "left_anti"), sources, "source", "left"),
         join_summary(second_hop.join(hubs, "via", "left_anti"), targets, "target", "left"),
         "via",
-        salts,
+        busy,
     )
     beside_hubs = (
         pairs.where("zeroifnull(source_hubs & target_hubs) = 0")
@@ -49,13 +47,6 @@ def count_reached(first_hop: DataFrame, second_hop: DataFrame, busy_pairs: int =
     return union_all([beside_hubs, through_hubs]).groupBy("source").agg(F.sum("reached").alias("reached"))
 
 
-def _pair_counts(first_hop: DataFrame, second_hop: DataFrame) -> DataFrame:
-    """Per ``via``, the ``pairs`` of a source and a target that it connects."""
-    fan_in = first_hop.groupBy("via").agg(F.count("*").alias("sources"))
-    fan_out = second_hop.groupBy("via").agg(F.count("*").alias("targets"))
-    return fan_in.join(fan_out, "via").selectExpr("via", "double(sources) * targets AS pairs")
-
-
 def _reached_by_hub_set(sources: DataFrame, targets: DataFrame) -> DataFrame:
     """Per set of ``source_hubs``, the targets that touch one of them. Two sets meet only at their lowest common hub."""
 

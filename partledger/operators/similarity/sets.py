@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partledger.operators.groups import OrderedGroups, Scan
-from partledger.operators.joins import join_summary
+from partledger.operators.joins import join_many_to_many, join_summary
 from partledger.scratch import materialize
 
 SMALL_SET = 40
@@ -60,12 +60,12 @@ def _rarest_first(members: DataFrame) -> DataFrame:
 def _candidates(tokens: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of sets that share a signature early enough to still reach the threshold."""
     size, best_overlap = F.col("size"), F.col("best_overlap")
-    signatures = _signatures(tokens, threshold).where(_reaches(best_overlap, size, threshold))
+    signatures = materialize(_signatures(tokens, threshold).where(_reaches(best_overlap, size, threshold)))
     smaller = signatures.where(_reaches(best_overlap, 2 * size - best_overlap, threshold))
     overlap = F.least("best_a", "best_b")
+    left = smaller.toDF("id_a", "size_a", "signature", "best_a")
     return (
-        smaller.toDF("id_a", "size_a", "signature", "best_a")
-        .join(signatures.toDF("id_b", "size_b", "signature", "best_b"), "signature")
+        join_many_to_many(left, signatures.toDF("id_b", "size_b", "signature", "best_b"), "signature")
         .where("size_a < size_b OR (size_a = size_b AND id_a < id_b)")
         .where(_reaches(overlap, F.col("size_a") + F.col("size_b") - overlap, threshold))
         .select("id_a", "id_b", (F.col("size_a") + F.col("size_b")).alias("both_sizes"))

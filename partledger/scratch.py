@@ -36,9 +36,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Return an unused path in shared storage. It lasts until the ``scratch_scope``, or else the application, ends."""
-    with _FOLDER_LOCK:
-        parent = _SCOPE_FOLDER.get() or _session_folder(spark, shared_root(spark))
-    return f"{parent}/{label}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -47,12 +45,29 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     Work that repeats, such as the batches of a stream, would otherwise fill the shared folder.
     """
-    with filesystem.temporary_folder(spark, shared_root(spark)) as folder:
-        token = _SCOPE_FOLDER.set(folder)
-        try:
+    folder = filesystem.OwnFolder(spark, shared_root(spark))
+    try:
+        with _storing_in(folder.path):
             yield
-        finally:
-            _SCOPE_FOLDER.reset(token)
+    finally:
+        folder.remove()
+
+
+class LoopPasses:
+    """Stores the state of a loop pass by pass. Each pass that has been stored whole removes the one before it."""
+
+    def __init__(self) -> None:
+        self._latest: filesystem.OwnFolder | None = None
+
+    def store(self, state: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+        """Like ``materialize_counting``. Frames that read the previous pass cannot be used afterwards."""
+        folder = filesystem.OwnFolder(state.sparkSession, _current_folder(state.sparkSession))
+        with _storing_in(folder.path):
+            stored = materialize_counting(state, condition)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return stored
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -78,6 +93,20 @@ def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tu
     return stored, count
 
 
+@contextmanager
+def _storing_in(folder: str) -> Iterator[None]:
+    token = _SCOPE_FOLDER.set(folder)
+    try:
+        yield
+    finally:
+        _SCOPE_FOLDER.reset(token)
+
+
+def _current_folder(spark: SparkSession) -> str:
+    with _FOLDER_LOCK:
+        return _SCOPE_FOLDER.get() or _session_folder(spark, shared_root(spark))
+
+
 @cache
 def _session_folder(spark: SparkSession, root: str) -> str:
     return filesystem.folder_until_exit(spark, root)

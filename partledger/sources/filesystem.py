@@ -1,8 +1,6 @@
 """The few file system calls that the jobs need, made through Hadoop so that any cluster path works."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -17,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether Spark finished writing the folder; a write that was cut short leaves no success marker."""
     return exists(spark, f"{path}/_SUCCESS")
@@ -49,16 +53,17 @@ def folder_until_exit(spark: SparkSession, parent: str) -> str:
     return path
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a new, uniquely named folder under ``parent``. That folder alone is removed when the block ends."""
-    path = _unique_child(parent)
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    try:
-        yield path
-    finally:
-        system.delete(location, True)
+class OwnFolder:
+    """A new, uniquely named folder under ``parent``. It is the only thing that this object can remove."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = _unique_child(parent)
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written into it."""
+        self._system.delete(self._location, True)
 
 
 def _unique_child(parent: str) -> str:

@@ -52,10 +52,13 @@ def labelled_groups(labels):
     return {frozenset(group) for group in members.values() if len(group) > 1}
 
 
-def test_shortest_distances(stored):
-    links = random_links(40, 60) + chain("c", 20)
-    expected = sorted((*pair, steps) for pair, steps in distances(links).items() if steps)
-    assert values(graph.shortest_distances(stored(links))) == expected
+def test_nearest_sources(spark, stored):
+    links, sources = random_links(40, 60) + chain("c", 10), ["c000", *[f"n{number:02d}" for number in range(0, 40, 5)]]
+    known = {(source, source): 0 for source in sources} | distances(links)
+    reached = [(node, steps, source) for (source, node), steps in known.items() if source in sources]
+    nearest = [row for row in reached if sum(other[0] == row[0] and other < row for other in reached) < 2]
+    found = graph.nearest_sources(stored(links), frame(spark, {"source": "string"}, zip(sources)), count=2)
+    assert values(found, "node", "distance", "source") == sorted(nearest)
 
 
 def test_longest_paths(stored):

@@ -3,13 +3,19 @@
 import random
 from datetime import date, timedelta
 from itertools import combinations
+from pathlib import Path
 from statistics import median_low
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from partledger.defaults import AS_OF
+from partledger.operators.bom.explosion import explode, explode_indented
 from partledger.operators.bom.structure import current_bom_counts, current_edges
+from partledger.operators.bom.topology import where_used
+from partledger.operators.graph import RELATIVES
 from partledger.operators.groups import (
     MAX_GROUP_ROWS_SETTING,
     OrderedGroups,
@@ -20,11 +26,14 @@ from partledger.operators.groups import (
     sorted_lists,
 )
 from partledger.operators.intervals import overlapping_pairs
-from partledger.operators.joins import join_as_of, join_salted, join_summary
+from partledger.operators.joins import join_as_of, join_many_to_many, join_salted, join_summary
 from partledger.operators.reach import count_reached
+from partledger.plans import inputs
+from partledger.scratch import new_folder, scratch_scope
+from partledger.sources.readers import Extracts
 from tests.support.comparison import assert_same_rows
 from tests.support.plans import physical_plan
-from tests.support.tables import frame, values
+from tests.support.tables import boms, frame, values
 
 
 def scanned_by_hand(rows):
@@ -117,6 +126,39 @@ def test_a_salted_key_is_joined_in_several_tasks_and_loses_no_pair(spark):
     assert len({row.task for row in rows if row.key == 0}) > 2
 
 
+def test_a_busy_key_is_found_and_spread(spark):
+    left, right = (spark.range(100).selectExpr("if(id < 90, 0, id) AS key", f"id AS {name}") for name in "ab")
+    rows = join_many_to_many(left, right, "key", busy_pairs=100).withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 90 * 90 + 10 and len({row.task for row in rows if row.key == 0}) > 2
+
+
+@pytest.mark.parametrize("indented", [False, True])
+def test_many_paths_into_one_large_sub_assembly_are_made_by_many_tasks(spark, configure, given, indented):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.shuffle.partitions", 16)
+    parents = [(f"P{number}", "SUB", 2) for number in range(3000)]
+    items = [("SUB", f"C{number}", 3) for number in range(1000)]
+    edges = inputs.current_edges(Extracts(spark, given(**boms(*parents, *items))), AS_OF)
+    paths = explode_indented(edges, edges.selectExpr("parent_material AS material_id")) if indented else explode(edges)
+    quantity = F.sum("extended_qty" if indented else "path_qty")
+    _, counts, quantities = zip(*paths.groupBy(F.spark_partition_id()).agg(F.count("*"), quantity).collect())
+    assert (sum(counts), sum(quantities)) == (3_004_000, 18_009_000) and max(counts) < sum(counts) / 4
+
+
+def test_where_used_stores_no_pairs_within_a_ring(spark):
+    size = 40
+    ring = [(f"R{number:02d}", f"R{(number + 1) % size:02d}") for number in range(size)]
+    edges = frame(spark, {"parent_material": "string", "component_material": "string"}, ring).coalesce(1)
+    finished = frame(spark, {"material_id": "string"}, [row[:1] for row in ring[::5]])
+    with scratch_scope(spark):
+        counts = values(where_used(edges, finished))
+        folder = Path(urlparse(new_folder(spark, "probe")).path).parent
+        sizes = [pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet")]
+    assert counts == [(ring[place][0], 1, size - 1, 8 - (place % 5 == 0), place % 5 or 5) for place in range(size)]
+    assert max(sizes) <= 2 * RELATIVES * size < size * (size - 1)
+
+
 def test_lists_built_in_pieces_are_whole_and_in_order(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     names = [f"P{number}" for number in random.Random(0).sample(range(900), 900)]
