@@ -4,31 +4,31 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partledger.functions.numbers import total
 from partledger.scratch import materialize_measuring
 
 
-def fit_probability(examples: DataFrame, label: str, features: Sequence[Column]) -> Column:
-    """Learn the boolean ``label`` from the features and return the expression for its probability.
+def fit_probability(examples: DataFrame, label: str, features: Sequence[Column], monotone: bool = False) -> Column:
+    """Learn the boolean ``label`` from all examples and return the expression for its probability.
 
-    Boolean features count as 0 and 1, and null ones as 0. Examples whose features agree to one decimal are merged
-    into one weighted row, so the optimizer's passes hardly grow with the data; features should be of order 1.
+    Boolean features count as 0 and 1, and null ones as 0. If ``monotone``, a higher feature never lowers the result.
     Unless both outcomes occur there is nothing to tell apart, and the probability is the smoothed share of true ones.
     """
     values = [F.zeroifnull(feature.cast("double")) for feature in features]
-    coarse = {f"feature_{index}": F.rint(value * 10) / 10 for index, value in enumerate(values)}
-    cells, (count, positives) = materialize_measuring(
-        examples.withColumns(coarse).groupBy(label, *coarse).count(),
-        total("count", "bigint"),
-        total(F.when(F.col(label), F.col("count")), "bigint"),
+    stored, (count, positives) = materialize_measuring(
+        examples.select(F.col(label).cast("double").alias("label"), F.array(*values).alias("features")),
+        F.count("*"),
+        F.count_if(F.col("label") == 1),
     )
     if not 0 < positives < count:
         return F.lit((positives + 1) / (count + 2))
 
-    vectors = cells.withColumns({"features": array_to_vector(F.array(*coarse)), "label": F.col(label).cast("double")})
-    model = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=50, tol=1e-5).fit(vectors)
+    regression = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-5)
+    if monotone:
+        regression.setLowerBoundsOnCoefficients(Matrices.dense(1, len(values), [0.0] * len(values)))
+    model = regression.fit(stored.withColumn("features", array_to_vector("features")))
     terms = [value * float(weight) for value, weight in zip(values, model.coefficients.toArray())]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -1,6 +1,13 @@
-"""Suggest replacements for unavailable components that engineering has approved no alternate for."""
+"""Suggest replacements for unavailable components that engineering has approved no alternate for.
 
-from pyspark.sql import DataFrame, Window
+The search is exact without scoring every active material. The model's score never falls when a similarity rises.
+Among materials that share no word and no parent with a component, the best are therefore its neighbours in cost.
+These set a bar, and a material that shares a word or a parent is fetched only if it could pass that bar.
+"""
+
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partledger.functions.numbers import parse_number
@@ -8,90 +15,177 @@ from partledger.functions.text import word_set
 from partledger.operators.bom.structure import distinct_links
 from partledger.operators.frames import union_all
 from partledger.operators.groups import OrderedGroups, Scan, scan_all
+from partledger.operators.joins import join_many_to_many
 from partledger.operators.learning.logistic import fit_probability
 from partledger.operators.materials.lifecycle import is_active, is_unavailable
 from partledger.operators.materials.obsolescence import approved_alternates
+from partledger.parallel import run_together
 from partledger.scratch import materialize
 
 FEATURES = ("description_similarity", "context_similarity", "cost_similarity", "same_type", "same_unit")
 
-# The set of a material's parents is summarized by this many MinHash values, however many parents it has.
-_CONTEXT_HASHES = 16
-
 
 def suggest_substitutes(materials: DataFrame, edges: DataFrame, designs: DataFrame, count: int = 3) -> DataFrame:
     """The best ``count`` active materials for each unavailable component of the edges without a usable alternate.
 
-    A model learns from the approved alternates what sets them apart from random active materials. Its ``score``
-    ranks the candidates, and the ``FEATURES`` show an engineer why. A suggestion is not an approval.
+    A model learns from the approved alternates what sets them apart from random active materials. No active material
+    that is left out has a higher ``score``, and the ``FEATURES`` show an engineer why. A suggestion is not an approval.
     """
-    links = materialize(distinct_links(edges).withColumnRenamed("component_material", "material_id"))
-    approved = materialize(approved_alternates(materials, designs).where("material_id != alternate_id"))
-    profiles = materialize(_profiles(materials, links, approved))
+    return SubstituteModel(materials, edges, designs).best(count)
 
-    labelled = [
-        approved.withColumn("is_approved", F.lit(True)),
-        _random_alternates(approved, profiles).withColumn("is_approved", F.lit(False)),
-    ]
-    examples = materialize(_compare(union_all(labelled), profiles))
-    score = fit_probability(examples, "is_approved", [F.col(name) for name in FEATURES])
 
-    best_first = Window.partitionBy("material_id").orderBy(F.desc("score"), F.desc(FEATURES[0]), "alternate_id")
-    return (
-        _compare(_candidates(profiles, links), profiles)
-        .withColumn("score", score)
-        .withColumn("position", F.row_number().over(best_first))
-        .where(F.col("position") <= count)
-        .withColumnsRenamed({"material_id": "component_material", "alternate_id": "substitute_material"})
-        .select("component_material", "position", "substitute_material", "score", *FEATURES)
-    )
+class SubstituteModel:
+    """The profiles of all materials, and a score of pairs that is fitted to the approved alternates."""
+
+    def __init__(self, materials: DataFrame, edges: DataFrame, designs: DataFrame) -> None:
+        self._links, approved = run_together(
+            materials.sparkSession,
+            lambda: materialize(distinct_links(edges).withColumnRenamed("component_material", "material_id")),
+            lambda: materialize(approved_alternates(materials, designs).where("material_id != alternate_id")),
+        )
+        self._profiles = materialize(_profiles(materials, self._links, approved))
+        self._score, self._shelves = run_together(
+            materials.sparkSession, lambda: self._fit(approved), lambda: _shelves(self._profiles, self._links)
+        )
+
+    def score(self, pairs: DataFrame) -> DataFrame:
+        """Add the ``FEATURES`` and the ``score`` to pairs of ``material_id`` and ``alternate_id``."""
+        return self._compare(pairs).withColumn("score", self._score)
+
+    def best(self, count: int) -> DataFrame:
+        """The ``count`` highest-scoring active materials of each component that needs a substitute."""
+        best_first = Window.partitionBy("material_id").orderBy(F.desc("score"), F.desc(FEATURES[0]), "alternate_id")
+
+        def leading(scored: DataFrame) -> DataFrame:
+            return scored.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= count)
+
+        leaders = materialize(leading(self.score(_cost_neighbours(self._shelves, count))))
+        bars = leaders.where(F.col("position") == count).select("material_id", F.col("score").alias("bar"))
+        challengers = self._challengers(bars).join(leaders, ["material_id", "alternate_id"], "left_anti")
+        return (
+            leading(leaders.drop("position").unionByName(self.score(challengers)))
+            .withColumnsRenamed({"material_id": "component_material", "alternate_id": "substitute_material"})
+            .select("component_material", "position", "substitute_material", "score", *FEATURES)
+        )
+
+    def _fit(self, approved: DataFrame) -> Column:
+        labelled = [
+            approved.withColumn("is_approved", F.lit(True)),
+            _random_alternates(approved, self._profiles).withColumn("is_approved", F.lit(False)),
+        ]
+        features = [F.col(name) for name in FEATURES]
+        return fit_probability(self._compare(union_all(labelled)), "is_approved", features, monotone=True)
+
+    def _challengers(self, bars: DataFrame) -> DataFrame:
+        """The pairs on a common shelf whose score could pass the component's ``bar``.
+
+        If a trait is the rarest that two materials share, they share none of the component's rarer ones, which
+        bounds their similarities. So common words and parents, whose shelves are long, are seldom worth a look.
+        """
+        wanted = self._shelves.where(~F.col("can_substitute") & F.isnotnull("kind"))
+        stock = self._shelves.groupBy("shelf").agg(F.max("place").alias("offers")).where("offers > 0")
+        order = [F.desc("offers"), "shelf"]
+        commonest_first = OrderedGroups.measure(wanted, ["material_id", "same_type", "same_unit"], order)
+        so_far = Scan(totals={kind: (F.col("kind") == kind).cast("int") for kind in ("words", "parents")})
+        hopeful = (
+            commonest_first.scan(wanted.join(stock, "shelf"), so_far)
+            .join(bars, "material_id")
+            .withColumns(
+                {
+                    "description_similarity": _share(F.col("words"), F.col("word_count")),
+                    "context_similarity": _share(F.col("parents"), F.col("parent_count")),
+                    "cost_similarity": _cost_similarity(F.col("cost"), F.col("cost")),
+                }
+            )
+            .where(self._score > F.col("bar"))
+            .select("shelf", "material_id", "cost", "bar", *FEATURES)
+        )
+        offers = _offers(self._shelves).select("shelf", "alternate_id", F.col("cost").alias("asked"))
+        return (
+            join_many_to_many(offers, materialize(hopeful), "shelf")
+            .withColumn("cost_similarity", _cost_similarity(F.col("cost"), F.col("asked")))
+            .where(self._score > F.col("bar"))
+            .select("material_id", "alternate_id")
+            .distinct()
+        )
+
+    def _compare(self, pairs: DataFrame) -> DataFrame:
+        sides = materialize(
+            pairs.join(self._profiles.selectExpr("material_id", "struct(*) AS a"), "material_id").join(
+                self._profiles.selectExpr("material_id AS alternate_id", "struct(*) AS b"), "alternate_id"
+            )
+        )
+        shared_words, shared_parents = F.array_size(F.array_intersect("a.words", "b.words")), F.col("shared_parents")
+        all_words = F.col("a.word_count") + F.col("b.word_count") - shared_words
+        all_parents = F.col("a.parent_count") + F.col("b.parent_count") - shared_parents
+        return sides.join(_shared_parents(sides, self._links), ["material_id", "alternate_id"], "left").select(
+            *pairs.columns,
+            _share(shared_words, all_words).alias("description_similarity"),
+            _share(shared_parents, all_parents).alias("context_similarity"),
+            _cost_similarity(F.col("a.cost"), F.col("b.cost")).alias("cost_similarity"),
+            F.expr("(a.material_type = b.material_type) IS TRUE").alias("same_type"),
+            F.expr("(a.uom = b.uom) IS TRUE").alias("same_unit"),
+        )
 
 
 def _profiles(materials: DataFrame, links: DataFrame, approved: DataFrame) -> DataFrame:
     """What is compared of each material, and whether it ``needs_substitute`` or ``can_substitute``."""
-    sketch = F.array(*[F.min(F.xxhash64(F.lit(seed), "parent_material")) for seed in range(_CONTEXT_HASHES)])
-    contexts = links.groupBy("material_id").agg(sketch.alias("context"))
+    uses = links.groupBy("material_id").agg(F.count("*").alias("parent_count"))
     covered = approved.groupBy("material_id").agg(F.count("*").alias("alternates"))
     cost = parse_number("standard_cost_usd").cast("double")
     return (
-        materials.join(contexts, "material_id", "left")
+        materials.join(uses, "material_id", "left")
         .join(covered, "material_id", "left")
         .select(
             "material_id",
             "material_type",
             "uom",
-            "context",
+            "parent_count",
             word_set("description").alias("words"),
             F.when(cost > 0, cost).alias("cost"),
-            (is_unavailable() & F.isnotnull("context") & F.isnull("alternates")).alias("needs_substitute"),
+            (is_unavailable() & F.isnotnull("parent_count") & F.isnull("alternates")).alias("needs_substitute"),
             is_active().alias("can_substitute"),
         )
+        .withColumn("word_count", F.array_size("words"))
     )
 
 
-def _candidates(profiles: DataFrame, links: DataFrame) -> DataFrame:
-    """For each trait of a component, the active materials of its type with that trait that are next to it in cost.
+def _shelves(profiles: DataFrame, links: DataFrame) -> DataFrame:
+    """Put components and offers on a ``shelf`` per trait, sorted by cost. ``place`` counts the offers up to a row.
 
-    Traits are each word of the description, each parent, the unit, and the type alone. Sorting by cost finds the
-    neighbours without pairing up the materials that share a trait.
+    A trait is a word, a parent or, with a null ``kind``, just being a material. It has four shelves, which do or do
+    not also demand the ``same_type`` and the ``same_unit``.
     """
     involved = profiles.where("needs_substitute OR can_substitute")
-    own_traits = F.concat(F.coalesce("words", F.array()), F.array(F.concat(F.lit("unit "), "uom"), F.lit("")))
-    traits = union_all(
-        [
-            involved.withColumn("trait", F.explode(own_traits)),
-            involved.join(links, "material_id").withColumn("trait", F.concat(F.lit("in "), "parent_material")),
-        ]
-    ).select("material_type", "trait", "cost", "material_id", "can_substitute")
-    offer = F.when(F.col("can_substitute"), F.col("material_id"))
-    by_cost = OrderedGroups.measure(traits, ["material_type", "trait"], ["cost", "material_id"])
-    return (
-        by_cost.scan(traits, Scan(previous={"cheaper": offer}, following={"dearer": offer}))
-        .where(~F.col("can_substitute"))
-        .select("material_id", F.explode(F.array("cheaper", "dearer")).alias("alternate_id"))
-        .dropna()
-        .distinct()
+    traits = [
+        involved,
+        involved.selectExpr("*", "'words' AS kind", "explode(words) AS trait"),
+        involved.join(links.selectExpr("material_id", "'parents' AS kind", "parent_material AS trait"), "material_id"),
+    ]
+    demands = [
+        F.struct(F.lit(same_type).alias("same_type"), F.lit(same_unit).alias("same_unit"))
+        for same_type, same_unit in product([True, False], repeat=2)
+    ]
+    shelved = (
+        union_all(traits)
+        .select("*", F.inline(F.array(*demands)))
+        .where("(material_type IS NOT NULL OR NOT same_type) AND (uom IS NOT NULL OR NOT same_unit)")
+        .withColumn("shelf", F.expr("array(kind, trait, if(same_type, material_type, NULL), if(same_unit, uom, NULL))"))
+        .drop("words", "trait", "material_type", "uom", "needs_substitute")
     )
+    by_cost = OrderedGroups.measure(shelved, ["shelf"], ["cost", "material_id"])
+    return materialize(by_cost.scan(shelved, Scan(totals={"place": F.col("can_substitute").cast("int")})))
+
+
+def _offers(shelves: DataFrame) -> DataFrame:
+    return shelves.where("can_substitute").withColumnRenamed("material_id", "alternate_id")
+
+
+def _cost_neighbours(shelves: DataFrame, count: int) -> DataFrame:
+    """Each component with the ``count`` offers on either side of it on each of its shelves."""
+    nearby = F.explode(F.sequence(F.col("place") - count + 1, F.col("place") + count))
+    wanted = shelves.where(~F.col("can_substitute")).select("shelf", "material_id", nearby.alias("place"))
+    return wanted.join(_offers(shelves), ["shelf", "place"]).select("material_id", "alternate_id").distinct()
 
 
 def _random_alternates(approved: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -103,20 +197,24 @@ def _random_alternates(approved: DataFrame, profiles: DataFrame) -> DataFrame:
     return drawn.where("material_id != alternate_id").select("material_id", "alternate_id")
 
 
-def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    shared_words = F.array_size(F.array_intersect("a.words", "b.words"))
-    all_words = F.array_size(F.array_union("a.words", "b.words"))
-    agreeing_hashes = F.array_size(F.array_intersect("a.context", "b.context"))
-    cost_ratio = F.col("a.cost") / F.col("b.cost")
+def _shared_parents(sides: DataFrame, links: DataFrame) -> DataFrame:
+    """Per pair, its ``shared_parents``. Only the side with fewer is listed, so a screw in every BOM costs little."""
+    by_use = F.sort_array(F.array(*[F.struct(f"{side}.parent_count", f"{side}.material_id") for side in "ab"]))
+    ids = by_use["material_id"]
     return (
-        pairs.join(profiles.select("material_id", F.struct("*").alias("a")), "material_id")
-        .join(profiles.select(F.col("material_id").alias("alternate_id"), F.struct("*").alias("b")), "alternate_id")
-        .select(
-            *pairs.columns,
-            F.zeroifnull(F.try_divide(shared_words, all_words)).alias("description_similarity"),
-            F.zeroifnull(agreeing_hashes / _CONTEXT_HASHES).alias("context_similarity"),
-            F.zeroifnull(F.least(cost_ratio, 1 / cost_ratio)).alias("cost_similarity"),
-            F.expr("(a.material_type = b.material_type) IS TRUE").alias("same_type"),
-            F.expr("(a.uom = b.uom) IS TRUE").alias("same_unit"),
-        )
+        sides.where("a.parent_count > 0 AND b.parent_count > 0")
+        .select("material_id", "alternate_id", ids[0].alias("rarer"), ids[1].alias("commoner"))
+        .distinct()
+        .join(links.withColumnRenamed("material_id", "rarer"), "rarer")
+        .join(links.withColumnRenamed("material_id", "commoner"), ["commoner", "parent_material"])
+        .groupBy("material_id", "alternate_id")
+        .agg(F.count("*").alias("shared_parents"))
     )
+
+
+def _share(part: Column, whole: Column) -> Column:
+    return F.zeroifnull(F.try_divide(part, whole))
+
+
+def _cost_similarity(one: Column, other: Column) -> Column:
+    return F.zeroifnull(F.least(one / other, other / one))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partledger.functions.names import normalize_name, tax_key
-from partledger.functions.text import blank_to_null
+from partledger.functions.text import blank_to_null, or_empty
 from partledger.operators.frames import union_all
 from partledger.operators.joins import join_summary
 from partledger.operators.learning.match_weights import Pattern, match_probabilities
@@ -16,30 +16,45 @@ from partledger.scratch import materialize, materialize_counting
 
 AGREEMENTS = ("name_agreement", "tax_agreement", "country_agreement")
 
-# A name or tax id on more records than this is a placeholder, such as "ONE-TIME VENDOR", and gets its own weight.
-_COMMON_RECORDS = 10
+# The fields that put records into one group. A record is compared with the oldest of each of its groups.
+_GROUPS = {
+    "name": ["name"],
+    "tax": ["tax"],
+    "name_tax": ["name", "tax"],
+    "name_country": ["name", "country"],
+    "golden": ["name", "country_as_typed"],
+}
 _RECORDS_PER_DRAW = 1000
 
 
 def score_pairs(suppliers: DataFrame, match_from: float = 0.95, review_from: float = 0.05) -> DataFrame:
-    """Plausible pairs of records with their ``AGREEMENTS``, ``match_probability`` and ``decision``.
+    """Plausible pairs of records with their ``AGREEMENTS``, ``rarity``, ``match_probability`` and ``decision``.
 
-    Each record is compared with the oldest record of its name and of its tax id, and each name with every name
-    within two edits. The decision is ``MATCH``, ``REVIEW`` or ``DISTINCT``, by the two thresholds. Records with
-    different tax ids may be separate legal entities, so they never match without a review.
+    Each record is compared with its golden record and with the oldest record of its name, of its tax id, of its name
+    and country, and of its name and tax id. Each name is compared with every name within two edits, in its own
+    country and across all.
+
+    Agreeing on a value says less the more records have it, as with "ONE-TIME VENDOR". ``rarity`` is one over the
+    number of other records with the agreeing name, times the same for the tax id, and it scales the pair's odds.
+
+    The decision is ``MATCH``, ``REVIEW`` or ``DISTINCT``, by the two thresholds. Records with different tax ids may be
+    separate legal entities, so they never match without a review.
     """
     records, record_count = materialize_counting(_comparable_records(suppliers))
     compared = materialize(_compare(_candidates(records), records))
     learned = _learn_probabilities(compared, records, record_count)
     by_pattern = [F.when(F.array(*AGREEMENTS) == F.lit(list(pattern)), value) for pattern, value in learned.items()]
+    if_rare = F.col("match_probability")
+    scored = compared.withColumn("match_probability", F.coalesce(*by_pattern, F.lit(0.0))).withColumn(
+        "match_probability", if_rare * F.col("rarity") / (if_rare * F.col("rarity") + (1 - if_rare))
+    )
     probability, taxes_differ = F.col("match_probability"), F.col("tax_agreement").eqNullSafe("DIFFERENT")
     decision = F.when((probability >= match_from) & ~taxes_differ, "MATCH").when(probability >= review_from, "REVIEW")
-    scored = compared.withColumn("match_probability", F.coalesce(*by_pattern, F.lit(0.0)))
     return scored.withColumn("decision", decision.otherwise("DISTINCT"))
 
 
 def _learn_probabilities(compared: DataFrame, records: DataFrame, record_count: int) -> dict[Pattern, float]:
-    """The match probability of each pattern of agreements."""
+    """The match probability of each pattern of agreements, for a pair whose values no third record has."""
     counts = _pattern_counts(compared)
     # The model also needs the pairs that were not compared. Random pairs stand in for them, weighted up.
     unrelated = _pattern_counts(_compare(_random_pairs(records, record_count), records))
@@ -57,7 +72,7 @@ def _learn_probabilities(compared: DataFrame, records: DataFrame, record_count:
 
 
 def _comparable_records(suppliers: DataFrame) -> DataFrame:
-    """The cleaned fields, and for name and tax id how many records share it and which of them is the oldest."""
+    """The cleaned fields, and for each of the record's ``_GROUPS`` its number of records and the oldest of them."""
     cleaned = materialize(
         suppliers.select(
             F.col("supplier_id").alias("id"),
@@ -65,20 +80,28 @@ def _comparable_records(suppliers: DataFrame) -> DataFrame:
             blank_to_null(normalize_name("supplier_name")).alias("name"),
             tax_key("tax_id").alias("tax"),
             F.upper(F.trim(blank_to_null("country"))).alias("country"),
+            or_empty("country").alias("country_as_typed"),
         )
     )
     records = cleaned
-    for key in ("name", "tax"):
-        groups = cleaned.groupBy(key).agg(F.count("*").alias(f"{key}_records"), oldest_id("id").alias(f"{key}_oldest"))
-        records = join_summary(records, groups, key, "left")
+    for group, fields in _GROUPS.items():
+        key = F.when(F.isnotnull(fields[0]), F.array(*fields)).alias("key")
+        sizes = cleaned.groupBy(key).agg(
+            F.count("*").alias(f"{group}_records"), oldest_id("id").alias(f"{group}_oldest")
+        )
+        records = join_summary(records.select("*", key), sizes, "key", "left").drop("key")
     return records
 
 
 def _candidates(records: DataFrame) -> DataFrame:
-    with_oldest = records.select("id", F.explode(F.array("name_oldest", "tax_oldest")).alias("other_id"))
-    names = records.where("id = name_oldest").selectExpr("id", "'' AS block", "name AS text")
-    typos = pairs_within_two_edits(names).selectExpr("a.id", "b.id AS other_id")
-    return _ordered_pairs(union_all([with_oldest, typos])).distinct()
+    oldest = F.array(*[f"{group}_oldest" for group in _GROUPS])
+    names = [
+        records.where("id = name_oldest").withColumn("block", F.lit("anywhere")),
+        records.where("id = name_country_oldest").withColumn("block", F.concat_ws(" ", F.lit("in"), "country")),
+    ]
+    texts = union_all(names).selectExpr("array(block, id) AS id", "id AS record", "block", "name AS text")
+    typos = pairs_within_two_edits(texts).selectExpr("a.record AS id", "b.record AS other_id")
+    return _ordered_pairs(union_all([records.select("id", F.explode(oldest).alias("other_id")), typos])).distinct()
 
 
 def _random_pairs(records: DataFrame, record_count: int) -> DataFrame:
@@ -94,30 +117,28 @@ def _ordered_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
-    def agreement(field: str, if_equal: Column | str, if_not: Column | str = "DIFFERENT") -> Column:
+    def agreement(field: str, if_not: Column | str = "DIFFERENT") -> Column:
         equal = F.col(f"a.{field}") == F.col(f"b.{field}")
-        return F.when(equal, if_equal).when(~equal, if_not).alias(f"{field}_agreement")
-
-    def same_or_common(field: str) -> Column:
-        return F.when(F.col(f"a.{field}_records") > _COMMON_RECORDS, "COMMON").otherwise("SAME")
+        return F.when(equal, "SAME").when(~equal, if_not)
 
     typo_or_different = F.when(F.levenshtein("a.name", "b.name", MAX_EDITS) >= 0, "TYPO").otherwise("DIFFERENT")
+    agreements = [agreement("name", typo_or_different), agreement("tax"), agreement("country")]
+    namesakes = F.expr(
+        "CASE name_agreement WHEN 'SAME' THEN a.name_records"
+        " WHEN 'TYPO' THEN a.name_records + b.name_records ELSE 2 END"
+    )
+    tax_sharers = F.expr("CASE tax_agreement WHEN 'SAME' THEN a.tax_records ELSE 2 END")
     return (
         pairs.join(records.select(F.col("id").alias("sup_id_a"), F.struct("*").alias("a")), "sup_id_a")
         .join(records.select(F.col("id").alias("sup_id_b"), F.struct("*").alias("b")), "sup_id_b")
-        .select(
-            "sup_id_a",
-            "sup_id_b",
-            agreement("name", same_or_common("name"), typo_or_different),
-            agreement("tax", same_or_common("tax")),
-            agreement("country", "SAME"),
-        )
+        .withColumns(dict(zip(AGREEMENTS, agreements)))
+        .select("sup_id_a", "sup_id_b", *AGREEMENTS, (1 / (namesakes - 1) / (tax_sharers - 1)).alias("rarity"))
     )
 
 
 def _pattern_counts(compared: DataFrame) -> dict[Pattern, float]:
-    """The pairs per pattern. The levels allow at most 5 * 4 * 3 patterns, so they can be collected."""
-    return {tuple(pattern): count for *pattern, count in compared.groupBy(*AGREEMENTS).count().collect()}
+    """The pairs per pattern, weighted by rarity. The levels allow at most 4 * 3 * 3 patterns."""
+    return {tuple(pattern): count for *pattern, count in compared.groupBy(*AGREEMENTS).sum("rarity").collect()}
 
 
 def _agreeing_identifiers(pattern: Pattern) -> int:

@@ -8,16 +8,21 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from partledger.catalog import AREAS
-from partledger.plans import learning
+from partledger.defaults import AS_OF
+from partledger.operators.learning.logistic import fit_probability
+from partledger.operators.learning.substitutes import SubstituteModel
+from partledger.plans import inputs, learning
 from partledger.plans.bom.sql import OBSOLETE_ALTERNATES
-from partledger.plans.sql import PLACED_LINES, number
-from partledger.sources.readers import read_raw_csv
+from partledger.plans.sql import PLACED_LINES, keyed_suppliers, number
+from partledger.sources.readers import Extracts, read_raw_csv
 from tests.support.awkward import awkward_tables
 from tests.support.comparison import assert_same_rows, query
-from tests.support.tables import boms, records, values, write_tables
+from tests.support.tables import boms, frame, records, values, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -109,6 +114,67 @@ def test_matching_never_prefers_a_typo_or_merges_different_tax_ids(spark, large_
     assert probabilities["TYPO"] <= probabilities["SAME"]
 
 
+def test_matching_looks_within_each_country_and_has_no_step_in_group_size(spark, given, large_dir):
+    # The added firms are made up.
+    added = [("X1", "Quorvex Tools", "AA"), ("X2", "Quorvex Tools", "BB"), ("X3", "Quorvex Tools", "BB")]
+    added += [("X4", "Quorvex Toolz", "BB")]
+    added += [(f"{key}{n:02d}", key * 8, "AA") for key, size in (("Y", 10), ("Z", 11)) for n in range(size)]
+    known = pq.read_table(f"{large_dir}/supplier_master.parquet").to_pylist()
+    tables = given(supplier_master=known + records("supplier_id supplier_name country", *added))
+    scored = {(row.sup_id_a, row.sup_id_b): row for row in learning.learn_supplier_matching(spark, tables).collect()}
+
+    assert scored["X2", "X3"].decision != "DISTINCT" != scored["X2", "X4"].decision
+    ten, eleven = scored["Y00", "Y01"], scored["Z00", "Z01"]
+    assert ten.decision == eleven.decision != "DISTINCT"
+    assert 0 < ten.match_probability - eleven.match_probability < 0.03
+    duplicates = f"SELECT supplier_id, golden_sup_id FROM {keyed_suppliers()}"
+    duplicates += " WHERE dedup_rank > 1 AND name_normalized != ''"
+    assert {tuple(sorted(pair)) for pair in query(tables, duplicates)} <= set(scored)
+
+
+def test_a_feature_counts_in_full_precision(spark):
+    examples = spark.range(200).selectExpr("id >= 100 AS label", "id / 10000 AS feature")
+    probability = fit_probability(examples, "label", [F.col("feature")])
+    assert examples.where((probability > 0.5) != F.col("label")).isEmpty()
+
+
+def assert_best_of_all_active_materials(spark, data_dir):
+    tables = Extracts(spark, data_dir)
+    model = SubstituteModel(tables["material_master"], inputs.current_edges(tables, AS_OF), tables["plm_design"])
+    best = model.best(3).toPandas().sort_values(["component_material", "position"])
+    components = frame(spark, {"material_id": "string"}, zip(best.component_material.unique()))
+    active = tables["material_master"].where("lifecycle_status = 'ACTIVE'").selectExpr("material_id AS alternate_id")
+    scored = model.score(components.crossJoin(active)).toPandas()
+    expected = scored.sort_values(["material_id", "score"], ascending=[True, False]).groupby("material_id").head(3)
+    assert len(best) and best.score.tolist() == pytest.approx(expected.score.tolist(), rel=1e-12)
+    return best
+
+
+def test_no_active_material_beats_the_suggestions(spark, sample_dir):
+    assert_best_of_all_active_materials(spark, sample_dir)
+
+
+def test_suggestions_are_the_best_where_words_and_parents_are_widely_shared(spark, given):
+    draw, materials, edges = random.Random(0), [], []
+    for family in range(150):
+        words, parents = draw.sample(range(14), 4), draw.sample(range(12), 4)
+        for prefix, status in (("OLD", "OBSOLETE"), ("NEW", "ACTIVE"), ("ALT", "ACTIVE")):
+            description = " ".join(f"w{word}" for word in draw.sample(words, 3))
+            details = draw.choice(["ROH", "HALB", None]), draw.choice(["EA", "KG"]), str(draw.randrange(99))
+            materials.append((f"{prefix}{family}", status, description, *details))
+            edges += [(f"P{parent}", f"{prefix}{family}", 1) for parent in draw.sample(parents, 3)]
+    designs = [(family, f"OLD{family}", [f"NEW{family}"]) for family in range(100)]
+    columns = "material_id lifecycle_status description material_type uom standard_cost_usd"
+    tables = given(
+        material_master=records(columns, *materials),
+        plm_design=records("record_id article_no alternates", *designs, modified_at="2024-01-01 00:00:00"),
+        **boms(*edges),
+    )
+    for row in assert_best_of_all_active_materials(spark, tables).itertuples():
+        one, other = ({edge[0] for edge in edges if edge[1] == name} for name in (row[1], row[3]))
+        assert row.context_similarity == len(one & other) / len(one | other)
+
+
 def test_substitutes_recover_alternates_that_were_held_out(spark, given):
     draw, families, held_out = random.Random(0), range(60), range(40, 60)
     materials = [
