@@ -4,6 +4,8 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,19 +94,13 @@ def exception_table(violations: DataFrame) -> DataFrame:
 
 def check_rows(rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
     """Each row once per rule that it violates, with that ``rule_id``, ``severity`` and ``detail``. Works on streams."""
-    findings = [
-        F.when(
-            rule.violated(),
-            F.struct(
-                F.lit(rule.rule_id).alias("rule_id"),
-                F.lit(rule.severity).alias("severity"),
-                fill_template(rule.detail).alias("detail"),
-            ),
-        )
-        for rule in rules
-    ]
-    checked = rows.withColumn("_finding", F.explode(F.array(*findings)))
-    return checked.where(F.col("_finding").isNotNull()).select(*rows.columns, "_finding.*")
+    # Spark cannot push a condition down through the explode, so clean rows are dropped before it, at the scan.
+    faulty = rows.where(reduce(or_, [rule.violated() for rule in rules]))
+    rule_ids = F.array(*[F.when(rule.violated(), rule.rule_id) for rule in rules])
+    details = [F.when(F.col("rule_id") == rule.rule_id, fill_template(rule.detail)) for rule in rules]
+    severity = map_codes("rule_id", {rule.rule_id: rule.severity for rule in rules})
+    checked = faulty.withColumn("rule_id", F.explode(rule_ids)).where(F.isnotnull("rule_id"))
+    return checked.withColumns({"severity": severity, "detail": F.coalesce(*details)})
 
 
 def _check_ids(rules: Sequence[Rule]) -> None:

@@ -11,16 +11,16 @@ from partledger.operators.quality.rules import RowRule
 
 
 def violation_trend(changes: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
-    """Per rule and ``month`` with movement: the violations ``opened`` and ``resolved``, and those ``still_open``.
+    """Per rule and ``month``: the violations ``opened`` and ``resolved``, and those ``still_open``.
 
-    Materials are judged as they stood at each month's end, so a fault fixed within the month does not count. A
-    material enters with its first change, and deleting it resolves its violations. Both windows run over months.
+    A rule has a row for every month from its first violation to the end of the feed. Materials are judged as they
+    stood at each month's end, so a fault fixed within the month does not count, and deleting a material resolves its
+    violations. A material enters with its first change: one that is not in the feed is never counted, so
+    ``still_open`` can be lower than the rule's count on the whole master. Both windows run over months.
     """
-    month_ends = first_per_group(
-        changes.withColumn("month", F.trunc(F.to_date("changed_at"), "month")),
-        ["material_id", "month"],
-        [F.desc(name) for name in CHANGE_ORDER],
-    )
+    month = F.trunc(F.to_date("changed_at"), "month")
+    latest_first = [F.desc(name) for name in CHANGE_ORDER]
+    month_ends = first_per_group(changes.withColumn("month", month), ["material_id", "month"], latest_first)
     violated = F.array_compact(F.array(*[F.when(~is_delete() & rule.violated(), rule.rule_id) for rule in rules]))
     month_before = F.lag("now").over(Window.partitionBy("material_id").orderBy("month"))
     is_violated = F.array_contains("now", F.col("rule_id"))
@@ -31,5 +31,17 @@ def violation_trend(changes: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
         .groupBy("month", "rule_id")
         .agg(F.count_if(is_violated).alias("opened"), F.count_if(~is_violated).alias("resolved"))
     )
+    calendar = (
+        changes.agg(F.sequence(F.min(month), F.max(month), F.expr("INTERVAL 1 MONTH")).alias("months"))
+        .select(F.explode("months").alias("month"))
+        .withColumn("rule_id", F.explode(F.lit([rule.rule_id for rule in rules])))
+    )
     so_far = Window.partitionBy("rule_id").orderBy("month")
-    return movements.withColumn("still_open", F.sum(F.col("opened") - F.col("resolved")).over(so_far))
+    return (
+        calendar.join(movements, ["month", "rule_id"], "left")
+        .fillna(0, ["opened", "resolved"])
+        .withColumn("still_open", F.sum(F.col("opened") - F.col("resolved")).over(so_far))
+        .withColumn("has_begun", F.max("opened").over(so_far) > 0)
+        .where("has_begun")
+        .drop("has_begun")
+    )

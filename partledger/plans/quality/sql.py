@@ -142,8 +142,14 @@ WITH month_ends AS (
     SELECT month, rule_id, count(*) FILTER (net > 0) AS opened, count(*) FILTER (net < 0) AS resolved
     FROM (SELECT material_id, rule_id, month, sum(step) AS net FROM steps GROUP BY ALL)
     WHERE net != 0 AND month IS NOT NULL GROUP BY ALL
+), calendar AS (
+    SELECT unnest(generate_series(min(month), (SELECT max(month) FROM month_ends), INTERVAL 1 MONTH))::DATE AS month,
+           rule_id
+    FROM movements GROUP BY rule_id
 )
-SELECT *, (sum(opened - resolved) OVER (PARTITION BY rule_id ORDER BY month))::BIGINT AS still_open FROM movements"""
+SELECT month, rule_id, coalesce(m.opened, 0) AS opened, coalesce(m.resolved, 0) AS resolved,
+       (sum(m.opened - m.resolved) OVER (PARTITION BY rule_id ORDER BY month))::BIGINT AS still_open
+FROM calendar LEFT JOIN movements m USING (month, rule_id)"""
 
 RULE_COUNTS = f"""{_VIOLATIONS}
 SELECT rule_id,
@@ -218,3 +224,37 @@ FROM (
            total_value_usd - round(qty_on_hand::DECIMAL(24,2) * unit_value_usd, 2) AS value_gap
     FROM inventory_balance)
 GROUP BY 1"""
+
+
+def _by_references(table: str, *references: tuple[str, str, str]) -> str:
+    """The table with the outcome that follows from each (column, judged parent, its key)."""
+    known = " AND ".join(f"t.{column} IN (SELECT {key} FROM {parent})" for column, parent, key in references)
+    held = " OR ".join(
+        f"t.{column} IN (SELECT {key} FROM {parent} WHERE outcome != 'RELEASED')" for column, parent, key in references
+    )
+    outcome = f"CASE WHEN ({known}) IS NOT TRUE THEN 'DANGLING' WHEN {held} THEN 'DEPENDENT' ELSE 'RELEASED' END"
+    return f"(SELECT *, {outcome} AS outcome FROM {table} t)"
+
+
+_OF_MATERIAL = ("material_id", "materials", "material_id")
+_UNLESS_INCOMPLETE = """if(outcome = 'RELEASED' AND bom_number IN (
+        SELECT bom_number FROM items WHERE outcome != 'RELEASED'), 'INCOMPLETE_BOM', outcome)"""
+
+RELEASE_OUTCOMES = f"""
+WITH materials AS (SELECT *, if(uom IN {UNITS}, 'RELEASED', 'INVALID_UNIT') AS outcome FROM material_master),
+suppliers AS (SELECT *, 'RELEASED' AS outcome FROM supplier_master),
+headers AS {_by_references("bom_header", ("parent_material", "materials", "material_id"))},
+items AS {_by_references(
+    "bom_item", ("component_material", "materials", "material_id"), ("bom_number", "headers", "bom_number"))},
+orders AS {_by_references("purchase_order_header", ("supplier_id", "suppliers", "supplier_id"))},
+lines AS {_by_references("purchase_order_line", _OF_MATERIAL, ("po_number", "orders", "po_number"))}
+SELECT table_name, outcome, count(*) AS row_count FROM (
+    SELECT 'material_master' AS table_name, outcome FROM materials
+    UNION ALL SELECT 'supplier_master', outcome FROM suppliers
+    UNION ALL SELECT 'bom_header', {_UNLESS_INCOMPLETE} FROM headers
+    UNION ALL SELECT 'bom_item', {_UNLESS_INCOMPLETE} FROM items
+    UNION ALL SELECT 'purchase_order_header', outcome FROM orders
+    UNION ALL SELECT 'purchase_order_line', outcome FROM lines
+    UNION ALL SELECT 'plant_material_view', outcome FROM {_by_references("plant_material_view", _OF_MATERIAL)}
+    UNION ALL SELECT 'inventory_balance', outcome FROM {_by_references("inventory_balance", _OF_MATERIAL)}
+) GROUP BY ALL"""

@@ -75,15 +75,24 @@ def test_the_trend_judges_materials_at_month_ends(spark, given):
         (4, "U", "B", "2024-02-09", "worse"),
         (5, "U", "A", "2024-03-01", "bad"),
         (6, "D", "B", "2024-04-30", None),
+        (7, "I", "C", "2024-05-02", "EA"),
     ]
     feed = records("change_id change_type material_id changed_at uom", *changes, *changes, description="bolt")
     assert values(reports.dq_violation_trend(spark, given(material_change=feed))) == [
         ("2024-01-01", "MAT-002", 1, 0, 1),
+        ("2024-02-01", "MAT-002", 0, 0, 1),
         ("2024-03-01", "MAT-002", 1, 0, 2),
         ("2024-04-01", "MAT-002", 0, 1, 1),
+        ("2024-05-01", "MAT-002", 0, 0, 1),
     ]
 
 
+def test_rule_conditions_reach_the_scan_and_counts_read_no_details(spark, configure, sample_dir):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    assert "EqualTo(lifecycle_status,ACTIVE)" in physical_plan(reports.dq_material_plant_rule(spark, sample_dir))
+    assert "procurement_type" not in physical_plan(reports.dq_rule_counts(spark, sample_dir))
+
+
 def test_rules_on_one_subject_share_a_scan_and_need_no_shuffle(spark, sample_dir):
     plan = physical_plan(reports.dq_exceptions(spark, sample_dir, rules=standard_rules.MATERIAL_ROW_RULES))
     assert plan.count("FileScan") == 1 and "Exchange" not in plan
