@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from partledger.functions.codes import parse_flag
 from partledger.functions.names import match_key, normalize_name
-from partledger.functions.text import is_blank
+from partledger.functions.text import is_blank, or_empty
 from partledger.operators.groups import OrderedGroups, Scan, first_per_group
 from partledger.operators.joins import join_summary
+from partledger.scratch import materialize
 
 # The fields that a golden record inherits from its duplicates when it lacks them.
 INHERITED_FIELDS = ("tax_id", "payment_terms", "risk_category")
@@ -34,7 +35,7 @@ def with_match_key(suppliers: DataFrame, name_column: str = "supplier_name") ->
 
 def rank_duplicates(standardized: DataFrame) -> DataFrame:
     """Add each standardized record's match key, its ``dedup_rank`` in its group and ``is_duplicate_candidate``."""
-    keyed = with_match_key(standardized, "sup_name").withColumn("_alone", _own_group("sup_id"))
+    keyed = materialize(with_match_key(standardized, "sup_name").withColumn("_alone", _own_group("sup_id")))
     groups = OrderedGroups.measure(keyed, ["dedup_key", "_alone"], [seniority("sup_id")])
     return _with_rank(groups.scan(keyed, Scan(totals={"_rank": F.lit(1)})), F.col("_rank")).drop("_alone", "_rank")
 
@@ -87,7 +88,7 @@ def merge_groups(suppliers: DataFrame) -> DataFrame:
 
     groups = (
         with_match_key(suppliers)
-        .groupBy("dedup_key", _own_group("supplier_id"))
+        .groupBy("name_normalized", or_empty("country"), _own_group("supplier_id"))
         .agg(
             oldest("supplier_name", F.lit(True)).alias("golden"),
             F.count("*").alias("record_count"),

@@ -58,7 +58,7 @@ def upper(text: str) -> str:
     return f"upper(replace({text}, 'ß', 'SS'))"
 
 
-def keyed_suppliers(source: str = "supplier_master") -> str:
+def keyed_suppliers(source: str = "supplier_master", group: str = "dedup_key") -> str:
     """The supplier records with their normalized name, key, rank in their group and golden record."""
     spaced = f"trim(regexp_replace({upper('supplier_name')}, '[{_WHITE_SPACE}]+', ' ', 'g'), ' ')"
     return f"""(
@@ -72,7 +72,7 @@ def keyed_suppliers(source: str = "supplier_master") -> str:
             ), '') AS name_normalized
             FROM {source}))
     WINDOW by_age AS (
-        PARTITION BY dedup_key, CASE WHEN dedup_key IS NULL THEN supplier_id END
+        PARTITION BY {group}, CASE WHEN dedup_key IS NULL THEN supplier_id END
         ORDER BY created_date NULLS LAST, supplier_id))"""
 
 

@@ -26,7 +26,7 @@ _FROM_DUPLICATES = " + ".join(f"if(min(dedup_rank) FILTER (NOT {blank(name)}) >
 SURVIVORSHIP = f"""
 SELECT golden_sup_id AS sup_id, max(supplier_name) FILTER (dedup_rank = 1) AS sup_name, count(*) AS record_count,
        {_OLDEST_VALUES}, count(*) FILTER (active = 'Y') > 0 AS any_active, {_FROM_DUPLICATES} AS fields_filled
-FROM {keyed_suppliers()} GROUP BY 1"""
+FROM {keyed_suppliers(group="name_normalized, coalesce(country, '')")} GROUP BY 1"""
 
 ENTITY_CLUSTERS = f"""
 WITH RECURSIVE records AS (
