@@ -22,9 +22,13 @@ def is_delete() -> Column:
     return F.col("change_type").eqNullSafe("D")
 
 
-def changes_after(changes: DataFrame, day: date) -> DataFrame:
-    """The changes made after the end of ``day``: those that an extract of that day does not contain."""
-    return changes.where(F.col("changed_at") >= F.date_add(F.lit(day), 1).cast("timestamp_ntz"))
+def changes_after(changes: DataFrame, day: date, until: date | None = None) -> DataFrame:
+    """The changes that an extract of ``day`` does not contain; with ``until``, only those made up to that day."""
+
+    def is_after(last_day: date) -> Column:
+        return F.col("changed_at") >= F.date_add(F.lit(last_day), 1).cast("timestamp_ntz")
+
+    return changes.where(is_after(day) if until is None else is_after(day) & ~is_after(until))
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:

@@ -45,11 +45,11 @@ class MaterialHistory:
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         path = f"{output_dir}/master/material_history"
-        self._table = KeyedTable(spark, path, history.TIMELINE_COLUMNS, history.TIMELINE_KEY)
+        self._table = KeyedTable(spark, path, history.TIMELINE_COLUMNS, history.TIMELINE_KEY, lookup_by="material_id")
 
     def merge(self, batch: DataFrame) -> None:
         """Add a batch of changes, closing, splitting and renumbering stored versions as needed."""
-        self._table.upsert(history.timeline_updates(history.tracked_changes(batch), self._table.read()))
+        self._table.upsert(history.timeline_updates(history.tracked_changes(batch), self._table.matching(batch)))
 
     def read(self) -> DataFrame:
         """One row per version."""

@@ -44,12 +44,17 @@ def exception_register_merge(
     output_dir: str | None = None,
     *,
     as_of: date = AS_OF,
-    later_run: date = FEED_END,
+    later_run: date | None = None,
 ) -> DataFrame:
-    """Check the master before and after the changes since ``as_of``, and show what is new, still open or resolved."""
+    """Check the master before and after the changes since ``as_of``, and show what is new, still open or resolved.
+
+    The second check is dated ``later_run`` and sees the changes made by then. Without that day it sees them all and
+    is dated at the end of the feed.
+    """
     tables = Extracts(spark, data_dir)
     materials = tables["material_master"]
     register = ExceptionRegister(spark, output_folder(spark, output_dir))
     register.record_run(materials, as_of)
-    register.record_run(apply_changes(materials, changes_after(tables["material_change"], as_of)), later_run)
+    changed = apply_changes(materials, changes_after(tables["material_change"], as_of, until=later_run))
+    register.record_run(changed, later_run or FEED_END)
     return register.read()

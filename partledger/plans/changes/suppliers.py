@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partledger.functions.dates import parse_date
+from partledger.operators.frames import union_all
 from partledger.operators.groups import first_per_group
 from partledger.operators.joins import join_summary
 from partledger.operators.landing import reject_if_missing
@@ -20,28 +21,35 @@ from partledger.sources.schemas import LANDING_LINE, SUPPLIER_MASTER
 _ARRIVAL_ORDER = ("landed_at", "file_name", "line_no")
 _RECORD_COLUMNS = {**SUPPLIER_MASTER, "dedup_key": "string", **{name: LANDING_LINE[name] for name in _ARRIVAL_ORDER}}
 _LINK_COLUMNS = {"supplier_id": "string", "origin": "string", "dedup_key": "string", "golden_sup_id": "string"}
+_MEMBER_COLUMNS = {"dedup_key": "string", "supplier_id": "string"}
 
 
 class SupplierMaster:
     """The stored supplier records and the cross-reference from each to its golden record.
 
     Records are written before the cross-reference. Until that is written too it still names the groups that changed
-    records used to be in, so repeating a stopped batch finds the same groups to repair.
+    records used to be in, so repeating a stopped batch finds the same groups to repair. A third table lists the records
+    that have ever been in each group, so that a batch finds a group's members without reading all records.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.spark = spark
         folder = f"{output_dir}/master"
         self.landing = LandingZone(spark, folder, "supplier_master")
-        self.records = KeyedTable(spark, f"{folder}/suppliers", _RECORD_COLUMNS, ["supplier_id"], _ARRIVAL_ORDER)
-        self._links = KeyedTable(spark, f"{folder}/supplier_golden_ids", _LINK_COLUMNS, ["supplier_id"])
+        by_id = {"keys": ["supplier_id"], "lookup_by": "supplier_id"}
+        self.records = KeyedTable(spark, f"{folder}/suppliers", _RECORD_COLUMNS, newest_by=_ARRIVAL_ORDER, **by_id)
+        self._links = KeyedTable(spark, f"{folder}/supplier_golden_ids", _LINK_COLUMNS, **by_id)
+        self._members = KeyedTable(
+            spark, f"{folder}/supplier_groups", _MEMBER_COLUMNS, list(_MEMBER_COLUMNS), lookup_by="dedup_key"
+        )
 
     def initialize(self, suppliers: DataFrame) -> None:
         """Start from a full extract, unless the tables exist already."""
-        keyed = with_match_key(suppliers)
+        self.records.initialize(with_match_key(suppliers))
+        keyed = self.records.read()
         run_together(
             self.spark,
-            lambda: self.records.initialize(keyed),
+            lambda: self._members.initialize(keyed),
             lambda: self._links.initialize(golden_ids(keyed).withColumn("origin", F.lit("KEPT"))),
         )
 
@@ -55,25 +63,33 @@ class SupplierMaster:
 
     def _merge_records(self, landed: DataFrame) -> None:
         latest = first_per_group(landed, ["supplier_id"], [F.desc(name) for name in _ARRIVAL_ORDER])
-        self.records.upsert(with_match_key(latest).withColumn("created_date", parse_date("created_date")))
+        keyed = materialize(with_match_key(latest).withColumn("created_date", parse_date("created_date")))
+        run_together(self.spark, lambda: self.records.upsert(keyed), lambda: self._members.upsert(keyed))
         origin = (
             F.when(F.isnull("landed_at"), "KEPT")
             .when(F.col("origin").isin("KEPT", "UPDATED"), "UPDATED")
             .otherwise("INSERTED")
         )
         # Most members of a large group keep their golden record and need not be written again.
-        relinked = golden_ids(self._affected_records(landed)).where("touched OR NOT golden_sup_id <=> former_golden")
+        relinked = golden_ids(self._affected_records(keyed)).where("touched OR NOT golden_sup_id <=> former_golden")
         self._links.upsert(relinked.withColumn("origin", origin))
 
     def _affected_records(self, landed: DataFrame) -> DataFrame:
         """The landed records and all records of the groups that they left or joined."""
-        links = self._links.read().withColumnsRenamed({"dedup_key": "former_key", "golden_sup_id": "former_golden"})
-        touched = landed.select("supplier_id").distinct().withColumn("touched", F.lit(True))
-        records = self.records.read().select("supplier_id", "created_date", "dedup_key", "landed_at")
-        records = records.join(links, "supplier_id", "left").join(touched, "supplier_id", "left")
-        groups = records.where("touched").select(F.explode(F.array("dedup_key", "former_key")).alias("dedup_key"))
-        marked = join_summary(records, groups.distinct().withColumn("affected", F.lit(True)), "dedup_key", "left")
-        return materialize(marked.where("touched OR affected"))
+        touched = self._linked_records(landed)
+        groups = touched.select(F.explode(F.array_compact(F.array("dedup_key", "former_key"))).alias("dedup_key"))
+        others = self._linked_records(self._members.matching(groups).join(touched, "supplier_id", "left_anti"))
+        still_members = join_summary(others, groups.distinct(), "dedup_key", "left_semi")
+        return union_all([touched.withColumn("touched", F.lit(True)), still_members])
+
+    def _linked_records(self, wanted: DataFrame) -> DataFrame:
+        """The stored records with the wanted ``supplier_id``, each with the link that it has had so far."""
+        records, links = run_together(
+            self.spark, lambda: self.records.matching(wanted), lambda: self._links.matching(wanted)
+        )
+        former = links.withColumnsRenamed({"dedup_key": "former_key", "golden_sup_id": "former_golden"})
+        records = records.select("supplier_id", "created_date", "dedup_key", "landed_at")
+        return materialize(records.join(former, "supplier_id", "left"))
 
 
 def golden_supplier_upsert(

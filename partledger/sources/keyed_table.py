@@ -1,7 +1,7 @@
 """Upserts on plain Parquet."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from partledger.operators.groups import first_per_group
 from partledger.operators.joins import join_null_safe
 from partledger.sources import filesystem
+from partledger.sources.buckets import BUCKET, BUCKETS, Lookup, bucket_writer
 from partledger.sources.readers import empty_table
 from partledger.sources.schemas import Columns, ddl
 
@@ -25,6 +26,9 @@ class KeyedTable:
     much as its batch, a write that is cut short changes nothing, and repeating a write is harmless. Of the rows of
     one key, the greatest ``newest_by`` wins (null is lowest), then the latest write. Null key values match.
 
+    With ``lookup_by``, a column whose value never changes for a key, snapshots are stored in ``buckets`` by its hash.
+    Both must stay the same for the life of the table.
+
     After ``compact_after`` upserts the table is folded into a new snapshot. Folders older than the newest snapshot
     are not read again and can be left to a retention policy.
     """
@@ -35,6 +39,8 @@ class KeyedTable:
     keys: Sequence[str]
     newest_by: Sequence[str] = ()
     compact_after: int = 16
+    lookup_by: str | None = None
+    buckets: int = BUCKETS
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -42,17 +48,13 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. The frame is not affected by later writes."""
-        folders = self._current_folders()
-        if not folders:
-            return empty_table(self.spark, self.columns)
-        snapshot = self._scan(folders[:1])
-        if len(folders) == 1:
-            return snapshot.drop(_WRITE_NUMBER)
-        changes = self._scan(folders[1:])
-        changed_keys = changes.select(*self.keys)
-        contenders = join_null_safe(snapshot, changed_keys, self.keys, "left_semi").unionByName(changes)
-        winners = first_per_group(contenders, self.keys, [F.desc(name) for name in (*self.newest_by, _WRITE_NUMBER)])
-        return join_null_safe(snapshot, changed_keys, self.keys, "left_anti").unionByName(winners).drop(_WRITE_NUMBER)
+        return self._current_rows(lambda rows: rows.drop(BUCKET))
+
+    def matching(self, batch: DataFrame) -> DataFrame:
+        """The current rows whose ``lookup_by`` value occurs in the batch. Other buckets of the snapshot are skipped."""
+        if not self.exists():
+            return self.read()
+        return self._current_rows(Lookup.of(batch, self.lookup_by, self.buckets).narrow)
 
     def initialize(self, rows: DataFrame) -> None:
         """Create the table from ``rows`` unless it exists. Columns that the rows lack are null."""
@@ -71,14 +73,29 @@ class KeyedTable:
         """Add the rows whose key the table does not have yet; ``rows`` must hold each key at most once."""
         self.upsert(join_null_safe(rows, self.read().select(*self.keys), self.keys, "left_anti"))
 
+    def _current_rows(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        folders = self._current_folders()
+        if not folders:
+            return empty_table(self.spark, self.columns)
+        snapshot = narrow(self._scan(folders[:1]))
+        if len(folders) == 1:
+            return snapshot.drop(_WRITE_NUMBER)
+        changes = narrow(self._scan(folders[1:]))
+        changed_keys = changes.select(*self.keys)
+        contenders = join_null_safe(snapshot, changed_keys, self.keys, "left_semi").unionByName(changes)
+        winners = first_per_group(contenders, self.keys, [F.desc(name) for name in (*self.newest_by, _WRITE_NUMBER)])
+        return join_null_safe(snapshot, changed_keys, self.keys, "left_anti").unionByName(winners).drop(_WRITE_NUMBER)
+
     def _write(self, rows: DataFrame, kind: str) -> None:
         names = self._folder_names()
         number = int(names[-1].partition("-")[0]) + 1 if names else 1
         numbered = rows.select(*self.columns, F.lit(number).cast("bigint").alias(_WRITE_NUMBER))
-        numbered.write.options(**filesystem.SUCCESS_MARKER).parquet(f"{self.path}/{number:010d}-{kind}")
+        in_buckets = self.lookup_by and kind == "snapshot"
+        writer = bucket_writer(numbered, self.lookup_by, self.buckets) if in_buckets else numbered.write
+        writer.options(**filesystem.SUCCESS_MARKER).parquet(f"{self.path}/{number:010d}-{kind}")
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(ddl({**self.columns, _WRITE_NUMBER: "bigint"})).parquet(*folders)
+        return self.spark.read.schema(ddl({**self.columns, _WRITE_NUMBER: "bigint", BUCKET: "int"})).parquet(*folders)
 
     def _folder_names(self) -> list[str]:
         return [name for name in filesystem.child_names(self.spark, self.path) if _FOLDER_NAME.fullmatch(name)]

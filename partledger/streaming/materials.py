@@ -1,15 +1,22 @@
 """Streams over the change feed of the material master."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partledger.operators.joins import join_null_safe
 from partledger.operators.materials.changes import CHANGE_ORDER, is_delete
 from partledger.operators.quality.rules import check_rows
 from partledger.operators.quality.standard_rules import MATERIAL_ROW_RULES
 from partledger.operators.standardize import conform_materials
+from partledger.parallel import run_together
+from partledger.scratch import materialize
+from partledger.sources.keyed_table import KeyedTable
+from partledger.streaming.counts import RunningCounts
 from partledger.streaming.runner import CATCH_UP, Pace, StreamJob
 
 _STATE_COLUMNS = ("change_id", "changed_at", "description", "uom", "status", "std_cost", "uom_is_valid")
+_MARK_COLUMNS = {"change_date": "date", "change_mark": "bigint", "material_mark": "string", "first_batch": "bigint"}
+_MARK_KEY = ("change_date", "change_mark", "material_mark")
 
 
 def stream_material_current_state(
@@ -40,7 +47,7 @@ def stream_material_rule_alerts(
     job = StreamJob(spark, "material_rule_alerts", output_dir, pace)
     violations = check_rows(job.source(data_dir, "material_change").where(~is_delete()), MATERIAL_ROW_RULES)
     alerts = violations.select("change_id", "rule_id", "severity", "material_id", "changed_at")
-    return job.append(_drop_repeats(alerts, ["change_id", "rule_id"]))
+    return job.append(alerts.dropDuplicates(["change_id", "rule_id"]))
 
 
 def stream_daily_change_audit(
@@ -54,37 +61,36 @@ def stream_daily_change_audit(
     """Keep a daily audit of the feed: changes by type, distinct materials, and changes that were picked up late.
 
     A stream cannot count distinct values directly. Each change therefore leaves two marks, one for itself and one for
-    its material on that day; once repeated marks are dropped, plain counts of the two kinds are exact.
+    its material on that day. Every mark is stored once, and counting only the new ones is exact. The marks are merged
+    as a batch query, which thins out a busy material's before its shuffle; a stream's own state would not.
     """
     job = StreamJob(spark, "daily_change_audit", output_dir, pace)
+    seen = KeyedTable(spark, f"{job.folder}/marks", _MARK_COLUMNS, _MARK_KEY, lookup_by="change_date")
+    daily = RunningCounts(spark, f"{job.folder}/table", {"change_date": "date"}, list(_daily_counts()))
     is_late = F.col("extracted_at") > F.col("changed_at") + F.make_dt_interval(hours=F.lit(late_after_hours))
-    marks = (
-        job.source(data_dir, "material_change")
-        .withColumn("is_late", is_late)
-        .selectExpr(
+
+    def add(changes: DataFrame, batch_id: int) -> None:
+        marks = changes.withColumn("is_late", is_late).selectExpr(
             "to_date(changed_at) AS change_date",
-            "change_type",
-            "is_late",
-            "stack(2, change_id, NULL, NULL, material_id) AS (change_mark, material_mark)",
+            "stack(2, change_id, NULL, change_type, is_late, NULL, material_id, NULL, NULL)"
+            " AS (change_mark, material_mark, change_type, is_late)",
         )
-        .transform(_drop_repeats, ["change_date", "change_mark", "material_mark"])
-    )
-    is_change = F.isnotnull("change_mark")
-    kinds = {"inserts": "I", "updates": "U", "deletes": "D"}
-    daily = marks.groupBy("change_date").agg(
-        F.count("change_mark").alias("changes"),
-        *[F.count_if(is_change & (F.col("change_type") == code)).alias(name) for name, code in kinds.items()],
-        F.count("material_mark").alias("materials"),
-        F.count_if(is_change & F.col("is_late")).alias("late_changes"),
-    )
-    return job.maintain(daily, ["change_date"])
+        earlier = seen.matching(marks).where(F.col("first_batch") < batch_id).select(*_MARK_KEY)
+        new = materialize(join_null_safe(marks.distinct(), earlier, _MARK_KEY, "left_anti"))
+        counts = new.groupBy("change_date").agg(*[count.alias(name) for name, count in _daily_counts().items()])
+        numbered = new.withColumn("first_batch", F.lit(batch_id).cast("bigint"))
+        run_together(spark, lambda: seen.upsert(numbered), lambda: daily.add(counts, batch_id))
 
+    changes = job.source(data_dir, "material_change")
+    job.for_each_batch(changes.select("change_id", "change_type", "changed_at", "extracted_at", "material_id"), add)
+    return daily.read()
 
-def _drop_repeats(stream: DataFrame, keys: list[str]) -> DataFrame:
-    """The first row of each key.
 
-    A stream's ``dropDuplicates`` does nothing before its shuffle, so all rows of a hot key would meet in one task.
-    Dropping them per input partition first leaves the second step one row per key and partition.
-    """
-    salted = stream.withColumn("_salt", F.spark_partition_id()).dropDuplicates([*keys, "_salt"])
-    return salted.drop("_salt").dropDuplicates(keys)
+def _daily_counts() -> dict[str, Column]:
+    kinds = {"inserts": "I", "updates": "U", "deletes": "D"}
+    return {
+        "changes": F.count("change_mark"),
+        **{name: F.count_if(F.col("change_type") == code) for name, code in kinds.items()},
+        "materials": F.count("material_mark"),
+        "late_changes": F.count_if("is_late"),
+    }

@@ -7,6 +7,7 @@ from partledger.operators.materials.changes import is_delete
 from partledger.operators.materials.history import status_turns
 from partledger.parallel import run_together
 from partledger.scratch import materialize
+from partledger.sources.buckets import ReferenceTable
 from partledger.sources.keyed_table import KeyedTable
 from partledger.sources.readers import Extracts
 from partledger.streaming.runner import CATCH_UP, Pace, StreamJob
@@ -32,17 +33,19 @@ def stream_obsolescence_alerts(
     row that would grow with a busy material, and a change is judged again when another slips in before it.
     """
     job = StreamJob(spark, "obsolescence_alerts", output_dir, pace)
-    statuses = KeyedTable(spark, f"{job.folder}/statuses", _STATUS_COLUMNS, ["change_id"])
+    statuses = KeyedTable(spark, f"{job.folder}/statuses", _STATUS_COLUMNS, ["change_id"], lookup_by="material_id")
     alerts = KeyedTable(spark, f"{job.folder}/table", _ALERT_COLUMNS, ["change_id"])
     tables = Extracts(spark, data_dir)
-    headers, items = tables["bom_header"], tables["bom_item"]
+    headers = ReferenceTable(tables["bom_header"], "bom_number")
+    items = ReferenceTable(tables["bom_item"].select("bom_number", "component_material"), "component_material")
 
     def judge(batch: DataFrame, earlier: DataFrame) -> None:
         turns = materialize(status_turns(batch, earlier))
-        alerts.upsert(with_bom_use(turns, "changed_at", headers, items))
+        their_items = materialize(items.matching(turns.withColumnRenamed("material_id", "component_material")))
+        alerts.upsert(with_bom_use(turns, "changed_at", headers.matching(their_items), their_items))
 
     def merge(batch: DataFrame, _: int) -> None:
-        earlier = statuses.read()
+        earlier = statuses.matching(batch)
         run_together(spark, lambda: judge(batch, earlier), lambda: statuses.upsert(batch.distinct()))
 
     job.for_each_batch(job.source(data_dir, "material_change").where(~is_delete()).select(*_STATUS_COLUMNS), merge)

@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partledger.operators.joins import join_null_safe
 from partledger.operators.purchasing import assemble_orders
 from partledger.operators.suppliers.delivery import DELIVERY_COUNTS, delivery_counts, with_otd
 from partledger.operators.suppliers.duplicates import duplicate_groups, with_match_key
-from partledger.sources.keyed_table import KeyedTable
+from partledger.sources.buckets import ReferenceTable
 from partledger.sources.readers import Extracts
+from partledger.streaming.counts import RunningCounts
 from partledger.streaming.runner import CATCH_UP, Pace, StreamJob
 
-_DELIVERY_KEY = ["supplier_id", "plant"]
-_DELIVERY_COLUMNS = dict.fromkeys(_DELIVERY_KEY, "string") | dict.fromkeys((*DELIVERY_COUNTS, "last_batch"), "bigint")
+_DELIVERY_KEY = {"supplier_id": "string", "plant": "string"}
 
 
 def stream_supplier_duplicate_watch(
@@ -38,24 +37,18 @@ def stream_supplier_otd(
 ) -> DataFrame:
     """Keep each known supplier's on-time delivery per plant current as order lines arrive.
 
-    Each batch is joined and counted as a batch query, where Spark can split a hot order; it cannot in a stateful
-    stream. A stored row remembers the last batch added to it, so a repeated batch is not added twice.
+    Each batch is joined to just its own orders and counted as a batch query, where Spark can split a hot order; it
+    cannot in a stateful stream.
     """
     job = StreamJob(spark, "supplier_otd", output_dir, pace)
-    deliveries = KeyedTable(spark, f"{job.folder}/table", _DELIVERY_COLUMNS, _DELIVERY_KEY)
+    deliveries = RunningCounts(spark, f"{job.folder}/table", _DELIVERY_KEY, DELIVERY_COUNTS)
     tables = Extracts(spark, data_dir)
-    headers, suppliers = tables["purchase_order_header"], tables["supplier_master"]
+    of_known_suppliers = tables["purchase_order_header"].join(tables["supplier_master"], "supplier_id", "left_semi")
+    headers = ReferenceTable(of_known_suppliers, "po_number")
 
     def add(lines: DataFrame, batch_id: int) -> None:
-        counts = delivery_counts(headers, lines, *_DELIVERY_KEY).join(suppliers, "supplier_id", "left_semi")
-        stored = deliveries.read().select(*_DELIVERY_KEY, F.struct("*").alias("stored"))
-        deliveries.upsert(
-            join_null_safe(counts, stored, _DELIVERY_KEY, "left")
-            .where(F.isnull("stored") | (F.col("stored.last_batch") < batch_id))
-            .withColumns({name: F.col(name) + F.zeroifnull(f"stored.{name}") for name in DELIVERY_COUNTS})
-            .withColumn("last_batch", F.lit(batch_id).cast("bigint"))
-        )
+        deliveries.add(delivery_counts(headers.matching(lines), lines, *_DELIVERY_KEY), batch_id)
 
     lines = job.source(data_dir, "purchase_order_line")
     job.for_each_batch(lines.select("po_number", "promised_delivery_date", "actual_delivery_date"), add)
-    return with_otd(deliveries.read().drop("last_batch"))
+    return with_otd(deliveries.read())

@@ -11,7 +11,7 @@ from partledger.operators.materials.history import status_turns
 from partledger.plans.changes import sql
 from partledger.plans.changes.batches import arrival_batches
 from partledger.plans.changes.materials import MaterialHistory, MaterialMaster
-from partledger.plans.changes.register import ExceptionRegister
+from partledger.plans.changes.register import ExceptionRegister, exception_register_merge
 from partledger.plans.changes.suppliers import SupplierMaster
 from partledger.plans.curation.stages import UNIDENTIFIED_DESIGNS, conform_erp_and_plm
 from partledger.plans.ingestion.landed_files import ingest_supplier_extracts
@@ -94,6 +94,22 @@ def test_joining_a_large_supplier_group_writes_one_link(spark, given, output_dir
     assert values(written, "supplier_id", "golden_sup_id") == [("S99", "S00")]
 
 
+def test_a_one_line_batch_opens_few_of_the_stored_supplier_files(spark, given, output_dir):
+    firms = [{"supplier_id": f"S{number:03d}", "supplier_name": f"Firm {number}"} for number in range(500)]
+    lines = supplier_file("a.csv", "supplier_id,supplier_name", "S009,firm 7")
+    tables = Extracts(spark, given(supplier_master=firms, landing_line=lines))
+    master = SupplierMaster(spark, output_dir)
+    master.initialize(tables["supplier_master"])
+    # Every file without the two records is corrupted on purpose: the merge would fail if it read one.
+    files = list(Path(output_dir).rglob("*.parquet"))
+    unrelated = [path for path in files if not {"S007", "S009"} & set(pq.read_table(path)["supplier_id"].to_pylist())]
+    for path in unrelated:
+        path.write_bytes(b"unreadable")
+    master.merge(tables["landing_line"])
+    written = last_write(spark, f"{output_dir}/master/supplier_golden_ids")
+    assert values(written, "supplier_id", "golden_sup_id") == [("S009", "S007")] and len(unrelated) > 0.9 * len(files)
+
+
 def test_a_renamed_golden_record_hands_over_its_group_even_after_a_stop(spark, given, output_dir, monkeypatch):
     # The firms are made up.
     suppliers = records("supplier_id supplier_name", ("S1", "Acme"), ("S2", "ACME"), ("S3", "acme"), ("S4", "Borg"))
@@ -154,6 +170,14 @@ def test_the_register_follows_a_violation_through_its_life(spark, output_dir):
     assert after_run(5, "z") == ("OPEN", "UOM value: z", 1, 5, None)
 
 
+def test_a_run_sees_only_the_changes_made_by_its_day(spark, given):
+    material = {"material_id": "A", "description": "bolt"}
+    fix = material | {"uom": "EA", "change_id": 1, "change_type": "U", "changed_at": "2025-03-15 23:59:59"}
+    tables = given(material_master=[material], material_change=[fix])
+    states = [exception_register_merge(spark, tables, later_run=date(2025, 3, day)).first().state for day in (14, 15)]
+    assert states == ["OPEN", "RESOLVED"]
+
+
 def test_a_backfill_keeps_history_rows_of_the_current_date_and_can_be_repeated(spark, given, output_dir):
     columns = "snapshot_date total_value_usd"
     tables = given(
