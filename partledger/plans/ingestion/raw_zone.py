@@ -19,9 +19,9 @@ def load_raw_zone(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     The zone, ``raw`` in the output folder, can serve as the input folder of every other job.
     """
-    extracts = Extracts(spark, data_dir).require(ERP_EXTRACTS)
+    extracts = run_together(spark, *[partial(Extracts(spark, data_dir).read_once, name) for name in ERP_EXTRACTS])
     zone = f"{output_folder(spark, output_dir)}/{RAW_ZONE}"
-    loads = [partial(write_parquet, extracts[name], f"{zone}/{name}.parquet") for name in ERP_EXTRACTS]
+    loads = [partial(write_parquet, rows, f"{zone}/{name}.parquet") for name, rows in zip(ERP_EXTRACTS, extracts)]
     loaded = dict(zip(ERP_EXTRACTS, run_together(spark, *loads)))
     register_views(loaded)
     return control_totals(loaded)

@@ -8,35 +8,40 @@ from pyspark.sql import functions as F
 
 from partledger.functions.dates import parse_date_part
 from partledger.parallel import run_together
+from partledger.scratch import materialize
 from partledger.sources import filesystem
 from partledger.sources.schemas import TABLES, Columns, ddl
 
 # A header line, commas, and quotes doubled inside quoted fields. A backslash is an ordinary character.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# A line in which every field that opens a quote also closes it, so that the record cannot go on in the next line.
+_CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
+_WHOLE_RECORD = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
+
 
 class MissingInputError(LookupError):
     """A table or column that a job needs is not in the input folder."""
 
 
-def read_raw_csv(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, *, multiline: bool | None = None) -> DataFrame:
     """Read header CSV with every column as unchanged text. Empty cells are null; ``NA`` stays text.
 
-    A file whose values may hold line breaks can only be read from its start, by one task. Pass ``multiline=False``
-    for large files without them, so that Spark can split each file. All files of a folder must share one header.
+    Spark can split a file over tasks only if no value holds a line break. Unless ``multiline`` says whether one does,
+    a parallel pass over the lines finds out. All files of a folder must share one header.
     """
-    return spark.read.csv(path, multiLine=multiline, enforceSchema=False, **CSV_DIALECT)
+    return _read_csv(spark, path, multiline)
 
 
 def read_typed_csv(
-    spark: SparkSession, path: str, columns: Columns | None = None, *, multiline: bool = True
+    spark: SparkSession, path: str, columns: Columns | None = None, *, multiline: bool | None = None
 ) -> DataFrame:
     """Read header CSV into the declared ``columns``, matched by name; a cell that does not fit its type is null.
 
     Structs and arrays are written as JSON. Without ``columns``, Spark infers the types in an extra pass.
     """
     if columns is None:
-        return spark.read.csv(path, multiLine=multiline, enforceSchema=False, inferSchema=True, **CSV_DIALECT)
+        return _read_csv(spark, path, multiline, infer_types=True)
     text = read_raw_csv(spark, path, multiline=multiline)
     _require_columns(text, columns, path)
     return text.select(*[_typed_cell(name, data_type).alias(name) for name, data_type in columns.items()])
@@ -68,7 +73,8 @@ def register_views(tables: Mapping[str, DataFrame]) -> None:
 class Extracts(Mapping[str, DataFrame]):
     """The source tables of one folder, by name, with their declared schemas.
 
-    A table is ``NAME.parquet`` or, failing that, ``NAME.csv``; either may be one file or a folder of files.
+    A table is ``NAME.parquet`` or, failing that, ``NAME.csv``; either may be one file or a folder of files. Opening one
+    that lacks a declared column raises ``MissingInputError``. CSV is parsed once, into an intermediate table.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -78,7 +84,8 @@ class Extracts(Mapping[str, DataFrame]):
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
-            self._opened[table] = self._open(table)
+            rows = self.read_once(table)
+            self._opened[table] = materialize(rows) if self.locate(table).endswith(".csv") else rows
         return self._opened[table]
 
     def __contains__(self, table: object) -> bool:
@@ -98,26 +105,29 @@ class Extracts(Mapping[str, DataFrame]):
         return path
 
     def require(self, tables: Iterable[str]) -> "Extracts":
-        """Raise ``MissingInputError`` unless each table exists with all its declared columns."""
-        run_together(self.spark, *[partial(self._check_columns, table) for table in tables])
+        """Open the tables now, side by side, so that a job fails before it writes anything."""
+        run_together(self.spark, *[partial(self.__getitem__, table) for table in tables])
         return self
 
-    def _check_columns(self, table: str) -> None:
-        path = self.locate(table)
-        # Parquet is opened with the declared schema, under which an absent column would just read as null.
-        found = self[table] if path.endswith(".csv") else self.spark.read.parquet(path)
-        _require_columns(found, TABLES[table], path)
+    def read_once(self, table: str) -> DataFrame:
+        """The table straight from its files, for a caller that needs only one pass over it."""
+        columns, path = TABLES[table], self.locate(table)
+        if path.endswith(".csv"):
+            return read_typed_csv(self.spark, path, columns)
+        # Under the declared schema, an absent column would just read as null.
+        _require_columns(self.spark.read.parquet(path), columns, path)
+        return self.spark.read.schema(ddl(columns)).parquet(path)
 
     def _find(self, table: str) -> str | None:
         paths = (f"{self.folder}/{table}.{extension}" for extension in ("parquet", "csv"))
         return next((path for path in paths if filesystem.exists(self.spark, path)), None)
 
-    def _open(self, table: str) -> DataFrame:
-        columns, path = TABLES[table], self.locate(table)
-        if path.endswith(".csv"):
-            multiline = self.spark.conf.get("spark.partledger.csv.multiLine", "true").lower() == "true"
-            return read_typed_csv(self.spark, path, columns, multiline=multiline)
-        return self.spark.read.schema(ddl(columns)).parquet(path)
+
+def _read_csv(spark: SparkSession, path: str, multiline: bool | None, infer_types: bool = False) -> DataFrame:
+    if multiline is None:
+        line = F.col("value")
+        multiline = not spark.read.text(path).where(line.contains('"') & ~line.rlike(_WHOLE_RECORD)).isEmpty()
+    return spark.read.csv(path, multiLine=multiline, enforceSchema=False, inferSchema=infer_types, **CSV_DIALECT)
 
 
 def _require_columns(found: DataFrame, columns: Columns, path: str) -> None:

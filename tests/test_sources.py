@@ -10,9 +10,12 @@ import pytest
 from partledger import scratch
 from partledger.parallel import run_together
 from partledger.session import apply_defaults
+from partledger.sources.buckets import ReferenceTable
 from partledger.sources.keyed_table import KeyedTable
 from partledger.sources.readers import Extracts, MissingInputError, read_raw_csv, read_stream, read_typed_csv
+from partledger.sources.schemas import TABLES
 from partledger.sources.writers import replace_partitions, write_csv, write_json, write_parquet
+from tests.support.plans import rows_scanned
 from tests.support.tables import frame, values
 
 COLUMNS = {"text": "string", "amount": "decimal(13,2)", "day": "date", "moment": "timestamp_ntz"}
@@ -50,6 +53,29 @@ def test_csv_cells_may_hold_json_and_days_with_a_time(spark, tmp_path):
     assert values(typed) == [(None, None), ("2024-01-05", ["A", "B"])]
 
 
+@pytest.mark.parametrize(
+    ("last_line", "last_row", "is_split"),
+    [
+        ('5" bolt,"a ""b"", c"', ('5" bolt', 'a "b", c'), True),
+        ('bolt,"two\nlines"', ("bolt", "two\nlines"), False),
+        ('5" bolt,"two\nlines"', ('5" bolt', "two\nlines"), False),
+    ],
+)
+def test_a_csv_file_is_split_unless_a_value_spans_lines(spark, configure, tmp_path, last_line, last_row, is_split):
+    configure("spark.sql.files.maxPartitionBytes", "4k")
+    path = tmp_path / "extract.csv"
+    path.write_text("name,note\n" + "washer,plain\n" * 5000 + last_line + "\n")
+    rows = read_raw_csv(spark, str(path))
+    assert values(rows) == [last_row, *[("washer", "plain")] * 5000]
+    assert (rows.selectExpr("spark_partition_id()").distinct().count() > 10) == is_split
+
+
+def test_a_csv_table_is_parsed_once(spark, tmp_path):
+    (tmp_path / "purchase_order_line.csv").write_text(",".join(TABLES["purchase_order_line"]) + "\n7,1,A,,,,,,\n")
+    lines = Extracts(spark, str(tmp_path))["purchase_order_line"]
+    assert values(lines, "po_number") == [(7,)] and all(name.endswith(".parquet") for name in lines.inputFiles())
+
+
 def test_a_csv_table_that_lacks_columns_or_is_streamed_is_refused(spark, tmp_path):
     (tmp_path / "bom_item.csv").write_text("bom_number,item_number\nB1,10\n")
     with pytest.raises(MissingInputError, match="lacks the columns component_material"):
@@ -64,6 +90,8 @@ def test_missing_tables_and_columns_are_named(spark, given):
     pq.write_table(pq.read_table(path).drop_columns(["quantity"]), path)
     with pytest.raises(MissingInputError, match="lacks the columns quantity"):
         Extracts(spark, folder).require(["bom_header", "bom_item"])
+    with pytest.raises(MissingInputError, match="lacks the columns quantity"):
+        Extracts(spark, folder)["bom_item"]
     with pytest.raises(MissingInputError, match="bom_item.csv"):
         Extracts(spark, f"{folder}/elsewhere")["bom_item"]
 
@@ -101,6 +129,13 @@ class TestKeyedTable:
         assert values(table.read(), "text") == [("version 5",)]
         assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
 
+    def test_a_small_batch_reads_a_small_part_of_a_large_table(self, spark, output_dir, rows):
+        table = KeyedTable(spark, output_dir, self.COLUMNS, ["key"], lookup_by="key")
+        table.initialize(spark.range(20_000).selectExpr("string(id) AS key"))
+        table.upsert(rows(("7", 2, "changed"), ("8", 2, "other")))
+        found = table.matching(rows(("7", None, None)))
+        assert values(found) == [("7", 2, "changed")] and rows_scanned(found) < 2000
+
     def test_an_unfinished_write_is_not_read(self, spark, output_dir, rows):
         table = KeyedTable(spark, output_dir, self.COLUMNS, ["key"])
         table.initialize(rows(("a", 1, "first")))
@@ -146,6 +181,21 @@ def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
     assert scratch.materialize(earlier).count() == 3
 
 
+def test_each_pass_of_a_loop_removes_the_one_before(spark):
+    passes = scratch.LoopPasses()
+    first, _ = passes.store(spark.range(5))
+    files = [Path(urlparse(name).path) for name in first.inputFiles()]
+    second, count = passes.store(first.where("id > 0"))
+    assert files and not any(file.exists() for file in files) and second.count() == count == 4
+
+
+def test_a_reference_table_is_read_by_bucket_from_the_second_batch_on(spark):
+    table = ReferenceTable(scratch.materialize(spark.range(20_000).selectExpr("nullif(id, 0) AS id")), "id")
+    first, second = (table.matching(frame(spark, {"id": "bigint"}, [(7,), (None,)])) for _ in range(2))
+    assert rows_scanned(first) >= 20_000 and rows_scanned(second) < 2000
+    assert values(first) == values(second) == [(None,), (7,)]
+
+
 def test_defaults_leave_chosen_settings_alone(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
