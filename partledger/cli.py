@@ -1,9 +1,13 @@
-"""Run any named job, report or stream from the command line. Its keyword arguments become options."""
+"""Run any named job, report or stream from the command line. Its keyword arguments become options.
+
+The library's fixed default days never apply here. ``--as-of`` and ``--run-ts`` default to the present, and any other
+day must be given.
+"""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from typing import Any
 
@@ -24,42 +28,45 @@ _OPTION_TYPES: dict[Any, dict[str, Any]] = {
     str: {},
     str | None: {},
     date: {"type": date.fromisoformat, "metavar": "DAY"},
+    date | None: {"type": date.fromisoformat, "metavar": "DAY"},
     datetime: {"type": datetime.fromisoformat, "metavar": "TIMESTAMP"},
     Sequence[date]: {"type": date.fromisoformat, "metavar": "DAY", "nargs": "+", "help": "the days to compare"},
     Sequence[Rule]: {"type": load_rules, "metavar": "FILE", "help": "a TOML file of SQL rules"},
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per plan."""
+def build_parser(plans: Mapping[str, Plan] = PLANS) -> argparse.ArgumentParser:
+    """A parser with one command per plan. It reads the clock once, for the day and the timestamp of the run."""
+    now = datetime.now().replace(microsecond=0)
+    from_clock = {"as_of": now.date(), "run_ts": now}
     parser = argparse.ArgumentParser(prog="partledger", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, plan in PLANS.items():
+    for name, plan in plans.items():
         description = inspect.getdoc(plan)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder of the source tables")
         for parameter in _parameters(plan):
-            _add_option(command, parameter)
+            _add_option(command, parameter, from_clock)
         command.add_argument("--save", metavar="FOLDER", help="write the result here instead of showing its first rows")
         command.add_argument("--format", choices=_WRITERS, default="parquet", help="the format for --save")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, plans: Mapping[str, Plan] = PLANS) -> None:
     """Run one command."""
-    parser = build_parser()
+    parser = build_parser(plans)
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("partledger").setLevel(logging.INFO)
 
-    plan = PLANS[options.command]
+    plan = plans[options.command]
     keywords = {parameter.name: _value(options, parameter) for parameter in _parameters(plan)}
     try:
         result = plan(build_session(), options.data_dir, **keywords)
     except (MissingInputError, InvalidRuleError) as error:
         parser.exit(1, f"partledger: {error}\n")
     except KeyboardInterrupt:
-        parser.exit(130, "partledger: stopped; run the same command again to go on\n")
+        parser.exit(130, "partledger: stopped; run it again, with the same day and timestamp, to go on\n")
     if options.save:
         _WRITERS[options.format](result, options.save)
     else:
@@ -71,15 +78,17 @@ def _parameters(plan: Plan) -> list[inspect.Parameter]:
     return list(inspect.signature(plan).parameters.values())[2:]
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, from_clock: Mapping[str, date]) -> None:
     flag = "--" + parameter.name.replace("_", "-")
     if parameter.name == "output_dir":
         command.add_argument(flag, required=True, help="the folder to publish in")
     elif parameter.annotation is Pace:
         command.add_argument("--files-per-batch", type=int, default=CATCH_UP.files_per_batch)
         command.add_argument("--interval", help='keep running and look for files this often, such as "1 minute"')
+    elif parameter.annotation in (date, date | None, Sequence[date]) and parameter.name not in from_clock:
+        command.add_argument(flag, required=True, **_OPTION_TYPES[parameter.annotation])
     else:
-        settings = {"default": parameter.default, "help": "default: %(default)s"}
+        settings = {"default": from_clock.get(parameter.name, parameter.default), "help": "default: %(default)s"}
         command.add_argument(flag, **settings | _OPTION_TYPES[parameter.annotation])
 
 

@@ -1,16 +1,16 @@
 """The BOM costing job."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partledger.defaults import AS_OF, MAX_DEPTH
+from partledger.defaults import AS_OF, MAX_DEPTH, RUN_TS
 from partledger.operators.bom import costing, impact
 from partledger.operators.frames import count_rows
 from partledger.parallel import run_together
 from partledger.plans import inputs, layout
-from partledger.plans.publishing import Publication, output_folder, report_writers
+from partledger.plans.publishing import Publication, output_folder, report_writers, write_load_report
 from partledger.scratch import materialize
 from partledger.sources.readers import Extracts
 from partledger.sources.writers import write_csv
@@ -24,24 +24,28 @@ def bom_costing_job(
     output_dir: str | None = None,
     *,
     as_of: date = AS_OF,
+    run_ts: datetime = RUN_TS,
     max_depth: int = MAX_DEPTH,
 ) -> DataFrame:
     """Explode and cost every current BOM, publish the result with its reports, and return the costed paths."""
     tables = Extracts(spark, data_dir).require(INPUT_TABLES)
-    return publish(tables, output_folder(spark, output_dir), as_of, max_depth).result
+    return publish(tables, output_folder(spark, output_dir), as_of, run_ts, max_depth).result
 
 
-def publish(tables: Extracts, output_dir: str, as_of: date, max_depth: int = MAX_DEPTH) -> Publication:
+def publish(
+    tables: Extracts, output_dir: str, as_of: date, run_ts: datetime, max_depth: int = MAX_DEPTH
+) -> Publication:
     """Write the ordered explosion and its reports. The explosion is computed once for all of them."""
     materials = tables["material_master"]
     explosion = materialize(costing.costed_explosion(inputs.current_edges(tables, as_of), materials, max_depth))
     ordered = explosion.orderBy("root_material", "bom_level", "parent_material", "component_material")
-    published, _ = run_together(
+    published, _, loads = run_together(
         tables.spark,
         lambda: write_csv(ordered, f"{output_dir}/{layout.BOM_EXPLOSION}"),
         lambda: _publish_reports(explosion, materials, output_dir),
+        lambda: write_load_report("bom", tables, INPUT_TABLES, output_dir, as_of, run_ts),
     )
-    return Publication(explosion, {"bom_explosion": published})
+    return Publication(explosion, {"bom_explosion": published}, loads)
 
 
 def _publish_reports(explosion: DataFrame, materials: DataFrame, output_dir: str) -> None:

@@ -13,7 +13,13 @@ from partledger.operators.standardize import standardize_materials, standardize_
 from partledger.operators.suppliers import duplicates
 from partledger.parallel import run_together
 from partledger.plans import layout
-from partledger.plans.publishing import Publication, output_folder, report_writers, write_parquet_and_csv
+from partledger.plans.publishing import (
+    Publication,
+    output_folder,
+    report_writers,
+    write_load_report,
+    write_parquet_and_csv,
+)
 from partledger.scratch import materialize
 from partledger.sources.readers import Extracts
 from partledger.sources.writers import write_csv, write_json
@@ -36,10 +42,11 @@ def material_curation_job(
 
 def publish(tables: Extracts, output_dir: str, as_of: date, run_ts: datetime) -> Publication:
     """Write every output, then the audit record, whose counts are read back from what was written."""
-    material_tables, supplier_tables = run_together(
+    material_tables, supplier_tables, loads = run_together(
         tables.spark,
         lambda: _publish_materials(tables, output_dir, as_of, run_ts),
         lambda: _publish_suppliers(tables, output_dir, run_ts),
+        lambda: write_load_report("curation", tables, INPUT_TABLES, output_dir, as_of, run_ts),
     )
     published = supplier_tables | material_tables
     audit = count_rows(
@@ -50,7 +57,7 @@ def publish(tables: Extracts, output_dir: str, as_of: date, run_ts: datetime) ->
         exception_count=published["curation_exceptions"],
         inventory_mart_rows=published["inventory_aging_mart"],
     ).withColumn("run_ts", local_timestamp(run_ts))
-    return Publication(write_json(audit, f"{output_dir}/{layout.CURATION_AUDIT}"), published)
+    return Publication(write_json(audit, f"{output_dir}/{layout.CURATION_AUDIT}"), published, loads)
 
 
 def publish_curated_materials(tables: Extracts, output_dir: str, run_ts: datetime) -> DataFrame:

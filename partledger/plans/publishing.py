@@ -1,22 +1,28 @@
 """What the jobs share when they write their results."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from partledger.functions.dates import local_timestamp
+from partledger.operators.frames import union_all
 from partledger.plans import layout
 from partledger.scratch import new_folder
+from partledger.sources import filesystem
 from partledger.sources.writers import write_csv, write_parquet
 
 
 @dataclass(frozen=True)
 class Publication:
-    """The outcome of a job: its main ``result``, and frames that read its published ``tables`` back, by name."""
+    """The outcome of a job: its main ``result``, and frames that read back its published ``tables`` and load report."""
 
     result: DataFrame
     tables: Mapping[str, DataFrame]
+    load_report: DataFrame
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -24,6 +30,25 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark, "output")
 
 
+def separate_folder(spark: SparkSession, folder: str, data_dir: str) -> str:
+    """``folder``, for a job that writes tables under the names of its input. It must not be the input folder."""
+    if filesystem.qualified(spark, folder) == filesystem.qualified(spark, data_dir):
+        raise ValueError(f"Writing to {folder} would overwrite the input.")
+    return folder
+
+
+def write_load_report(
+    job: str, tables: Mapping[str, DataFrame], names: Iterable[str], output_dir: str, as_of: date, run_ts: datetime
+) -> DataFrame:
+    """Overwrite ``reports/JOB_inputs`` with the number of rows in each of the job's input tables."""
+    counts = union_all(
+        tables[name].agg(F.lit(job).alias("job"), F.lit(name).alias("table_name"), F.count("*").alias("rows_loaded"))
+        for name in names
+    )
+    dated = counts.withColumns({"as_of": F.lit(as_of), "run_ts": local_timestamp(run_ts)})
+    return write_csv(dated.coalesce(1), f"{output_dir}/{layout.REPORTS}/{job}_inputs")
+
+
 def report_writers(output_dir: str, **reports: DataFrame) -> list[Callable[[], DataFrame]]:
     """One action per report that overwrites ``reports/NAME`` with header CSV."""
     return [partial(write_csv, rows, f"{output_dir}/{layout.REPORTS}/{name}") for name, rows in reports.items()]

@@ -1,18 +1,18 @@
 """The quality scorecard job."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partledger.defaults import AS_OF
+from partledger.defaults import AS_OF, RUN_TS
 from partledger.operators.quality import scorecards
 from partledger.operators.quality.rules import Rule, exception_table, find_violations
 from partledger.operators.quality.standard_rules import STANDARD_RULES
 from partledger.operators.suppliers import delivery
 from partledger.parallel import run_together
 from partledger.plans import inputs, layout
-from partledger.plans.publishing import Publication, output_folder, report_writers
+from partledger.plans.publishing import Publication, output_folder, report_writers, write_load_report
 from partledger.scratch import materialize
 from partledger.sources.readers import Extracts
 from partledger.sources.schemas import ERP_EXTRACTS
@@ -25,14 +25,17 @@ def quality_scorecard_job(
     output_dir: str | None = None,
     *,
     as_of: date = AS_OF,
+    run_ts: datetime = RUN_TS,
     extra_rules: Sequence[Rule] = (),
 ) -> DataFrame:
     """Run the standard rules and any extra ones, publish the exceptions and reports, and return the scorecard."""
     tables = Extracts(spark, data_dir).require(ERP_EXTRACTS)
-    return publish(tables, output_folder(spark, output_dir), as_of, (*STANDARD_RULES, *extra_rules)).result
+    return publish(tables, output_folder(spark, output_dir), as_of, run_ts, (*STANDARD_RULES, *extra_rules)).result
 
 
-def publish(tables: Extracts, output_dir: str, as_of: date, rules: Sequence[Rule] = STANDARD_RULES) -> Publication:
+def publish(
+    tables: Extracts, output_dir: str, as_of: date, run_ts: datetime, rules: Sequence[Rule] = STANDARD_RULES
+) -> Publication:
     """Write the exception table, the counts per rule, the scorecard and the supplier delivery reports."""
     spark = tables.spark
     found = find_violations(tables, rules, as_of)
@@ -41,9 +44,10 @@ def publish(tables: Extracts, output_dir: str, as_of: date, rules: Sequence[Rule
 
     counts = scorecards.rule_counts(violations, rules)
     scorecard = scorecards.scorecard_with_total(counts)
-    exceptions, *_ = run_together(
+    exceptions, loads, *_ = run_together(
         spark,
         lambda: write_csv(exception_table(violations), f"{output_dir}/{layout.RULE_EXCEPTIONS}"),
+        lambda: write_load_report("quality", tables, ERP_EXTRACTS, output_dir, as_of, run_ts),
         *report_writers(
             output_dir,
             dq_rule_counts=counts,
@@ -52,4 +56,4 @@ def publish(tables: Extracts, output_dir: str, as_of: date, rules: Sequence[Rule
             supplier_otd_worst_ten=delivery.worst_suppliers(ranking),
         ),
     )
-    return Publication(scorecard, {"rule_exceptions": exceptions})
+    return Publication(scorecard, {"rule_exceptions": exceptions}, loads)

@@ -11,13 +11,15 @@ from partledger.plans.bom import job as bom_job
 from partledger.plans.curation import job as curation_job
 from partledger.plans.publishing import output_folder
 from partledger.plans.quality import job as quality_job
-from partledger.plans.refresh.run_log import RunLog
+from partledger.plans.refresh.run_log import RunLog, file_signature
 from partledger.scratch import scratch_scope
 from partledger.sources.readers import Extracts
 from partledger.sources.schemas import ERP_EXTRACTS
 
 log = logging.getLogger(__name__)
 
+_JOBS = {"bom": bom_job, "quality": quality_job, "curation": curation_job}
+
 
 def nightly_refresh(
     spark: SparkSession,
@@ -30,30 +32,26 @@ def nightly_refresh(
 ) -> DataFrame:
     """Run the BOM, quality and curation jobs and return the row count of every table published so far.
 
-    Called again with the same arguments, it keeps the jobs that finished and redoes the others. ``stop_after`` names
-    a job (``bom``, ``quality`` or ``curation``) after which to pause.
+    Called again for the same day, timestamp and input files, it keeps the jobs whose outputs are still whole and redoes
+    the others. ``stop_after`` names a job (``bom``, ``quality`` or ``curation``) after which to pause.
     """
-    tables, output_dir = Extracts(spark, data_dir).require(ERP_EXTRACTS), output_folder(spark, output_dir)
-    jobs = {
-        "bom": lambda: bom_job.publish(tables, output_dir, as_of),
-        "quality": lambda: quality_job.publish(tables, output_dir, as_of),
-        "curation": lambda: curation_job.publish(tables, output_dir, as_of, run_ts),
-    }
-    if stop_after not in (None, *jobs):
-        raise ValueError(f"stop_after must be one of {', '.join(jobs)}, not {stop_after!r}.")
+    if stop_after not in (None, *_JOBS):
+        raise ValueError(f"stop_after must be one of {', '.join(_JOBS)}, not {stop_after!r}.")
+    tables, output_dir = Extracts(spark, data_dir), output_folder(spark, output_dir)
+    inputs = file_signature(spark, [tables.locate(table) for table in ERP_EXTRACTS])
+    tables.require(ERP_EXTRACTS)
 
-    run_log = RunLog(spark, output_dir, data_dir, as_of, run_ts)
-    for name, publish in jobs.items():
+    run_log = RunLog(spark, output_dir, inputs, as_of, run_ts)
+    for name, job in _JOBS.items():
         if run_log.is_finished(name):
             log.info("Keeping the finished %s job", name)
         else:
-            log.info("Running the %s job", name)
-            run_log.begin(name)
+            log.info("Running the %s job as of %s, with the run timestamp %s", name, as_of, run_ts)
             with scratch_scope(spark):
-                run_log.finish(name, publish().tables)
+                run_log.finish(name, job.publish(tables, output_dir, as_of, run_ts).tables)
         if name == stop_after:
             break
-    return union_all(run_log.published(name) for name in jobs)
+    return union_all(run_log.published(name) for name in _JOBS)
 
 
 def nightly_refresh_with_restart(
@@ -69,3 +67,17 @@ def nightly_refresh_with_restart(
     output_dir = output_folder(spark, output_dir)
     nightly_refresh(spark, data_dir, output_dir, as_of=as_of, run_ts=run_ts, stop_after=stop_after)
     return nightly_refresh(spark, data_dir, output_dir, as_of=as_of, run_ts=run_ts)
+
+
+def job_input_audit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: date = AS_OF,
+    run_ts: datetime = RUN_TS,
+) -> DataFrame:
+    """Run the BOM, quality and curation jobs and return how many rows each loaded from every input table."""
+    tables, output_dir = Extracts(spark, data_dir).require(ERP_EXTRACTS), output_folder(spark, output_dir)
+    with scratch_scope(spark):
+        return union_all(job.publish(tables, output_dir, as_of, run_ts).load_report for job in _JOBS.values())

@@ -8,56 +8,66 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partledger.operators.frames import union_all
+from partledger.plans.layout import JOB_OUTPUTS
 from partledger.sources import filesystem
 from partledger.sources.readers import empty_table
 from partledger.sources.schemas import ddl
 from partledger.sources.writers import write_json
 
-_COLUMNS = {"output_name": "string", "job": "string", "row_count": "bigint", "run": "string"}
+_REPORTED = {"output_name": "string", "job": "string", "row_count": "bigint"}
+_COLUMNS = {**_REPORTED, "run": "string", "outputs": "string"}
 
 
 @dataclass(frozen=True)
 class RunLog:
     """One JSON record per job, in the output folder, listing the tables it published and their row counts.
 
-    A run is identified by its input folder, day and timestamp. A job's record is emptied before the job touches its
-    outputs and written after the last of them, so a record never vouches for half-written or mixed tables.
+    A run is identified by the ``file_signature`` of its ``inputs``, its day and its timestamp. A record is written
+    after the job's last output and holds their signature too. It counts only while all those files are as the job left
+    them, so it never vouches for tables that anything has since damaged, emptied or replaced.
     """
 
     spark: SparkSession
     output_dir: str
-    data_dir: str
+    inputs: str
     as_of: date
     run_ts: datetime
 
     def published(self, job: str) -> DataFrame:
         """The tables that the job has published in this run: ``output_name``, ``job`` and ``row_count``."""
-        path = self._path(job)
-        complete = filesystem.is_complete(self.spark, path)
-        record = self.spark.read.json(path, ddl(_COLUMNS)) if complete else empty_table(self.spark, _COLUMNS)
-        return record.where(F.col("run") == self._run).drop("run")
+        path, outputs = self._path(job), self._outputs(job)
+        if not all(filesystem.is_complete(self.spark, folder) for folder in (path, *outputs)):
+            return empty_table(self.spark, _REPORTED)
+        is_current = (F.col("run") == self._run) & (F.col("outputs") == file_signature(self.spark, outputs))
+        return self.spark.read.json(path, ddl(_COLUMNS)).where(is_current).select(*_REPORTED)
 
     def is_finished(self, job: str) -> bool:
         """Whether the job has published in this run."""
         return not self.published(job).isEmpty()
 
-    def begin(self, job: str) -> None:
-        """Withdraw the job's earlier record, if it has one."""
-        if filesystem.exists(self.spark, self._path(job)):
-            write_json(empty_table(self.spark, _COLUMNS), self._path(job))
-
     def finish(self, job: str, tables: Mapping[str, DataFrame]) -> None:
         """Record the job's tables with the number of rows that can be read back from each."""
         counts = union_all(
             rows.agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count"))
             for name, rows in tables.items()
         )
-        record = counts.withColumns({"job": F.lit(job), "run": F.lit(self._run)})
+        details = {"job": job, "run": self._run, "outputs": file_signature(self.spark, self._outputs(job))}
+        record = counts.withColumns({name: F.lit(value) for name, value in details.items()})
         write_json(record.select(*_COLUMNS), self._path(job))
 
     @property
     def _run(self) -> str:
-        return f"{self.data_dir.rstrip('/')} as of {self.as_of}, run at {self.run_ts}"
+        return f"{self.inputs}, as of {self.as_of}, run at {self.run_ts}"
 
     def _path(self, job: str) -> str:
         return f"{self.output_dir}/run_log/{job}"
+
+    def _outputs(self, job: str) -> list[str]:
+        return [f"{self.output_dir}/{folder}" for folder in JOB_OUTPUTS[job]]
+
+
+def file_signature(spark: SparkSession, paths: list[str]) -> str:
+    """A short text that changes with the name, size or modification time of any file under the paths."""
+    files = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+    count, digest = files.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()
+    return f"{count} files with digest {digest}"

@@ -1,10 +1,12 @@
-"""The row counts that a complete refresh publishes, in DuckDB SQL, for the tests to compare with."""
+"""The row counts that a complete refresh loads and publishes, in DuckDB SQL, for the tests to compare with."""
 
 from partledger.plans.bom.sql import COSTED_EXPLOSION
 from partledger.plans.curation.sql import CURATED_MATERIALS, CURATION_EXCEPTIONS
 from partledger.plans.inventory.sql import AGING_MART
 from partledger.plans.quality.sql import EXCEPTIONS
+from partledger.plans.sql import AS_OF, RUN_TS
 from partledger.plans.suppliers.sql import DUPLICATE_CANDIDATES, GOLDEN_SUPPLIERS
+from partledger.sources.schemas import ERP_EXTRACTS
 
 PUBLISHED_ROW_COUNTS = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS output_name, '{job}' AS job, count(*) AS row_count FROM ({rows})"
@@ -18,3 +20,14 @@ PUBLISHED_ROW_COUNTS = "\nUNION ALL\n".join(
         ("inventory_aging_mart", "curation", AGING_MART),
     )
 )
+
+LOADED_ROW_COUNTS = "\nUNION ALL\n".join(
+    f"SELECT '{job}' AS job, '{table}' AS table_name, count(*) AS rows_loaded, {AS_OF} AS as_of, {RUN_TS} AS run_ts"
+    f" FROM {table}"
+    for job, tables in {
+        "bom": ("material_master", "bom_header", "bom_item"),
+        "quality": ERP_EXTRACTS,
+        "curation": ("material_master", "plant_material_view", "supplier_master", "inventory_balance"),
+    }.items()
+    for table in tables
+)

@@ -1,5 +1,7 @@
 """The command line."""
 
+from datetime import datetime
+
 import pytest
 
 from partledger.catalog import PLANS
@@ -44,6 +46,15 @@ def test_a_publishing_job_needs_an_output_folder(capsys):
     assert "--output-dir" in capsys.readouterr().err
 
 
+def test_no_fixed_day_is_ever_assumed(capsys):
+    before = datetime.now().replace(microsecond=0)
+    options = build_parser().parse_args(["nightly_refresh", "input", "--output-dir", "output"])
+    assert before <= options.run_ts <= datetime.now() and options.as_of == options.run_ts.date()
+    with pytest.raises(SystemExit):
+        main(["bom_structure_changes", "input"])
+    assert "required: --since" in capsys.readouterr().err
+
+
 def test_a_missing_table_ends_with_a_message(tmp_path, capsys):
     with pytest.raises(SystemExit) as ending:
         main(["inventory_aging_summary", str(tmp_path)])
