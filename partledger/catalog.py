@@ -13,10 +13,11 @@ from partledger.plans.changes import materials as material_changes
 from partledger.plans.changes import register
 from partledger.plans.changes import suppliers as supplier_changes
 from partledger.plans.curation import job as curation_job
-from partledger.plans.curation import stages
+from partledger.plans.curation import merge_job, stages
 from partledger.plans.ingestion import landed_files, raw_zone
 from partledger.plans.inventory import reports as inventory_reports
 from partledger.plans.purchasing import delivery, spend
+from partledger.plans.quality import gate_job
 from partledger.plans.quality import job as quality_job
 from partledger.plans.quality import reports as quality_reports
 from partledger.plans.refresh import job as refresh_job
@@ -26,7 +27,7 @@ from partledger.streaming import materials, obsolescence, purchasing, stock
 Plan = Callable[..., DataFrame]
 
 
-def _plans_in(*modules: ModuleType) -> dict[str, Plan]:
+def plans_in(*modules: ModuleType) -> dict[str, Plan]:
     """The modules' public functions of a session and an input folder, in the order of their definition."""
     return {
         name: member
@@ -40,17 +41,17 @@ def _plans_in(*modules: ModuleType) -> dict[str, Plan]:
 
 
 AREAS = {
-    "Nightly jobs": _plans_in(bom_job, quality_job, curation_job, refresh_job),
-    "Ingestion": _plans_in(raw_zone, landed_files),
-    "Bills of materials": _plans_in(costs, structure, planning),
-    "Data quality": _plans_in(quality_reports),
-    "Materials": _plans_in(stages),
-    "Suppliers": _plans_in(records),
-    "Purchasing": _plans_in(delivery, spend),
-    "Inventory": _plans_in(inventory_reports),
-    "Incremental merges": _plans_in(material_changes, supplier_changes, register),
-    "Streams": _plans_in(materials, obsolescence, purchasing, stock),
-    "Models": _plans_in(learning),
+    "Nightly jobs": plans_in(bom_job, quality_job, curation_job, refresh_job),
+    "Ingestion": plans_in(raw_zone, landed_files),
+    "Bills of materials": plans_in(costs, structure, planning),
+    "Data quality": plans_in(quality_reports, gate_job),
+    "Materials": plans_in(stages, merge_job),
+    "Suppliers": plans_in(records),
+    "Purchasing": plans_in(delivery, spend),
+    "Inventory": plans_in(inventory_reports),
+    "Incremental merges": plans_in(material_changes, supplier_changes, register),
+    "Streams": plans_in(materials, obsolescence, purchasing, stock),
+    "Models": plans_in(learning),
 }
 
 PLANS = {name: plan for plans in AREAS.values() for name, plan in plans.items()}

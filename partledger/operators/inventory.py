@@ -233,3 +233,31 @@ def _periods(snapshots: DataFrame) -> DataFrame:
             }
         )
     )
+
+
+def turnover(opening: DataFrame, receipts: DataFrame, closing: DataFrame, period_days: int) -> DataFrame:
+    """Per material and plant, its use over a period, as opening stock plus receipts less closing stock.
+
+    ``turns`` compares the use with the mean stock, ``days_of_supply`` says how long the closing stock would last, and
+    ``excess_qty`` is the stock beyond one more period's use. Both ratios are null where they have no meaning.
+    """
+    key = ("material_id", "plant")
+    movements = [
+        opening.select(*key, F.col("qty_on_hand").alias("opening_qty")),
+        receipts.select(*key, F.col("quantity_received").alias("received_qty")),
+        closing.select(*key, F.col("qty_on_hand").alias("closing_qty")),
+    ]
+    totals = union_all(movements).dropna(subset=key).groupBy(*key).agg(
+        total("opening_qty").alias("opening_qty"),
+        total("received_qty", "bigint").alias("received_qty"),
+        total("closing_qty").alias("closing_qty"),
+    )
+    used, left = F.col("used_qty"), F.col("closing_qty")
+    mean_stock = (F.col("opening_qty") + left).cast("double") / 2
+    return totals.withColumn("used_qty", F.expr("opening_qty + received_qty - closing_qty").cast(TOTAL)).withColumns(
+        {
+            "turns": F.when((used > 0) & (mean_stock > 0), used / mean_stock),
+            "days_of_supply": F.when(used > 0, period_days * left.cast("double") / used),
+            "excess_qty": at_least_zero(left - at_least_zero(used)).cast(TOTAL),
+        }
+    )

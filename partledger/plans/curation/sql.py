@@ -125,3 +125,28 @@ WITH words AS (
 SELECT a.material_id AS material_a, b.material_id AS material_b, count(*) / (a.words + b.words - count(*)) AS similarity
 FROM sized a JOIN sized b ON a.word = b.word AND a.material_id < b.material_id
 GROUP BY 1, 2, a.words, b.words HAVING 5 * count(*) >= 4 * (a.words + b.words - count(*))"""
+
+_MENTIONS = ",\n       ".join(
+    f"sum((SELECT count(*) FROM {table} t WHERE t.{column} = merged.material_id))::BIGINT AS {heading}"
+    for heading, table, column in (
+        ("plant_views", "plant_material_view", "material_id"),
+        ("bom_headers", "bom_header", "parent_material"),
+        ("bom_items", "bom_item", "component_material"),
+        ("order_lines", "purchase_order_line", "material_id"),
+        ("stock_rows", "inventory_balance", "material_id"),
+    )
+)
+
+MERGED_MATERIALS = rf"""
+WITH worded AS (
+    SELECT *, list_sort(list_distinct([lower(w) FOR w IN regexp_extract_all(description, '[\pL\p{{Nd}}]+')])) AS words
+    FROM material_master
+), merged AS (
+    SELECT material_id, first_value(material_id) OVER (
+        PARTITION BY words, material_type, uom, if(len(words) > 0 AND material_type || uom IS NOT NULL, '', material_id)
+        ORDER BY created_date NULLS LAST, material_id) AS survivor_id
+    FROM worded
+)
+SELECT survivor_id AS material_id, count(*) AS record_count,
+       {_MENTIONS}
+FROM merged GROUP BY survivor_id"""

@@ -5,21 +5,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partledger.defaults import AS_OF
+from partledger.defaults import AS_OF, PRIOR_YEAR_END
 from partledger.operators import inventory
 from partledger.plans import inputs, layout
 from partledger.plans.publishing import output_folder
+from partledger.scratch import materialize
 from partledger.sources.readers import Extracts
-from partledger.sources.writers import replace_partitions, write_csv
+from partledger.sources.writers import replace_partitions, write_csv, write_parquet
 
 AGING_HISTORY = "analytics/inventory_aging_history"
+TURNOVER_MART = "analytics/inventory_turnover_mart"
 
 
 def inventory_aging_mart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF
 ) -> DataFrame:
     """Publish every stock row with its idle days, age bucket, material attributes and excess-risk flags."""
-    mart = _aging_mart(Extracts(spark, data_dir), as_of)
+    mart = materialize(_aging_mart(Extracts(spark, data_dir), as_of))
     write_csv(mart, f"{output_folder(spark, output_dir)}/{layout.AGING_MART}")
     return mart
 
@@ -58,6 +60,26 @@ def inventory_bucket_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.bucket_migration(tables["inventory_history"].unionByName(tables["inventory_balance"]))
 
 
+def inventory_turnover_mart(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    since: date = PRIOR_YEAR_END,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Publish each bought material's use since an earlier snapshot, with its turns, days of supply and excess stock."""
+    tables, delivered = Extracts(spark, data_dir), F.col("actual_delivery_date")
+    mart = inventory.turnover(
+        opening=tables["inventory_history"].where(F.col("snapshot_date") == since),
+        receipts=inputs.placed_lines(tables).where((delivered > since) & (delivered <= as_of)),
+        closing=tables["inventory_balance"],
+        period_days=(as_of - since).days,
+    )
+    bought = mart.join(tables["material_master"].where("procurement_type = 'E'"), "material_id", "left_semi")
+    return write_parquet(bought, f"{output_folder(spark, output_dir)}/{TURNOVER_MART}")
+
+
 def inventory_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class materials A, B or C by their cumulative share of stock value, to focus counting and review."""
     return inventory.abc_classes(Extracts(spark, data_dir)["inventory_balance"])

@@ -104,3 +104,20 @@ SELECT material_id, reorder_point, available_qty, on_order_qty,
           shortage_qty)::DECIMAL(38,2) AS proposed_qty,
        lead_time_days
 FROM supply WHERE reorder_point > 0 AND shortage_qty > 0"""
+
+TURNOVER_MART = f"""
+WITH opening AS (
+    SELECT material_id, plant, sum(qty_on_hand) AS opened
+    FROM inventory_history WHERE snapshot_date = DATE '2023-12-31' GROUP BY ALL
+), received AS (
+    SELECT material_id, plant, sum(quantity_received) AS came
+    FROM {PLACED_LINES} WHERE year(actual_delivery_date) = 2024 GROUP BY ALL
+), closing AS (SELECT material_id, plant, sum(qty_on_hand) AS closed FROM inventory_balance GROUP BY ALL)
+SELECT material_id, plant, coalesce(opened, 0)::DECIMAL(38,2) AS opening_qty, coalesce(came, 0)::BIGINT AS received_qty,
+       coalesce(closed, 0)::DECIMAL(38,2) AS closing_qty, opening_qty + received_qty - closing_qty AS used_qty,
+       CASE WHEN used_qty > 0 AND opening_qty + closing_qty > 0
+            THEN 2 * used_qty::DOUBLE / (opening_qty + closing_qty) END AS turns,
+       if(used_qty > 0, 366 * closing_qty::DOUBLE / used_qty, NULL) AS days_of_supply,
+       greatest(closing_qty - greatest(used_qty, 0), 0) AS excess_qty
+FROM opening FULL JOIN received USING (material_id, plant) FULL JOIN closing USING (material_id, plant)
+WHERE plant IS NOT NULL AND material_id IN (SELECT material_id FROM material_master WHERE procurement_type = 'E')"""

@@ -6,3 +6,20 @@ from pyspark.sql import DataFrame
 def physical_plan(result: DataFrame) -> str:
     """The physical plan as text. Once the frame has been collected, it shows what adaptive execution chose."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """Run the frame and return the number of rows that its file scans delivered."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        return sum(below(node.children().apply(index)) for index in range(node.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())

@@ -16,6 +16,9 @@ STATEMENTS = {
     "quality_scorecard_job": quality_sql.SCORECARD_WITH_TOTAL,
     "material_curation_job": curation_sql.CURATION_AUDIT,
     "nightly_refresh_with_restart": refresh_sql.PUBLISHED_ROW_COUNTS,
+    "job_input_audit": refresh_sql.LOADED_ROW_COUNTS,
+    "quality_gate_job": quality_sql.RELEASE_OUTCOMES,
+    "material_merge_job": curation_sql.MERGED_MATERIALS,
     "ingest_supplier_extracts": ingestion_sql.INGESTED_SUPPLIERS,
     "ingest_stock_extracts": ingestion_sql.INGESTED_STOCK,
     "extract_load_audit": ingestion_sql.LOAD_AUDIT,
@@ -91,6 +94,7 @@ STATEMENTS = {
     "inventory_risk_subtotals": inventory_sql.RISK_SUBTOTALS,
     "aging_mart_backfill": inventory_sql.AGING_TREND,
     "inventory_bucket_migration": inventory_sql.BUCKET_MIGRATION,
+    "inventory_turnover_mart": inventory_sql.TURNOVER_MART,
     "inventory_abc_classes": inventory_sql.ABC_CLASSES,
     "inventory_xyz_classes": inventory_sql.XYZ_CLASSES,
     "reorder_shortages": inventory_sql.REORDER_SHORTAGES,

@@ -12,19 +12,21 @@ from partledger.defaults import AS_OF, RUN_TS
 from partledger.plans import layout
 from partledger.plans.bom import sql as bom_sql
 from partledger.plans.curation import sql as curation_sql
+from partledger.plans.curation.merge_job import CROSS_REFERENCE, material_merge_job
 from partledger.plans.ingestion.raw_zone import load_raw_zone
 from partledger.plans.inventory import sql as inventory_sql
 from partledger.plans.purchasing import sql as purchasing_sql
 from partledger.plans.quality import sql as quality_sql
+from partledger.plans.quality.gate_job import QUARANTINE_ZONE, RELEASED_ZONE, quality_gate_job
 from partledger.plans.refresh import job as refresh
 from partledger.plans.refresh.run_log import RunLog
-from partledger.plans.refresh.sql import PUBLISHED_ROW_COUNTS
+from partledger.plans.refresh.sql import LOADED_ROW_COUNTS, PUBLISHED_ROW_COUNTS
 from partledger.plans.suppliers import sql as suppliers_sql
 from partledger.sources.readers import MissingInputError
 from partledger.sources.schemas import ERP_EXTRACTS
 from tests.support.awkward import awkward_tables
 from tests.support.comparison import assert_matches_statement, assert_same_rows, query
-from tests.support.tables import values, write_tables
+from tests.support.tables import boms, records, values, write_tables
 
 PUBLISHED_CSV = {
     layout.BOM_EXPLOSION: bom_sql.COSTED_EXPLOSION,
@@ -129,15 +131,47 @@ def test_the_audit_record_is_json(extracts, resumed):
     assert list(json.loads(line).values()) == [*counts, "2024-12-31 00:00:00"]
 
 
-def test_a_job_is_finished_only_for_its_own_run_and_until_another_begins(spark, output_dir):
+def test_every_published_folder_is_listed_under_a_job(resumed):
+    written = {str(marker.parent.relative_to(resumed[0])) for marker in resumed[0].rglob("_SUCCESS")}
+    assert written == {folder for job, folders in layout.JOB_OUTPUTS.items() for folder in (*folders, f"run_log/{job}")}
+
+
+def test_each_job_reports_the_rows_that_it_loaded_from_csv(extracts, resumed):
+    rows = [row for job in layout.JOB_OUTPUTS for row in read_csv_folder(resumed[0] / f"reports/{job}_inputs")[1]]
+    assert sorted(rows) == sorted(list(map(as_cell, row)) for row in query(extracts[1], LOADED_ROW_COUNTS))
+
+
+def test_a_job_is_finished_only_for_its_own_run_and_while_its_files_are_whole(spark, output_dir):
+    folders = [Path(output_dir, folder) for folder in layout.JOB_OUTPUTS["bom"]]
+    for folder in folders:
+        folder.mkdir(parents=True)
+        (folder / "_SUCCESS").touch()
+        (folder / "part-0.csv").write_text("header")
     tonight = RunLog(spark, output_dir, "input", AS_OF, RUN_TS)
     tomorrow = RunLog(spark, output_dir, "input", AS_OF, datetime(2025, 1, 1))
     tonight.finish("bom", {"bom_explosion": spark.range(0)})
     assert tonight.is_finished("bom") and not tomorrow.is_finished("bom")
-    tomorrow.begin("bom")
+
+    (folders[-1] / "_SUCCESS").unlink()
+    assert not tonight.is_finished("bom")
+    (folders[-1] / "_SUCCESS").touch()
+    (folders[0] / "part-0.csv").write_text("head")
     assert not tonight.is_finished("bom")
 
 
+def test_a_damaged_output_is_redone_and_changed_input_is_rerun(spark, given, output_dir):
+    def reported_and_present(tables):
+        ((count,),) = values(refresh.nightly_refresh(spark, tables, output_dir, stop_after="bom"), "row_count")
+        return count, len(read_csv_folder(f"{output_dir}/{layout.BOM_EXPLOSION}")[1])
+
+    tables = given(**boms(("A", "B", 1), ("B", "C", 1)))
+    assert reported_and_present(tables) == (3, 3)
+    for part in Path(output_dir, layout.BOM_EXPLOSION).glob("part-*"):
+        part.unlink()
+    assert reported_and_present(tables) == (3, 3)
+    assert reported_and_present(given(**boms(("A", "B", 1), ("B", "C", 1), ("C", "D", 1)))) == (6, 6)
+
+
 def test_the_refresh_fails_before_writing_if_a_later_job_lacks_a_column(spark, given, output_dir):
     path = f"{given()}/supplier_master.parquet"
     pq.write_table(pq.read_table(path).drop_columns(["tax_id"]), path)
@@ -151,3 +185,54 @@ def test_the_raw_zone_keeps_every_value_and_replaces_earlier_views(spark, extrac
     load_raw_zone(spark, extracts[0], output_dir)
     for table in ERP_EXTRACTS:
         assert_matches_statement(spark.table(table), extracts[1], f"FROM {table}")
+
+
+def test_merged_materials_hand_their_rows_to_the_oldest_and_a_second_run_merges_nothing(spark, given, output_dir):
+    materials = [
+        ("A", "Steel bolt", "EA", None),
+        ("B", "BOLT, steel (bolt)", "EA", "2020-01-01"),
+        ("C", "steel bolt", "KG", "2019-01-01"),
+        ("D", "--", "EA", None),
+        ("E", "--", "EA", None),
+    ]
+    tables = given(
+        material_master=records("material_id description uom created_date", *materials, material_type="ROH"),
+        inventory_balance=records("material_id", ("A",), ("B",), ("unknown",), (None,)),
+        **boms(("A", "C", 1), ("D", "A", 1)),
+    )
+    assert values(material_merge_job(spark, tables, output_dir)) == [
+        ("B", 2, 0, 1, 1, 0, 2),
+        ("C", 1, 0, 0, 1, 0, 0),
+        ("D", 1, 0, 1, 0, 0, 0),
+        ("E", 1, 0, 0, 0, 0, 0),
+    ]
+    assert values(spark.read.parquet(f"{output_dir}/{CROSS_REFERENCE}"))[:2] == [("A", "B"), ("B", "B")]
+    stock = spark.read.parquet(f"{output_dir}/inventory_balance.parquet")
+    assert values(stock, "material_id") == [(None,), ("B",), ("B",), ("unknown",)]
+    assert values(material_merge_job(spark, output_dir), "record_count") == [(1,)] * 4
+    with pytest.raises(ValueError, match="overwrite the input"):
+        material_merge_job(spark, output_dir, f"{output_dir}/")
+
+
+def test_the_gate_holds_back_whole_boms_and_releases_a_consistent_set(spark, given, output_dir):
+    tables = given(
+        material_master=records("material_id uom", ("A", "EA"), ("B", "EA"), ("C", "EA"), ("BAD", "ea")),
+        supplier_master=[{"supplier_id": "S"}],
+        purchase_order_header=records("po_number supplier_id", (1, "S"), (2, None)),
+        purchase_order_line=records("po_number material_id", (1, "A"), (1, "BAD"), (2, "A"), (3, "BAD")),
+        **boms(("A", "C", 1), ("A", "BAD", 1), ("B", "A", 1), ("BAD", "C", 1)),
+    )
+    counts = quality_gate_job(spark, tables, output_dir)
+    assert values(counts.where("table_name = 'purchase_order_line'"), "outcome", "row_count") == [
+        ("DANGLING", 1),
+        ("DEPENDENT", 2),
+        ("RELEASED", 1),
+    ]
+    held = spark.read.parquet(f"{output_dir}/{QUARANTINE_ZONE}/bom_item.parquet")
+    assert values(held, "bom_number", "component_material", "outcome") == [
+        ("BOM-A", "BAD", "DEPENDENT"),
+        ("BOM-A", "C", "INCOMPLETE_BOM"),
+        ("BOM-BAD", "C", "DEPENDENT"),
+    ]
+    again = quality_gate_job(spark, f"{output_dir}/{RELEASED_ZONE}")
+    assert values(again) == values(counts.where("outcome = 'RELEASED'"))
