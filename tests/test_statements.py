@@ -12,15 +12,34 @@ from tests.support.statements import STATEMENTS
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def assert_scalable(rows):
+    plan = physical_plan(rows)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
 def check(spark, name, data_dir):
     result = PLANS[name](spark, data_dir)
-    plan = physical_plan(result)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert_scalable(result)
     assert_matches_statement(result, data_dir, STATEMENTS[name])
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, request):
+def guarded_writes(spark):
+    """Look at the plan of everything that is written too, intermediate tables included."""
+    frame_type = type(spark.range(0))
+    open_writer = frame_type.write.fget
+
+    def checked(rows):
+        assert_scalable(rows)
+        return open_writer(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "write", property(checked))
+        yield
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, request, guarded_writes):
     """The selected cases, running a few at a time: each alone is too small to keep Spark busy."""
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=4)
