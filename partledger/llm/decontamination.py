@@ -76,18 +76,19 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     ignored. An empty benchmark leaves all documents clean, and no rows give no rows.
     """
     worst = F.struct((-F.col("matched_words")).alias("order"), "item_id", "matched_words", "first_word", "last_word")
-    overlaps = _overlaps(docs, benchmark, rule).groupBy("document").agg(F.count("*").alias("n"), F.min(worst).alias("w"))
+    by_document = _overlaps(docs, benchmark, rule).groupBy("document")
+    overlaps = by_document.agg(F.count("*").alias("n_items"), F.min(worst).alias("worst"))
     return (
         docs.select("doc_id", document_key().alias("document"))
         .join(store(overlaps), "document", "left")
         .select(
             "doc_id",
-            F.isnotnull("n").alias("contaminated"),
-            F.coalesce("n", F.lit(0)).alias("n_items"),
-            "w.item_id",
-            F.coalesce("w.matched_words", F.lit(0)).alias("matched_words"),
-            "w.first_word",
-            "w.last_word",
+            F.isnotnull("worst").alias("contaminated"),
+            F.zeroifnull("n_items").alias("n_items"),
+            "worst.item_id",
+            F.zeroifnull("worst.matched_words").alias("matched_words"),
+            "worst.first_word",
+            "worst.last_word",
         )
     )
 

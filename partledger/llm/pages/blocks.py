@@ -32,7 +32,7 @@ _LONGEST_PATH = 256
 
 @dataclass(eq=False, slots=True)
 class Container:
-    """A block-level element. ``path`` holds its own and its ancestors' tags, and with a dot the words of their names."""
+    """A block-level element. ``path`` holds the tags down to it and, with a dot, the words of their names."""
 
     tag: str
     parent: "Container | None"

@@ -100,16 +100,16 @@ class _Composer:
         def cells(tag: str, most_words: int) -> str:
             return self._several(4, lambda: f"<{tag}>{_MAIN}{self._words(most_words)}</{tag}>")
 
-        tag = self._chance.choice(["h2", "h2", "h3", "h4", "pre", "blockquote", "ul", "ul", "ol", "table", "dl", "figure"])
-        content = {
-            "ul": lambda: cells("li", 20),
-            "ol": lambda: cells("li", 20),
+        contents = {
+            **dict.fromkeys(("h2", "h3", "h4", "pre"), lambda: _MAIN + self._words(8)),
+            **dict.fromkeys(("ul", "ol"), lambda: cells("li", self._chance.choice([4, 20]))),
             "dl": lambda: cells("dt", 3) + cells("dd", 20),
             "table": lambda: f"<tr>{cells('th', 2)}</tr><tbody><tr>{cells('td', 4)}</tr></tbody>",
             "figure": lambda: f"<figcaption>{_MAIN}{self._words(12)}</figcaption>",
             "blockquote": lambda: self._chance.choice([cells("p", 40), _MAIN + self._words(40)]),
-        }.get(tag, lambda: _MAIN + self._words(8))
-        return f"<{tag}>{content()}</{tag}>"
+        }
+        tag = self._chance.choice(["h2", "ul", *contents])
+        return f"<{tag}>{contents[tag]()}</{tag}>"
 
     def _menu(self) -> str:
         return self._part("menu", self._links(2))

@@ -68,7 +68,9 @@ def default_detector() -> Detector:
 
 def _labelled_candidates(examples: Iterable[Example]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The features, label and kind of every candidate. Only one that equals a marked span is right."""
-    rows = [(describe(text, span), span in marked, span.kind) for text, marked in examples for span in candidate_spans(text)]
+    rows = [
+        (describe(text, span), span in marked, span.kind) for text, marked in examples for span in candidate_spans(text)
+    ]
     if not rows:
         raise ValueError("The examples are too few: both training and calibration need candidates.")
     features, labels, kinds = zip(*rows)

@@ -12,11 +12,14 @@ from partledger.llm.tasks import text_function
 
 MAX_EXAMPLES = 20_000
 
+_SPANS_TYPE = "array<struct<kind: string, start: int, end: int, is_base: boolean>>"
+
 
 def fit_detector(annotated: DataFrame, max_examples: int = MAX_EXAMPLES) -> Detector:
     """Fit a detector to at most ``max_examples`` rows of ``text`` and ``spans`` (``kind``, ``start``, ``end``)."""
     rows = bounded_sample(annotated.select(whole_text().alias("text"), "spans"), max_examples)
-    return Detector.fit([(text, [Span(span.kind, span.start, span.end) for span in spans or []]) for text, spans in rows])
+    examples = [(text, [Span(span.kind, span.start, span.end) for span in spans or []]) for text, spans in rows]
+    return Detector.fit(examples)
 
 
 def find_personal_data(docs: DataFrame, detector: Detector | None = None) -> DataFrame:
@@ -30,8 +33,7 @@ def find_personal_data(docs: DataFrame, detector: Detector | None = None) -> Dat
     an existing ``spans`` is replaced.
     """
     find = partial(_span_records, detector=detector or default_detector())
-    spans = text_function(docs.sparkSession, find, "array<struct<kind: string, start: int, end: int, is_base: boolean>>")
-    return docs.withColumn("spans", spans("text"))
+    return docs.withColumn("spans", text_function(docs.sparkSession, find, _SPANS_TYPE)("text"))
 
 
 def redact_personal_data(docs: DataFrame, detector: Detector | None = None) -> DataFrame:

@@ -24,6 +24,7 @@ BLOCK_COMPONENTS = 1 << 18
 QUERIES_PER_TILE = 4096
 
 _QUERIES_AT_ONCE = 64
+_INDEX_SCHEMA = "vec_ids array<long>, attributes int, slices binary"
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
@@ -34,7 +35,7 @@ def build_index(vectors: DataFrame, scale: int = SCALE, block_components: int =
     or not finite, or if the squared length reaches 2**62, where scores would not fit a long. Other columns are ignored.
     """
     build = partial(_index_blocks, block_components=block_components)
-    return store(map_partitions(_quantised(vectors, scale), build, "vec_ids array<long>, attributes int, slices binary"))
+    return store(map_partitions(_quantised(vectors, scale), build, _INDEX_SCHEMA))
 
 
 def top_matches(
@@ -48,7 +49,8 @@ def top_matches(
     the queries is asked once, with its smallest vector. If either side is empty, so is the result.
     """
     ship_package(index.sparkSession)
-    asked, query_count = store_counting(_quantised(queries, scale).groupBy("vec_id").agg(F.min("vector").alias("vector")))
+    distinct_queries = _quantised(queries, scale).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    asked, query_count = store_counting(distinct_queries)
     stripe_count, query_block_count = max(index.count(), 1), max(-(-query_count // tile_queries), 1)
 
     def tiles(rows: DataFrame, stripe: Column, query_block: Column) -> DataFrame:
@@ -79,7 +81,8 @@ def _quantised(vectors: DataFrame, scale: int) -> DataFrame:
     # A null component makes this sum null, and Spark ranks NaN above every number.
     squared_length = F.aggregate(scaled, F.lit(0.0), lambda so_far, component: so_far + component * component)
     usable = vectors.where(F.isnotnull("vec_id") & (squared_length < 2.0**62))
-    return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda value: F.floor(value)).alias("vector"))
+    vector = F.transform(scaled, lambda component: F.floor(component))
+    return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
 def _matrix(vectors: pa.Array, least_columns: int = 1) -> np.ndarray:
@@ -103,7 +106,9 @@ def _index_blocks(batches: Iterator[pa.RecordBatch], block_components: int) -> I
 
 
 def _search_tile(blocks: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    found = [part for row in range(len(blocks) if len(queries) else 0) for part in _search_block(blocks, row, queries, k)]
+    if not len(queries):
+        return _FOUND.empty_table()
+    found = [part for row in range(len(blocks)) for part in _search_block(blocks, row, queries, k)]
     return pa.Table.from_batches(found, _FOUND).combine_chunks()
 
 
