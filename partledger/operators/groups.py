@@ -10,7 +10,7 @@ from partledger.functions import ColumnOrName
 from partledger.functions.text import comma_list
 from partledger.operators.frames import shuffle_partitions
 from partledger.operators.joins import join_null_safe, join_summary
-from partledger.scratch import materialize, materialize_counting
+from partledger.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.partledger.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
@@ -78,10 +78,10 @@ class OrderedGroups:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> "OrderedGroups":
-        """Find the groups with more rows than ``spark.partledger.maxGroupRows``, in one pass over the keys."""
+        """Find the groups with more rows than ``spark.partledger.maxGroupRows``, and store their keys if there are any."""
         limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-        oversized, count = materialize_counting(rows.groupBy(*keys).count().where(F.col("count") > limit))
-        return cls(keys, order, oversized.drop("count") if count else None)
+        oversized = rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count")
+        return cls(keys, order, None if oversized.isEmpty() else materialize(oversized))
 
     def scan(self, rows: DataFrame, scan: Scan) -> DataFrame:
         """Add the scan's columns to ``rows``."""

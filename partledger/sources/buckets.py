@@ -38,7 +38,7 @@ class Lookup:
         return join_null_safe(rows, self.values, [self.column], "left_semi")
 
 
-class ReferenceTable:
+class StaticTable:
     """A table that stays as it is while a stream runs, and of which each batch needs a few rows.
 
     The first batch scans the source, since it may be the only one. The second stores it in buckets for all later ones.
@@ -46,7 +46,7 @@ class ReferenceTable:
 
     def __init__(self, rows: DataFrame, column: str) -> None:
         self._rows, self._column = rows, column
-        self._path = new_folder(rows.sparkSession, "reference")
+        self._path = new_folder(rows.sparkSession, "static")
         self._lookups = 0
 
     def matching(self, batch: DataFrame) -> DataFrame:

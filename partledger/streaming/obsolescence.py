@@ -7,7 +7,7 @@ from partledger.operators.materials.changes import is_delete
 from partledger.operators.materials.history import status_turns
 from partledger.parallel import run_together
 from partledger.scratch import materialize
-from partledger.sources.buckets import ReferenceTable
+from partledger.sources.buckets import StaticTable
 from partledger.sources.keyed_table import KeyedTable
 from partledger.sources.readers import Extracts
 from partledger.streaming.runner import CATCH_UP, Pace, StreamJob
@@ -36,8 +36,8 @@ def stream_obsolescence_alerts(
     statuses = KeyedTable(spark, f"{job.folder}/statuses", _STATUS_COLUMNS, ["change_id"], lookup_by="material_id")
     alerts = KeyedTable(spark, f"{job.folder}/table", _ALERT_COLUMNS, ["change_id"])
     tables = Extracts(spark, data_dir)
-    headers = ReferenceTable(tables["bom_header"], "bom_number")
-    items = ReferenceTable(tables["bom_item"].select("bom_number", "component_material"), "component_material")
+    headers = StaticTable(tables["bom_header"], "bom_number")
+    items = StaticTable(tables["bom_item"].select("bom_number", "component_material"), "component_material")
 
     def judge(batch: DataFrame, earlier: DataFrame) -> None:
         turns = materialize(status_turns(batch, earlier))

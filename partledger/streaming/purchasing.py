@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from partledger.operators.purchasing import assemble_orders
 from partledger.operators.suppliers.delivery import DELIVERY_COUNTS, delivery_counts, with_otd
 from partledger.operators.suppliers.duplicates import duplicate_groups, with_match_key
-from partledger.sources.buckets import ReferenceTable
+from partledger.sources.buckets import StaticTable
 from partledger.sources.readers import Extracts
 from partledger.streaming.counts import RunningCounts
 from partledger.streaming.runner import CATCH_UP, Pace, StreamJob
@@ -44,7 +44,7 @@ def stream_supplier_otd(
     deliveries = RunningCounts(spark, f"{job.folder}/table", _DELIVERY_KEY, DELIVERY_COUNTS)
     tables = Extracts(spark, data_dir)
     of_known_suppliers = tables["purchase_order_header"].join(tables["supplier_master"], "supplier_id", "left_semi")
-    headers = ReferenceTable(of_known_suppliers, "po_number")
+    headers = StaticTable(of_known_suppliers, "po_number")
 
     def add(lines: DataFrame, batch_id: int) -> None:
         deliveries.add(delivery_counts(headers.matching(lines), lines, *_DELIVERY_KEY), batch_id)

@@ -10,7 +10,7 @@ import pytest
 from partledger import scratch
 from partledger.parallel import run_together
 from partledger.session import apply_defaults
-from partledger.sources.buckets import ReferenceTable
+from partledger.sources.buckets import StaticTable
 from partledger.sources.keyed_table import KeyedTable
 from partledger.sources.readers import Extracts, MissingInputError, read_raw_csv, read_stream, read_typed_csv
 from partledger.sources.schemas import TABLES
@@ -189,8 +189,8 @@ def test_each_pass_of_a_loop_removes_the_one_before(spark):
     assert files and not any(file.exists() for file in files) and second.count() == count == 4
 
 
-def test_a_reference_table_is_read_by_bucket_from_the_second_batch_on(spark):
-    table = ReferenceTable(scratch.materialize(spark.range(20_000).selectExpr("nullif(id, 0) AS id")), "id")
+def test_a_static_table_is_read_by_bucket_from_the_second_batch_on(spark):
+    table = StaticTable(scratch.materialize(spark.range(20_000).selectExpr("nullif(id, 0) AS id")), "id")
     first, second = (table.matching(frame(spark, {"id": "bigint"}, [(7,), (None,)])) for _ in range(2))
     assert rows_scanned(first) >= 20_000 and rows_scanned(second) < 2000
     assert values(first) == values(second) == [(None,), (7,)]
