@@ -22,6 +22,7 @@ from partledger.llm import arrays
 from partledger.llm.documents import document_key, unused_name
 from partledger.llm.tasks import Columns, map_slices, store, texts_of
 from partledger.llm.words import Characters, Words
+from partledger.operators.joins import join_many_to_many
 
 _PASSAGE_WORDS = 64
 _NO_WORD = 0
@@ -110,8 +111,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
         return passages.select("passage", F.inline("seeds")).toDF(side, "seed", f"{side}_offset")
 
     alignments = (
-        seeds(suspects, "suspect")
-        .join(seeds(items, "item"), "seed")
+        join_many_to_many(seeds(suspects, "suspect"), seeds(items, "item"), "seed")
         .select("suspect", "item", (F.col("item_offset") - F.col("suspect_offset")).alias("shift"))
         .distinct()
         .join(suspects.selectExpr("passage AS suspect", "owner.*", "first_word", "words"), "suspect")

@@ -23,6 +23,7 @@ NEIGHBOURS = 10
 BLOCK_COMPONENTS = 1 << 18
 QUERIES_PER_TILE = 4096
 
+_BLOCKS_PER_STRIPE = 16
 _QUERIES_AT_ONCE = 64
 _INDEX_SCHEMA = "vec_ids array<long>, attributes int, slices binary"
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
@@ -51,7 +52,8 @@ def top_matches(
     ship_package(index.sparkSession)
     distinct_queries = _quantised(queries, scale).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     asked, query_count = store_counting(distinct_queries)
-    stripe_count, query_block_count = max(index.count(), 1), max(-(-query_count // tile_queries), 1)
+    block_count, query_block_count = max(index.count(), 1), max(-(-query_count // tile_queries), 1)
+    stripe_count = max(-(-block_count // _BLOCKS_PER_STRIPE), min(block_count, shuffle_partitions(index)))
 
     def tiles(rows: DataFrame, stripe: Column, query_block: Column) -> DataFrame:
         tiled = rows.select("*", stripe.alias("stripe"), query_block.alias("query_block"))
