@@ -3,11 +3,14 @@
 Each stage takes the documents that the one before it kept. All but the last return them with the same columns, extra
 ones included. A null text counts as empty, no text is cut, and no rows give no rows. The folder holds the tables
 ``documents``, ``labels`` and ``benchmark``.
+
+    python corpus_pipeline.py run /data/corpus --save /data/packed
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partledger.cli import main
 from partledger.llm import decontamination, near_duplicates, packing, quality, tokens
 from partledger.llm.pii.redaction import redact_personal_data
 from partledger.llm.tables import default_tokenizer_file, read_spread, read_table, training_labels
@@ -55,3 +58,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(plans={"run": run})
