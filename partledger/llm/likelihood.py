@@ -36,6 +36,8 @@ BROADCAST_TOKENS = 1 << 18
 # The lowest byte of a token's hash is replaced by a hash of its last two characters.
 _ENDINGS = 256
 _SLICES_PER_COUNT = 64
+# An average gets no further than its copies did, so a small corpus is shared among few enough to take this many steps.
+_STEPS_PER_COPY = 100
 
 
 @dataclass(frozen=True)
@@ -89,12 +91,14 @@ def fit_language_model(
     vocabulary = _vocabulary(counts, shape.symbols - _ENDINGS, broadcast_tokens)
     weights = initial_weights(shape, vocabulary.symbol_counts())
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    most_copies = int(vocabulary.symbol_counts().sum() // (rounds * batch_tokens * _STEPS_PER_COPY)) + 1
 
     for step in range(epochs * rounds):
         texts = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(rounds)) == step % rounds).select("text")
         rate = LEARNING_RATE * (1 - step / (epochs * rounds))
         train = partial(_train_copy, shape=shape, start=weights, vocabulary=shared, rate=rate, size=batch_tokens)
-        weights = _average(map_partitions(texts, train, "tokens long, weights array<float>"), weights)
+        copies = map_partitions(texts.coalesce(most_copies), train, "tokens long, weights array<float>")
+        weights = _average(copies, weights)
     return LanguageModel(shape, weights, shared, counts)
 
 
