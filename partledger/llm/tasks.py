@@ -81,8 +81,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Record
 
 
 def texts_of(batch: pa.RecordBatch) -> list[str]:
-    """The column ``text``, with null as empty."""
-    return batch["text"].fill_null("").to_pylist()
+    """The column ``text``, with null as empty and with U+FFFD for bytes that are not UTF-8."""
+    return [text.decode(errors="replace") for text in batch["text"].cast(pa.binary()).fill_null(b"").to_pylist()]
 
 
 def store(rows: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import regex
 
-from partledger.llm.arrays import bounds_of, scramble, span_hashes
+from partledger.llm.arrays import bounds_of, run_starts, scramble, span_hashes
 
 SPACE, SYMBOL, LETTER, IDEOGRAPH = range(4)
 
@@ -17,6 +18,7 @@ _KIND_PATTERNS = {
     IDEOGRAPH: r"[\p{Han}\p{Hiragana}\p{Katakana}]+",
 }
 _CODE_POINTS = 0x110000
+_HASHED_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,11 @@ class Words:
         runs = np.flatnonzero(begins)
         wanted = np.flatnonzero(kinds[runs] >= (SYMBOL if with_symbols else LETTER))
         starts, ends = runs[wanted], runs[wanted + 1]
-        hashes = scramble(span_hashes(characters.lowered, starts, ends))
+        hashes = np.empty(len(starts), np.uint64)
+        for first, end in pairwise([*run_starts(starts // _HASHED_AT_ONCE), len(starts)]):
+            offset, some = starts[first], slice(first, end)
+            symbols = characters.lowered[offset : ends[end - 1]]
+            hashes[some] = scramble(span_hashes(symbols, starts[some] - offset, ends[some] - offset))
         return cls(hashes, starts, ends, np.searchsorted(starts, characters.bounds))
 
 

@@ -7,9 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from partledger.llm.documents import bounded_sample
-from partledger.llm.tasks import SLICE_BYTES, slices
+from partledger.llm.tasks import SLICE_BYTES, slices, text_function
 from partledger.llm.words import Characters, Words
 from tests.llm.support import table
+from tests.support.tables import values
 
 
 @settings(deadline=None, database=None)
@@ -27,6 +28,17 @@ def test_runs_of_symbols_can_count_as_words():
     assert list(zip(found.starts, found.ends)) == [(0, 4), (4, 6), (7, 9), (9, 12)]
 
 
+def test_a_word_has_one_hash_throughout_a_very_long_text():
+    found = Words.of(Characters.of(["some words " * 100_000 + "x" * 600_000]))
+    assert sorted(np.unique(found.hashes, return_counts=True)[1]) == [1, 100_000, 100_000]
+
+
+def test_tasks_see_null_as_empty_and_survive_broken_encoding(spark):
+    # The second value is corrupted on purpose.
+    texts = table(spark, "raw binary", [(None,), (b"a\xffb",)]).selectExpr("string(raw) AS text")
+    assert values(texts.select(text_function(spark, list, "string")("text"))) == [("",), ("a\ufffdb",)]
+
+
 def test_slices_hold_every_row_once_and_little_text_each():
     texts = [None, "x" * 3 * SLICE_BYTES, *["y" * 10_000] * 100, ""]
     parts = [part["text"].to_pylist() for part in slices([pa.record_batch([texts], ["text"])], "text")]
