@@ -10,6 +10,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from partledger.llm.arrays import bounds_of, ranges
 
 _FIRST_COMPARED_BYTES = 8
+# Below this many suffixes, a plain loop is faster than the dozen numpy calls that replace it.
+_SHORT_STRETCH = 96
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -82,37 +84,53 @@ def _induce(symbols: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.n
     order = np.zeros(len(symbols), np.int32)
     seed_counts = np.bincount(symbols[seeds], minlength=len(buckets) - 1)
     order[ranges(buckets[1:] - seed_counts, seed_counts)] = seeds
-    _scan(order, np.where(smaller, -1, symbols), buckets[:-1].copy(), ~is_smaller_slot)
+    _Scan(order, np.where(smaller, -1, symbols), buckets[:-1].copy(), ~is_smaller_slot).run()
 
     # The second scan is the first one mirrored. The terminator has no successor to induce it, and keeps its slot.
     is_smaller_slot[0] = False
-    _scan(order[::-1], np.where(smaller, symbols, -1), len(symbols) - buckets[1:], is_smaller_slot[::-1])
-    return order
+    mirrored = order[::-1].copy()
+    _Scan(mirrored, np.where(smaller, symbols, -1), len(symbols) - buckets[1:], is_smaller_slot[::-1]).run()
+    return mirrored[::-1]
 
 
-def _scan(order: np.ndarray, buckets: np.ndarray, free_slots: np.ndarray, awaited: np.ndarray) -> None:
-    """Walk along ``order`` and put each suffix's predecessor into the next free slot of its bucket, unless that is -1.
+class _Scan:
+    """Walks along ``order`` and puts each suffix's predecessor into the next free slot of its bucket.
 
-    Everything before the first slot that is still awaited is final, so that whole stretch is handled in one step.
+    A suffix whose bucket is -1 is not induced by this scan. Everything before the first slot that is still awaited is
+    final, so a long stretch of it is handled in one step.
     """
-    predecessor_buckets = np.append(np.int32(-1), buckets[:-1])
-    flags = bytearray(np.append(awaited, True))
-    is_awaited = np.frombuffer(flags, bool)
-    start = 0
-    while start < len(order):
-        end = flags.index(1, start)
+
+    def __init__(self, order: np.ndarray, buckets: np.ndarray, free_slots: np.ndarray, awaited: np.ndarray) -> None:
+        self._flags = bytearray(np.append(awaited, True))
+        self._arrays = (order, np.append(np.int32(-1), buckets[:-1]), free_slots, np.frombuffer(self._flags, bool))
+        self._cells = tuple(map(memoryview, self._arrays))
+
+    def run(self) -> None:
+        start = 0
+        while start < len(self._flags) - 1:
+            end = self._flags.index(True, start)
+            if end - start < _SHORT_STRETCH:
+                end = start + _SHORT_STRETCH
+                self._one_by_one(start, end)
+            else:
+                self._at_once(start, end)
+            start = end
+
+    def _one_by_one(self, start: int, end: int) -> None:
+        order, predecessor_buckets, free_slots, is_awaited = self._cells
+        for suffix in order[start:end]:
+            if (bucket := predecessor_buckets[suffix]) >= 0:
+                slot = free_slots[bucket]
+                order[slot], is_awaited[slot], free_slots[bucket] = suffix - 1, False, slot + 1
+
+    def _at_once(self, start: int, end: int) -> None:
+        order, predecessor_buckets, free_slots, is_awaited = self._arrays
         suffixes = order[start:end]
-        targets = predecessor_buckets.take(suffixes)
-        inducing = (targets >= 0).nonzero()[0]
-        targets, by_bucket = _stable_order(targets[inducing])
-        places = np.arange(len(targets))
-        firsts = places.copy()
-        firsts[1:] *= targets[1:] != targets[:-1]
-        slots = free_slots[targets] + places - np.maximum.accumulate(firsts)
-        order[slots] = suffixes[inducing[by_bucket]] - 1
-        is_awaited[slots] = False
-        free_slots[targets] = slots + 1
-        start = end
+        buckets = predecessor_buckets.take(suffixes)
+        inducing = (buckets >= 0).nonzero()[0]
+        buckets, by_bucket = _stable_order(buckets[inducing])
+        slots = free_slots[buckets] + np.arange(len(buckets)) - buckets.searchsorted(buckets)
+        order[slots], is_awaited[slots], free_slots[buckets] = suffixes[inducing[by_bucket]] - 1, False, slots + 1
 
 
 def _stable_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
