@@ -28,7 +28,7 @@ from partledger.operators.frames import shuffle_partitions, union_all
 from partledger.operators.joins import join_summary
 
 MIN_BYTES = 100
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 21
 ANCHORS_PER_SHARD = 256
 
 _STRETCH_WINDOWS = 2048
@@ -197,34 +197,37 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
 
 
 def _search_shard(shard: pa.Table, min_bytes: int) -> Iterator[Columns]:
-    """Find the repeats among pieces that are sorted by document. Equal windows are neighbours in the suffix array."""
-    data, bounds = arrays.from_binaries(shard["content"])
+    """Find the repeats among pieces that are sorted by document. Equal windows are neighbours in the suffix array.
+
+    Pieces with the same bytes share one place in the text that is sorted.
+    """
+    contents = shard["content"].combine_chunks().dictionary_encode()
+    data, bounds = arrays.from_binaries(contents.dictionary)
     order = suffix_array(data)
     string_numbers = np.empty(len(data), np.int32)
     string_numbers[order] = np.cumsum(permuted_common_prefixes(data, order)[order] < min_bytes, dtype=np.int32)
 
     place, text_hash, start = (shard[name].to_numpy() for name in ("place", "text_hash", "start"))
     document_numbers = arrays.owners_of(np.append(arrays.run_starts(place, text_hash), len(place)))
-    window_counts = np.diff(bounds) - min_bytes + 1
-    windows = arrays.ranges(bounds[:-1], window_counts)
-    ranks, strings = arrays.ranges((document_numbers << 32) + start, window_counts), string_numbers[windows]
+    content_numbers = contents.indices.to_numpy()
+    offsets, window_counts = bounds[content_numbers], np.diff(bounds)[content_numbers] - min_bytes + 1
+    ranks = arrays.ranges((document_numbers << 32) + start, window_counts)
+    strings = string_numbers[arrays.ranges(offsets, window_counts)]
     earliest = np.full(strings.max() + 1, np.iinfo(np.int64).max)
     np.minimum.at(earliest, strings, ranks)
     is_repeat = ranks > earliest[strings]
-    is_open = ~is_repeat & np.repeat(shard["is_split"].to_numpy(), window_counts)
-
-    for chosen, with_content in ((windows[is_repeat], False), (windows[is_open], True)):
-        owners = np.searchsorted(bounds, chosen, side="right") - 1
-        runs = arrays.run_starts(owners, chosen - np.arange(len(chosen)))
-        owners, firsts, lengths = owners[runs], chosen[runs], np.diff(runs, append=len(chosen)) + min_bytes - 1
-        starts = start[owners] + firsts - bounds[owners]
-        yield {
-            "place": place[owners],
-            "text_hash": text_hash[owners],
-            "start": starts,
-            "end": starts + lengths,
-            "content": arrays.to_binaries(data, firsts, firsts + lengths) if with_content else [None] * len(runs),
-        }
+
+    window_bounds = arrays.bounds_of(window_counts)
+    runs = np.union1d(arrays.run_starts(is_repeat), window_bounds[:-1])
+    owners = np.searchsorted(window_bounds, runs, side="right") - 1
+    skipped, lengths = runs - window_bounds[owners], np.diff(runs, append=len(ranks)) + min_bytes - 1
+    is_open = ~is_repeat[runs] & shard["is_split"].to_numpy()[owners]
+    for chosen, with_content in ((is_repeat[runs], False), (is_open, True)):
+        rows = owners[chosen]
+        starts, firsts = start[rows] + skipped[chosen], offsets[rows] + skipped[chosen]
+        content = arrays.to_binaries(data, firsts, firsts + lengths[chosen]) if with_content else [None] * len(rows)
+        spans = {"start": starts, "end": starts + lengths[chosen], "content": content}
+        yield {"place": place[rows], "text_hash": text_hash[rows], **spans}
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
