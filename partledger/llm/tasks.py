@@ -72,11 +72,11 @@ def text_function(
     return F.arrow_udf(run, return_type)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, about every ``SLICE_BYTES`` of ``column``."""
+def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, about every ``size`` bytes of ``column``."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        for start, end in pairwise([*run_starts(np.cumsum(sizes) // SLICE_BYTES), len(sizes)]):
+        for start, end in pairwise([*run_starts(np.cumsum(sizes) // size), len(sizes)]):
             yield batch.slice(start, end - start)
 
 

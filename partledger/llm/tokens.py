@@ -1,25 +1,29 @@
 """Turn documents into pieces of token ids that fit a training sequence."""
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import pairwise
+from itertools import batched, pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from partledger.llm.tasks import Columns, map_slices, texts_of
+from partledger.llm.arrays import bounds_of, from_binaries, from_lists, to_lists
+from partledger.llm.tasks import Columns, map_partitions, slices
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 ID_TYPE = np.dtype("<u4")
 
-# Each alternative ends where a byte-level tokenizer always starts a new token: between a letter and a full stop or
-# comma, or before the white space that follows anything else. Such chunks have the same ids wherever they stand.
-_CHUNK = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[ \n.,])|[.,](?=[ \n])|.*?\S(?=[ \n])|.+", re.DOTALL)
+_BYTES_AT_ONCE = 1 << 22
+_NEW_CHUNKS_AT_ONCE = 256
 _REMEMBERED_CHUNKS = 600_000
 _LONGEST_REMEMBERED = 32
 
@@ -32,11 +36,12 @@ def token_pieces(
     A document is the ids of its whole text followed by ``end_id``, so a null or empty text is one token. Only a
     document of over ``max_tokens`` is cut: its first piece takes the remainder and all others are full. Every row is
     a document of its own, whether its id is null or repeated. Other columns are ignored. ``tokenizer_file`` is a
-    JSON file of the ``tokenizers`` library, which every executor must be able to open under that path.
+    local JSON file of the ``tokenizers`` library; its content is sent to the executors.
     """
-    cut = partial(_cut_into_pieces, tokenizer_file=tokenizer_file, max_tokens=max_tokens, end_id=end_id)
+    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    cut = partial(_cut_into_pieces, definition=definition, max_tokens=max_tokens, end_id=end_id)
     texts = docs.select(docs["doc_id"].cast("long"), "text")
-    return map_slices(texts, "text", cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_partitions(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
@@ -44,26 +49,64 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
-class TextEncoder(dict[str, bytes]):
-    """A tokenizer that remembers the ids of the words it has seen, where that cannot change the result."""
+class TextEncoder:
+    """Passes each distinct word to the tokenizer once and remembers its ids, where that cannot change the result."""
 
-    def __init__(self, tokenizer_file: str) -> None:
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
+    def __init__(self, definition: str) -> None:
+        self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_chunk = _splits_between_chunks(self._tokenizer)
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text, without added special tokens."""
-        return b"".join(map(self.__getitem__, _CHUNK.findall(text))) if self._by_chunk else self[text]
-
-    def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self._tokenizer.encode(chunk, add_special_tokens=False).ids, ID_TYPE).tobytes()
-        if len(chunk) <= _LONGEST_REMEMBERED:
-            if len(self) >= _REMEMBERED_CHUNKS:
-                self.clear()
-            self[chunk] = ids
-        return ids
+        self._known, self._known_ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.uint32()))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts end to end, without added special tokens, and their bounds. Null is empty."""
+        data, bounds = from_binaries(texts.fill_null("").cast(pa.large_binary()))
+        is_cut = _chunk_starts(data) if self._by_chunk else np.zeros(len(data) + 1, bool)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        distinct = chunks.dictionary_encode()
+        ids, chunk_bounds = from_lists(self._ids_of(distinct.dictionary).take(distinct.indices))
+        return ids.to_numpy().astype(ID_TYPE, copy=False), chunk_bounds[np.searchsorted(cuts, bounds)]
+
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        """The list of ids of each of the distinct chunks. Short new ones are remembered while there is room."""
+        # Hashing the chunks and probing with the known ones needs a far smaller table than the other way round.
+        places = pc.index_in(self._known, value_set=chunks).fill_null(-1).to_numpy()
+        rows = np.full(len(chunks), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = chunks.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(new))
+
+        tokenized = map(self._tokenize, batched(new.to_pylist(), _NEW_CHUNKS_AT_ONCE))
+        known, known_ids = pa.concat_arrays([self._known, new]), pa.concat_arrays([self._known_ids, *tokenized])
+        if len(self._known) < _REMEMBERED_CHUNKS:
+            is_short = pc.less_equal(pc.binary_length(known), _LONGEST_REMEMBERED)
+            self._known, self._known_ids = known.filter(is_short), known_ids.filter(is_short)
+        return known_ids.take(rows)
+
+    def _tokenize(self, chunks: tuple[bytes, ...]) -> pa.Array:
+        texts = [chunk.decode(errors="replace") for chunk in chunks]
+        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(chunks))
+        return to_lists(np.array(encoding.ids, np.uint32), bounds_of(counts))
+
+
+def _chunk_starts(data: np.ndarray) -> np.ndarray:
+    """Flags for positions in UTF-8 text at which a byte-level tokenizer starts anew, whatever else the text holds.
+
+    That is at white space after anything else, and at a full stop or comma after a letter. Characters whose class is
+    not plain from their bytes are left uncut.
+    """
+    flags = np.zeros(len(data) + 1, bool)
+    second_before, before, current = data[:-2], data[1:-1], data[2:]
+    # No character of two bytes from U+00C0 on is white space.
+    after_visible = (before > ord(" ")) & (before <= ord("~")) | (second_before >= 0xC3) & (second_before <= 0xDF)
+    after_letter = (before >= ord("a")) & (before <= ord("z"))
+    is_space, is_mark = ((current == ord(one)) | (current == ord(other)) for one, other in (" \n", ".,"))
+    flags[2:-1] = is_space & after_visible | is_mark & after_letter
+    return flags
 
 
 def _splits_between_chunks(tokenizer: Tokenizer) -> bool:
@@ -79,16 +122,19 @@ def _splits_between_chunks(tokenizer: Tokenizer) -> bool:
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_file: str) -> TextEncoder:
-    return TextEncoder(tokenizer_file)
-
-
-def _cut_into_pieces(batch: pa.RecordBatch, tokenizer_file: str, max_tokens: int, end_id: int) -> Columns:
-    encoder, ending = _encoder(tokenizer_file), np.array([end_id], ID_TYPE).tobytes()
-    pieces = []
-    for doc_id, text in zip(batch["doc_id"].to_pylist(), texts_of(batch)):
-        ids = encoder.encode(text) + ending
-        cuts = [0, *reversed(range(len(ids) // ID_TYPE.itemsize, 0, -max_tokens))]
-        for number, (start, end) in enumerate(pairwise(cuts)):
-            pieces.append((doc_id, number, start, end - start, ids[start * ID_TYPE.itemsize : end * ID_TYPE.itemsize]))
-    return dict(zip(("doc_id", "piece", "start", "length", "ids"), zip(*pieces)))
+def _encoder(definition: str) -> TextEncoder:
+    return TextEncoder(definition)
+
+
+def _cut_into_pieces(
+    batches: Iterator[pa.RecordBatch], definition: Broadcast, max_tokens: int, end_id: int
+) -> Iterator[Columns]:
+    ending = np.array([end_id], ID_TYPE)
+    for batch in slices(batches, "text", _BYTES_AT_ONCE):
+        all_ids, bounds = _encoder(definition.value).encode(batch["text"])
+        pieces = []
+        for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), np.split(all_ids, bounds[1:-1])):
+            ids = np.concatenate([text_ids, ending])
+            for number, (start, end) in enumerate(pairwise([0, *reversed(range(len(ids), 0, -max_tokens))])):
+                pieces.append((doc_id, number, start, end - start, ids[start:end].tobytes()))
+        yield dict(zip(("doc_id", "piece", "start", "length", "ids"), zip(*pieces)))
