@@ -37,7 +37,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     # Full pieces alone may be most of the corpus, so each length is numbered in lanes that run side by side.
     earlier_lanes = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.piece")) - 1
-    numbered = stored.join(lanes.select("length", "lane", earlier_lanes.alias("earlier")), ["length", "lane"])
+    # The numbering needs the shuffle of this join anyway, so a broadcast of the lanes would save nothing.
+    starts = lanes.select("length", "lane", earlier_lanes.alias("earlier")).hint("merge")
+    numbered = stored.join(starts, ["length", "lane"])
     numbered = numbered.select("length", "row", (F.col("earlier") + in_lane).alias("number"))
 
     schema = pa.schema([(name, pa.int64()) for name in _SLOT_COLUMNS])
@@ -51,7 +53,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``, its ``length``, its ``ids`` end to end, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Per ``sequence_id``, its ``length``, its ``ids`` end to end, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")
