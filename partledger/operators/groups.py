@@ -78,7 +78,7 @@ class OrderedGroups:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> "OrderedGroups":
-        """Find the groups with more rows than ``spark.partledger.maxGroupRows``, and store their keys if there are any."""
+        """Find the groups with more rows than ``spark.partledger.maxGroupRows``, and store their keys, if any."""
         limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
         oversized = rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count")
         return cls(keys, order, None if oversized.isEmpty() else materialize(oversized))
