@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping
+from itertools import accumulate, pairwise
 from types import SimpleNamespace
 
 import numpy as np
@@ -21,7 +22,7 @@ def zero_weights(layout: Layout) -> np.ndarray:
 
 def named_views(weights: np.ndarray, layout: Layout) -> SimpleNamespace:
     """The arrays of a model by name, as writable views of its flat vector."""
-    parts = np.split(weights, np.cumsum([math.prod(shape) for shape in layout.values()])[:-1])
+    parts = [weights[start:end] for start, end in pairwise(accumulate(map(math.prod, layout.values()), initial=0))]
     return SimpleNamespace(**{name: part.reshape(shape) for (name, shape), part in zip(layout.items(), parts)})
 
 

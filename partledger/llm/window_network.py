@@ -1,7 +1,7 @@
 """A small network that predicts the masked symbol in the middle of a window from those on both sides.
 
-The neighbours' embeddings feed one hidden layer. The softmax has two steps, first a group of symbols and then a member
-of that group, so a prediction costs two square roots of the number of symbols.
+The neighbours' embeddings feed one layer of rectified units. The softmax has two steps, first a group of symbols and
+then a member of that group, so a prediction costs two square roots of the number of symbols.
 """
 
 from dataclasses import dataclass
@@ -28,14 +28,13 @@ class NetworkShape:
 
     @property
     def layout(self) -> Layout:
+        """The last column of both output layers is their bias."""
         return {
             "embeddings": (self.symbols + 1, self.embedding),
             "to_hidden": (self.hidden, 2 * self.reach * self.embedding),
             "hidden_bias": (self.hidden, 1),
-            "to_group": (self.groups, self.hidden),
-            "group_bias": (self.groups, 1),
-            "to_member": (self.groups, self.groups, self.hidden),
-            "member_bias": (self.groups, self.groups, 1),
+            "to_group": (self.groups, self.hidden + 1),
+            "to_member": (self.groups, self.groups, self.hidden + 1),
         }
 
     def pad(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,9 +51,9 @@ def initial_weights(shape: NetworkShape, symbol_counts: np.ndarray) -> np.ndarra
     parts = named_views(weights, shape.layout)
     parts.embeddings[:] = chance.normal(0, 0.3, parts.embeddings.shape)
     parts.to_hidden[:] = chance.normal(0, parts.to_hidden.shape[1] ** -0.5, parts.to_hidden.shape)
-    counts = symbol_counts.reshape(parts.member_bias.shape) + 0.1
-    parts.member_bias[:] = np.log(counts / counts.sum(axis=1, keepdims=True))
-    parts.group_bias[:] = np.log(counts.sum(axis=1) / counts.sum())
+    counts = symbol_counts.reshape(shape.groups, shape.groups) + 0.1
+    parts.to_member[:, :, -1] = np.log(counts / counts.sum(axis=1, keepdims=True))
+    parts.to_group[:, -1] = np.log(counts.sum(axis=1) / counts.sum())
     return weights
 
 
@@ -64,55 +63,50 @@ class Prediction:
     def __init__(self, shape: NetworkShape, weights: np.ndarray, padded: np.ndarray, positions: np.ndarray) -> None:
         self._shape, self._parts = shape, named_views(weights, shape.layout)
         self._order = np.argsort((padded[positions] // shape.groups).astype(np.uint16), kind="stable")
-        positions, parts = positions[self._order], self._parts
+        positions, parts, count = positions[self._order], self._parts, len(positions)
         groups, members = np.divmod(padded[positions], shape.groups)
-        columns = np.arange(len(positions))
-        self._true_groups, self._true_members = (groups, columns), (members, columns)
-        self._spans = [slice(*ends) for ends in pairwise(np.searchsorted(groups, np.arange(shape.groups + 1)))]
-
-        self._neighbours = padded[positions[:, None] + np.r_[-shape.reach : 0, 1 : shape.reach + 1]]
-        self._inputs = parts.embeddings.take(self._neighbours, axis=0).reshape(len(positions), -1)
-        self._hidden = np.tanh(parts.to_hidden @ self._inputs.T + parts.hidden_bias)
-        self._group_chances = _softmax(parts.to_group @ self._hidden + parts.group_bias)
-        logits = np.empty_like(self._group_chances)
-        for group, span in enumerate(self._spans):
-            logits[:, span] = parts.to_member[group] @ self._hidden[:, span] + parts.member_bias[group]
-        self._member_chances = _softmax(logits)
+        self._spans = [slice(*ends) for ends in pairwise(groups.searchsorted(np.arange(shape.groups + 1)).tolist())]
+        self._right_answers = np.array([groups, shape.groups + members]) * count + np.arange(count)
+
+        self._neighbours = padded.take(np.r_[-shape.reach : 0, 1 : shape.reach + 1][:, None] + positions)
+        self._inputs = parts.embeddings.take(self._neighbours.T, axis=0).reshape(count, -1)
+        self._hidden = np.ones((shape.hidden + 1, count), weights.dtype)
+        units = np.matmul(parts.to_hidden, self._inputs.T, out=self._hidden[:-1])
+        units += parts.hidden_bias
+        np.maximum(units, 0, out=units)
+
+        # The first half of this array is the softmax over groups, the second that over the members of the right group.
+        self._odds = odds = np.empty((2, shape.groups, count), weights.dtype)
+        np.matmul(parts.to_group, self._hidden, out=odds[0])
+        for to_member, span in zip(parts.to_member, self._spans):
+            np.matmul(to_member, self._hidden[:, span], out=odds[1, :, span])
+        odds -= odds.max(axis=1, keepdims=True)
+        self._totals = np.exp(odds, out=odds).sum(axis=1)
 
     def log_probabilities(self) -> np.ndarray:
         """The natural logarithm of each masked symbol's probability, in the order of the positions."""
-        result = np.empty(len(self._order))
-        steps = (self._group_chances[self._true_groups], self._member_chances[self._true_members])
-        result[self._order] = np.log(np.maximum(steps, np.finfo(np.float32).tiny)).sum(axis=0)
+        result, chances = np.empty(len(self._order)), self._odds.take(self._right_answers) / self._totals
+        result[self._order] = np.log(np.maximum(chances, np.finfo(np.float32).tiny)).sum(axis=0)
         return result
 
     def gradient(self) -> np.ndarray:
         """The gradient of the mean negative log probability, laid out like the weights."""
-        gradient = zero_weights(self._shape.layout)
-        slopes, parts = named_views(gradient, self._shape.layout), self._parts
-        group_errors, member_errors = self._group_chances.copy(), self._member_chances.copy()
-        group_errors[self._true_groups] -= 1
-        member_errors[self._true_members] -= 1
-
-        slopes.to_group[:] = group_errors @ self._hidden.T
-        slopes.group_bias[:, 0] = group_errors.sum(axis=1)
-        hidden_errors = parts.to_group.T @ group_errors
-        for group, span in enumerate(self._spans):
-            slopes.to_member[group] = member_errors[:, span] @ self._hidden[:, span].T
-            slopes.member_bias[group, :, 0] = member_errors[:, span].sum(axis=1)
-            hidden_errors[:, span] += parts.to_member[group].T @ member_errors[:, span]
-
-        hidden_errors *= 1 - self._hidden**2
+        gradient, shape = zero_weights(self._shape.layout), self._shape
+        slopes, parts = named_views(gradient, shape.layout), self._parts
+        errors = self._odds * (1 / self._totals[:, None])
+        errors.ravel()[self._right_answers] -= 1
+
+        slopes.to_group[:] = errors[0] @ self._hidden.T
+        hidden_errors = np.empty_like(self._hidden[:-1])
+        for to_member, member_slopes, span in zip(parts.to_member, slopes.to_member, self._spans):
+            member_slopes[:] = errors[1, :, span] @ self._hidden[:, span].T
+            np.matmul(to_member[:, :-1].T, errors[1, :, span], out=hidden_errors[:, span])
+        hidden_errors += parts.to_group[:, :-1].T @ errors[0]
+        hidden_errors *= self._hidden[:-1] > 0
+
         slopes.to_hidden[:] = hidden_errors @ self._inputs
         slopes.hidden_bias[:, 0] = hidden_errors.sum(axis=1)
-        input_errors = (hidden_errors.T @ parts.to_hidden).reshape(-1, self._shape.embedding)
-        slopes.embeddings[:] = sum_rows_by(self._neighbours.ravel(), input_errors, len(parts.embeddings))
+        by_dimension = parts.to_hidden.reshape(shape.hidden, -1, shape.embedding).T.reshape(-1, shape.hidden)
+        input_errors = (by_dimension @ hidden_errors).reshape(shape.embedding, -1)
+        slopes.embeddings[:] = sum_rows_by(self._neighbours.ravel(), input_errors.T, len(parts.embeddings))
         return gradient / len(self._order)
-
-
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    """Turn each column into probabilities, in place."""
-    logits -= logits.max(axis=0)
-    np.exp(logits, out=logits)
-    logits *= 1 / logits.sum(axis=0)
-    return logits
