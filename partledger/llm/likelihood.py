@@ -142,8 +142,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _vocabulary(counts: DataFrame, own_symbols: int, broadcast_tokens: int) -> Vocabulary:
-    commonest = counts.orderBy(F.desc("count"), "token").limit(broadcast_tokens).toArrow()
-    commonest = commonest.sort_by([("count", "descending"), ("token", "ascending")])
+    commonest = _commonest(counts, broadcast_tokens).sort_by([("count", "descending"), ("token", "ascending")])
     tokens, token_counts = commonest["token"].to_numpy(), commonest["count"].to_numpy()
     endings = counts.groupBy(F.pmod("token", F.lit(_ENDINGS))).agg(F.sum("count")).toArrow()
     ending_counts = np.bincount(endings[0].to_numpy(), endings[1].to_numpy(), _ENDINGS)
@@ -151,6 +150,16 @@ def _vocabulary(counts: DataFrame, own_symbols: int, broadcast_tokens: int) -> V
     return Vocabulary(pd.Index(tokens), token_counts, own_symbols, ending_counts)
 
 
+def _commonest(counts: DataFrame, limit: int) -> pa.Table:
+    """A coarse histogram first rules out low counts, or one task would have to merge a full list per partition."""
+    level = F.floor(8 * F.log2("count"))
+    token_count, lowest_level = 0, 0
+    for lowest_level, tokens in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        if (token_count := token_count + tokens) >= limit:
+            break
+    return counts.where(level >= lowest_level).orderBy(F.desc("count"), "token").limit(limit).toArrow()
+
+
 def _train_copy(
     batches: Iterator[pa.RecordBatch],
     shape: NetworkShape,
