@@ -1,9 +1,10 @@
 """The few file system calls that the jobs need, made through Hadoop so that any cluster path works."""
 
 import uuid
+from collections.abc import Iterable
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The write option that ``is_complete`` depends on; some clusters turn it off by default.
 SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -34,6 +35,17 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def first_parquet_file_has(rows: DataFrame, columns: Iterable[str]) -> bool:
+    """Whether the first file that the frame reads, if it reads any, has all the columns. Only its footer is read."""
+    files, jvm = rows._jdf.inputFiles(), rows.sparkSession._jvm
+    if not len(files):
+        return True
+    location = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(files[0]))
+    reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(rows.sparkSession._jsc.hadoopConfiguration(), location)
+    return all(map(footer.getFileMetaData().getSchema().containsField, columns))
+
+
 def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file. It is an error if the path exists."""
     system, location = _locate(spark, path)

@@ -114,9 +114,12 @@ class Extracts(Mapping[str, DataFrame]):
         columns, path = TABLES[table], self.locate(table)
         if path.endswith(".csv"):
             return read_typed_csv(self.spark, path, columns)
-        # Under the declared schema, an absent column would just read as null.
-        _require_columns(self.spark.read.parquet(path), columns, path)
-        return self.spark.read.schema(ddl(columns)).parquet(path)
+        rows = self.spark.read.schema(ddl(columns)).parquet(path)
+        # Under the declared schema, an absent column would just read as null. One that the files lack may still be a
+        # partition column, which only Spark's own, slower look at the table can tell.
+        if not filesystem.first_parquet_file_has(rows, columns):
+            _require_columns(self.spark.read.parquet(path), columns, path)
+        return rows
 
     def _find(self, table: str) -> str | None:
         paths = (f"{self.folder}/{table}.{extension}" for extension in ("parquet", "csv"))

@@ -96,6 +96,13 @@ def test_missing_tables_and_columns_are_named(spark, given):
         Extracts(spark, f"{folder}/elsewhere")["bom_item"]
 
 
+def test_a_declared_column_may_be_a_partition_column(spark, given, tmp_path):
+    rows = Extracts(spark, given(plant_material_view=[{"material_id": "A", "plant": "P 1"}]))["plant_material_view"]
+    rows.write.parquet(f"{tmp_path}/by plant/plant_material_view.parquet", partitionBy="plant")
+    reread = Extracts(spark, f"{tmp_path}/by plant")["plant_material_view"]
+    assert values(reread, "material_id", "plant") == [("A", "P 1")]
+
+
 def test_replacing_a_partition_leaves_the_files_of_the_others(spark, output_dir):
     columns = {"text": "string", "day": "date"}
     replace_partitions(frame(spark, columns, [("a", "2024-01-01"), ("b", "2024-01-02")]), output_dir, "day")
