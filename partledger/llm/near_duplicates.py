@@ -59,11 +59,11 @@ def drop_near_duplicates(
     It is the row with the smallest id; rows without an id come last. Of a repeated row, one copy stays.
     """
     _, groups = _grouped_fingerprints(docs, shingle_words, max_distance, tile_side)
-    key, copy = unused_name(docs, "document"), unused_name(docs, "copy")
-    keepers = groups.where(F.col("first_document") == F.col("keeper")).select(F.col("keeper").alias(key))
-    kept = docs.withColumn(key, document_key()).join(keepers, key, "left_semi")
-    numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy("doc_id")))
-    return numbered.where(F.col(copy) == 1).drop(key, copy)
+    key, copy = [unused_name(docs, "place"), unused_name(docs, "text_hash")], unused_name(docs, "copy")
+    keepers = groups.where(F.col("first_document") == F.col("keeper")).select("keeper.*").toDF(*key)
+    keyed = docs.withColumns(dict(zip(key, [document_key().place, document_key().text_hash])))
+    copy_number = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
+    return keyed.join(keepers, key, "left_semi").withColumn(copy, copy_number).where(F.col(copy) == 1).drop(*key, copy)
 
 
 def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
