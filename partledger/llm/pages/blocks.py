@@ -1,17 +1,27 @@
 """Read a page as its sequence of visible text blocks, each with the path of elements that leads to it."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
-from html.parser import HTMLParser
 
-# Elements by how HTML treats them: without an end tag, never shown as text, and flowing within a line.
+from partledger.llm.pages.markup import END, START, read_attributes, read_markup
+
+# Elements by how HTML treats them: without an end tag, never shown as running text, within a line, and on their own.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INVISIBLE_TAGS = frozenset("audio canvas iframe noscript object script style svg template title video".split())
+INVISIBLE_TAGS = frozenset(
+    "annotation audio canvas datalist iframe noscript object script select style svg template textarea title "
+    "video".split()
+)
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr picture q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var".split()
 )
+BLOCK_TAGS = frozenset(
+    "address article aside blockquote button caption center dd details dialog dir div dl dt fieldset figcaption figure "
+    "footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol option p pre search section summary table "
+    "tbody td tfoot th thead tr ul".split()
+)
+_TEXT_TAGS = frozenset("h1 h2 h3 h4 h5 h6 p pre".split())
 
 # The open elements that a start tag ends although their end tags are missing, besides any paragraph.
 _ENDED_BY = {
@@ -48,72 +58,113 @@ class Block:
     container: Container
 
 
+@dataclass(eq=False, slots=True)
+class _OpenElement:
+    """An element whose start tag has been read within the container ``outer``."""
+
+    tag: str
+    outer: Container
+    is_inline: bool
+    hides: bool
+    has_ended: bool = False
+
+
 def read_blocks(html: str) -> list[Block]:
     """The blocks of a page, in order. Broken markup is mended much as browsers do."""
     reader = _BlockReader()
-    # Browsers take every marked section for a comment, while the parser gives up at those that it does not know.
-    reader.feed(html.replace("<![", "<!-["))
-    reader.close()
+    for kind, value, attributes in read_markup(html):
+        if kind == START:
+            reader.start_element(value, read_attributes(attributes) if attributes else {})
+        elif kind == END:
+            reader.end_element(value)
+        else:
+            reader.add_text(value)
     reader.end_block()
     return reader.blocks
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     def __init__(self) -> None:
-        super().__init__()
         self.blocks: list[Block] = []
         self._container = Container("body", None, frozenset())
-        self._open: list[tuple[str, bool, Container]] = []
-        self._open_counts: Counter[str] = Counter()
+        self._open: list[_OpenElement] = []
+        self._open_by_tag: defaultdict[str, list[_OpenElement]] = defaultdict(list)
         self._hiding = 0
         self._parts: list[str] = []
         self._linked_chars = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_element(self, tag: str, attributes: dict[str, str]) -> None:
         if tag == "br":
-            self.handle_data(" ")
+            self.add_text(" ")
         elif tag == "hr":
-            self.end_block()
+            self._break_line()
         if tag in VOID_TAGS or tag in ("html", "head", "body"):
             return
-        is_block = tag not in INLINE_TAGS and tag not in INVISIBLE_TAGS
         if tag == "a":
-            self.handle_endtag("a")
-        if is_block:
+            self.end_element("a")
+        is_inline = self._flows_inline(tag)
+        if not is_inline and tag not in INVISIBLE_TAGS:
             while self._container.tag == "p" or self._container.tag in _ENDED_BY.get(tag, ()):
-                self.handle_endtag(self._container.tag)
-            self.end_block()
-        parent, attributes = self._container, dict(attrs)
-        hides = tag in INVISIBLE_TAGS or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-        self._open.append((tag, bool(hides), parent))
-        self._open_counts[tag] += 1
-        self._hiding += bool(hides)
-        if tag not in INLINE_TAGS:
-            names = " ".join(attributes.get(name) or "" for name in _NAMING_ATTRIBUTES) if attrs else ""
-            own = [tag, *[f".{word.lower()}" for word in _NAME_WORD.findall(names)]]
-            path = parent.path.union(own[: _LONGEST_PATH - len(parent.path)])
-            self._container = Container(tag, parent, path if path != parent.path else parent.path)
-
-    def handle_endtag(self, tag: str) -> None:
-        if not self._open_counts[tag]:
+                self.end_element(self._container.tag)
+            self._break_line()
+        hides = tag in INVISIBLE_TAGS or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+        element = _OpenElement(tag, self._container, is_inline, bool(hides))
+        self._open.append(element)
+        self._open_by_tag[tag].append(element)
+        self._hiding += element.hides
+        if not is_inline:
+            self._container = _child(self._container, tag, attributes)
+
+    def end_element(self, tag: str) -> None:
+        if not self._open_by_tag[tag]:
+            if tag == "br":
+                self.add_text(" ")
+            elif tag == "p":
+                self._break_line()
             return
-        closed = None
-        while closed != tag:
-            closed, hides, parent = self._open.pop()
-            if parent is not self._container:
-                self.end_block()
-            self._container = parent
-            self._open_counts[closed] -= 1
-            self._hiding -= hides
-
-    def handle_data(self, data: str) -> None:
-        if not self._hiding:
-            self._parts.append(data)
-            if self._open_counts["a"]:
-                self._linked_chars += len(data.strip())
+        element = self._open_by_tag[tag][-1]
+        if element.is_inline and element.outer is not self._container:
+            # Blocks that were opened within a link or the like outlive it.
+            self._release(element)
+            return
+        while not element.has_ended:
+            inner = self._open.pop()
+            if not inner.is_inline:
+                self._break_line()
+            if not inner.has_ended:
+                self._release(inner)
+            self._container = inner.outer
+
+    def add_text(self, text: str) -> None:
+        if not self._hiding and (self._parts or text.strip()):
+            self._parts.append(text)
+            if self._open_by_tag["a"]:
+                self._linked_chars += len(text.strip())
 
     def end_block(self) -> None:
-        if self._parts and not self._hiding:
-            if text := " ".join("".join(self._parts).split()):
-                self.blocks.append(Block(text, min(self._linked_chars, len(text)), self._container))
+        if self._parts:
+            text = " ".join("".join(self._parts).split())
+            self.blocks.append(Block(text, min(self._linked_chars, len(text)), self._container))
             self._parts, self._linked_chars = [], 0
+
+    def _break_line(self) -> None:
+        if not self._hiding:
+            self.end_block()
+
+    def _flows_inline(self, tag: str) -> bool:
+        """An element of unknown kind flows with the text that it stands in, and is a container anywhere else."""
+        if tag in BLOCK_TAGS or tag in INVISIBLE_TAGS:
+            return False
+        return tag in INLINE_TAGS or bool(self._parts) or self._container.tag in _TEXT_TAGS
+
+    def _release(self, element: _OpenElement) -> None:
+        element.has_ended = True
+        self._open_by_tag[element.tag].pop()
+        self._hiding -= element.hides
+
+
+def _child(parent: Container, tag: str, attributes: dict[str, str]) -> Container:
+    names = " ".join(attributes.get(name, "") for name in _NAMING_ATTRIBUTES) if attributes else ""
+    own = [tag, *[f".{word.lower()}" for word in _NAME_WORD.findall(names)]]
+    path = parent.path.union(own[: _LONGEST_PATH - len(parent.path)])
+    return Container(tag, parent, path if path != parent.path else parent.path)

@@ -5,6 +5,8 @@ from html import unescape
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from partledger.llm import queries
 from partledger.llm.pages.blocks import read_blocks
@@ -31,6 +33,7 @@ LAYOUTS = {
     "no names": f"""<div class="x1">{LINKS}</div><div class="x2">{ARTICLE}</div>
         <div class="x3"><h3>More stories</h3>{LINKS}</div><div class="x4">&copy; 2024 The Daily Span</div>""",
 }
+SOUP_TAGS = "<a> <b> <br> <div> <li> <option> <p> <td> <tr> <x-card>".split()
 
 
 def pages(spark, rows):
@@ -60,6 +63,49 @@ def test_blocks(html, expected):
     assert [block.text for block in read_blocks(html)] == expected
 
 
+@pytest.mark.parametrize(
+    ("html", "expected"),
+    [
+        pytest.param("<p>a<a href='x", ["a"], id="cut off in a tag"),
+        pytest.param("<p>a<!-- <p>b", ["a"], id="cut off in a comment"),
+        pytest.param("<p>a<script>b", ["a"], id="cut off in a script"),
+        pytest.param(f"a&#{'1' * 5000};b&#{'0' * 5000}67;", ["a\ufffdbC"], id="long references"),
+        pytest.param("<P TITLE='a > b' x=it's>c<!-->d<!-- > --!>e</P>", ["cde"], id="brackets that close nothing"),
+        pytest.param("<p>a<script src='x'/>b<SCRIPT>1<2</Script >c", ["abc"], id="script endings"),
+        pytest.param("<p>a<textarea></p></textarea><select><option>x</select>b", ["ab"], id="form controls"),
+        pytest.param("<div>a</br>b</p>c</div>", ["a b", "c"], id="stray end tags"),
+        pytest.param("<b><p>one</b> two</p>three", ["one two", "three"], id="misnested"),
+        pytest.param("<li>a <x-term>b</x-term> <math><mi>c</mi></math>", ["a b c"], id="unknown within a line"),
+        pytest.param("<x-card>a</x-card> <x-card>b</x-card>", ["a", "b"], id="unknown on their own"),
+    ],
+)
+def test_damaged_or_unusual_markup(html, expected):
+    assert [block.text for block in read_blocks(html)] == expected
+
+
+@pytest.mark.parametrize("opening", ["<a ", "<a b='", "<!--", "</", "<?"])
+def test_markup_that_never_closes_is_read_once(opening):
+    assert [block.text for block in read_blocks("<p>a" + opening * 200_000)] == ["a"]
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from([*SOUP_TAGS, *[tag.replace("<", "</") for tag in SOUP_TAGS], "x", "y", " "])))
+def test_no_nesting_of_visible_elements_loses_text(parts):
+    texts = [block.text for block in read_blocks("".join(parts))]
+    assert all(texts) and "".join(texts).replace(" ", "") == "".join(filter(str.isalpha, parts))
+
+
+def test_an_anchor_that_is_never_closed_does_not_end_the_article():
+    blocks = read_blocks("<a name=top><article><p><a href=/news/>one</a> two<p>three")
+    assert [(block.text, block.linked_chars) for block in blocks] == [("one two", 3), ("three", 0)]
+    assert all("article" in block.container.path for block in blocks)
+
+
+def test_text_before_an_unclosed_picture_keeps_its_own_path():
+    (block,) = read_blocks("<p>a<svg></p>")
+    assert block.container.path == {"p"}
+
+
 def test_a_block_knows_its_path_and_its_links():
     (block,) = read_blocks("<div id='mainMenu' class='top-bar'><p>see <a href='/'>this</a>")
     assert block.container.path == {"div", "p", ".main", ".menu", ".top", ".bar"} and block.linked_chars == 4
