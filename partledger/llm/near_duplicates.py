@@ -18,9 +18,9 @@ from xxhash import xxh64_intdigest
 from partledger.llm import golay
 from partledger.llm.arrays import from_lists, owners_of
 from partledger.llm.documents import document_key, unused_name
-from partledger.llm.tasks import Columns, map_partitions, store, text_function
+from partledger.llm.tasks import Columns, map_partitions, store, store_counting, text_function
 from partledger.operators.graph import connected_components
-from partledger.operators.joins import join_summary
+from partledger.operators.joins import hide_partitioning, join_summary
 
 SHINGLE_WORDS = 3
 SHINGLE_SEED = 42
@@ -56,14 +56,22 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row, with all its columns, of each group of ``near_duplicate_groups``.
 
-    It is the row with the smallest id; rows without an id come last. Of a repeated row, one copy stays.
+    It is the row with the smallest id; rows without an id come last. Of a repeated row, one copy stays: each task
+    drops its own copies first, so they never gather in one.
     """
-    _, groups = _grouped_fingerprints(docs, shingle_words, max_distance, tile_side)
-    key, copy = [unused_name(docs, "place"), unused_name(docs, "text_hash")], unused_name(docs, "copy")
-    keepers = groups.where(F.col("first_document") == F.col("keeper")).select("keeper.*").toDF(*key)
-    keyed = docs.withColumns(dict(zip(key, [document_key().place, document_key().text_hash])))
-    copy_number = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
-    return keyed.join(keepers, key, "left_semi").withColumn(copy, copy_number).where(F.col(copy) == 1).drop(*key, copy)
+    prints, groups = _grouped_fingerprints(docs, shingle_words, max_distance, tile_side)
+    key, is_repeated = unused_name(docs, "document"), F.col("count") > 1
+    chosen = groups.where(F.col("first_document") == F.col("keeper")).select(F.col("keeper").alias("document"))
+    counted = chosen.join(prints.groupBy("document").count(), "document").withColumnRenamed("document", key)
+    keepers, repeated_count = store_counting(counted, is_repeated)
+
+    def rows_of(some: DataFrame) -> DataFrame:
+        return docs.withColumn(key, document_key()).join(some.select(key), key, "left_semi")
+
+    kept = rows_of(keepers.where(~is_repeated))
+    if repeated_count:
+        kept = kept.unionByName(hide_partitioning(rows_of(keepers.where(is_repeated)), [key]).dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:

@@ -10,6 +10,7 @@ from xxhash import xxh64_intdigest
 from partledger.llm import golay, queries
 from partledger.llm.near_duplicates import drop_near_duplicates, fingerprint, fingerprint_links, near_duplicate_groups
 from tests.llm.support import documents, prose, table
+from tests.support.plans import physical_plan
 from tests.support.tables import values
 
 ALL_BITS = 2**64 - 1
@@ -98,6 +99,17 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert values(kept) == values(documents(spark, [(3, ""), (7, prose(1)), (None, prose(2)), (7, prose(3))]))
 
 
+def test_the_copies_of_a_much_repeated_row_are_dropped_by_several_tasks(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    rows = [(seed, prose(seed)) for seed in range(20)]
+    kept = drop_near_duplicates(documents(spark, rows + rows[:1] * 5000))
+    assert sorted((row.doc_id, row.text) for row in kept.collect()) == rows
+    assert physical_plan(kept).count("Join(skew=true)") == 2
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
