@@ -24,10 +24,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
     ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length is refused. All
     columns are kept, except that an existing ``sequence_id`` or ``offset`` is replaced. Null ids and repeated rows get
-    places of their own, pieces of equal length are dealt by a hash of their ids, and no rows give no rows.
+    places of their own, and no rows give no rows. Pieces of equal length are dealt by a hash of their ids and of the
+    partition that they come from, so that even those with one id, or none, are numbered by many tasks.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    lane = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shuffle_partitions(pieces)))
+    lane = F.pmod(F.xxhash64("doc_id", "piece", F.spark_partition_id()), F.lit(shuffle_partitions(pieces)))
     stored = store(pieces.select(F.col("length").cast("long"), lane.alias("lane"), F.struct("*").alias("row")))
     if stored.where(~F.coalesce(F.col("length").between(1, capacity), F.lit(False))).take(1):
         raise ValueError(f"Every piece must have a length from 1 to {capacity}.")

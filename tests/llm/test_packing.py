@@ -106,6 +106,12 @@ def test_odd_documents_come_back_from_the_sequences(spark, tokenizer):
     assert read_back == expected
 
 
+def test_equal_pieces_without_an_id_are_numbered_in_several_lanes(spark):
+    packed = pack_pieces(table(spark, "doc_id long, piece int, length long", [(None, 0, 4)] * 800, 16), capacity=16)
+    assert sequence_lengths(packed) == [16] * 200
+    assert spark.read.schema("lane long").parquet(*packed.inputFiles()).distinct().count() >= 4
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack_pieces(token_pieces(documents(spark, []), default_tokenizer_file())).isEmpty()
 
