@@ -62,11 +62,11 @@ def drop_near_duplicates(
     prints, groups = _grouped_fingerprints(docs, shingle_words, max_distance, tile_side)
     key, is_repeated = unused_name(docs, "document"), F.col("count") > 1
     chosen = groups.where(F.col("first_document") == F.col("keeper")).select(F.col("keeper").alias("document"))
-    counted = chosen.join(prints.groupBy("document").count(), "document").withColumnRenamed("document", key)
+    counted = chosen.join(_shuffled(prints.groupBy("document").count()), "document").withColumnRenamed("document", key)
     keepers, repeated_count = store_counting(counted, is_repeated)
 
     def rows_of(some: DataFrame) -> DataFrame:
-        return docs.withColumn(key, document_key()).join(some.select(key), key, "left_semi")
+        return docs.withColumn(key, document_key()).join(_shuffled(some.select(key)), key, "left_semi")
 
     kept = rows_of(keepers.where(~is_repeated))
     if repeated_count:
@@ -101,7 +101,7 @@ def fingerprint_links(
     keyed = map_partitions(fingerprints.select("fingerprint"), _golay_keys, "key long, fingerprint long")
     shared = keyed.groupBy("key").count().where("count > 1")
     slice_count = F.ceil(F.col("count") / tile_side)
-    members = join_summary(keyed, shared, "key").select(
+    members = join_summary(keyed, _shuffled(shared), "key").select(
         "key",
         "fingerprint",
         F.pmod(F.xxhash64("fingerprint"), slice_count).alias("own"),
@@ -126,12 +126,21 @@ def _grouped_fingerprints(
         prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.min("document").alias("first_document"))
     )
     components = connected_components(store(fingerprint_links(distinct, max_distance, tile_side)))
-    labelled = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    labelled = distinct.join(_shuffled(components.withColumnRenamed("node", "fingerprint")), "fingerprint", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "fingerprint"))
     leaders = labelled.groupBy("component").agg(
         F.min("first_id").alias("component_id"), F.min("first_document").alias("keeper")
     )
-    return prints, join_summary(labelled, leaders, "component")
+    return prints, join_summary(labelled, _shuffled(leaders), "component")
+
+
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting either side of the next join, since both grow with the corpus.
+
+    Spark judges a side by the Parquet files that it comes from. Those of the fingerprints are small, but each
+    fingerprint becomes dozens of keys, which a broadcast would gather on the driver.
+    """
+    return rows.hint("merge")
 
 
 def _fingerprints(texts: list[str], shingle_words: int) -> list[int]:

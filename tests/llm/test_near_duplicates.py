@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 from partledger.llm import golay, queries
 from partledger.llm.near_duplicates import drop_near_duplicates, fingerprint, fingerprint_links, near_duplicate_groups
 from tests.llm.support import documents, prose, table
-from tests.support.plans import physical_plan
+from tests.support.plans import physical_plan, written_plans
 from tests.support.tables import values
 
 ALL_BITS = 2**64 - 1
@@ -117,3 +117,12 @@ def test_no_documents_give_no_groups(spark):
 def test_a_distance_that_the_keys_do_not_cover_is_refused(spark):
     with pytest.raises(ValueError, match="from 0 to 3"):
         fingerprint_links(table(spark, "fingerprint long", []), max_distance=4)
+
+
+def test_dropping_broadcasts_neither_the_keys_nor_the_kept_documents(spark):
+    docs = documents(spark, [(number, prose(number % 20)) for number in range(30)])
+    with written_plans(spark) as plans:
+        kept = drop_near_duplicates(docs)
+    (linking,) = [plan for plan in plans if "golay_keys" in plan]
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(20))
+    assert "Broadcast" not in linking + plans[-1] + physical_plan(kept)

@@ -1,6 +1,10 @@
 """Look at the plans that Spark makes."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 
 def physical_plan(result: DataFrame) -> str:
@@ -8,6 +12,21 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gather the physical plans of all frames that are written inside the block, intermediate tables included."""
+    frame_type, plans = type(spark.range(0)), []
+    open_writer = frame_type.write.fget
+
+    def noting(rows: DataFrame):
+        plans.append(physical_plan(rows))
+        return open_writer(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "write", property(noting))
+        yield plans
+
+
 def rows_scanned(result: DataFrame) -> int:
     """Run the frame and return the number of rows that its file scans delivered."""
 
