@@ -45,7 +45,7 @@ def near_duplicate_groups(
     ``component_id`` is null if its group has no id at all. Other columns are ignored, and no rows give no rows.
     """
     prints, groups = _grouped_fingerprints(docs, shingle_words, max_distance, tile_side)
-    return join_summary(prints, groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return join_summary(prints, _shuffled(groups), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

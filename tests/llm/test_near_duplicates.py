@@ -126,3 +126,9 @@ def test_dropping_broadcasts_neither_the_keys_nor_the_kept_documents(spark):
     (linking,) = [plan for plan in plans if "golay_keys" in plan]
     assert sorted(row.doc_id for row in kept.collect()) == list(range(20))
     assert "Broadcast" not in linking + plans[-1] + physical_plan(kept)
+
+
+def test_groups_reach_their_documents_without_a_broadcast(spark):
+    groups = near_duplicate_groups(documents(spark, [(number, prose(number % 20)) for number in range(30)]))
+    assert {row.doc_id: row.component_id for row in groups.collect()} == {number: number % 20 for number in range(30)}
+    assert "Broadcast" not in physical_plan(groups)
