@@ -2,10 +2,12 @@
 
 The search is exact without scoring every active material. The model's score never falls when a similarity rises.
 Among materials that share no word and no parent with a component, the best are therefore its neighbours in cost.
-These set a bar, and a material that shares a word or a parent is fetched only if it could pass that bar.
+These set a bar. Materials that share a parent or a word are compared inside a join, which lets out only the pairs that
+could pass that bar. They come in random batches of growing size, and each batch raises the bar for the next, so a
+component keeps few pairs of any batch however many materials share its words.
 """
 
-from itertools import product
+from itertools import pairwise, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,10 +22,23 @@ from partledger.operators.learning.logistic import fit_probability
 from partledger.operators.materials.lifecycle import is_active, is_unavailable
 from partledger.operators.materials.obsolescence import approved_alternates
 from partledger.parallel import run_together
-from partledger.scratch import materialize
+from partledger.scratch import LoopPasses, materialize, materialize_measuring
 
 FEATURES = ("description_similarity", "context_similarity", "cost_similarity", "same_type", "same_unit")
 
+_PAIR = ["material_id", "alternate_id"]
+_RANKED_BY = ["score", "description_similarity"]
+_ATTRIBUTES = ["material_type", "uom", "cost", "word_count", "parent_count"]
+
+# The first batch has at most about so many offers of any one trait, and each further one multiplies the offers seen.
+_FIRST_BATCH_OFFERS = 64
+_BATCH_GROWTH = 8
+# A description of more words is filed under each of them with the partner _WORDY, not under every two of them.
+_PAIRED_WORDS = 8
+_WORDY = -1
+# Pairs that never leave their join are cheap, so only a key with this many is worth dealing over several tasks.
+_BUSY_PAIRS = 50_000_000
+
 
 def suggest_substitutes(materials: DataFrame, edges: DataFrame, designs: DataFrame, count: int = 3) -> DataFrame:
     """The best ``count`` active materials for each unavailable component of the edges without a usable alternate.
@@ -44,9 +59,11 @@ class SubstituteModel:
             lambda: materialize(approved_alternates(materials, designs).where("material_id != alternate_id")),
         )
         self._profiles = materialize(_profiles(materials, self._links, approved))
-        self._score, self._shelves = run_together(
-            materials.sparkSession, lambda: self._fit(approved), lambda: _shelves(self._profiles, self._links)
+        involved = self._profiles.where("needs_substitute OR can_substitute")
+        self._score, self._shelves, (self._worded, self._word_batches) = run_together(
+            materials.sparkSession, lambda: self._fit(approved), lambda: _shelves(involved), lambda: _by_word(involved)
         )
+        self._uses, self._parent_batches = _by_parent(self._worded, self._links)
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add the ``FEATURES`` and the ``score`` to pairs of ``material_id`` and ``alternate_id``."""
@@ -54,16 +71,19 @@ class SubstituteModel:
 
     def best(self, count: int) -> DataFrame:
         """The ``count`` highest-scoring active materials of each component that needs a substitute."""
-        best_first = Window.partitionBy("material_id").orderBy(F.desc("score"), F.desc(FEATURES[0]), "alternate_id")
+        passes = LoopPasses()
 
-        def leading(scored: DataFrame) -> DataFrame:
-            return scored.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= count)
+        def keep_leaders(*scored: DataFrame) -> DataFrame:
+            pairs = union_all(scored).groupBy(*_PAIR).agg(*[F.max(name).alias(name) for name in _RANKED_BY])
+            return passes.store(_leading(pairs, count))[0]
 
-        leaders = materialize(leading(self.score(_cost_neighbours(self._shelves, count))))
-        bars = leaders.where(F.col("position") == count).select("material_id", F.col("score").alias("bar"))
-        challengers = self._challengers(bars).join(leaders, ["material_id", "alternate_id"], "left_anti")
+        leaders = keep_leaders(self.score(_cost_neighbours(self._shelves, count)))
+        for batch in self._parent_batches:
+            leaders = keep_leaders(leaders, self._sharing_parents(_bars(leaders, count), batch))
+        for batch in self._word_batches:
+            leaders = keep_leaders(leaders, self._sharing_words(_bars(leaders, count), batch))
         return (
-            leading(leaders.drop("position").unionByName(self.score(challengers)))
+            _leading(self.score(leaders.select(*_PAIR)), count)
             .withColumnsRenamed({"material_id": "component_material", "alternate_id": "substitute_material"})
             .select("component_material", "position", "substitute_material", "score", *FEATURES)
         )
@@ -76,55 +96,91 @@ class SubstituteModel:
         features = [F.col(name) for name in FEATURES]
         return fit_probability(self._compare(union_all(labelled)), "is_approved", features, monotone=True)
 
-    def _challengers(self, bars: DataFrame) -> DataFrame:
-        """The pairs on a common shelf whose score could pass the component's ``bar``.
+    def _sharing_parents(self, bars: DataFrame, batch: Column) -> DataFrame:
+        """Score the offers of a batch that have a parent in common with a component and could pass its bar.
+
+        If a trait is the rarest that two materials share, they share at most that one and their commoner ones.
+        """
+        wanted = self._uses.where("needs_substitute").join(bars, "material_id")
+        wanted = _at_best(wanted, F.col("most_words"), F.col("most_parents")).where(self._reaches_bar())
+        offers = self._uses.where(F.col("can_substitute") & batch)
+        hopeful = self._challengers(wanted, offers, F.least("most_parents", "other_most_parents"))
+        return self.score(hopeful.select(*_PAIR).distinct())
+
+    def _sharing_words(self, bars: DataFrame, batch: Column) -> DataFrame:
+        """Score the offers of a batch that pass a component's bar by their words, counting no parent as shared.
+
+        Where one shared word cannot be enough, a pair meets under its two rarest, which far fewer materials have.
+        """
+        each_word = F.posexplode("words").alias("commoner", "word")
+        is_short = F.col("most_words") <= _PAIRED_WORDS
+        key = F.xxhash64("word", "partner")
+        wordy = F.lit(_WORDY).cast("long")
+
+        def alone(partner: Column) -> Column:
+            return F.array(F.struct(partner.alias("partner"), (F.col("commoner") + 1).alias("most")))
+
+        in_twos = F.transform(
+            F.slice("words", 1, F.col("commoner")),
+            lambda partner, place: F.struct(partner.alias("partner"), (place + 2).alias("most")),
+        )
+        partners = F.concat(F.when(F.col("needs_two"), in_twos).otherwise(alone(F.col("word"))), alone(wordy))
+        wanted = (
+            _at_best(self._worded.where("needs_substitute").join(bars, "material_id"), F.lit(1), F.lit(0))
+            .withColumn("needs_two", is_short & ~self._reaches_bar())
+            .select("*", each_word)
+            .select("*", F.inline(partners))
+            .withColumns({"key": key, "most_words": F.col("most")})
+        )
+        wanted = _at_best(wanted, F.col("most_words"), F.lit(0)).where(self._reaches_bar())
+        offered_with = F.when(is_short, F.slice("words", 1, F.col("commoner") + 1)).otherwise(F.array(wordy))
+        offers = (
+            self._worded.where(F.col("can_substitute") & batch)
+            .select("*", each_word)
+            .withColumn("partner", F.explode(offered_with))
+            .select(*self._worded.columns, key.alias("key"))
+        )
+        return self._challengers(wanted, offers, F.lit(0))
+
+    def _challengers(self, wanted: DataFrame, offers: DataFrame, shared_parents: Column) -> DataFrame:
+        """The pairs with a common ``key`` that would rank before the bar if they had so many ``shared_parents``.
 
-        If a trait is the rarest that two materials share, they share none of the component's rarer ones, which
-        bounds their similarities. So common words and parents, whose shelves are long, are seldom worth a look.
+        The bits of their words rule out most pairs before the words themselves are compared.
         """
-        wanted = self._shelves.where(~F.col("can_substitute") & F.isnotnull("kind"))
-        stock = self._shelves.groupBy("shelf").agg(F.max("place").alias("offers")).where("offers > 0")
-        order = [F.desc("offers"), "shelf"]
-        commonest_first = OrderedGroups.measure(wanted, ["material_id", "same_type", "same_unit"], order)
-        so_far = Scan(totals={kind: (F.col("kind") == kind).cast("int") for kind in ("words", "parents")})
-        hopeful = (
-            commonest_first.scan(wanted.join(stock, "shelf"), so_far)
-            .join(bars, "material_id")
-            .withColumns(
-                {
-                    "description_similarity": _share(F.col("words"), F.col("word_count")),
-                    "context_similarity": _share(F.col("parents"), F.col("parent_count")),
-                    "cost_similarity": _cost_similarity(F.col("cost"), F.col("cost")),
-                }
-            )
-            .where(self._score > F.col("bar"))
-            .select("shelf", "material_id", "cost", "bar", *FEATURES)
+        bounds = [name for name in ("word_bits", "most_words", "most_parents") if name in offers.columns]
+        columns = ["key", "material_id", "words", *_ATTRIBUTES, *bounds]
+        offers = _as_alternates(offers.select(*columns)).withColumnRenamed("other_key", "key")
+        # Spark would size these sides by their files, which have one row where they have one for every key.
+        wanted = wanted.select(*columns, "bar", "bar_similarity", "bar_id").hint("merge")
+        hidden_words = F.array_size("words") - F.bit_count("word_bits")
+        shared_bits = F.bit_count(F.col("word_bits").bitwiseAND(F.col("other_word_bits")))
+        ranks_before = _tuple(self._score, F.col("description_similarity"), F.col("bar_id")) > _tuple(
+            F.col("bar"), F.col("bar_similarity"), F.col("alternate_id")
         )
-        offers = _offers(self._shelves).select("shelf", "alternate_id", F.col("cost").alias("asked"))
         return (
-            join_many_to_many(offers, materialize(hopeful), "shelf")
-            .withColumn("cost_similarity", _cost_similarity(F.col("cost"), F.col("asked")))
-            .where(self._score > F.col("bar"))
-            .select("material_id", "alternate_id")
-            .distinct()
+            join_many_to_many(offers, wanted, "key", _BUSY_PAIRS)
+            .withColumns(_features(F.least(shared_bits + hidden_words, "most_words"), shared_parents))
+            .withColumn("is_hopeful", self._score >= F.col("bar"))
+            .withColumns(_features(_shared_words(), shared_parents))
+            .where(F.col("is_hopeful") & ranks_before)
+            .select(*_PAIR, self._score.alias("score"), "description_similarity")
         )
 
+    def _reaches_bar(self) -> Column:
+        return _tuple(self._score, F.col("description_similarity")) >= _tuple(F.col("bar"), F.col("bar_similarity"))
+
     def _compare(self, pairs: DataFrame) -> DataFrame:
-        sides = materialize(
-            pairs.join(self._profiles.selectExpr("material_id", "struct(*) AS a"), "material_id").join(
-                self._profiles.selectExpr("material_id AS alternate_id", "struct(*) AS b"), "alternate_id"
-            )
+        profiles = self._profiles.select("material_id", "words", *_ATTRIBUTES)
+        compared = materialize(
+            pairs.join(profiles, "material_id")
+            .join(_as_alternates(profiles), "alternate_id")
+            .withColumns(_features(_shared_words(), F.lit(0)))
+            .select(*pairs.columns, "parent_count", "other_parent_count", *FEATURES)
         )
-        shared_words, shared_parents = F.array_size(F.array_intersect("a.words", "b.words")), F.col("shared_parents")
-        all_words = F.col("a.word_count") + F.col("b.word_count") - shared_words
-        all_parents = F.col("a.parent_count") + F.col("b.parent_count") - shared_parents
-        return sides.join(_shared_parents(sides, self._links), ["material_id", "alternate_id"], "left").select(
-            *pairs.columns,
-            _share(shared_words, all_words).alias("description_similarity"),
-            _share(shared_parents, all_parents).alias("context_similarity"),
-            _cost_similarity(F.col("a.cost"), F.col("b.cost")).alias("cost_similarity"),
-            F.expr("(a.material_type = b.material_type) IS TRUE").alias("same_type"),
-            F.expr("(a.uom = b.uom) IS TRUE").alias("same_unit"),
+        return (
+            compared.join(_shared_parents(compared, self._links), _PAIR, "left")
+            .withColumn("context_similarity", _overlap(F.col("shared_parents"), "parent_count"))
+            .select(*pairs.columns, *FEATURES)
         )
 
 
@@ -150,33 +206,85 @@ def _profiles(materials: DataFrame, links: DataFrame, approved: DataFrame) -> Da
     )
 
 
-def _shelves(profiles: DataFrame, links: DataFrame) -> DataFrame:
-    """Put components and offers on a ``shelf`` per trait, sorted by cost. ``place`` counts the offers up to a row.
+def _shelves(profiles: DataFrame) -> DataFrame:
+    """Put components and offers on a ``shelf``, sorted by cost. ``place`` counts the offers up to a row.
 
-    A trait is a word, a parent or, with a null ``kind``, just being a material. It has four shelves, which do or do
-    not also demand the ``same_type`` and the ``same_unit``.
+    A material has four shelves, which do or do not demand the ``same_type`` and the ``same_unit``.
     """
-    involved = profiles.where("needs_substitute OR can_substitute")
-    traits = [
-        involved,
-        involved.selectExpr("*", "'words' AS kind", "explode(words) AS trait"),
-        involved.join(links.selectExpr("material_id", "'parents' AS kind", "parent_material AS trait"), "material_id"),
-    ]
     demands = [
         F.struct(F.lit(same_type).alias("same_type"), F.lit(same_unit).alias("same_unit"))
         for same_type, same_unit in product([True, False], repeat=2)
     ]
     shelved = (
-        union_all(traits)
-        .select("*", F.inline(F.array(*demands)))
+        profiles.select("*", F.inline(F.array(*demands)))
         .where("(material_type IS NOT NULL OR NOT same_type) AND (uom IS NOT NULL OR NOT same_unit)")
-        .withColumn("shelf", F.expr("array(kind, trait, if(same_type, material_type, NULL), if(same_unit, uom, NULL))"))
-        .drop("words", "trait", "material_type", "uom", "needs_substitute")
+        .withColumn("shelf", F.expr("array(if(same_type, material_type, NULL), if(same_unit, uom, NULL))"))
+        .select("shelf", "material_id", "cost", "can_substitute")
     )
     by_cost = OrderedGroups.measure(shelved, ["shelf"], ["cost", "material_id"])
     return materialize(by_cost.scan(shelved, Scan(totals={"place": F.col("can_substitute").cast("int")})))
 
 
+def _by_word(profiles: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """Store the profiles with the keys of their shareable ``words``, commonest first, and return them with batches.
+
+    ``most_words`` counts those words, and each sets one of the 64 ``word_bits``.
+    """
+    held, batches = _shareable(profiles.select("material_id", "can_substitute", F.explode("words").alias("trait")))
+    words = held.groupBy("material_id").agg(
+        F.sort_array(F.collect_set(F.struct("offers", "key")), asc=False)["key"].alias("words"),
+        F.expr("bit_or(shiftleft(1L, pmod(hash(key), 64)))").alias("word_bits"),
+    )
+    worded = profiles.drop("words").join(words, "material_id", "left").withColumns(
+        {"words": F.coalesce("words", F.array()), "word_bits": F.zeroifnull("word_bits")}
+    )
+    return materialize(worded.withColumn("most_words", F.array_size("words"))), batches
+
+
+def _by_parent(profiles: DataFrame, links: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """Store each profile under the ``key`` of each of its shareable parents, and return them with batches.
+
+    ``most_parents`` counts that parent and the material's commoner ones.
+    """
+    sides = profiles.select("material_id", "can_substitute")
+    held, batches = _shareable(links.withColumnRenamed("parent_material", "trait").join(sides, "material_id"))
+    held = materialize(held.distinct())
+    commonest_first = OrderedGroups.measure(held, ["material_id"], [F.desc("offers"), "key"])
+    ranked = commonest_first.scan(held, Scan(totals={"most_parents": F.lit(1)}))
+    return materialize(ranked.drop("offers").join(profiles, "material_id")), batches
+
+
+def _shareable(held: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """Keep each ``trait`` that both a component and an offer have, as a numeric ``key`` with its count of ``offers``.
+
+    Also returns conditions that divide the materials into batches for a search by these traits.
+    """
+    traits = held.groupBy("trait").agg(F.count_if("can_substitute").alias("offers"), F.count("*").alias("holders"))
+    traits = traits.where("0 < offers AND offers < holders").withColumn("key", F.monotonically_increasing_id())
+    traits, (most_offers,) = materialize_measuring(traits.drop("holders"), F.max("offers"))
+    return held.join(traits, "trait").select("material_id", "key", "offers"), _growing_batches(most_offers or 0)
+
+
+def _growing_batches(most_offers: int) -> list[Column]:
+    """Conditions on ``material_id``, of which every material meets exactly one."""
+    ends = [0, 1]
+    while most_offers > ends[-1] * _FIRST_BATCH_OFFERS:
+        ends.append(ends[-1] * _BATCH_GROWTH)
+    lot = F.pmod(F.xxhash64("material_id"), F.lit(ends[-1]))
+    return [lot.between(start, end - 1) for start, end in pairwise(ends)]
+
+
+def _leading(scored: DataFrame, count: int) -> DataFrame:
+    best_first = Window.partitionBy("material_id").orderBy(*map(F.desc, _RANKED_BY), "alternate_id")
+    return scored.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= count)
+
+
+def _bars(leaders: DataFrame, count: int) -> DataFrame:
+    """The last leader of each component. One with fewer than ``count`` has seen every offer and needs no bar."""
+    last = leaders.where(F.col("position") == count)
+    return last.select(*_PAIR, *_RANKED_BY).toDF("material_id", "bar_id", "bar", "bar_similarity")
+
+
 def _offers(shelves: DataFrame) -> DataFrame:
     return shelves.where("can_substitute").withColumnRenamed("material_id", "alternate_id")
 
@@ -197,12 +305,11 @@ def _random_alternates(approved: DataFrame, profiles: DataFrame) -> DataFrame:
     return drawn.where("material_id != alternate_id").select("material_id", "alternate_id")
 
 
-def _shared_parents(sides: DataFrame, links: DataFrame) -> DataFrame:
+def _shared_parents(pairs: DataFrame, links: DataFrame) -> DataFrame:
     """Per pair, its ``shared_parents``. Only the side with fewer is listed, so a screw in every BOM costs little."""
-    by_use = F.sort_array(F.array(*[F.struct(f"{side}.parent_count", f"{side}.material_id") for side in "ab"]))
-    ids = by_use["material_id"]
+    ids = F.when(F.col("parent_count") <= F.col("other_parent_count"), F.array(*_PAIR)).otherwise(F.array(*_PAIR[::-1]))
     return (
-        sides.where("a.parent_count > 0 AND b.parent_count > 0")
+        pairs.where("parent_count > 0 AND other_parent_count > 0")
         .select("material_id", "alternate_id", ids[0].alias("rarer"), ids[1].alias("commoner"))
         .distinct()
         .join(links.withColumnRenamed("material_id", "rarer"), "rarer")
@@ -212,6 +319,45 @@ def _shared_parents(sides: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _as_alternates(profiles: DataFrame) -> DataFrame:
+    return profiles.toDF(*["alternate_id" if name == "material_id" else f"other_{name}" for name in profiles.columns])
+
+
+def _features(shared_words: Column, shared_parents: Column) -> dict[str, Column]:
+    return {
+        "description_similarity": _overlap(shared_words, "word_count"),
+        "context_similarity": _overlap(shared_parents, "parent_count"),
+        "cost_similarity": _cost_similarity(F.col("cost"), F.col("other_cost")),
+        "same_type": F.expr("(material_type = other_material_type) IS TRUE"),
+        "same_unit": F.expr("(uom = other_uom) IS TRUE"),
+    }
+
+
+def _at_best(components: DataFrame, shared_words: Column, shared_parents: Column) -> DataFrame:
+    """Add the highest ``FEATURES`` that a material with so many shared words and parents could have."""
+    return components.withColumns(
+        {
+            "description_similarity": _share(shared_words, F.col("word_count")),
+            "context_similarity": _share(shared_parents, F.col("parent_count")),
+            "cost_similarity": _cost_similarity(F.col("cost"), F.col("cost")),
+            "same_type": F.isnotnull("material_type"),
+            "same_unit": F.isnotnull("uom"),
+        }
+    )
+
+
+def _tuple(*values: Column) -> Column:
+    return F.struct(*[value.alias(f"_{place}") for place, value in enumerate(values)])
+
+
+def _shared_words() -> Column:
+    return F.array_size(F.array_intersect("words", "other_words"))
+
+
+def _overlap(shared: Column, count: str) -> Column:
+    return _share(shared, F.col(count) + F.col(f"other_{count}") - shared)
+
+
 def _share(part: Column, whole: Column) -> Column:
     return F.zeroifnull(F.try_divide(part, whole))
 

@@ -5,6 +5,7 @@ import random
 import string
 from collections import Counter
 from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,7 @@ from partledger.operators.learning.substitutes import SubstituteModel
 from partledger.plans import inputs, learning
 from partledger.plans.bom.sql import OBSOLETE_ALTERNATES
 from partledger.plans.sql import PLACED_LINES, keyed_suppliers, number
+from partledger.scratch import new_folder, scratch_scope
 from partledger.sources.readers import Extracts, read_raw_csv
 from tests.support.awkward import awkward_tables
 from tests.support.comparison import assert_same_rows, query
@@ -175,6 +177,45 @@ def test_suggestions_are_the_best_where_words_and_parents_are_widely_shared(spar
         assert row.context_similarity == len(one & other) / len(one | other)
 
 
+def crowded_catalogue(given, components, offers):
+    """Made-up materials with one to twelve of only twenty words. Sixty further components have an approved twin."""
+    draw = random.Random(0)
+
+    def details():
+        description = " ".join(f"w{word}" for word in draw.sample(range(20), draw.choice([1, 5, 6, 6, 7, 12])))
+        return description, draw.choice(["ROH", "ROH", None]), "EA", str(draw.randrange(999))
+
+    materials = [(f"OLD{number}", "OBSOLETE", *details()) for number in range(60 + components)]
+    materials += [(f"TWIN{number}", "ACTIVE", materials[number][2], *details()[1:]) for number in range(60)]
+    materials += [(f"NEW{number}", "ACTIVE", *details()) for number in range(offers)]
+    designs = [(number, f"OLD{number}", [f"TWIN{number}"]) for number in range(60)]
+    columns = "material_id lifecycle_status description material_type uom standard_cost_usd"
+    return given(
+        material_master=records(columns, *materials),
+        plm_design=records("record_id article_no alternates", *designs, modified_at="2024-01-01 00:00:00"),
+        **boms(*[(f"P{int(name[-1]) % 2}", name, 1) for name, *_ in materials[:400]]),
+    )
+
+
+def test_the_best_substitutes_are_found_without_storing_the_pairs_that_share_a_word(spark, given):
+    components, offers = 40, 2000
+    tables = Extracts(spark, crowded_catalogue(given, components, offers))
+    with scratch_scope(spark):
+        model = SubstituteModel(tables["material_master"], inputs.current_edges(tables, AS_OF), tables["plm_design"])
+        best = model.best(3).toPandas().sort_values(["component_material", "position"])
+        stored_rows = Counter()
+        for part in Path(urlparse(new_folder(spark, "unused")).path).parent.rglob("part-*.parquet"):
+            stored_rows[part.parent] += pq.read_metadata(part).num_rows
+        wanted = frame(spark, {"material_id": "string"}, [(f"OLD{60 + number}",) for number in range(components)])
+        active = tables["material_master"].where("lifecycle_status = 'ACTIVE'")
+        scored = model.score(wanted.crossJoin(active.selectExpr("material_id AS alternate_id"))).toPandas()
+    order = ["material_id", "score", "description_similarity", "alternate_id"]
+    expected = scored.sort_values(order, ascending=[True, False, False, True]).groupby("material_id").head(3)
+    assert max(stored_rows.values()) < components * offers / 8
+    assert best.substitute_material.tolist() == expected.alternate_id.tolist()
+    assert best.score.tolist() == expected.score.tolist()
+
+
 def test_substitutes_recover_alternates_that_were_held_out(spark, given):
     draw, families, held_out = random.Random(0), range(60), range(40, 60)
     materials = [
