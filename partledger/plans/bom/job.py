@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from partledger.defaults import AS_OF, MAX_DEPTH, RUN_TS
 from partledger.operators.bom import costing, impact
 from partledger.operators.frames import count_rows
+from partledger.operators.sorting import sort_compactly
 from partledger.parallel import run_together
 from partledger.plans import inputs, layout
 from partledger.plans.publishing import Publication, output_folder, report_writers, write_load_report
@@ -38,7 +39,7 @@ def publish(
     """Write the ordered explosion and its reports. The explosion is computed once for all of them."""
     materials = tables["material_master"]
     explosion = materialize(costing.costed_explosion(inputs.current_edges(tables, as_of), materials, max_depth))
-    ordered = explosion.orderBy("root_material", "bom_level", "parent_material", "component_material")
+    ordered = sort_compactly(explosion, ["root_material", "bom_level", "parent_material", "component_material"])
     published, _, loads = run_together(
         tables.spark,
         lambda: write_csv(ordered, f"{output_dir}/{layout.BOM_EXPLOSION}"),
