@@ -11,7 +11,7 @@ from partledger.functions.numbers import TOTAL, extended_cost, parse_number, tot
 from partledger.operators.bom.explosion import explode
 from partledger.operators.bom.structure import holds_on_day
 from partledger.operators.groups import top_rows
-from partledger.operators.joins import join_summary
+from partledger.operators.joins import join_null_safe, join_summary
 from partledger.operators.reach import count_reached
 from partledger.scratch import materialize
 from partledger.vocabulary import UNAVAILABLE_STATUSES
@@ -68,6 +68,16 @@ def cost_rollup(paths: DataFrame) -> DataFrame:
     )
 
 
+def rollup_of_stored(paths: DataFrame) -> DataFrame:
+    """``cost_rollup`` for paths that are cheap to read twice.
+
+    Counting distinct components shuffles a row per root and component. Done apart, those rows carry none of the sums.
+    """
+    rollup = cost_rollup(paths)
+    counts, sums = rollup.select("root_material", "total_components"), rollup.drop("total_components")
+    return join_null_safe(sums, counts, ["root_material"]).select(*rollup.columns)
+
+
 def costliest_products(rollup: DataFrame, count: int = 10) -> DataFrame:
     """The roots with the highest total cost; ties go to the smaller id."""
     return top_rows(rollup.drop("phantom_components"), [F.desc("total_bom_cost_usd"), "root_material"], count)

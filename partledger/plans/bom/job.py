@@ -54,7 +54,7 @@ def _publish_reports(explosion: DataFrame, materials: DataFrame, output_dir: str
     spark = explosion.sparkSession
     rollup, affected = run_together(
         spark,
-        lambda: materialize(costing.cost_rollup(explosion)),
+        lambda: materialize(costing.rollup_of_stored(explosion)),
         lambda: materialize(impact.affected_in_explosion(explosion)),
     )
     problems = impact.impact_counts(affected)

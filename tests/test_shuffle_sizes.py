@@ -6,6 +6,7 @@ from itertools import product
 import pytest
 
 from partledger.defaults import AS_OF, RUN_TS
+from partledger.operators.bom import costing
 from partledger.operators.sorting import sort_compactly
 from partledger.plans.bom import job as bom_job
 from partledger.sources.readers import Extracts
@@ -48,6 +49,13 @@ def test_the_job_orders_the_explosion_with_a_smaller_shuffle_than_a_plain_sort(e
     assert 0 < bytes_shuffled(ordered) < 0.8 * bytes_shuffled(plain)
 
 
+def test_the_rollup_of_stored_paths_shuffles_less(explosions):
+    lean, plain = costing.rollup_of_stored(explosions[0]), costing.cost_rollup(explosions[0])
+    assert lean.dtypes == plain.dtypes
+    assert_same_rows(lean.collect(), plain.collect())
+    assert 0 < bytes_shuffled(lean) < 0.8 * bytes_shuffled(plain)
+
+
 def test_a_compact_sort_keeps_nulls_control_characters_and_the_order_of_numbers(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     # Made-up texts that hold the characters with which the sort separates and escapes values.
